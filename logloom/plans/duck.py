@@ -92,3 +92,79 @@ incidents AS (
 summ AS (SELECT *, substr(content, 1, 100) AS brief,
                 string_split({trim_control('substr(content, 1, 100)')}, ' ')[2] AS log_time
          FROM incidents)"""
+
+DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def number(col: str) -> str:
+    """A cell read as a double when it follows the number grammar, else NULL."""
+    return (f"CASE WHEN regexp_full_match({col}, '{DECIMAL}|NaN|[+-]?Infinity') "
+            f"THEN TRY_CAST({col} AS DOUBLE) END")
+
+
+def vector(col: str) -> str:
+    """Comma cells, trimmed, empty ones dropped, read as numbers."""
+    cells = (f"list_filter(list_transform(string_split({col}, ','), "
+             f"lambda c: {trim_control('c')}), lambda c: c <> '')")
+    return f"list_transform({cells}, lambda c: {number('c')})"
+
+
+def vector_valid(col: str, width: int) -> str:
+    return (f"coalesce(len({col}) = {width} AND list_bool_and(list_transform({col}, "
+            f"lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))), false)")
+
+
+# LIBSVM lines with their parse outcome, label and 1-based sparse features.
+SVM_PARSED = f"""
+svm_t AS (SELECT line_id, {trim_control('line')} AS t FROM svm_lines),
+svm_k AS (SELECT *, string_split_regex(t, '[ \\t]+') AS tok FROM svm_t),
+svm_p AS (SELECT *, tok[2:] AS pairs FROM svm_k),
+svm_v AS (SELECT *,
+    list_transform(pairs, lambda p: TRY_CAST(split_part(p, ':', 1) AS BIGINT)) AS idx,
+    list_transform(pairs, lambda p: TRY_CAST(split_part(p, ':', 2) AS DOUBLE)) AS vals,
+    coalesce(list_bool_and(list_transform(pairs, lambda p: regexp_full_match(p,
+      '[+-]?[0-9]+:({DECIMAL}|NaN|[+-]?Infinity)'))), true) AS pairs_ok
+  FROM svm_p),
+svm AS (SELECT line_id,
+    CASE WHEN t IS NULL OR t = '' THEN 'empty'
+         WHEN starts_with(t, '#') THEN 'comment'
+         WHEN NOT regexp_full_match(tok[1], '{DECIMAL}') THEN 'bad_label'
+         WHEN NOT pairs_ok THEN 'bad_pair'
+         WHEN coalesce(list_bool_or(list_transform(idx, lambda i: i IS NULL OR i < 1)), false)
+           THEN 'bad_index'
+         WHEN idx <> list_sort(idx) OR len(list_distinct(idx)) <> len(idx) THEN 'unsorted'
+         WHEN coalesce(list_bool_or(list_transform(vals, lambda v: v < 0 OR isnan(v) OR isinf(v))), false)
+           THEN 'bad_value'
+         ELSE 'ok' END AS reason,
+    TRY_CAST(tok[1] AS DOUBLE) AS label, idx, vals
+  FROM svm_v)"""
+
+
+def bayes(rows: str, d: str) -> str:
+    """Multinomial Naive Bayes (smoothing 1) over CTE ``rows`` (id, label, idx,
+    vals, is_train) with ``d`` features; defines ``model`` and ``pred``."""
+    return f"""
+tr AS (SELECT * FROM {rows} WHERE is_train),
+te AS (SELECT * FROM {rows} WHERE NOT is_train),
+nc AS (SELECT label, count(*) AS n_c FROM tr GROUP BY label),
+tot AS (SELECT sum(n_c) AS big_n, count(*) AS big_c FROM nc),
+ex AS (SELECT label, unnest(idx) AS j, unnest(vals) AS v FROM tr),
+sj AS (SELECT label, j, sum(v) AS s FROM ex GROUP BY label, j),
+sc AS (SELECT label, sum(s) AS s_c FROM sj GROUP BY label),
+grid AS (SELECT nc.label, g.j FROM nc, range(1, ({d}) + 1) AS g(j)),
+th AS (SELECT grid.label, grid.j,
+              ln((coalesce(sj.s, 0) + 1) / (coalesce(sc.s_c, 0) + ({d}))) AS theta
+       FROM grid LEFT JOIN sj ON sj.label = grid.label AND sj.j = grid.j
+                 LEFT JOIN sc ON sc.label = grid.label),
+model AS (SELECT nc.label, nc.n_c, ln((nc.n_c + 1) / (tot.big_n + tot.big_c)) AS pi,
+                 (SELECT list(theta ORDER BY j) FROM th WHERE th.label = nc.label) AS theta
+          FROM nc, tot),
+tex AS (SELECT id, unnest(idx) AS j, unnest(vals) AS v FROM te),
+dot AS (SELECT tex.id, th.label, sum(tex.v * th.theta) AS s
+        FROM tex JOIN th ON th.j = tex.j GROUP BY tex.id, th.label),
+rawl AS (SELECT te.id, te.label AS truth, model.label AS c, model.pi + coalesce(dot.s, 0) AS r
+         FROM te CROSS JOIN model LEFT JOIN dot ON dot.id = te.id AND dot.label = model.label),
+rawm AS (SELECT *, max(r) OVER (PARTITION BY id) AS top FROM rawl),
+pred AS (SELECT id, any_value(truth) AS label, list(r ORDER BY c) AS raw,
+                list(exp(r - top) ORDER BY c) AS e, arg_max(c, [r, -c]) AS prediction
+         FROM rawm GROUP BY id)"""
