@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the end of the text: a Java "$" would also match
+# before a final line break.
 # A decimal or scientific number: optional sign, digits with an optional
 # fraction, optional exponent.
-DECIMAL_RE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_RE = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 # The spelled-out non-finite values.
-SPECIAL_RE = "^(NaN|[+-]?Infinity)$"
-INTEGER_RE = "^[+-]?[0-9]+$"
+SPECIAL_RE = "^(NaN|[+-]?Infinity)\\z"
+INTEGER_RE = "^[+-]?[0-9]+\\z"
 
 
 def read_number(c: Column, allow_special: bool = True) -> Column:

@@ -22,7 +22,7 @@ from logloom.functions.text import trim_control
 
 SPACE_OR_TAB_RUN = "[ \\t]+"
 # 'integer:number', where the number may also be NaN or (signed) Infinity.
-PAIR_RE = "^[+-]?[0-9]+:([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+PAIR_RE = "^[+-]?[0-9]+:([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\\z"
 
 REASONS = ("empty", "comment", "bad_label", "bad_pair", "bad_index", "unsorted", "bad_value", "ok")
 
