@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import kmeans as KM
+from logloom.operators import kmeans_groups as KG
 from logloom.operators import vectors as V
 from logloom.plans import duck
 from logloom.session import run_folder
@@ -143,3 +144,31 @@ SPEND_PARSE_REPORT_SQL = f"""WITH p AS (
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE k = 'header') AS header,
        count(*) FILTER (WHERE k = 'blank') AS blank, count(*) FILTER (WHERE k = 'valid') AS valid,
        count(*) FILTER (WHERE k = 'invalid') AS invalid FROM p GROUP BY file_name"""
+
+
+def kmeans_per_partition(spark: SparkSession, root: str, k: int = K, max_iter: int = MAX_ITER,
+                         seed: int = SEED) -> DataFrame:
+    """A separate 8-cluster K-means model per training file.
+
+    Output: (file_name, cluster, center, size, cost) with cost the file's
+    total squared distance to its own centres.
+    """
+    points = training_points(spark, root).select("file_name", "features")
+    return KG.fit_per_group(points, "file_name", k=k, max_iter=max_iter, seed=seed)
+
+
+def spend_clustering_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fit K-means on the training files, store the centres, score the probes.
+
+    Writes under a fresh folder in the shared folder: ``report`` (header,
+    valid and invalid training lines per file) and ``centres`` (cluster,
+    center, size, cost).  Returns every probe line with its nearest stored
+    centre; scoring is one projection with the centres inlined, run on the
+    executors.
+    """
+    out = run_folder(spark, "spend-clustering")
+    V.parse_report(_lines(spark, root, "spend_lines"), width=WIDTH).write.parquet(f"{out}/report")
+    fit_and_summarise(training_points(spark, root)).write.parquet(f"{out}/centres")
+    centres = KM.load_centres(spark.read.parquet(f"{out}/centres").select("cluster", "center"))
+    probes = V.parse_vectors(_lines(spark, root, "probe_lines"), width=WIDTH)
+    return KM.assign(probes, centres)

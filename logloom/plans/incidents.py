@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import DEFAULT_TAG
 from logloom.operators import incidents as I
+from logloom.operators.incident_store import merge_incidents
 from logloom.plans import duck
+from logloom.session import run_folder
 from logloom.sources.broker import decoded_records, read_log_records
 from logloom.sources.tables import read_table
 
@@ -154,3 +158,62 @@ st AS (SELECT *, min(rn) FILTER (WHERE c = 'E') OVER (PARTITION BY part_id, s) A
 SELECT part_id, min(pos) AS start_pos, max(pos) AS end_pos, count(*) AS n_lines,
        bool_or(has_n) AS closed
 FROM st WHERE sr IS NOT NULL AND rn >= sr AND c <> 'N' GROUP BY part_id, s"""
+
+
+CUT_TIME = datetime(2026, 3, 8, tzinfo=timezone.utc)
+
+
+def closed_incident_documents(recs: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Closed incidents of decoded records, with id, brief and log_time."""
+    inc = I.summarize_incidents(I.assemble_incidents(recs, tag=tag)).where("closed")
+    return I.with_incident_id(inc).select(
+        "incident_id", "topic", "part_id", "start_pos", "end_pos", "n_lines", "content",
+        "brief", "log_time")
+
+
+def incident_store_merge(spark: SparkSession, root: str, cut: datetime = CUT_TIME) -> DataFrame:
+    """Store the closed incidents of records before ``cut``, then merge in the
+    closed incidents of all records; returns the store afterwards.
+
+    The store lives in a fresh folder under the shared folder, one version
+    per write; the merge report (inserted, updated, unchanged and deleted
+    keys) is written beside it.
+    """
+    recs = decoded_records(read_log_records(spark, root), with_key=False, with_ts=True)
+    base = run_folder(spark, "incident-store")
+    closed_incident_documents(recs.where(F.col("ts") < F.lit(cut))).write.parquet(f"{base}/v0")
+    store = spark.read.parquet(f"{base}/v0")
+    fresh = closed_incident_documents(recs)
+    merged, report = merge_incidents(store, fresh)
+    merged.write.parquet(f"{base}/v1")
+    report.write.parquet(f"{base}/v1-report")
+    return spark.read.parquet(f"{base}/v1")
+
+
+INCIDENT_STORE_MERGE_SQL = f"""WITH {duck.INCIDENTS}
+SELECT sha256(topic || ':' || CAST(part_id AS VARCHAR) || ':' || CAST(start_pos AS VARCHAR)) AS incident_id,
+       topic, part_id, start_pos, end_pos, n_lines, content, brief, log_time FROM summ WHERE closed"""
+
+
+DESTINATIONS = ("test", "production")
+
+
+def route_test_production(spark: SparkSession, root: str, destination: str = "production",
+                          test_topics: tuple[str, ...] = ()) -> DataFrame:
+    """Send closed incidents to the test or the production store.
+
+    ``destination`` is where incidents go by default; incidents of
+    ``test_topics`` always go to the test store.  Each store is a folder
+    ``<shared folder>/<run>/<destination>/incidents``; the result is what
+    both stores hold afterwards, with a ``destination`` column.
+    """
+    if destination not in DESTINATIONS:
+        raise ValueError(f"destination must be one of {DESTINATIONS}")
+    recs = decoded_records(read_log_records(spark, root), with_key=False)
+    docs = closed_incident_documents(recs)
+    dest = F.when(F.col("topic").isin(*test_topics), "test").otherwise(destination) \
+        if test_topics else F.lit(destination)
+    routed = docs.withColumn("destination", dest)
+    base = run_folder(spark, "incident-routes")
+    routed.write.partitionBy("destination").parquet(base)
+    return spark.read.parquet(base).select(*docs.columns, "destination")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import DEFAULT_ERROR_MARKER, DEFAULT_TAG, is_blank
+from logloom.functions.text import DEFAULT_ERROR_MARKER, DEFAULT_TAG, decode_utf8, is_blank
 from logloom.operators import lines as L
 from logloom.plans import duck
 from logloom.sources.broker import (
@@ -188,3 +188,44 @@ f AS (SELECT topic, part_id, pos,
              coalesce(msg_value IS NOT NULL AND try(decode(msg_value)) IS NULL, false) AS bad_value,
              msg_value FROM rec)
 SELECT * FROM f WHERE bad_key OR bad_value"""
+
+
+def approx_distinct_messages(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct message values per topic (HyperLogLog++).
+
+    Copies of a record do not change a sketch, so no deduplication shuffle
+    is needed: each task builds partial sketches and only those move.
+    """
+    recs = read_log_records(spark, root).select("topic", decode_utf8("msg_value").alias("line"))
+    return (recs.groupBy("topic")
+            .agg(F.approx_count_distinct("line", rsd).alias("approx_distinct"),
+                 F.count("line").alias("_n"))
+            .where(F.col("_n") > 0).drop("_n"))
+
+
+def approx_frequent_messages(spark: SparkSession, root: str, share: float = 0.001,
+                             error: float = 0.0005) -> DataFrame:
+    """Message values making up at least ``share`` of all records.
+
+    A frequent-items sketch run at support ``error`` (bounded counters per
+    partition) yields at most about ``1/error`` candidates, among them every
+    value above the share.  The candidates, a table of proven small size, are
+    broadcast and counted exactly; values below the share are dropped, so the
+    reported counts are exact.
+    """
+    recs = decoded_records(read_log_records(spark, root), with_key=False)
+    # Encode null as its own value so the sketch can count it.
+    enc = F.when(F.col("line").isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col("line")))
+    coded = recs.select(enc.alias("v")).persist()
+    try:
+        total = coded.count()
+        cands = (coded.freqItems(["v"], support=error)
+                 .select(F.explode("v_freqItems").alias("v")))
+        counts = (coded.join(F.broadcast(cands), "v")
+                  .groupBy("v").agg(F.count(F.lit(1)).alias("approx_n"))
+                  .where(F.col("approx_n") >= F.lit(share * total)))
+        rows = counts.collect()
+    finally:
+        coded.unpersist()
+    out = [(None if r["v"] == "n" else r["v"][1:], r["approx_n"]) for r in rows]
+    return spark.createDataFrame(out, "line string, approx_n bigint")
