@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,20 +29,13 @@ def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 
-def double_literal(x: float) -> str:
-    """A Spark SQL literal that parses back to exactly ``x``."""
-    x = float(x)
-    if x != x:
-        return "CAST('NaN' AS DOUBLE)"
-    if x in (float("inf"), float("-inf")):
-        return f"CAST('{'-' if x < 0 else ''}Infinity' AS DOUBLE)"
-    return f"{x!r}D"
-
-
 def double_array(values) -> Column:
-    """A constant array<double>, built from one SQL expression (one call into
-    the JVM however long the array is)."""
-    vals = list(values)
-    if not vals:
-        return F.expr("CAST(array() AS array<double>)")
-    return F.expr("array(" + ", ".join(double_literal(v) for v in vals) + ")")
+    """A constant array<double>.
+
+    Built as ``from_json`` of one string literal, which the optimizer folds
+    into a single array literal: one call into the JVM however long the
+    array is, and an exact round trip of every double (NaN and infinities
+    included).
+    """
+    text = json.dumps([float(v) for v in values])
+    return F.from_json(F.lit(text), "array<double>")

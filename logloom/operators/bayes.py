@@ -20,7 +20,6 @@ it as literal arrays, so scoring is one projection with no join or shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,48 +31,80 @@ MODEL_SCHEMA = "label double, n_c bigint, pi double, theta array<double>"
 MAX_INLINE_MODEL_VALUES = 2_000_000
 
 
-def fit(train: DataFrame, num_features: int, smoothing: float = 1.0, label: str = "label",
-        indices: str = "indices", values: str = "values") -> DataFrame:
-    """Model table (label, n_c, pi, theta) from rows with 1-based sparse features.
+Params = list[tuple[float, int, float, list[float]]]  # (label, n_c, pi, theta) by label
+
+
+def fit_params(rows: DataFrame, num_features: int | None = None, smoothing: float = 1.0,
+               train: str | None = None, label: str = "label", indices: str = "indices",
+               values: str = "values") -> tuple[Params, int]:
+    """Fit on rows with 1-based sparse features, in one aggregation job.
 
-    ``num_features`` (D) bounds the indices; ``theta`` has length D.
+    ``train`` names a boolean column selecting the training rows; the other
+    rows only count towards the feature dimension D when ``num_features`` is
+    not given (D = largest index over all rows).  The aggregate - sums per
+    (label, feature) - has at most C x D rows, independent of the data size,
+    and is combined map-side before the shuffle; the model is then formed
+    from it on the driver, as ``pyspark.ml`` does.
+    Returns (params in ascending label order, D).
     """
-    spark = train.sparkSession
-    per_label = train.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    sums = (train.select(label, F.explode(F.arrays_zip(F.col(indices).alias("j"),
-                                                      F.col(values).alias("v"))).alias("e"))
-            .groupBy(label, F.col("e.j").alias("j")).agg(F.sum("e.v").alias("s")))
-    per_label_rows = per_label.collect()  # C rows
-    n_total = sum(r["n_c"] for r in per_label_rows)
-    n_labels = len(per_label_rows)
-    if n_labels * num_features > MAX_INLINE_MODEL_VALUES:
-        raise ValueError(f"model of {n_labels} x {num_features} values is too large")
-    entries = (sums.groupBy(label)
-               .agg(F.map_from_entries(F.collect_list(F.struct("j", "s"))).alias("m"),
-                    F.sum("s").alias("total")))
+    flag = F.col(train) if train else F.lit(True)
+    exploded = rows.select(
+        flag.alias("_train"), F.col(label).cast("double").alias("_label"),
+        F.posexplode_outer(F.arrays_zip(F.col(indices).alias("j"), F.col(values).alias("v"))))
+    agg = (exploded.groupBy("_train", "_label", F.col("col.j").alias("j"))
+           .agg(F.sum("col.v").alias("s"),
+                F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("rows"))
+           .collect())
+    d = num_features
+    if d is None:
+        d = max((r["j"] for r in agg if r["j"] is not None), default=0)
+    d = int(d)
+    counts: dict[float, int] = {}
+    sums: dict[float, dict[int, float]] = {}
+    for r in agg:
+        if not r["_train"]:
+            continue
+        counts[r["_label"]] = counts.get(r["_label"], 0) + r["rows"]
+        if r["j"] is not None:
+            sums.setdefault(r["_label"], {})[int(r["j"])] = r["s"]
+    n_labels = len(counts)
+    if n_labels * d > MAX_INLINE_MODEL_VALUES:
+        raise ValueError(f"model of {n_labels} x {d} values is too large")
+    n_total = sum(counts.values())
     a = float(smoothing)
-    d = int(num_features)
-    theta = F.transform(
-        F.sequence(F.lit(1).cast("bigint"), F.lit(d).cast("bigint")),
-        lambda j: F.log((F.coalesce(F.element_at(F.col("m"), j), F.lit(0.0)) + a)
-                        / (F.coalesce(F.col("total"), F.lit(0.0)) + d * a)))
-    model = (per_label.join(entries, label, "left")
-             .select(F.col(label).cast("double").alias("label"), "n_c",
-                     F.log((F.col("n_c") + a) / F.lit(n_total + n_labels * a)).alias("pi"),
-                     theta.alias("theta")))
-    return spark.createDataFrame(model.orderBy("label").collect(), MODEL_SCHEMA)
-
-
-def load_model(model: DataFrame) -> list[tuple[float, float, list[float]]]:
-    """(label, pi, theta) in ascending label order, after a size check."""
+    params: Params = []
+    for lbl in sorted(counts):
+        s = sums.get(lbl, {})
+        total = sum(s.values())
+        denom = math.log(total + d * a)
+        theta = [math.log(s.get(j, 0.0) + a) - denom for j in range(1, d + 1)]
+        pi = math.log(counts[lbl] + a) - math.log(n_total + n_labels * a)
+        params.append((float(lbl), counts[lbl], pi, theta))
+    return params, d
+
+
+def model_table(spark: SparkSession, params: Params) -> DataFrame:
+    """The model as a table (label, n_c, pi, theta)."""
+    return spark.createDataFrame(params, MODEL_SCHEMA)
+
+
+def fit(train: DataFrame, num_features: int, smoothing: float = 1.0, label: str = "label",
+        indices: str = "indices", values: str = "values") -> DataFrame:
+    """Model table (label, n_c, pi, theta) fitted on all rows of ``train``."""
+    params, _ = fit_params(train, num_features, smoothing, None, label, indices, values)
+    return model_table(train.sparkSession, params)
+
+
+def load_model(model: DataFrame) -> Params:
+    """Model table to parameters, after a size check."""
     n, width = model.select(F.count(F.lit(1)), F.max(F.size("theta"))).first()
     if n and n * (width or 0) > MAX_INLINE_MODEL_VALUES:
         raise ValueError("model too large to inline")
-    return [(r["label"], r["pi"], list(r["theta"])) for r in model.orderBy("label").collect()]
+    return [(r["label"], r["n_c"], r["pi"], list(r["theta"]))
+            for r in model.orderBy("label").collect()]
 
 
-def raw_scores(params: Sequence[tuple[float, float, list[float]]], indices: Column,
-               values: Column) -> Column:
+def raw_scores(params: Params, indices: Column, values: Column) -> Column:
     """array<double> of pi[c] + sum_j x_j theta[c][j], in ascending label order."""
     pairs = F.arrays_zip(indices.alias("j"), values.alias("v"))
 
@@ -82,15 +113,19 @@ def raw_scores(params: Sequence[tuple[float, float, list[float]]], indices: Colu
 
     scores = [F.aggregate(pairs, F.lit(float(pi)),
                           add_term(double_array(theta)))
-              for _, pi, theta in params]
+              for _, _, pi, theta in params]
     return F.array(*scores)
 
 
-def predict(df: DataFrame, model: DataFrame, indices: str = "indices",
+def predict(df: DataFrame, model: DataFrame | Params, indices: str = "indices",
             values: str = "values") -> DataFrame:
-    """Add ``raw``, ``probability`` and ``prediction`` (ties to the smaller label)."""
-    params = load_model(model)
-    labels = double_array([lbl for lbl, _, _ in params])
+    """Add ``raw``, ``probability`` and ``prediction`` (ties to the smaller label).
+
+    The model (C x D numbers) is inlined as constant arrays, so scoring is a
+    projection: no join, no shuffle.
+    """
+    params = load_model(model) if isinstance(model, DataFrame) else model
+    labels = double_array([p[0] for p in params])
     raw = raw_scores(params, F.col(indices), F.col(values))
     top = F.array_max(F.col("raw"))
     shifted = F.transform(F.col("raw"), lambda r: F.exp(r - top))

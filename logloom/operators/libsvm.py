@@ -37,40 +37,42 @@ def parse_svm_lines(df: DataFrame, line: str = "line") -> DataFrame:
     Also ``finite`` (every value finite, negatives allowed), used by readers
     that accept negative values.  Label and arrays are set whenever all
     tokens follow the grammar (reasons ``bad_index`` onwards).
+
+    Each intermediate array is its own column, so the optimizer computes
+    every split and regular expression once per line.
     """
-    text = trim_control(F.col(line))
-    tokens = F.split(text, SPACE_OR_TAB_RUN)
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    label_ok = F.get(tokens, 0).rlike(DECIMAL_RE)
-    pairs_ok = F.forall(pairs, lambda p: p.rlike(PAIR_RE))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("bigint"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    n = F.size(idx)
-    ascending = F.forall(
-        F.zip_with(F.slice(idx, 2, F.greatest(n - 1, F.lit(0))),
-                   F.slice(idx, 1, F.greatest(n - 1, F.lit(0))),
-                   lambda a, b: a > b),
-        lambda x: x)
-    bad_index = F.exists(idx, lambda i: i.isNull() | (i < 1))
-    bad_value = F.exists(vals, lambda v: (v < 0) | ~_finite(v))
-    reason = (F.when(text.isNull() | (text == ""), "empty")
-              .when(text.startswith("#"), "comment")
-              .when(~label_ok, "bad_label")
-              .when(~pairs_ok, "bad_pair")
-              .when(bad_index, "bad_index")
+    cols = df.columns
+    n = F.size("_idx")
+    head = F.greatest(n - 1, F.lit(0))
+    staged = (df
+              .withColumn("_t", trim_control(F.col(line)))
+              .withColumn("_tok", F.split("_t", SPACE_OR_TAB_RUN))
+              .withColumn("_pairs", F.slice("_tok", 2, F.greatest(F.size("_tok") - 1, F.lit(0))))
+              .withColumn("_label_ok", F.get("_tok", 0).rlike(DECIMAL_RE))
+              .withColumn("_pairs_ok", F.forall("_pairs", lambda p: p.rlike(PAIR_RE)))
+              .withColumn("_idx", F.transform(
+                  "_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("bigint")))
+              .withColumn("_vals", F.transform(
+                  "_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double"))))
+    ascending = F.forall(F.zip_with(F.slice("_idx", 2, head), F.slice("_idx", 1, head),
+                                    lambda a, b: a > b), lambda x: x)
+    t = F.col("_t")
+    reason = (F.when(t.isNull() | (t == ""), "empty")
+              .when(t.startswith("#"), "comment")
+              .when(~F.col("_label_ok"), "bad_label")
+              .when(~F.col("_pairs_ok"), "bad_pair")
+              .when(F.exists("_idx", lambda i: i.isNull() | (i < 1)), "bad_index")
               .when(~ascending, "unsorted")
-              .when(bad_value, "bad_value")
+              .when(F.exists("_vals", lambda v: (v < 0) | ~_finite(v)), "bad_value")
               .otherwise("ok"))
-    parsed = (df.withColumn("_tok", tokens)
-              .withColumn("reason", reason)
-              .withColumn("_grammar", F.col("reason").isin("bad_index", "unsorted", "bad_value", "ok")))
-    g = F.col("_grammar")
-    return (parsed
-            .withColumn("label", F.when(g, F.get(F.col("_tok"), 0).try_cast("double")))
-            .withColumn("indices", F.when(g, idx))
-            .withColumn("values", F.when(g, vals))
-            .withColumn("finite", F.when(g, F.forall(F.col("values"), _finite)))
-            .drop("_tok", "_grammar"))
+    staged = staged.withColumn("reason", reason)
+    g = F.col("reason").isin("bad_index", "unsorted", "bad_value", "ok")
+    return staged.select(
+        *cols, "reason",
+        F.when(g, F.get("_tok", 0).try_cast("double")).alias("label"),
+        F.when(g, F.col("_idx")).alias("indices"),
+        F.when(g, F.col("_vals")).alias("values"),
+        F.when(g, F.forall("_vals", _finite)).alias("finite"))
 
 
 def reason_counts(parsed: DataFrame) -> DataFrame:

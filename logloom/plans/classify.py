@@ -44,29 +44,28 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
     return S.random_split(read_table(spark, root, "svm_lines").select("line_id"), (0.7, 0.3), SEED)
 
 
-def _labelled(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """Well-formed lines with the split flag, and D (largest index)."""
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed lines with the hash-split flag."""
     ok = SVM.well_formed(parsed_svm(spark, root))
-    ok = S.hash_split(ok, "line_id", SEED).select("line_id", "label", "indices", "values", "is_train")
-    d = ok.select(F.max(F.array_max("indices"))).first()[0]
-    return ok, int(d or 0)
+    return S.hash_split(ok, "line_id", SEED).select("line_id", "label", "indices", "values",
+                                                   "is_train")
 
 
-def _fit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
-    rows, d = _labelled(spark, root)
-    model = NB.fit(rows.where("is_train"), d)
-    return rows, model, d
+def _fit(spark: SparkSession, root: str) -> tuple[DataFrame, NB.Params]:
+    rows = _labelled(spark, root)
+    params, _ = NB.fit_params(rows, train="is_train")
+    return rows, params
 
 
 def naive_bayes_fit(spark: SparkSession, root: str) -> DataFrame:
     """Log priors and log likelihoods per label, fitted on training lines."""
-    _, model, _ = _fit(spark, root)
-    return model
+    _, params = _fit(spark, root)
+    return NB.model_table(spark, params)
 
 
 def _predictions(spark: SparkSession, root: str) -> DataFrame:
-    rows, model, _ = _fit(spark, root)
-    return NB.predict(rows.where(~F.col("is_train")), model)
+    rows, params = _fit(spark, root)
+    return NB.predict(rows.where(~F.col("is_train")), params)
 
 
 def naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -100,10 +99,10 @@ def log_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "log-classifier")
     parsed.where(F.col("reason") != "ok").select("line_id", "line", "reason") \
         .write.parquet(f"{out}/quarantine")
-    rows, model, _ = _fit(spark, root)
-    model.write.parquet(f"{out}/model")
-    n_train = rows.where("is_train").count()
-    pred = NB.predict(rows.where(~F.col("is_train")), model) \
+    rows, params = _fit(spark, root)
+    NB.model_table(spark, params).write.parquet(f"{out}/model")
+    n_train = sum(p[1] for p in params)
+    pred = NB.predict(rows.where(~F.col("is_train")), params) \
         .select("line_id", "label", "raw", "probability", "prediction")
     pred.write.parquet(f"{out}/predictions")
     stored = spark.read.parquet(f"{out}/predictions")
@@ -129,15 +128,10 @@ def letter_counts(docs: DataFrame) -> DataFrame:
 def document_language_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Language from six letter counts: hold-out accuracy of Naive Bayes."""
     rows = S.hash_split(letter_counts(read_table(spark, root, "documents")), "doc_id", SEED)
-    rows = rows.cache()
-    try:
-        model = NB.fit(rows.where("is_train"), len(LETTERS))
-        n_train = rows.where("is_train").count()
-        pred = NB.predict(rows.where(~F.col("is_train")), model)
-        return spark.createDataFrame(NB.accuracy_row(spark, n_train, pred).collect(),
-                                     "n_train bigint, n_test bigint, n_correct bigint, accuracy double")
-    finally:
-        rows.unpersist()
+    params, _ = NB.fit_params(rows, len(LETTERS), train="is_train")
+    n_train = sum(p[1] for p in params)
+    pred = NB.predict(rows.where(~F.col("is_train")), params)
+    return NB.accuracy_row(spark, n_train, pred)
 
 
 SVM_PARSE_REPORT_SQL = f"""WITH {duck.SVM_PARSED}
