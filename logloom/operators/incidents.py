@@ -6,32 +6,38 @@ line (N).  Blank lines (B) are ignored.  Lines are ordered within one source
 (``keys``, e.g. topic and broker partition) by an integer ``order`` column.
 Regular-expression form: ``E [EOB]* N``.
 
-The scan is stateful but it is expressed as prefix maxima, which split over
-ranges of the order column:
-
-* ``last_n`` - position of the last N line strictly before a row;
-* ``last_e`` - position of the last E line at or before a row.
-
-A non-N row belongs to an incident exactly when ``last_e > last_n`` (or an E
-exists and no N yet), and the incident is identified by ``last_n``.  Rows are
-grouped into *chunks* of ``2**chunk_bits`` consecutive order values.  Inside
-a chunk a window computes local prefix maxima (a chunk of a deduplicated
-source holds at most ``2**chunk_bits`` rows, so no window partition is
-unbounded even when one source holds most of the data).  A small per-chunk
-summary carries the maxima of all earlier chunks, and is joined back.  Line
-text is concatenated per (incident, chunk) first and only the partial
-strings are shuffled to assemble an incident, so a long incident is built
-from pre-aggregated pieces.
-
-Plan: one shuffle on (keys, chunk) shared by the window and the chunk
-summary, a small shuffle for the summary window, and one shuffle of the
-partial incident pieces.
+The scan is stateful, but its state right after an N line is always "idle".
+That makes it splittable:
+
+* Rows are grouped into *chunks* of ``2**chunk_bits`` consecutive order
+  values (a chunk of a deduplicated source holds at most that many rows, so
+  no window partition grows with the data, even for a source holding most
+  of it).  A window per chunk gives each row ``ln``, the last N line before
+  it in the chunk, and ``le``, the last E line at or before it.
+* Rows after the chunk's first N line are settled inside the chunk: a non-N
+  row is in an incident exactly when ``le > ln``, and the incident is
+  identified by ``ln`` (the last N before it).
+* Rows up to the chunk's first N line (the *head*) continue whatever was open
+  when the chunk began.  Their partial incident is kept in two forms - all
+  head lines (an incident was open) and the lines from the head's first E
+  (none was open) - and the right one is chosen once the last N and E lines
+  of all earlier chunks are known.  Those come from a window over a table
+  with one row per chunk.
+
+Every group's lines are concatenated into a partial string inside its chunk;
+only the partial pieces are shuffled to build an incident, so a long
+incident is assembled from pre-aggregated pieces.
+
+Plan: one shuffle on (keys, chunk) for the chunk window and the piece
+aggregate; the pieces are checkpointed (they feed two branches, and the
+checkpoint keeps the large input from being read twice), then a small window
+over one row per chunk, a join of one head piece per chunk, and a shuffle of
+the pieces by incident.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +49,17 @@ from logloom.functions.text import (
     classify_line,
     trim_control,
 )
+from logloom.session import shared_dir
 
 INCIDENT_COLUMNS = ["start_pos", "end_pos", "n_lines", "closed", "content"]
 BRIEF_CHARS = 100
 
 
+def _joined(parts, separator: str):
+    """Concatenate the ``v`` fields of structs sorted by their ``k``."""
+    return F.array_join(F.transform(F.array_sort(parts), lambda x: x["v"]), separator)
+
+
 def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id"),
                        order: str = "pos", line: str = "line", tie: str | None = None,
                        tag: str = DEFAULT_TAG, error_marker: str = DEFAULT_ERROR_MARKER,
@@ -69,90 +81,100 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     ``separator`` in order.
     """
     keys = list(keys)
-    cls = classify_line(F.col(line), tag, error_marker, normal_marker)
     okey = F.struct(F.col(order).alias("o"), F.col(tie).alias("t")) if tie else F.col(order)
     lines = (df.select(*keys, order, line, *([tie] if tie and tie != line else []), *carry)
-             .withColumn("_cls", cls)
+             .withColumn("_cls", classify_line(F.col(line), tag, error_marker, normal_marker))
              .where(F.col("_cls") != "B")
              .withColumn("_ok", okey)
-             .withColumn("_chunk", F.shiftright(F.col(order), chunk_bits)))
-
-    # One exchange on (keys, chunk), reused by the window and the summary.
-    parted = lines.repartition(*keys, "_chunk")
+             .withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))
+             .repartition(*keys, "_chunk"))
 
     is_n = F.col("_cls") == "N"
     is_e = F.col("_cls") == "E"
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_ok")
-    local = parted.select(
+    whole = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = lines.select(
         "*",
         F.max(F.when(is_n, F.col("_ok"))).over(
             in_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_ln"),
         F.max(F.when(is_e, F.col("_ok"))).over(
-            in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_le"))
-
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    summary = (parted.groupBy(*keys, "_chunk")
-               .agg(F.max(F.when(is_n, F.col("_ok"))).alias("_cn"),
-                    F.max(F.when(is_e, F.col("_ok"))).alias("_ce"))
-               .select(*[F.col(k).alias(f"_s_{k}") for k in keys],
-                       F.col("_chunk").alias("_s_chunk"),
-                       F.max("_cn").over(earlier).alias("_pn"),
-                       F.max("_ce").over(earlier).alias("_pe")))
-
-    join_cond = reduce(
-        lambda a, b: a & b,
-        [(local[k].eqNullSafe(summary[f"_s_{k}"]) if null_keys else local[k] == summary[f"_s_{k}"])
-         for k in keys] + [local["_chunk"] == summary["_s_chunk"]])
-    joined = local.join(summary, join_cond, "left").drop(
-        *[f"_s_{k}" for k in keys], "_s_chunk")
-
-    last_n = F.greatest(F.col("_ln"), F.col("_pn"))
-    last_e = F.greatest(F.col("_le"), F.col("_pe"))
-    after_error = last_e.isNotNull() & (last_n.isNull() | (last_e > last_n))
-    marked = (joined
-              .withColumn("_seg", last_n)
-              .withColumn("_in", ~is_n & after_error)
-              .withColumn("_closes", is_n & after_error)
-              .where(F.col("_in") | F.col("_closes")))
-
-    inc = F.col("_in")
-    piece_aggs = [
-        F.min(F.when(inc, F.col(order))).alias("_start"),
-        F.max(F.when(inc, F.col(order))).alias("_end"),
-        F.count(F.when(inc, F.lit(1))).alias("_n"),
-        F.max("_closes").alias("_closed"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.when(inc, F.struct(
-                F.col("_ok").alias("k"), F.col(line).alias("v"))))), lambda x: x["v"]),
-            separator).alias("_text"),
+            in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_le"),
+        F.max(F.when(is_n, F.col("_ok"))).over(whole).alias("_cn"),
+        F.max(F.when(is_e, F.col("_ok"))).over(whole).alias("_ce"))
+
+    head = F.col("_ln").isNull()
+    settled = F.col("_le").isNotNull() & (F.col("_le") > F.col("_ln"))
+    # Head rows are all kept (their fate depends on earlier chunks); other
+    # rows only when they belong to an incident or close one.
+    kept = scanned.where(head | settled)
+    member = ~is_n
+    from_e = member & F.col("_le").isNotNull()
+    text = F.struct(F.col("_ok").alias("k"), F.col(line).alias("v"), from_e.alias("e"))
+    aggs = [
+        F.min(F.when(member, F.col(order))).alias("_a_start"),
+        F.max(F.when(member, F.col(order))).alias("_end"),
+        F.count(F.when(member, 1)).alias("_a_n"),
+        F.min(F.when(from_e, F.col(order))).alias("_e_start"),
+        F.count(F.when(from_e, 1)).alias("_e_n"),
+        F.max(is_n).alias("_closed"),
+        F.sort_array(F.collect_list(F.when(member, text))).alias("_parts"),
+        F.max("_cn").alias("_cn"),
+        F.max("_ce").alias("_ce"),
     ]
     for c in carry:
-        piece_aggs.append(F.min_by(F.when(inc, F.col(c)), F.when(inc, F.col("_ok")))
-                          .alias(f"_c_{c}"))
-        piece_aggs.append(F.min(F.when(inc, F.col("_ok"))).alias(f"_ck_{c}"))
-    # Partial pieces per (source, incident, chunk): satisfied by the existing
-    # (keys, chunk) partitioning, so no shuffle happens here.
-    pieces = marked.groupBy(*keys, "_seg", "_chunk").agg(*piece_aggs)
+        aggs.append(F.min_by(F.col(c), F.when(member, F.col("_ok"))).alias(f"_a_{c}"))
+        aggs.append(F.min_by(F.col(c), F.when(from_e, F.col("_ok"))).alias(f"_e_{c}"))
+    # Grouping by (keys, chunk, ln) is satisfied by the (keys, chunk)
+    # partitioning, so the pieces are built without another shuffle.
+    pieces = (kept.groupBy(*keys, "_chunk", F.col("_ln").alias("_seg")).agg(*aggs)
+              .select("*",
+                      _joined(F.col("_parts"), separator).alias("_a_text"),
+                      _joined(F.filter("_parts", lambda x: x["e"]), separator).alias("_e_text"))
+              .drop("_parts"))
+    shared_dir(df.sparkSession)  # the checkpoint lives in the shared folder
+    pieces = pieces.checkpoint(eager=True)
+
+    # One head piece per chunk carries the chunk's last N and E lines.
+    heads = pieces.where(F.col("_seg").isNull())
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = heads.select(*keys, "_chunk",
+                         F.max("_cn").over(earlier).alias("_pn"),
+                         F.max("_ce").over(earlier).alias("_pe"))
+    cond = [(heads[k].eqNullSafe(prior[k]) if null_keys else heads[k] == prior[k]) for k in keys]
+    cond.append(heads["_chunk"] == prior["_chunk"])
+    h = heads.join(prior, cond, "inner").select(heads["*"], prior["_pn"], prior["_pe"])
+    was_open = F.col("_pe").isNotNull() & (F.col("_pn").isNull() | (F.col("_pe") > F.col("_pn")))
+    head_pieces = h.select(
+        *keys, "_chunk", F.col("_pn").alias("_seg"),
+        F.when(was_open, F.col("_a_start")).otherwise(F.col("_e_start")).alias("_start"),
+        "_end",
+        F.when(was_open, F.col("_a_n")).otherwise(F.col("_e_n")).alias("_n"),
+        # The head's N line closes an incident only if one is open by then.
+        (F.col("_closed") & (was_open | (F.col("_e_n") > 0))).alias("_closed"),
+        F.when(was_open, F.col("_a_text")).otherwise(F.col("_e_text")).alias("_text"),
+        *[F.when(was_open, F.col(f"_a_{c}")).otherwise(F.col(f"_e_{c}")).alias(f"_c_{c}")
+          for c in carry],
+    )
+    local_pieces = pieces.where(F.col("_seg").isNotNull()).select(
+        *keys, "_chunk", "_seg", F.col("_a_start").alias("_start"), "_end",
+        F.col("_a_n").alias("_n"), "_closed", F.col("_a_text").alias("_text"),
+        *[F.col(f"_a_{c}").alias(f"_c_{c}") for c in carry])
+    # A piece without lines matters only when it closes an incident.
+    all_pieces = head_pieces.unionByName(local_pieces).where((F.col("_n") > 0) | F.col("_closed"))
 
     has_lines = F.col("_n") > 0
-    final_aggs = [
+    final = [
         F.min("_start").alias("start_pos"),
         F.max("_end").alias("end_pos"),
         F.sum("_n").cast("bigint").alias("n_lines"),
         F.max("_closed").alias("closed"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.when(has_lines, F.struct(
-                F.col("_chunk").alias("k"), F.col("_text").alias("v"))))), lambda x: x["v"]),
-            separator).alias("content"),
+        _joined(F.collect_list(F.when(has_lines, F.struct(
+            F.col("_chunk").alias("k"), F.col("_text").alias("v")))), separator).alias("content"),
     ]
     for c in carry:
-        final_aggs.append(F.min_by(F.col(f"_c_{c}"), F.when(has_lines, F.col(f"_ck_{c}")))
-                          .alias(f"first_{c}"))
-    incidents = (pieces.groupBy(*keys, "_seg").agg(*final_aggs)
-                 .where(F.col("n_lines") > 0)
-                 .drop("_seg"))
-    return incidents
+        final.append(F.min_by(F.col(f"_c_{c}"), F.when(has_lines, F.col("_chunk")))
+                     .alias(f"first_{c}"))
+    return all_pieces.groupBy(*keys, "_seg").agg(*final).drop("_seg")
 
 
 def summarize_incidents(df: DataFrame, brief_chars: int = BRIEF_CHARS) -> DataFrame:

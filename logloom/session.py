@@ -8,6 +8,7 @@ machine-local temporary folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files of datasets that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -41,8 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when neither is set, so a cluster job never writes to local disk
-    by accident.
+    When neither is set, a session with a ``local`` master (one machine, as
+    in tests) gets a fresh temporary folder; any other session raises, so a
+    cluster job never writes to machine-local disk by accident.
     """
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
@@ -51,6 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             value = jdir.get()
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logloom-"))
+        value = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators import incidents as I
@@ -66,8 +67,9 @@ def test_fixture_sequences(spark):
     assert by_part[5] == [(0, 1, 2, False)]
 
 
-def test_random_sequences_across_small_chunks(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_random_sequences_across_small_chunks(spark, seed):
+    rng = random.Random(seed)
     seqs = {}
     for part in range(12):
         n = rng.randint(0, 60)
@@ -77,17 +79,19 @@ def test_random_sequences_across_small_chunks(spark):
         rng.shuffle(seq)
         seqs[part] = seq
     df = frame(spark, seqs)
-    # two-position chunks force incidents across many chunks
+    # chunks of two or four positions put incidents across many chunks
     assert run(df, chunk_bits=1) == expected(seqs)
+    assert run(df, chunk_bits=2) == expected(seqs)
     assert run(df, chunk_bits=16) == expected(seqs)
 
 
-def test_separator_and_opening_key(spark):
-    seqs = {0: seq_of("OEOEN")}
+@pytest.mark.parametrize("bits", [1, 16])
+def test_separator_and_opening_key(spark, bits):
+    seqs = {0: seq_of("NNOOBEOEBON")}
     df = frame(spark, seqs).withColumn("msg_key", F.concat(F.lit("k"), F.col("pos").cast("string")))
-    r = I.assemble_incidents(df, separator="\n", carry=("msg_key",)).collect()[0]
-    assert r.content == "\n".join(line for _, line in seqs[0][1:4])
-    assert r.first_msg_key == "k1"
+    r = I.assemble_incidents(df, separator="\n", carry=("msg_key",), chunk_bits=bits).collect()[0]
+    assert r.content == "\n".join(line for _, line in seqs[0][5:10] if line.strip())
+    assert (r.first_msg_key, r.start_pos, r.end_pos, r.n_lines, r.closed) == ("k5", 5, 9, 4, True)
 
 
 def test_summary_brief_and_time(spark):
