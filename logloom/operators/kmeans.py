@@ -10,6 +10,7 @@ centre in the JVM, with no join, no shuffle and nothing collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -54,17 +55,36 @@ def load_centres(centres: DataFrame, max_values: int = MAX_INLINE_CENTRE_VALUES)
     return [list(r["center"]) for r in rows]
 
 
-def squared_distance(features: Column, centre: Sequence[float]) -> Column:
+# Up to this many centre values, distances are written out as plain
+# arithmetic (compiled by whole-stage code generation); beyond it they use
+# array functions over one constant array per centre.
+MAX_UNROLLED_VALUES = 2048
+
+
+def squared_distance(features: Column, centre: Sequence[float], unrolled: bool = False) -> Column:
+    if unrolled:
+        terms = [(F.get(features, d) - F.lit(float(x))) * (F.get(features, d) - F.lit(float(x)))
+                 for d, x in enumerate(centre)]
+        total = terms[0] if terms else F.lit(0.0)
+        for t in terms[1:]:
+            total = total + t
+        return total
     diffs = F.zip_with(features, double_array(centre),
                        lambda a, b: (a - b) * (a - b))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
 
 
 def nearest(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """struct(d2, cluster) of the nearest centre; ties go to the lower cluster."""
-    if len(centres) * max((len(c) for c in centres), default=0) > MAX_INLINE_CENTRE_VALUES:
+    """struct(d2, cluster) of the nearest centre; ties go to the lower cluster.
+
+    Rows must have the centres' width (the callers pass valid rows only).
+    """
+    values = len(centres) * max((len(c) for c in centres), default=0)
+    if values > MAX_INLINE_CENTRE_VALUES:
         raise ValueError("centre table too large to inline")
-    cands = [F.struct(squared_distance(features, c).alias("d2"), F.lit(i).alias("cluster"))
+    unrolled = values <= MAX_UNROLLED_VALUES
+    cands = [F.struct(squared_distance(features, c, unrolled).alias("d2"),
+                      F.lit(i).alias("cluster"))
              for i, c in enumerate(centres)]
     return F.array_min(F.array(*cands))
 
@@ -125,19 +145,24 @@ def training_cost(points: DataFrame, centres: Sequence[Sequence[float]],
 
 
 def best_of_runs(points: DataFrame, runs: int = 3, seed: int = 1, k: int = 8,
-                 max_iter: int = 30, features: str = "features"
+                 max_iter: int = 30, features: str = "features", parallelism: int = 4
                  ) -> tuple[list[tuple[int, float]], int, list[list[float]]]:
     """Fit ``runs`` times with seeds ``seed + r``; keep the lowest cost.
 
     Returns ([(run, cost)], chosen run, chosen centres).  The input is
-    persisted once for all runs.
+    persisted once for all runs, and the runs are submitted as concurrent
+    Spark jobs (at most ``parallelism`` at a time), as model-selection
+    tools do, so small per-iteration jobs share the cluster.
     """
     cached = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(r: int):
+        centres = centres_of(fit(cached, features, k, max_iter, seed + r))
+        return r, training_cost(cached, centres, features), centres
+
     try:
-        results = []
-        for r in range(runs):
-            centres = centres_of(fit(cached, features, k, max_iter, seed + r))
-            results.append((r, training_cost(cached, centres, features), centres))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, runs))) as pool:
+            results = list(pool.map(one, range(runs)))
     finally:
         cached.unpersist()
     chosen = min(results, key=lambda t: (t[1], t[0]))

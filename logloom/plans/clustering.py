@@ -55,9 +55,8 @@ def fit_and_summarise(points: DataFrame, runs: int = RUNS, seed: int = SEED, k:
     cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _, _, centres = KM.best_of_runs(cached, runs=runs, seed=seed, k=k, max_iter=max_iter)
-        summary = KM.cluster_summary(cached, centres)
         # The summary is tiny (k rows); materialise it before releasing the cache.
-        rows = summary.collect()
+        rows = KM.cluster_summary(cached, centres).collect()
     finally:
         cached.unpersist()
     return points.sparkSession.createDataFrame(
