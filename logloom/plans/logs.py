@@ -229,3 +229,31 @@ def approx_frequent_messages(spark: SparkSession, root: str, share: float = 0.00
         coded.unpersist()
     out = [(None if r["v"] == "n" else r["v"][1:], r["approx_n"]) for r in rows]
     return spark.createDataFrame(out, "line string, approx_n bigint")
+
+
+RECORD_DEDUP_REPORT_SQL = """SELECT topic, count(*) - count(DISTINCT (part_id, pos)) AS dropped
+FROM log_records GROUP BY topic"""
+
+
+def error_rate_by_hour(spark: SparkSession, root: str,
+                       marker: str = DEFAULT_ERROR_MARKER) -> DataFrame:
+    """Per topic and hour of broker time: records, error lines and their share.
+
+    Hours are tumbling one-hour windows of ``ts`` (UTC); each record counts
+    once.  A grouped aggregate with map-side partial counts.
+    """
+    recs = decoded_records(read_log_records(spark, root), with_key=False, with_ts=True)
+    hour = F.date_trunc("hour", F.col("ts"))
+    return (recs.groupBy("topic", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_records"),
+                 F.count(F.when(F.col("line").contains(marker), 1)).alias("n_error"))
+            .withColumn("error_share", F.col("n_error") / F.col("n_records")))
+
+
+ERROR_RATE_BY_HOUR_SQL = f"""WITH
+rec AS (SELECT DISTINCT topic, part_id, pos, msg_value, ts FROM log_records),
+dec AS (SELECT topic, {duck.decode('msg_value')} AS line, ts FROM rec)
+SELECT topic, timezone('UTC', date_trunc('hour', ts)) AS hour, count(*) AS n_records,
+       count(*) FILTER (WHERE contains(line, 'ERROR')) AS n_error,
+       count(*) FILTER (WHERE contains(line, 'ERROR')) / count(*) AS error_share
+FROM dec GROUP BY 1, 2"""

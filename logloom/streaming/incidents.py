@@ -73,8 +73,12 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
                       tag: str = DEFAULT_TAG, chunk_bits: int = 16,
                       max_files_per_trigger: int | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Start the incident capture stream over landed broker records."""
+                      trigger: dict | None = None, publish_counts: bool = True) -> StreamingQuery:
+    """Start the incident capture stream over landed broker records.
+
+    With ``publish_counts`` every batch also writes the per-topic counts of
+    current closed incidents to ``counts/batch=N``.
+    """
     stream = unique_records(read_log_stream(spark, source, max_files_per_trigger))
     lines = (stream.select("topic", "part_id", "pos", decode_utf8("msg_value").alias("line"))
              .withColumn("cls", classify_line(F.col("line"), tag))
@@ -109,8 +113,9 @@ def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
             (session.createDataFrame([(r["topic"], r["part_id"], r["after_pos"], batch_id)
                                       for r in bounds], RANGE_SCHEMA)
              .write.mode("overwrite").parquet(paths.batch_output("ranges", batch_id)))
-        counts = closed_counts(current_view(session, paths))
-        counts.write.mode("overwrite").parquet(paths.batch_output("counts", batch_id))
+        if publish_counts:
+            counts = closed_counts(current_view(session, paths))
+            counts.write.mode("overwrite").parquet(paths.batch_output("counts", batch_id))
 
     return start_stream(lines, handle, paths, trigger)
 
@@ -125,8 +130,7 @@ def _replace_bounds(spark: SparkSession, paths: StreamPaths, touched: list,
     index = _read(spark, paths.output("nindex"), INDEX_SCHEMA)
     earlier = (index.join(F.broadcast(lo_df), list(KEYS))
                .where(F.col("chunk") < F.shiftright("lo", chunk_bits))
-               .groupBy(*KEYS).agg(F.max("last_n").alias("m")).collect())
-    best = {(r["topic"], r["part_id"]): r["m"] for r in earlier}
+               .select(*KEYS, F.col("last_n").alias("m")))
     records = _read(spark, paths.output("records"), LINE_SCHEMA)
     chunk_conds = []
     for (t, p), v in lo.items():
@@ -134,10 +138,9 @@ def _replace_bounds(spark: SparkSession, paths: StreamPaths, touched: list,
         chunk_conds.append((F.col("topic") == t) & (F.col("part_id") == p)
                            & (F.col("pos") >= start) & (F.col("pos") < v))
     same_chunk = (records.where((F.col("cls") == "N") & reduce(lambda a, b: a | b, chunk_conds))
-                  .groupBy(*KEYS).agg(F.max("pos").alias("m")).collect())
-    for r in same_chunk:
-        k = (r["topic"], r["part_id"])
-        best[k] = r["m"] if best.get(k) is None else max(best[k], r["m"])
+                  .select(*KEYS, F.col("pos").alias("m")))
+    found = earlier.unionByName(same_chunk).groupBy(*KEYS).agg(F.max("m").alias("m")).collect()
+    best = {(r["topic"], r["part_id"]): r["m"] for r in found}
     return [{"topic": t, "part_id": p, "after_pos": best.get((t, p))} for (t, p) in lo]
 
 
