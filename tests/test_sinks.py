@@ -29,3 +29,16 @@ def test_poll_returns_each_row_once(spark, tmp_path):
     assert [r.task_id for r in more.collect()] == [12] and mark3 == 12
     everything = spark.read.parquet(f"{base}/t")
     assert sorted(r.task_id for r in everything.collect()) == [1, 2, 5, 9, 12]
+
+
+def test_text_and_libsvm_files(spark, tmp_path):
+    from logloom.sources.text import read_libsvm, read_lines
+    folder = tmp_path / "svm"
+    folder.mkdir()
+    (folder / "a.txt").write_text("0 1:2 2:1\n1 3:4\n")
+    lines = read_lines(spark, str(folder)).collect()
+    assert sorted(r.line for r in lines) == ["0 1:2 2:1", "1 3:4"]
+    assert all(r.file_name.endswith("a.txt") for r in lines)
+    rows = sorted(read_libsvm(spark, str(folder), 3).collect(), key=lambda r: r.label)
+    assert rows[0].features.size == 3 and list(rows[0].features.indices) == [0, 1]
+    assert list(rows[1].features.indices) == [2]

@@ -115,3 +115,18 @@ def test_incident_capture_equals_batch_assembly(spark, tmp_path):
     counts = read_latest_batch(spark, paths.output("counts"), SI.COUNT_SCHEMA).collect()
     assert [(r.n_closed, r.n_lines) for r in counts] == [(len(want), sum(w[3] for w in want))]
     assert os.path.isdir(paths.checkpoint)
+
+
+def test_changed_keys_mode_gives_the_same_final_counts(spark, tmp_path):
+    src = str(tmp_path / "landing")
+    land_batches(spark, src, [[("t", 0, 1, "k", "hello"), ("t", 0, 2, "k", "a b")],
+                              [("t", 0, 3, "k", "hello"), ("t", 0, 1, "k", "hello")],
+                              [("t", 1, 1, "k", None)]])
+    seeds = spark.createDataFrame([("hello", 1), ("world", 2)], "line string, n long")
+    out = {}
+    for emit in ("all", "changed"):
+        paths = StreamPaths(str(tmp_path / emit))
+        run_to_end(SC.running_counts(spark, stream_source(src), paths, seeds=seeds,
+                                     max_files_per_trigger=1, emit=emit))
+        out[emit] = {r.line: r.n for r in SC.final_counts(spark, paths, emit, seeds).collect()}
+    assert out["all"] == out["changed"] == {"hello": 3, "a b": 1, None: 1, "world": 2}
