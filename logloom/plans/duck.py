@@ -147,23 +147,25 @@ def bayes(rows: str, d: str) -> str:
 tr AS (SELECT * FROM {rows} WHERE is_train),
 te AS (SELECT * FROM {rows} WHERE NOT is_train),
 nc AS (SELECT label, count(*) AS n_c FROM tr GROUP BY label),
-tot AS (SELECT sum(n_c) AS big_n, count(*) AS big_c FROM nc),
 ex AS (SELECT label, unnest(idx) AS j, unnest(vals) AS v FROM tr),
 sj AS (SELECT label, j, sum(v) AS s FROM ex GROUP BY label, j),
 sc AS (SELECT label, sum(s) AS s_c FROM sj GROUP BY label),
-grid AS (SELECT nc.label, g.j FROM nc, range(1, ({d}) + 1) AS g(j)),
+grid AS (SELECT label, unnest(range(1, ({d}) + 1)) AS j FROM nc),
 th AS (SELECT grid.label, grid.j,
               ln((coalesce(sj.s, 0) + 1) / (coalesce(sc.s_c, 0) + ({d}))) AS theta
        FROM grid LEFT JOIN sj ON sj.label = grid.label AND sj.j = grid.j
                  LEFT JOIN sc ON sc.label = grid.label),
-model AS (SELECT nc.label, nc.n_c, ln((nc.n_c + 1) / (tot.big_n + tot.big_c)) AS pi,
+model AS (SELECT label, n_c,
+                 ln((n_c + 1) / ((SELECT sum(n_c) FROM nc) + (SELECT count(*) FROM nc))) AS pi,
                  (SELECT list(theta ORDER BY j) FROM th WHERE th.label = nc.label) AS theta
-          FROM nc, tot),
+          FROM nc),
+classes AS (SELECT list({{'c': label, 'pi': pi}} ORDER BY label) AS cs FROM model),
 tex AS (SELECT id, unnest(idx) AS j, unnest(vals) AS v FROM te),
 dot AS (SELECT tex.id, th.label, sum(tex.v * th.theta) AS s
         FROM tex JOIN th ON th.j = tex.j GROUP BY tex.id, th.label),
-rawl AS (SELECT te.id, te.label AS truth, model.label AS c, model.pi + coalesce(dot.s, 0) AS r
-         FROM te CROSS JOIN model LEFT JOIN dot ON dot.id = te.id AND dot.label = model.label),
+per AS (SELECT id, label AS truth, unnest((SELECT cs FROM classes)) AS m FROM te),
+rawl AS (SELECT per.id, per.truth, per.m.c AS c, per.m.pi + coalesce(dot.s, 0) AS r
+         FROM per LEFT JOIN dot ON dot.id = per.id AND dot.label = per.m.c),
 rawm AS (SELECT *, max(r) OVER (PARTITION BY id) AS top FROM rawl),
 pred AS (SELECT id, any_value(truth) AS label, list(r ORDER BY c) AS raw,
                 list(exp(r - top) ORDER BY c) AS e, arg_max(c, [r, -c]) AS prediction
