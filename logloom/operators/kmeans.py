@@ -58,7 +58,7 @@ def load_centres(centres: DataFrame, max_values: int = MAX_INLINE_CENTRE_VALUES)
 # Up to this many centre values, distances are written out as plain
 # arithmetic (compiled by whole-stage code generation); beyond it they use
 # array functions over one constant array per centre.
-MAX_UNROLLED_VALUES = 2048
+MAX_UNROLLED_VALUES = 256
 
 
 def squared_distance(features: Column, centre: Sequence[float], unrolled: bool = False) -> Column:
@@ -154,7 +154,7 @@ def best_of_runs(points: DataFrame, runs: int = 3, seed: int = 1, k: int = 8,
     Spark jobs (at most ``parallelism`` at a time), as model-selection
     tools do, so small per-iteration jobs share the cluster.
     """
-    cached = points.select(features).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(features)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(r: int):
         centres = centres_of(fit(cached, features, k, max_iter, seed + r))
@@ -169,6 +169,19 @@ def best_of_runs(points: DataFrame, runs: int = 3, seed: int = 1, k: int = 8,
     return [(r, c) for r, c, _ in results], chosen[0], chosen[2]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Iterative fits scan their cached input many times; an input read from a
+    few small files would otherwise run every iteration on a few cores.
+    Inputs that already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def finite_vectors(df: DataFrame, column: str, width: int) -> DataFrame:
     """Rows whose ``column`` (any numeric array) has ``width`` finite values, as doubles."""
     arr = F.col(column).cast("array<double>")

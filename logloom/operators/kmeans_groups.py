@@ -19,6 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.kmeans import spread
+
 MAX_CENTRE_VALUES = 5_000_000
 SALTS = 64
 
@@ -57,7 +59,7 @@ def fit_per_group(points: DataFrame, group: str, k: int = 8, max_iter: int = 30,
     ``cost`` is the group's total squared distance, equal in its rows.
     """
     spark = points.sparkSession
-    pts = points.select(group, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    pts = spread(points.select(group, "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = _centre_rows(_initial(pts, group, k, seed), group)
         for _ in range(max_iter):

@@ -52,7 +52,7 @@ def training_points(spark: SparkSession, root: str, width: int = WIDTH) -> DataF
 def fit_and_summarise(points: DataFrame, runs: int = RUNS, seed: int = SEED, k: int = K,
                       max_iter: int = MAX_ITER) -> DataFrame:
     """Best of ``runs`` seeded fits, as (cluster, center, size, cost)."""
-    cached = points.select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = KM.spread(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _, _, centres = KM.best_of_runs(cached, runs=runs, seed=seed, k=k, max_iter=max_iter)
         # The summary is tiny (k rows); materialise it before releasing the cache.
