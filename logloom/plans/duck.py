@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries beside each job.
+"""DuckDB SQL fragments shared by the DuckDB statements beside each job.
 
 These restate, in plain SQL over the raw tables, the decoding and line
 classes the Spark jobs implement, so each job can be checked against an
