@@ -150,20 +150,29 @@ def accuracy_row(spark: SparkSession, n_train: int, pred: DataFrame, label: str
 
 
 def class_metrics(conf: DataFrame) -> DataFrame:
-    """Per label: support, precision, recall and F1 from a confusion table."""
-    lab = conf.groupBy(F.col("label").alias("c")).agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"))
-    pre = conf.groupBy(F.col("prediction").alias("c")).agg(F.sum("n").alias("predicted"))
-    j = lab.join(pre, "c", "full")
-    support = F.coalesce(F.col("support"), F.lit(0)).cast("bigint")
-    tp = F.coalesce(F.col("tp"), F.lit(0))
+    """Per label: support, precision, recall and F1 from a confusion table.
+
+    Each confusion cell counts once as truth for its label and once as a
+    prediction for its predicted label; one aggregate over those two views
+    gives support, predicted and true-positive counts per label.
+    """
+    views = F.explode(F.array(
+        F.struct(F.col("label").alias("c"), F.col("n").alias("truth"), F.lit(0).cast("long").alias("pred"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0).alias("tp")),
+        F.struct(F.col("prediction").alias("c"), F.lit(0).cast("long").alias("truth"),
+                 F.col("n").alias("pred"), F.lit(0).cast("long").alias("tp"))))
+    per = (conf.select(views.alias("v"))
+           .groupBy(F.col("v.c").alias("label"))
+           .agg(F.sum("v.truth").alias("support"), F.sum("v.pred").alias("predicted"),
+                F.sum("v.tp").alias("tp")))
+    support = F.col("support").cast("bigint")
+    tp = F.col("tp")
     prec = F.when(F.col("predicted") > 0, tp / F.col("predicted"))
     recall = F.when(support > 0, tp / support)
     f1 = F.when(prec.isNotNull() & recall.isNotNull() & ((prec + recall) > 0),
                 2 * prec * recall / (prec + recall))
-    return j.select(F.col("c").alias("label"), support.alias("support"), prec.alias("prec"),
-                    recall.alias("recall"), f1.alias("f1"))
+    return per.select("label", support.alias("support"), prec.alias("prec"),
+                      recall.alias("recall"), f1.alias("f1"))
 
 
 def log_prior(n_c: int, n_total: int, n_labels: int, smoothing: float = 1.0) -> float:
