@@ -65,7 +65,7 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
                        tag: str = DEFAULT_TAG, error_marker: str = DEFAULT_ERROR_MARKER,
                        normal_marker: str = DEFAULT_NORMAL_MARKER, separator: str = "",
                        carry: Sequence[str] = (), chunk_bits: int = 16,
-                       null_keys: bool = False) -> DataFrame:
+                       null_keys: bool = False, cls: str | None = None) -> DataFrame:
     """One row per incident per source, closed or still open.
 
     ``df`` holds ``keys``, the integer ``order`` column and ``line``; rows
@@ -73,7 +73,8 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     that orders rows sharing an order value (nulls first).  ``carry`` columns
     are taken from the line that opened the incident, as ``first_<name>``.
     Set ``null_keys`` when a key column may be null (null is then a source
-    of its own).
+    of its own).  ``cls`` names a column already holding each line's class
+    (B, E, N, O); the text of N lines is then not needed and may be null.
 
     Output: keys, start_pos, end_pos, n_lines, closed, content, and carried
     columns.  ``start_pos``/``end_pos`` are order values of the first and
@@ -82,8 +83,10 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     """
     keys = list(keys)
     okey = F.struct(F.col(order).alias("o"), F.col(tie).alias("t")) if tie else F.col(order)
-    lines = (df.select(*keys, order, line, *([tie] if tie and tie != line else []), *carry)
-             .withColumn("_cls", classify_line(F.col(line), tag, error_marker, normal_marker))
+    given = [cls] if cls else []
+    classes = (F.col(cls) if cls else classify_line(F.col(line), tag, error_marker, normal_marker))
+    lines = (df.select(*keys, order, line, *([tie] if tie and tie != line else []), *carry, *given)
+             .withColumn("_cls", classes)
              .where(F.col("_cls") != "B")
              .withColumn("_ok", okey)
              .withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))

@@ -45,8 +45,12 @@ def parse_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
 def line_class_counts(df: DataFrame, by=("topic", "part_id"), line: str = "line",
                       tag: str = DEFAULT_TAG) -> DataFrame:
     """Blank, error, normal and other lines per group, with the total."""
-    c = classify_line(line, tag)
-    return (df.select(*by, c.alias("_c")).groupBy(*by).agg(
+    return class_counts(df.select(*by, classify_line(line, tag).alias("cls")), by)
+
+
+def class_counts(df: DataFrame, by=("topic", "part_id"), cls: str = "cls") -> DataFrame:
+    """Counts per group of the line classes in column ``cls`` (B, E, N, O)."""
+    return (df.select(*by, F.col(cls).alias("_c")).groupBy(*by).agg(
         F.count(F.when(F.col("_c") == "B", 1)).alias("blank"),
         F.count(F.when(F.col("_c") == "E", 1)).alias("error"),
         F.count(F.when(F.col("_c") == "N", 1)).alias("normal"),

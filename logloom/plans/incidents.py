@@ -12,7 +12,7 @@ from logloom.operators import incidents as I
 from logloom.operators.incident_store import merge_incidents
 from logloom.plans import duck
 from logloom.session import run_folder
-from logloom.sources.broker import decoded_records, read_log_records
+from logloom.sources.broker import classified_records, read_log_records
 from logloom.sources.tables import read_table
 
 DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -21,8 +21,8 @@ DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 def log_incidents(spark: SparkSession, root: str, tag: str = DEFAULT_TAG,
                   carry_key: bool = False) -> DataFrame:
     """Incidents of all records with brief and log_time (closed and open)."""
-    recs = decoded_records(read_log_records(spark, root), with_key=carry_key)
-    inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", tag=tag,
+    recs = classified_records(read_log_records(spark, root), tag, with_key=carry_key)
+    inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", cls="cls",
                                carry=("msg_key",) if carry_key else ())
     return I.summarize_incidents(inc)
 
@@ -163,9 +163,9 @@ FROM st WHERE sr IS NOT NULL AND rn >= sr AND c <> 'N' GROUP BY part_id, s"""
 CUT_TIME = datetime(2026, 3, 8, tzinfo=timezone.utc)
 
 
-def closed_incident_documents(recs: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
-    """Closed incidents of decoded records, with id, brief and log_time."""
-    inc = I.summarize_incidents(I.assemble_incidents(recs, tag=tag)).where("closed")
+def closed_incident_documents(recs: DataFrame) -> DataFrame:
+    """Closed incidents of classified records, with id, brief and log_time."""
+    inc = I.summarize_incidents(I.assemble_incidents(recs, cls="cls")).where("closed")
     return I.with_incident_id(inc).select(
         "incident_id", "topic", "part_id", "start_pos", "end_pos", "n_lines", "content",
         "brief", "log_time")
@@ -179,7 +179,7 @@ def incident_store_merge(spark: SparkSession, root: str, cut: datetime = CUT_TIM
     per write; the merge report (inserted, updated, unchanged and deleted
     keys) is written beside it.
     """
-    recs = decoded_records(read_log_records(spark, root), with_key=False, with_ts=True)
+    recs = classified_records(read_log_records(spark, root), with_ts=True)
     base = run_folder(spark, "incident-store")
     closed_incident_documents(recs.where(F.col("ts") < F.lit(cut))).write.parquet(f"{base}/v0")
     store = spark.read.parquet(f"{base}/v0")
@@ -209,7 +209,7 @@ def route_test_production(spark: SparkSession, root: str, destination: str = "pr
     """
     if destination not in DESTINATIONS:
         raise ValueError(f"destination must be one of {DESTINATIONS}")
-    recs = decoded_records(read_log_records(spark, root), with_key=False)
+    recs = classified_records(read_log_records(spark, root))
     docs = closed_incident_documents(recs)
     dest = F.when(F.col("topic").isin(*test_topics), "test").otherwise(destination) \
         if test_topics else F.lit(destination)

@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import DEFAULT_ERROR_MARKER, DEFAULT_TAG, decode_utf8, is_blank
+from logloom.functions.text import (
+    DEFAULT_ERROR_MARKER,
+    DEFAULT_TAG,
+    classify_line,
+    decode_utf8,
+    is_blank,
+    is_error_line,
+    parse_log_line,
+)
 from logloom.operators import lines as L
 from logloom.plans import duck
 from logloom.sources.broker import (
@@ -18,6 +26,7 @@ from logloom.sources.broker import (
     dropped_deliveries,
     quarantine_split,
     read_log_records,
+    unique_projection,
 )
 
 
@@ -82,9 +91,16 @@ SELECT * FROM parsed"""
 
 
 def parsed_date_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed lines per leading date token and error flag; unparsable apart."""
-    parsed = parse_log_lines(spark, root)
-    return parsed.groupBy("log_date", "is_error").agg(F.count(F.lit(1)).alias("n"))
+    """Parsed lines per leading date token and error flag; unparsable apart.
+
+    The date token and flag are computed before deduplication, so only they
+    (not the messages) are shuffled.
+    """
+    parsed = parse_log_line(decode_utf8("msg_value"))
+    recs = unique_projection(read_log_records(spark, root),
+                             parsed["log_date"].alias("log_date"),
+                             parsed["is_error"].alias("is_error"))
+    return recs.groupBy("log_date", "is_error").agg(F.count(F.lit(1)).alias("n"))
 
 
 PARSED_DATE_COUNTS_SQL = f"""WITH {duck.DECODED_RECORDS}, {_PARSED}
@@ -93,8 +109,9 @@ SELECT log_date, is_error, count(*) AS n FROM parsed GROUP BY log_date, is_error
 
 def line_class_counts(spark: SparkSession, root: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Blank, error, normal and other lines per topic and partition."""
-    recs = decoded_records(read_log_records(spark, root), with_key=False)
-    return L.line_class_counts(recs, ("topic", "part_id"), tag=tag)
+    recs = unique_projection(read_log_records(spark, root),
+                             classify_line(decode_utf8("msg_value"), tag).alias("cls"))
+    return L.class_counts(recs, ("topic", "part_id"))
 
 
 LINE_CLASS_COUNTS_SQL = f"""WITH {duck.DECODED_RECORDS},
@@ -111,11 +128,14 @@ def key_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
     A hot key is absorbed by the partial aggregate on each map task.
     """
-    recs = decoded_records(read_log_records(spark, root), with_key=True, with_ts=True)
+    line = decode_utf8("msg_value")
+    recs = unique_projection(read_log_records(spark, root),
+                             decode_utf8("msg_key").alias("msg_key"), "ts",
+                             is_error_line(line).alias("err"), is_blank(line).alias("blank"))
     return recs.groupBy("msg_key").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(F.col("line").contains(DEFAULT_ERROR_MARKER), 1)).alias("n_error"),
-        F.count(F.when(is_blank("line"), 1)).alias("n_blank"),
+        F.count(F.when(F.col("err"), 1)).alias("n_error"),
+        F.count(F.when(F.col("blank"), 1)).alias("n_blank"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"))
 
@@ -131,9 +151,18 @@ FROM dec GROUP BY msg_key"""
 
 
 def error_signature_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Error lines per masked message signature, with distinct keys."""
-    recs = decoded_records(read_log_records(spark, root), with_key=True)
-    return L.error_signature_counts(recs)
+    """Error lines per masked message signature, with distinct keys.
+
+    Only error lines, reduced to their signature and key, are deduplicated
+    and shuffled.
+    """
+    recs = (read_log_records(spark, root)
+            .withColumn("line", decode_utf8("msg_value"))
+            .where(is_error_line("line")))
+    sigs = unique_projection(recs, L.error_signature("line").alias("signature"),
+                             decode_utf8("msg_key").alias("msg_key"))
+    return sigs.groupBy("signature").agg(F.count(F.lit(1)).alias("n"),
+                                         F.count_distinct("msg_key").alias("n_keys"))
 
 
 _SIGNATURES = f"""
@@ -242,11 +271,12 @@ def error_rate_by_hour(spark: SparkSession, root: str,
     Hours are tumbling one-hour windows of ``ts`` (UTC); each record counts
     once.  A grouped aggregate with map-side partial counts.
     """
-    recs = decoded_records(read_log_records(spark, root), with_key=False, with_ts=True)
-    hour = F.date_trunc("hour", F.col("ts"))
-    return (recs.groupBy("topic", hour.alias("hour"))
+    recs = unique_projection(read_log_records(spark, root),
+                             F.date_trunc("hour", F.col("ts")).alias("hour"),
+                             is_error_line(decode_utf8("msg_value"), marker).alias("err"))
+    return (recs.groupBy("topic", "hour")
             .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.count(F.when(F.col("line").contains(marker), 1)).alias("n_error"))
+                 F.count(F.when(F.col("err"), 1)).alias("n_error"))
             .withColumn("error_share", F.col("n_error") / F.col("n_records")))
 
 

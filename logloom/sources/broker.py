@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import decode_utf8, is_valid_utf8
+from logloom.functions.text import DEFAULT_TAG, classify_line, decode_utf8, is_valid_utf8
 from logloom.sources.tables import read_table, table_path
 
 LOG_RECORD_SCHEMA = ("topic string, part_id int, pos bigint, msg_key binary, "
@@ -35,6 +35,18 @@ def dedup_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def unique_projection(df: DataFrame, *columns) -> DataFrame:
+    """One row per record of ``columns`` computed from each delivery.
+
+    Deliveries of a record are identical, so anything computed from a row is
+    identical across its copies: computing the narrow columns a job needs
+    first, and deduplicating on the record key plus those columns, is exact
+    - and the shuffle then moves a few small columns instead of the raw
+    message bytes.
+    """
+    return df.select(*[F.col(c) for c in RECORD_KEY], *columns).distinct()
+
+
 def decoded_records(df: DataFrame, with_key: bool = True, with_ts: bool = False) -> DataFrame:
     """Deduplicated records with ``msg_key`` and ``line`` decoded as UTF-8."""
     cols = [F.col(c) for c in RECORD_KEY]
@@ -53,6 +65,24 @@ def decoded_records(df: DataFrame, with_key: bool = True, with_ts: bool = False)
     return out.select(*select)
 
 
+def classified_records(df: DataFrame, tag: str = DEFAULT_TAG, with_key: bool = False,
+                       with_ts: bool = False) -> DataFrame:
+    """Non-blank records with their line class (``cls``: E, N or O).
+
+    ``line`` keeps the text of error and other lines only: normal lines
+    matter to incident assembly by their class alone, so their text is
+    dropped before the deduplication shuffle.
+    """
+    line = decode_utf8("msg_value")
+    cls = classify_line(line, tag)
+    cols = [cls.alias("cls"), F.when(cls.isin("E", "O"), line).alias("line")]
+    if with_key:
+        cols.append(decode_utf8("msg_key").alias("msg_key"))
+    if with_ts:
+        cols.append(F.col("ts"))
+    return unique_projection(df, *cols).where(F.col("cls") != "B")
+
+
 def decode_messages(df: DataFrame) -> DataFrame:
     """Key and value bytes to text, one row per record (``Message``)."""
     return decoded_records(df, with_key=True)

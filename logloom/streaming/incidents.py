@@ -80,8 +80,12 @@ def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
     current closed incidents to ``counts/batch=N``.
     """
     stream = unique_records(read_log_stream(spark, source, max_files_per_trigger))
-    lines = (stream.select("topic", "part_id", "pos", decode_utf8("msg_value").alias("line"))
-             .withColumn("cls", classify_line(F.col("line"), tag))
+    decoded = decode_utf8("msg_value")
+    cls = classify_line(decoded, tag)
+    # Normal lines count by their class alone; only error and other lines
+    # keep their text in the record store.
+    lines = (stream.select("topic", "part_id", "pos",
+                           F.when(cls.isin("E", "O"), decoded).alias("line"), cls.alias("cls"))
              .where(F.col("cls") != "B"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -106,7 +110,7 @@ def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
                 window = (records.join(F.broadcast(b), list(KEYS))
                           .where(F.col("after_pos").isNull() | (F.col("pos") > F.col("after_pos")))
                           .drop("after_pos"))
-            fresh = I.assemble_incidents(window, keys=KEYS, order="pos", tag=tag,
+            fresh = I.assemble_incidents(window, keys=KEYS, order="pos", cls="cls",
                                          chunk_bits=chunk_bits)
             (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(paths.batch_output("incidents", batch_id)))
