@@ -174,6 +174,3 @@ def class_metrics(conf: DataFrame) -> DataFrame:
     return per.select("label", support.alias("support"), prec.alias("prec"),
                       recall.alias("recall"), f1.alias("f1"))
 
-
-def log_prior(n_c: int, n_total: int, n_labels: int, smoothing: float = 1.0) -> float:
-    return math.log((n_c + smoothing) / (n_total + n_labels * smoothing))

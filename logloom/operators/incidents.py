@@ -51,7 +51,6 @@ from logloom.functions.text import (
 )
 from logloom.session import shared_dir
 
-INCIDENT_COLUMNS = ["start_pos", "end_pos", "n_lines", "closed", "content"]
 BRIEF_CHARS = 100
 
 
