@@ -63,21 +63,28 @@ def _source_filter(bounds: list, column: str, lower: bool) -> F.Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not list_batch_ids(spark, path):
-        return spark.createDataFrame([], schema)
+def _read(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:
+    """Batch folders below ``path`` (only those after batch ``after`` if given)."""
+    ids = [b for b in list_batch_ids(spark, path) if after is None or b > after]
     cols = spark.createDataFrame([], schema).columns
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    if after is None:
+        return spark.read.schema(schema).parquet(path).select(*cols)
+    return spark.read.schema(schema).parquet(*[f"{path}/batch={b}" for b in ids]).select(*cols)
 
 
 def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
                       tag: str = DEFAULT_TAG, chunk_bits: int = 16,
                       max_files_per_trigger: int | None = None,
-                      trigger: dict | None = None, publish_counts: bool = True) -> StreamingQuery:
+                      trigger: dict | None = None, publish_counts: bool = True,
+                      compact_every: int = 10) -> StreamingQuery:
     """Start the incident capture stream over landed broker records.
 
     With ``publish_counts`` every batch also writes the per-topic counts of
-    current closed incidents to ``counts/batch=N``.
+    current closed incidents to ``counts/batch=N``.  Every ``compact_every``
+    batches the current incidents are written as a snapshot, so reading the
+    current state needs only the latest snapshot and the change log after it.
     """
     stream = unique_records(read_log_stream(spark, source, max_files_per_trigger))
     decoded = decode_utf8("msg_value")
@@ -117,6 +124,9 @@ def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
             (session.createDataFrame([(r["topic"], r["part_id"], r["after_pos"], batch_id)
                                       for r in bounds], RANGE_SCHEMA)
              .write.mode("overwrite").parquet(paths.batch_output("ranges", batch_id)))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            (current_view(session, paths).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").parquet(paths.batch_output("snapshot", batch_id)))
         if publish_counts:
             counts = closed_counts(current_view(session, paths))
             counts.write.mode("overwrite").parquet(paths.batch_output("counts", batch_id))
@@ -149,9 +159,22 @@ def _replace_bounds(spark: SparkSession, paths: StreamPaths, touched: list,
 
 
 def current_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current incidents (closed and open) of the change log."""
-    ranges = _read(spark, paths.output("ranges"), RANGE_SCHEMA)
-    incidents = _read(spark, paths.output("incidents"), INCIDENT_SCHEMA)
+    """Current incidents (closed and open): the latest snapshot, if any, with
+    the change log written after it applied on top."""
+    snaps = list_batch_ids(spark, paths.output("snapshot"))
+    last = snaps[-1] if snaps else None
+    ranges = _read(spark, paths.output("ranges"), RANGE_SCHEMA, after=last)
+    incidents = _read(spark, paths.output("incidents"), INCIDENT_SCHEMA, after=last)
+    if last is not None:
+        base = spark.read.schema(INCIDENT_SCHEMA).parquet(
+            paths.batch_output("snapshot", last)).select(*incidents.columns)
+        # One range per source at the snapshot's batch that replaces nothing,
+        # so later ranges apply to the snapshot's rows like to any others.
+        anchors = (base.select(*KEYS).distinct()
+                   .select(*KEYS, F.lit(2 ** 63 - 1).alias("after_pos"),
+                           F.lit(last).cast("bigint").alias("batch_id")))
+        ranges = ranges.unionByName(anchors)
+        incidents = incidents.unionByName(base)
     return current_incidents(ranges, incidents, KEYS)
 
 

@@ -99,11 +99,12 @@ def test_incident_capture_equals_batch_assembly(spark, tmp_path):
     land_batches(spark, src, batches[:3])
     paths = StreamPaths(str(tmp_path / "capture"))
     run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=3,
-                                    max_files_per_trigger=1))
+                                    max_files_per_trigger=1, compact_every=2))
     # Stop, land the rest, resume from the checkpoint.
     land_batches(spark, src, batches[3:], start=3)
     run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=3,
-                                    max_files_per_trigger=1))
+                                    max_files_per_trigger=1, compact_every=2))
+    assert os.path.isdir(paths.output("snapshot"))
     got = sorted(tuple(r) for r in SI.closed_documents(SI.current_view(spark, paths))
                  .select("part_id", "start_pos", "end_pos", "n_lines", "content").collect())
     all_df = spark.createDataFrame(
