@@ -93,7 +93,8 @@ def log_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     """Train on the hash split and report hold-out accuracy.
 
     Side outputs under a fresh folder in the shared folder: malformed lines
-    with their reason, all test predictions, and the model table.
+    with their reason, all test predictions, a preview of the first 20 by
+    line id, and the model table.
     """
     parsed = parsed_svm(spark, root)
     out = run_folder(spark, "log-classifier")
@@ -106,6 +107,8 @@ def log_classifier_job(spark: SparkSession, root: str) -> DataFrame:
         .select("line_id", "label", "raw", "probability", "prediction")
     pred.write.parquet(f"{out}/predictions")
     stored = spark.read.parquet(f"{out}/predictions")
+    (stored.select("line_id", "label", "prediction").orderBy("line_id").limit(PREVIEW_ROWS)
+     .write.parquet(f"{out}/preview"))
     return NB.accuracy_row(spark, n_train, stored)
 
 

@@ -64,7 +64,13 @@ def fit_and_summarise(points: DataFrame, runs: int = RUNS, seed: int = SEED, k:
 
 
 def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
-    """8-cluster K-means on valid spending vectors: centres, sizes and cost."""
+    """8-cluster K-means on valid spending vectors: centres, sizes and cost.
+
+    The header, blank, valid and invalid line counts of the training files
+    are written beside it (``report`` under a fresh shared folder).
+    """
+    V.parse_report(_lines(spark, root, "spend_lines"), width=WIDTH) \
+        .write.parquet(f"{run_folder(spark, 'kmeans-fit')}/report")
     return fit_and_summarise(training_points(spark, root))
 
 

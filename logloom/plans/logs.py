@@ -20,11 +20,12 @@ from logloom.functions.text import (
 )
 from logloom.operators import lines as L
 from logloom.plans import duck
+from logloom.session import run_folder
 from logloom.sources.broker import (
     decoded_records,
     dedup_records,
     dropped_deliveries,
-    quarantine_split,
+    flag_undecodable,
     read_log_records,
     unique_projection,
 )
@@ -191,8 +192,14 @@ FROM counts ORDER BY n DESC, signature LIMIT 20"""
 
 
 def record_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (topic, part_id, pos), all columns as stored."""
-    return dedup_records(read_log_records(spark, root))
+    """One row per (topic, part_id, pos), all columns as stored.
+
+    The number of dropped deliveries per topic is written beside it
+    (``dropped`` under a fresh shared folder).
+    """
+    records = read_log_records(spark, root)
+    dropped_deliveries(records).write.parquet(f"{run_folder(spark, 'record-dedup')}/dropped")
+    return dedup_records(records)
 
 
 def record_dedup_report(spark: SparkSession, root: str) -> DataFrame:
@@ -204,10 +211,19 @@ RECORD_DEDUP_SQL = "SELECT DISTINCT topic, part_id, pos, msg_key, msg_value, ts
 
 
 def undecodable_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose key or value bytes are not well-formed UTF-8."""
-    _, bad = quarantine_split(read_log_records(spark, root)
-                              .select("topic", "part_id", "pos", "msg_key", "msg_value"))
-    return bad.select("topic", "part_id", "pos", "bad_key", "bad_value", "msg_value")
+    """Records whose key or value bytes are not well-formed UTF-8.
+
+    Writes the quarantined records to a side table and the clean records,
+    passed on for text jobs, to another (``quarantined=true`` and
+    ``quarantined=false`` under a fresh shared folder); returns the side table.
+    """
+    out = run_folder(spark, "quarantine")
+    # One pass writes both tables: quarantined=true is the side table,
+    # quarantined=false the clean records.
+    flagged = flag_undecodable(read_log_records(spark, root))
+    flagged.write.partitionBy("quarantined").parquet(out)
+    return (spark.read.schema(flagged.schema).parquet(out).where("quarantined")
+            .select("topic", "part_id", "pos", "bad_key", "bad_value", "msg_value"))
 
 
 UNDECODABLE_QUARANTINE_SQL = """WITH rec AS (SELECT DISTINCT topic, part_id, pos, msg_key, msg_value

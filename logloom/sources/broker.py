@@ -132,20 +132,27 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def flag_undecodable(df: DataFrame) -> DataFrame:
+    """Deduplicated records with ``bad_key``, ``bad_value`` and ``quarantined``.
+
+    A byte string is bad when it is not well-formed UTF-8; null and empty
+    are valid.
+    """
+    return (dedup_records(df)
+            .withColumn("bad_key", F.coalesce(~is_valid_utf8("msg_key"), F.lit(False)))
+            .withColumn("bad_value", F.coalesce(~is_valid_utf8("msg_value"), F.lit(False)))
+            .withColumn("quarantined", F.col("bad_key") | F.col("bad_value")))
+
+
 def quarantine_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split deduplicated records into (clean, quarantined).
+    """Split deduplicated records into (clean, quarantined) views.
 
-    Quarantined rows carry ``bad_key`` and ``bad_value``; a null or empty
-    byte string is valid.
+    To store both, write ``flag_undecodable(df)`` once partitioned by
+    ``quarantined`` rather than each view separately.
     """
-    flagged = dedup_records(df).select(
-        "*",
-        F.coalesce(~is_valid_utf8("msg_key"), F.lit(False)).alias("bad_key"),
-        F.coalesce(~is_valid_utf8("msg_value"), F.lit(False)).alias("bad_value"))
-    bad = F.col("bad_key") | F.col("bad_value")
-    clean = flagged.where(~bad).drop("bad_key", "bad_value")
-    quarantined = flagged.where(bad)
-    return clean, quarantined
+    flagged = flag_undecodable(df)
+    clean = flagged.where(~F.col("quarantined")).drop("bad_key", "bad_value", "quarantined")
+    return clean, flagged.where(F.col("quarantined")).drop("quarantined")
 
 
 def dropped_deliveries(df: DataFrame) -> DataFrame:
