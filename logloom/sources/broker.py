@@ -144,6 +144,28 @@ def flag_undecodable(df: DataFrame) -> DataFrame:
             .withColumn("quarantined", F.col("bad_key") | F.col("bad_value")))
 
 
+def read_broker_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list[str],
+                       group_id: str | None = None,
+                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Records of the listed topics from a broker (Spark's ``kafka`` source),
+    from the earliest offset, in the landed-record layout."""
+    reader = spark.readStream.format("kafka").options(
+        **broker_options(bootstrap_servers, topics, group_id))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return from_broker_frame(reader.load())
+
+
+def log_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source`` as a stream of records: a landing folder path, or a
+    streaming DataFrame already in the landed-record layout (for example
+    ``read_broker_stream``)."""
+    if isinstance(source, DataFrame):
+        return source.select(*[F.col(c) for c in ("topic", "part_id", "pos", "msg_key",
+                                                 "msg_value", "ts")])
+    return read_log_stream(spark, source, max_files_per_trigger)
+
+
 def quarantine_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split deduplicated records into (clean, quarantined) views.
 

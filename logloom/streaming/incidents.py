@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.functions.text import DEFAULT_TAG, classify_line, decode_utf8
 from logloom.operators import incidents as I
 from logloom.operators.incident_store import current_incidents
-from logloom.sources.broker import read_log_stream
+from logloom.sources.broker import log_stream
 from logloom.streaming.counts import unique_records
 from logloom.streaming.runner import StreamPaths, list_batch_ids, start_stream
 
@@ -74,7 +74,7 @@ def _read(spark: SparkSession, path: str, schema: str, after: int | None = None)
     return spark.read.schema(schema).parquet(*[f"{path}/batch={b}" for b in ids]).select(*cols)
 
 
-def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
+def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
                       tag: str = DEFAULT_TAG, chunk_bits: int = 16,
                       max_files_per_trigger: int | None = None,
                       trigger: dict | None = None, publish_counts: bool = True,
@@ -86,7 +86,7 @@ def capture_incidents(spark: SparkSession, source: str, paths: StreamPaths,
     batches the current incidents are written as a snapshot, so reading the
     current state needs only the latest snapshot and the change log after it.
     """
-    stream = unique_records(read_log_stream(spark, source, max_files_per_trigger))
+    stream = unique_records(log_stream(spark, source, max_files_per_trigger))
     decoded = decode_utf8("msg_value")
     cls = classify_line(decoded, tag)
     # Normal lines count by their class alone; only error and other lines

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.functions.text import decode_utf8, parse_log_line
 from logloom.sinks.text import echo_column
 from logloom.sources.agents import AGENT_EVENT_SCHEMA, typed_events, with_entries
-from logloom.sources.broker import read_log_stream, select_topics
+from logloom.sources.broker import log_stream, select_topics
 from logloom.streaming.counts import unique_records
 from logloom.streaming.runner import StreamPaths, start_stream
 
@@ -26,7 +26,7 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def dedup_stream(spark: SparkSession, source: str, paths: StreamPaths,
+def dedup_stream(spark: SparkSession, source, paths: StreamPaths,
                  topics: str | list[str] | None = None, max_files_per_trigger: int | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Deliver each record once into ``records/batch=N``.
@@ -36,7 +36,7 @@ def dedup_stream(spark: SparkSession, source: str, paths: StreamPaths,
     after a restart, is dropped.  ``topics`` restricts the read to a
     comma-separated list of topics.
     """
-    stream = read_log_stream(spark, source, max_files_per_trigger)
+    stream = log_stream(spark, source, max_files_per_trigger)
     if topics is not None:
         stream = select_topics(stream, topics)
     unique = unique_records(stream)
@@ -47,14 +47,14 @@ def dedup_stream(spark: SparkSession, source: str, paths: StreamPaths,
     return start_stream(unique, handle, paths, trigger)
 
 
-def echo_parse_stream(spark: SparkSession, source: str, paths: StreamPaths,
+def echo_parse_stream(spark: SparkSession, source, paths: StreamPaths,
                       max_files_per_trigger: int | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
     """Echo each record (key, three spaces, value) and parse its line.
 
     Writes text to ``echo/batch=N`` and parsed rows to ``parsed/batch=N``.
     """
-    stream = unique_records(read_log_stream(spark, source, max_files_per_trigger))
+    stream = unique_records(log_stream(spark, source, max_files_per_trigger))
     decoded = stream.select("topic", "part_id", "pos", decode_utf8("msg_key").alias("msg_key"),
                             decode_utf8("msg_value").alias("line"))
     parsed = parse_log_line(F.col("line"))

@@ -131,3 +131,18 @@ def test_changed_keys_mode_gives_the_same_final_counts(spark, tmp_path):
                                      max_files_per_trigger=1, emit=emit))
         out[emit] = {r.line: r.n for r in SC.final_counts(spark, paths, emit, seeds).collect()}
     assert out["all"] == out["changed"] == {"hello": 3, "a b": 1, None: 1, "world": 2}
+
+
+def test_jobs_accept_a_stream_and_broker_options(spark, tmp_path):
+    from logloom.sources.broker import broker_options, parse_topics, read_log_stream
+    assert parse_topics(" svc-log , edge-log,,") == ["svc-log", "edge-log"]
+    opts = broker_options("h:9092", "a, b", group_id="g1")
+    assert opts == {"kafka.bootstrap.servers": "h:9092", "subscribe": "a,b",
+                    "startingOffsets": "earliest", "kafka.group.id": "g1"}
+    src = str(tmp_path / "landing")
+    land_batches(spark, src, [[("a", 0, 1, "k", "x"), ("b", 0, 1, "k", "y"), ("a", 0, 1, "k", "x")]])
+    stream = read_log_stream(spark, stream_source(src))
+    paths = StreamPaths(str(tmp_path / "job"))
+    run_to_end(SR.dedup_stream(spark, stream, paths, topics="a"))
+    rows = read_batches(spark, paths.output("records"), LOG_RECORD_SCHEMA).collect()
+    assert [(r.topic, r.pos) for r in rows] == [("a", 1)]
