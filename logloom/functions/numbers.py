@@ -26,6 +26,7 @@ def read_number(c: Column, allow_special: bool = True) -> Column:
 
 
 def is_finite(c: Column) -> Column:
+    """Not null, not NaN and not infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
 
 

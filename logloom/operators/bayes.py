@@ -137,6 +137,7 @@ def predict(df: DataFrame, model: DataFrame | Params, indices: str = "indices",
 
 
 def confusion(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Rows per (label, prediction) pair."""
     return pred.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -35,6 +35,7 @@ def fit(points: DataFrame, features: str = "features", k: int = 8, max_iter: int
 
 
 def centres_of(model: KMeansModel) -> list[list[float]]:
+    """A fitted model's centres as lists, in cluster order."""
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
@@ -62,6 +63,7 @@ MAX_UNROLLED_VALUES = 256
 
 
 def squared_distance(features: Column, centre: Sequence[float], unrolled: bool = False) -> Column:
+    """Squared Euclidean distance from ``features`` to a constant centre."""
     if unrolled:
         terms = [(F.get(features, d) - F.lit(float(x))) * (F.get(features, d) - F.lit(float(x)))
                  for d, x in enumerate(centre)]

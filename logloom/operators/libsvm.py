@@ -76,6 +76,7 @@ def parse_svm_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def reason_counts(parsed: DataFrame) -> DataFrame:
+    """Lines per parse outcome."""
     return parsed.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -22,16 +22,19 @@ ID_RUN = "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 
 
 def drop_blank_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Rows whose line has visible content."""
     return df.where(~is_blank(line))
 
 
 def error_lines(df: DataFrame, line: str = "line",
                 marker: str = DEFAULT_ERROR_MARKER) -> DataFrame:
+    """Rows whose line contains the error marker (case-sensitive)."""
     return df.where(is_error_line(line, marker))
 
 
 def normal_lines(df: DataFrame, line: str = "line", tag: str = DEFAULT_TAG,
                  error_marker: str = DEFAULT_ERROR_MARKER) -> DataFrame:
+    """Rows whose line carries the tag and '@@' but no error marker."""
     return df.where(is_normal_line(line, tag, error_marker))
 
 

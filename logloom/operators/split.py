@@ -27,6 +27,7 @@ def share_to_hex(share: float) -> str:
 
 
 def hash_split(df: DataFrame, key: str, seed: int = 1234, share: float = 0.7) -> DataFrame:
+    """Add ``is_train`` from a seeded hash of ``key`` (share 0.7 by default)."""
     threshold = SEVENTY_PERCENT_HEX if abs(share - 0.7) < 1e-12 else share_to_hex(share)
     return df.withColumn("is_train", hash_train_flag(F.col(key), seed, threshold))
 

@@ -28,6 +28,7 @@ def drop_header_lines(df: DataFrame, line: str = "line", marker: str = HEADER_MA
 
 
 def vector_cells(line: Column) -> Column:
+    """Comma-separated cells, trimmed, empty ones dropped."""
     cells = F.transform(F.split(line, ","), lambda c: F.btrim(c, F.lit(CONTROL_AND_SPACE)))
     return F.filter(cells, lambda c: c != "")
 
@@ -38,6 +39,7 @@ def parse_vector(line: Column) -> Column:
 
 
 def vector_valid(features: Column, width: int) -> Column:
+    """Exactly ``width`` values, all finite."""
     return F.coalesce(
         (F.size(features) == width) & F.forall(features, lambda x: is_finite(x)),
         F.lit(False))

@@ -17,6 +17,7 @@ PREVIEW_ROWS = 20
 
 
 def parsed_svm(spark: SparkSession, root: str) -> DataFrame:
+    """LIBSVM lines with their parse outcome, label and features."""
     return SVM.parse_svm_lines(read_table(spark, root, "svm_lines"))
 
 

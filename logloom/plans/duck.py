@@ -45,10 +45,12 @@ def decode(col: str) -> str:
 
 
 def is_blank(col: str) -> str:
+    """SQL test for a blank line (null, empty or only white space)."""
     return f"({col} IS NULL OR NOT regexp_matches({col}, '[^{BLANK_CHARS}]'))"
 
 
 def line_class(col: str, tag: str = "kestrel") -> str:
+    """SQL line class: 'B', 'E', 'N' or 'O'."""
     return (f"CASE WHEN {is_blank(col)} THEN 'B' "
             f"WHEN contains({col}, 'ERROR') THEN 'E' "
             f"WHEN contains({col}, '{tag}') AND contains({col}, '@@') THEN 'N' "
@@ -63,6 +65,7 @@ CONTROL_CHARS = "chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)|
 
 
 def trim_control(col: str) -> str:
+    """SQL trim of characters up to U+0020 at both ends."""
     return f"trim({col}, {CONTROL_CHARS})"
 
 
@@ -110,6 +113,7 @@ def vector(col: str) -> str:
 
 
 def vector_valid(col: str, width: int) -> str:
+    """SQL test for a vector of exactly ``width`` finite values."""
     return (f"coalesce(len({col}) = {width} AND list_bool_and(list_transform({col}, "
             f"lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))), false)")
 

@@ -16,6 +16,7 @@ JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def collection_path(base: str, database: str, collection: str) -> str:
+    """Folder of a collection when documents are files."""
     return f"{base.rstrip('/')}/{database}/{collection}"
 
 

@@ -9,5 +9,6 @@ SEPARATOR = "   "
 
 
 def echo_column(key: Column, value: Column) -> Column:
+    """The echo line for a key and a value."""
     return F.concat(F.coalesce(key.cast("string"), F.lit("null")), F.lit(SEPARATOR),
                     F.coalesce(value.cast("string"), F.lit("null")))

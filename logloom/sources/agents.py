@@ -18,6 +18,7 @@ AGENT_EVENT_SCHEMA = "recv_time timestamp, headers map<string,string>, body bina
 
 
 def read_agent_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored agent events table."""
     return read_table(spark, root, "agent_events")
 
 

@@ -21,6 +21,7 @@ RECORD_KEY = ("topic", "part_id", "pos")
 
 
 def read_log_records(spark: SparkSession, root: str) -> DataFrame:
+    """The stored broker records table."""
     return read_table(spark, root, "log_records")
 
 
