@@ -63,13 +63,30 @@ def _source_filter(bounds: list, column: str, lower: bool) -> F.Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _read(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:
-    """Batch folders below ``path`` (only those after batch ``after`` if given)."""
-    ids = [b for b in list_batch_ids(spark, path) if after is None or b > after]
+def _ids(spark: SparkSession, path: str, after: int | None = None,
+         upto: int | None = None) -> list[int]:
+    return [b for b in list_batch_ids(spark, path)
+            if (after is None or b > after) and (upto is None or b <= upto)]
+
+
+def _starts_after(bounds: list) -> F.Column:
+    conds = []
+    for row in bounds:
+        c = (F.col("topic") == row["topic"]) & (F.col("part_id") == row["part_id"])
+        if row["after_pos"] is not None:
+            c = c & (F.col("start_pos") > row["after_pos"])
+        conds.append(c)
+    return reduce(lambda a, b: a | b, conds)
+
+
+def _read(spark: SparkSession, path: str, schema: str, after: int | None = None,
+          upto: int | None = None) -> DataFrame:
+    """Batch folders below ``path``, those after ``after`` and up to ``upto``."""
+    ids = _ids(spark, path, after, upto)
     cols = spark.createDataFrame([], schema).columns
     if not ids:
         return spark.createDataFrame([], schema)
-    if after is None:
+    if after is None and upto is None:
         return spark.read.schema(schema).parquet(path).select(*cols)
     return spark.read.schema(schema).parquet(*[f"{path}/batch={b}" for b in ids]).select(*cols)
 
@@ -82,7 +99,9 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
     """Start the incident capture stream over landed broker records.
 
     With ``publish_counts`` every batch also writes the per-topic counts of
-    current closed incidents to ``counts/batch=N``.  Every ``compact_every``
+    current closed incidents to ``counts/batch=N``, kept incrementally: the
+    previous counts, minus the closed incidents the batch replaces, plus the
+    closed incidents it assembles.  Every ``compact_every``
     batches the current incidents are written as a snapshot, so reading the
     current state needs only the latest snapshot and the change log after it.
     """
@@ -107,8 +126,13 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
          .write.mode("overwrite").parquet(paths.batch_output("nindex", batch_id)))
 
         touched = new.groupBy(*KEYS).agg(F.min("pos").alias("lo")).collect()
+        totals = _counts_before(session, paths, batch_id) if publish_counts else {}
         if touched:
             bounds = _replace_bounds(session, paths, touched, chunk_bits)
+            if publish_counts:
+                # Closed incidents this batch replaces, as of the previous batch.
+                replaced = current_view(session, paths, upto=batch_id - 1, sources=bounds)
+                _add(totals, closed_counts(replaced).collect(), -1)
             records = _read(session, paths.output("records"), LINE_SCHEMA)
             if len(bounds) <= MAX_PUSHED_SOURCES:
                 window = records.where(_source_filter(bounds, "after_pos", lower=True))
@@ -121,6 +145,10 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
                                          chunk_bits=chunk_bits)
             (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(paths.batch_output("incidents", batch_id)))
+            if publish_counts:
+                written = session.read.schema(INCIDENT_SCHEMA).parquet(
+                    paths.batch_output("incidents", batch_id))
+                _add(totals, closed_counts(written).collect(), 1)
             (session.createDataFrame([(r["topic"], r["part_id"], r["after_pos"], batch_id)
                                       for r in bounds], RANGE_SCHEMA)
              .write.mode("overwrite").parquet(paths.batch_output("ranges", batch_id)))
@@ -128,12 +156,29 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
             (current_view(session, paths).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(paths.batch_output("snapshot", batch_id)))
         if publish_counts:
-            counts = closed_counts(current_view(session, paths))
-            counts.write.mode("overwrite").parquet(paths.batch_output("counts", batch_id))
+            rows = [(t, n, m) for t, (n, m) in sorted(totals.items()) if n > 0]
+            (session.createDataFrame(rows, COUNT_SCHEMA)
+             .write.mode("overwrite").parquet(paths.batch_output("counts", batch_id)))
 
     return start_stream(lines, handle, paths, trigger)
 
 
+def _counts_before(spark: SparkSession, paths: StreamPaths, batch_id: int) -> dict:
+    """Per-topic (closed incidents, lines) published by the latest earlier batch."""
+    ids = _ids(spark, paths.output("counts"), upto=batch_id - 1)
+    if not ids:
+        return {}
+    rows = spark.read.schema(COUNT_SCHEMA).parquet(paths.batch_output("counts", ids[-1])).collect()
+    return {r["topic"]: (r["n_closed"], r["n_lines"]) for r in rows}
+
+
+def _add(totals: dict, rows, sign: int) -> None:
+    """Add (sign=1) or remove (sign=-1) per-topic counts; one row per topic."""
+    for r in rows:
+        n, m = totals.get(r["topic"], (0, 0))
+        totals[r["topic"]] = (n + sign * r["n_closed"], m + sign * (r["n_lines"] or 0))
+
+
 def _replace_bounds(spark: SparkSession, paths: StreamPaths, touched: list,
                     chunk_bits: int) -> list[dict]:
     """For each touched source, the last normal-line position before its
@@ -158,16 +203,30 @@ def _replace_bounds(spark: SparkSession, paths: StreamPaths, touched: list,
     return [{"topic": t, "part_id": p, "after_pos": best.get((t, p))} for (t, p) in lo]
 
 
-def current_view(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def current_view(spark: SparkSession, paths: StreamPaths, upto: int | None = None,
+                 sources: list[dict] | None = None) -> DataFrame:
     """Current incidents (closed and open): the latest snapshot, if any, with
-    the change log written after it applied on top."""
-    snaps = list_batch_ids(spark, paths.output("snapshot"))
+    the change log written after it applied on top.
+
+    ``upto`` gives the state as of that batch.  ``sources`` - (topic,
+    part_id, after_pos) bounds - restricts the result to the incidents of
+    those sources starting after ``after_pos``; the bounds are pushed to the
+    Parquet reads.
+    """
+    snaps = _ids(spark, paths.output("snapshot"), upto=upto)
     last = snaps[-1] if snaps else None
-    ranges = _read(spark, paths.output("ranges"), RANGE_SCHEMA, after=last)
-    incidents = _read(spark, paths.output("incidents"), INCIDENT_SCHEMA, after=last)
+    ranges = _read(spark, paths.output("ranges"), RANGE_SCHEMA, after=last, upto=upto)
+    incidents = _read(spark, paths.output("incidents"), INCIDENT_SCHEMA, after=last, upto=upto)
+    if sources is not None:
+        if not sources:
+            return spark.createDataFrame([], INCIDENT_SCHEMA)
+        ranges = ranges.where(_source_filter(sources, "after_pos", lower=False))
+        incidents = incidents.where(_starts_after(sources))
     if last is not None:
         base = spark.read.schema(INCIDENT_SCHEMA).parquet(
             paths.batch_output("snapshot", last)).select(*incidents.columns)
+        if sources is not None:
+            base = base.where(_starts_after(sources))
         # One range per source at the snapshot's batch that replaces nothing,
         # so later ranges apply to the snapshot's rows like to any others.
         anchors = (base.select(*KEYS).distinct()
