@@ -58,10 +58,8 @@ def line_class(col: str, tag: str = "kestrel") -> str:
 
 
 ASCII_SPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-CONTROL_CHARS = "chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||" \
-    "chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||" \
-    "chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||" \
-    "chr(30)||chr(31)||chr(32)"
+# The characters U+0000..U+0020, as a DuckDB string expression.
+CONTROL_CHARS = "||".join(f"chr({c})" for c in range(0x21))
 
 
 def trim_control(col: str) -> str:
