@@ -64,13 +64,15 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
                        tag: str = DEFAULT_TAG, error_marker: str = DEFAULT_ERROR_MARKER,
                        normal_marker: str = DEFAULT_NORMAL_MARKER, separator: str = "",
                        carry: Sequence[str] = (), chunk_bits: int = 16,
-                       null_keys: bool = False, cls: str | None = None) -> DataFrame:
+                       null_keys: bool = False, cls: str | None = None,
+                       carry_last: Sequence[str] = ()) -> DataFrame:
     """One row per incident per source, closed or still open.
 
     ``df`` holds ``keys``, the integer ``order`` column and ``line``; rows
     are expected to be unique per (keys, order) unless ``tie`` names a column
     that orders rows sharing an order value (nulls first).  ``carry`` columns
-    are taken from the line that opened the incident, as ``first_<name>``.
+    are taken from the line that opened the incident, as ``first_<name>``,
+    and ``carry_last`` columns from its last line, as ``last_<name>``.
     Set ``null_keys`` when a key column may be null (null is then a source
     of its own).  ``cls`` names a column already holding each line's class
     (B, E, N, O); the text of N lines is then not needed and may be null.
@@ -84,7 +86,9 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     okey = F.struct(F.col(order).alias("o"), F.col(tie).alias("t")) if tie else F.col(order)
     given = [cls] if cls else []
     classes = (F.col(cls) if cls else classify_line(F.col(line), tag, error_marker, normal_marker))
-    lines = (df.select(*keys, order, line, *([tie] if tie and tie != line else []), *carry, *given)
+    carried = list(dict.fromkeys([*carry, *carry_last]))
+    lines = (df.select(*keys, order, line, *([tie] if tie and tie != line else []), *carried,
+                       *given)
              .withColumn("_cls", classes)
              .where(F.col("_cls") != "B")
              .withColumn("_ok", okey)
@@ -126,6 +130,9 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     for c in carry:
         aggs.append(F.min_by(F.col(c), F.when(member, F.col("_ok"))).alias(f"_a_{c}"))
         aggs.append(F.min_by(F.col(c), F.when(from_e, F.col("_ok"))).alias(f"_e_{c}"))
+    for c in carry_last:
+        # The last member line is the same whichever head variant is chosen.
+        aggs.append(F.max_by(F.col(c), F.when(member, F.col("_ok"))).alias(f"_z_{c}"))
     # Grouping by (keys, chunk, ln) is satisfied by the (keys, chunk)
     # partitioning, so the pieces are built without another shuffle.
     pieces = (kept.groupBy(*keys, "_chunk", F.col("_ln").alias("_seg")).agg(*aggs)
@@ -156,11 +163,13 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
         F.when(was_open, F.col("_a_text")).otherwise(F.col("_e_text")).alias("_text"),
         *[F.when(was_open, F.col(f"_a_{c}")).otherwise(F.col(f"_e_{c}")).alias(f"_c_{c}")
           for c in carry],
+        *[F.col(f"_z_{c}") for c in carry_last],
     )
     local_pieces = pieces.where(F.col("_seg").isNotNull()).select(
         *keys, "_chunk", "_seg", F.col("_a_start").alias("_start"), "_end",
         F.col("_a_n").alias("_n"), "_closed", F.col("_a_text").alias("_text"),
-        *[F.col(f"_a_{c}").alias(f"_c_{c}") for c in carry])
+        *[F.col(f"_a_{c}").alias(f"_c_{c}") for c in carry],
+        *[F.col(f"_z_{c}") for c in carry_last])
     # A piece without lines matters only when it closes an incident.
     all_pieces = head_pieces.unionByName(local_pieces).where((F.col("_n") > 0) | F.col("_closed"))
 
@@ -176,6 +185,9 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     for c in carry:
         final.append(F.min_by(F.col(f"_c_{c}"), F.when(has_lines, F.col("_chunk")))
                      .alias(f"first_{c}"))
+    for c in carry_last:
+        final.append(F.max_by(F.col(f"_z_{c}"), F.when(has_lines, F.col("_chunk")))
+                     .alias(f"last_{c}"))
     return all_pieces.groupBy(*keys, "_seg").agg(*final).drop("_seg")
 
 

@@ -217,3 +217,37 @@ def route_test_production(spark: SparkSession, root: str, destination: str = "pr
     base = run_folder(spark, "incident-routes")
     routed.write.partitionBy("destination").parquet(base)
     return spark.read.parquet(base).select(*docs.columns, "destination")
+
+
+def incident_span_by_topic(spark: SparkSession, root: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """How long closed incidents last, per topic: broker time from the first
+    to the last line of each incident (seconds; negative when the broker's
+    times run against offset order).
+
+    The first and last line times ride along the incident assembly itself,
+    so no join back to the records is needed.
+    """
+    recs = classified_records(read_log_records(spark, root), tag, with_ts=True)
+    inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", cls="cls",
+                               carry=("ts",), carry_last=("ts",)).where("closed")
+    span = F.unix_micros("last_ts") - F.unix_micros("first_ts")
+    return (inc.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("n_closed"),
+                 (F.avg(span) / 1e6).alias("avg_span_s"),
+                 (F.max(span) / 1e6).alias("max_span_s")))
+
+
+INCIDENT_SPAN_BY_TOPIC_SQL = f"""WITH
+rec AS (SELECT DISTINCT topic, part_id, pos, msg_value, ts FROM log_records),
+dec AS (SELECT topic, part_id, pos, {duck.decode('msg_value')} AS line, ts FROM rec),
+cls AS (SELECT *, {duck.line_class('line')} AS c FROM dec),
+nb AS (SELECT * FROM cls WHERE c <> 'B'),
+seg AS (SELECT *, coalesce(count(*) FILTER (WHERE c = 'N') OVER (PARTITION BY topic, part_id
+          ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS s FROM nb),
+st AS (SELECT *, min(pos) FILTER (WHERE c = 'E') OVER (PARTITION BY topic, part_id, s) AS sp,
+              bool_or(c = 'N') OVER (PARTITION BY topic, part_id, s) AS has_n FROM seg),
+inc AS (SELECT topic, bool_or(has_n) AS closed,
+               epoch_us(arg_max(ts, pos)) - epoch_us(arg_min(ts, pos)) AS span
+        FROM st WHERE sp IS NOT NULL AND pos >= sp AND c <> 'N' GROUP BY topic, part_id, sp)
+SELECT topic, count(*) AS n_closed, avg(span) / 1e6 AS avg_span_s, max(span) / 1e6 AS max_span_s
+FROM inc WHERE closed GROUP BY topic"""

@@ -89,9 +89,11 @@ def test_random_sequences_across_small_chunks(spark, seed):
 def test_separator_and_opening_key(spark, bits):
     seqs = {0: seq_of("NNOOBEOEBON")}
     df = frame(spark, seqs).withColumn("msg_key", F.concat(F.lit("k"), F.col("pos").cast("string")))
-    r = I.assemble_incidents(df, separator="\n", carry=("msg_key",), chunk_bits=bits).collect()[0]
+    r = I.assemble_incidents(df, separator="\n", carry=("msg_key",), carry_last=("msg_key",),
+                             chunk_bits=bits).collect()[0]
     assert r.content == "\n".join(line for _, line in seqs[0][5:10] if line.strip())
     assert (r.first_msg_key, r.start_pos, r.end_pos, r.n_lines, r.closed) == ("k5", 5, 9, 4, True)
+    assert r.last_msg_key == "k9"
 
 
 def test_summary_brief_and_time(spark):
