@@ -118,3 +118,10 @@ def test_ties_order_by_line(spark):
         key=lambda t: (t[0] is not None, t))
     # at pos 1 'ERROR z' sorts before 'kestrel @@ a', which closes it at once
     assert got == [(None, 1, 1, 1, False), (0, 1, 1, 1, True)]
+
+
+def test_no_lines_and_only_blank_lines(spark):
+    empty = spark.createDataFrame([], "topic string, part_id int, pos bigint, line string")
+    assert I.assemble_incidents(empty).count() == 0
+    blanks = frame(spark, {0: seq_of("BB-B")})
+    assert I.assemble_incidents(blanks).count() == 0
