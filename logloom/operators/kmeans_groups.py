@@ -8,9 +8,12 @@ aggregated map-side before the shuffle.  A group that holds most of the
 points is spread over all tasks like any other; no group is ever gathered
 into one task.
 
-Initial centres are k distinct points per group with the smallest seeded
-hash, found by a two-level top-k (per group and salt, then per group), so a
-hot group's candidates are ranked in parallel.
+Initial centres are the k distinct points of each group with the smallest
+seeded hash.  Only a few candidates per group are ever ranked: a point is a
+candidate when its hash, read as a fraction of the hash range, is below
+about ``8k / group size``; a group with too few candidates is retried with a
+larger fraction, so the choice stays exact while no window holds more than a
+few dozen expected rows, however large a group is.
 """
 
 from __future__ import annotations
@@ -22,26 +25,43 @@ from pyspark.sql import functions as F
 from logloom.operators.kmeans import spread
 
 MAX_CENTRE_VALUES = 5_000_000
-SALTS = 64
+MAX_GROUPS = 1_000_000
+OVERSAMPLE = 8
 
 
-def _initial(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
-    distinct = points.select(group, "features").distinct()
-    h = F.xxhash64(F.col("features"), F.lit(seed))
-    salted = distinct.withColumn("_h", h).withColumn("_salt", F.pmod(F.col("_h"), F.lit(SALTS)))
-    first = salted.withColumn("_r", F.row_number().over(
-        Window.partitionBy(group, "_salt").orderBy("_h", "features"))).where(F.col("_r") <= k)
-    best = first.withColumn("_r", F.row_number().over(
-        Window.partitionBy(group).orderBy("_h", "features"))).where(F.col("_r") <= k)
-    return best.select(group, (F.col("_r") - 1).cast("int").alias("cluster"), "features")
-
-
-def _centre_rows(df: DataFrame, group: str) -> dict:
-    rows = df.collect()
-    out: dict = {}
-    for r in rows:
-        out.setdefault(r[group], {})[r["cluster"]] = list(r["features"])
-    return out
+def _initial(points: DataFrame, group: str, k: int, seed: int) -> dict:
+    """{group: {cluster: centre}} - the k distinct points of smallest hash."""
+    spark = points.sparkSession
+    gtype = points.schema[group].dataType.simpleString()
+    distinct = (points.select(group, "features").distinct()
+                .withColumn("_h", F.xxhash64(F.col("features"), F.lit(seed)))
+                # the hash as a fraction in [0, 1)
+                .withColumn("_u", F.shiftright(F.col("_h"), 11).bitwiseAND((1 << 52) - 1)
+                            / float(1 << 52)))
+    sizes = {r[group]: r["n"] for r in distinct.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+             .collect()}
+    if len(sizes) > MAX_GROUPS:
+        raise ValueError(f"{len(sizes)} groups exceed {MAX_GROUPS}")
+    chosen: dict = {}
+    fraction = {g: min(1.0, OVERSAMPLE * k / n) for g, n in sizes.items()}
+    while fraction:
+        limits = spark.createDataFrame(list(fraction.items()), f"{group} {gtype}, _f double")
+        cands = (distinct.join(F.broadcast(limits), group).where(F.col("_u") < F.col("_f"))
+                 .withColumn("_r", F.row_number().over(
+                     Window.partitionBy(group).orderBy("_h", "features")))
+                 .where(F.col("_r") <= k).select(group, "_r", "features").collect())
+        got: dict = {}
+        for r in cands:
+            got.setdefault(r[group], {})[r["_r"] - 1] = list(r["features"])
+        retry = {}
+        for g, f in fraction.items():
+            picked = got.get(g, {})
+            if len(picked) >= min(k, sizes[g]) or f >= 1.0:
+                chosen[g] = picked
+            else:
+                retry[g] = min(1.0, f * 4)
+        fraction = retry
+    return chosen
 
 
 def _nearest_in_row(features, centres):
@@ -61,7 +81,7 @@ def fit_per_group(points: DataFrame, group: str, k: int = 8, max_iter: int = 30,
     spark = points.sparkSession
     pts = spread(points.select(group, "features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = _centre_rows(_initial(pts, group, k, seed), group)
+        centres = _initial(pts, group, k, seed)
         for _ in range(max_iter):
             size = sum(len(c) * len(next(iter(c.values()), [])) for c in centres.values())
             if size > MAX_CENTRE_VALUES:

@@ -42,3 +42,20 @@ def test_per_group_models(spark):
     assert {r.cost for r in out if r.g == "a"} == {4.0}
     b = sorted((tuple(r.center), r.size) for r in out if r.g == "b")
     assert b == [((5.0, 5.0), 2), ((7.0, 5.0), 1)]
+
+
+def test_initial_centres_are_the_smallest_hashes(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rows = [("big", [float(i), float(i % 7)]) for i in range(3000)]
+    rows += [("small", [1.0, 1.0]), ("small", [2.0, 2.0]), ("small", [1.0, 1.0])]
+    pts = spark.createDataFrame(rows, "g string, features array<double>")
+    got = KG._initial(pts, "g", 4, 5)
+    ranked = (pts.distinct().withColumn("h", F.xxhash64("features", F.lit(5)))
+              .withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("h", "features")))
+              .where("r <= 4").collect())
+    want = {}
+    for r in ranked:
+        want.setdefault(r.g, {})[r.r - 1] = list(r.features)
+    assert got == want
+    assert len(got["small"]) == 2
