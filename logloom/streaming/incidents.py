@@ -94,7 +94,8 @@ def _read(spark: SparkSession, path: str, schema: str, after: int | None = None,
 def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
                       tag: str = DEFAULT_TAG, chunk_bits: int = 16,
                       max_files_per_trigger: int | None = None,
-                      trigger: dict | None = None, publish_counts: bool = True,
+                      trigger: dict | None = None, replay_horizon: str | None = None,
+                      publish_counts: bool = True,
                       compact_every: int = 10) -> StreamingQuery:
     """Start the incident capture stream over landed broker records.
 
@@ -105,7 +106,7 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
     batches the current incidents are written as a snapshot, so reading the
     current state needs only the latest snapshot and the change log after it.
     """
-    stream = unique_records(log_stream(spark, source, max_files_per_trigger))
+    stream = unique_records(log_stream(spark, source, max_files_per_trigger), replay_horizon)
     decoded = decode_utf8("msg_value")
     cls = classify_line(decoded, tag)
     # Normal lines count by their class alone; only error and other lines

@@ -28,7 +28,7 @@ def _write(df: DataFrame, path: str) -> None:
 
 def dedup_stream(spark: SparkSession, source, paths: StreamPaths,
                  topics: str | list[str] | None = None, max_files_per_trigger: int | None = None,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, replay_horizon: str | None = None) -> StreamingQuery:
     """Deliver each record once into ``records/batch=N``.
 
     The streaming ``dropDuplicates`` keeps every seen (topic, part_id, pos)
@@ -39,7 +39,7 @@ def dedup_stream(spark: SparkSession, source, paths: StreamPaths,
     stream = log_stream(spark, source, max_files_per_trigger)
     if topics is not None:
         stream = select_topics(stream, topics)
-    unique = unique_records(stream)
+    unique = unique_records(stream, replay_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write(batch.select(*RECORD_COLUMNS), paths.batch_output("records", batch_id))
@@ -49,12 +49,12 @@ def dedup_stream(spark: SparkSession, source, paths: StreamPaths,
 
 def echo_parse_stream(spark: SparkSession, source, paths: StreamPaths,
                       max_files_per_trigger: int | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, replay_horizon: str | None = None) -> StreamingQuery:
     """Echo each record (key, three spaces, value) and parse its line.
 
     Writes text to ``echo/batch=N`` and parsed rows to ``parsed/batch=N``.
     """
-    stream = unique_records(log_stream(spark, source, max_files_per_trigger))
+    stream = unique_records(log_stream(spark, source, max_files_per_trigger), replay_horizon)
     decoded = stream.select("topic", "part_id", "pos", decode_utf8("msg_key").alias("msg_key"),
                             decode_utf8("msg_value").alias("line"))
     parsed = parse_log_line(F.col("line"))

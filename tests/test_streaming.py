@@ -146,3 +146,20 @@ def test_jobs_accept_a_stream_and_broker_options(spark, tmp_path):
     run_to_end(SR.dedup_stream(spark, stream, paths, topics="a"))
     rows = read_batches(spark, paths.output("records"), LOG_RECORD_SCHEMA).collect()
     assert [(r.topic, r.pos) for r in rows] == [("a", 1)]
+
+
+def test_bounded_replay_horizon_drops_near_replays(spark, tmp_path):
+    import datetime as dt
+    src = str(tmp_path / "landing")
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [("a", 0, 1, b"k", b"x", t0), ("a", 0, 2, b"k", b"y", t0 + dt.timedelta(minutes=1))]
+    for i, batch in enumerate([rows, [rows[0]]]):
+        spark.createDataFrame(batch, LOG_RECORD_SCHEMA).coalesce(1).write.parquet(f"{src}/part-{i}")
+    stream = SC.unique_records(spark.readStream.schema(LOG_RECORD_SCHEMA)
+                               .option("maxFilesPerTrigger", 1).parquet(stream_source(src)),
+                               replay_horizon="1 hour")
+    out = str(tmp_path / "out")
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "chk")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.pos for r in spark.read.parquet(out).collect()) == [1, 2]
