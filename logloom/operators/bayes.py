@@ -158,8 +158,10 @@ def class_metrics(conf: DataFrame) -> DataFrame:
     gives support, predicted and true-positive counts per label.
     """
     views = F.explode(F.array(
-        F.struct(F.col("label").alias("c"), F.col("n").alias("truth"), F.lit(0).cast("long").alias("pred"),
-                 F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0).alias("tp")),
+        F.struct(F.col("label").alias("c"), F.col("n").alias("truth"),
+                 F.lit(0).cast("long").alias("pred"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("n"))
+                 .otherwise(0).alias("tp")),
         F.struct(F.col("prediction").alias("c"), F.lit(0).cast("long").alias("truth"),
                  F.col("n").alias("pred"), F.lit(0).cast("long").alias("tp"))))
     per = (conf.select(views.alias("v"))

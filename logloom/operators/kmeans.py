@@ -45,7 +45,8 @@ def centre_table(spark: SparkSession, centres: Sequence[Sequence[float]]) -> Dat
                                  CENTRE_SCHEMA)
 
 
-def load_centres(centres: DataFrame, max_values: int = MAX_INLINE_CENTRE_VALUES) -> list[list[float]]:
+def load_centres(centres: DataFrame,
+                 max_values: int = MAX_INLINE_CENTRE_VALUES) -> list[list[float]]:
     """Bring a (cluster, center) table to the driver after checking its size."""
     n, width = centres.select(F.count(F.lit(1)), F.max(F.size("center"))).first()
     if n and n * (width or 0) > max_values:

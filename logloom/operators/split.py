@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 SEVENTY_PERCENT_HEX = "b3333333"
 
 
-def hash_train_flag(key: Column, seed: int = 1234, threshold_hex: str = SEVENTY_PERCENT_HEX) -> Column:
+def hash_train_flag(key: Column, seed: int = 1234,
+                    threshold_hex: str = SEVENTY_PERCENT_HEX) -> Column:
     """True when md5('<seed>:<key>')[:8] sorts below the threshold."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
     return F.substring(digest, 1, 8) < F.lit(threshold_hex)

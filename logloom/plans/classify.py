@@ -125,7 +125,8 @@ def letter_counts(docs: DataFrame) -> DataFrame:
               for ch in LETTERS]
     return (docs.where(F.col("lang").isin(*LANGUAGES) & text.isNotNull())
             .select("doc_id", lang_index.cast("double").alias("label"),
-                    F.array(*[F.lit(i + 1).cast("bigint") for i in range(len(LETTERS))]).alias("indices"),
+                    F.array(*[F.lit(i + 1).cast("bigint")
+                              for i in range(len(LETTERS))]).alias("indices"),
                     F.array(*counts).alias("values")))
 
 

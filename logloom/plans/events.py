@@ -42,7 +42,8 @@ def event_header_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def sequenced_lines(ev: DataFrame) -> DataFrame:
     """One line per (host, file, seq): the earliest received (ties by line)."""
-    keyed = ev.where(F.col("host").isNotNull() & F.col("file").isNotNull() & F.col("seq").isNotNull())
+    keyed = ev.where(F.col("host").isNotNull() & F.col("file").isNotNull()
+                     & F.col("seq").isNotNull())
     return (keyed.groupBy("host", "file", "seq")
             .agg(F.min_by("line", F.struct("recv_time", "line")).alias("line")))
 

@@ -117,7 +117,8 @@ def event_lines(events: DataFrame) -> DataFrame:
     uid = F.col("user_id").cast("string")
     et = F.col("event_type")
     mod4 = F.col("event_id") % 4
-    line = (F.when(et == "error", F.concat(stamp, F.lit(" ERROR kestrel @@ request failed for user "), uid))
+    failed = F.lit(" ERROR kestrel @@ request failed for user ")
+    line = (F.when(et == "error", F.concat(stamp, failed, uid))
             .when(et == "click", F.concat(stamp, F.lit(" INFO kestrel @@ click")))
             .when(et == "purchase", F.concat(stamp, F.lit(" WARN slow purchase")))
             .when(et == "view", F.concat(F.lit("\tat app.Handler.run(Handler.java:"), uid, F.lit(")")))
