@@ -125,3 +125,21 @@ def test_no_lines_and_only_blank_lines(spark):
     assert I.assemble_incidents(empty).count() == 0
     blanks = frame(spark, {0: seq_of("BB-B")})
     assert I.assemble_incidents(blanks).count() == 0
+
+
+def test_property_many_sources_any_chunking(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.text(alphabet="EEONB-", max_size=40), min_size=1, max_size=8),
+           st.integers(min_value=0, max_value=4), st.randoms(use_true_random=False))
+    def check(patterns, bits, rnd):
+        seqs = {}
+        for part, pattern in enumerate(patterns):
+            seq = seq_of(pattern, start=rnd.randint(0, 9), step=rnd.choice([1, 2, 5]))
+            rnd.shuffle(seq)
+            seqs[part] = seq
+        assert run(frame(spark, seqs), chunk_bits=bits) == expected(seqs)
+
+    check()
