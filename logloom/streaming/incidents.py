@@ -115,6 +115,10 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
                            F.when(cls.isin("E", "O"), decoded).alias("line"), cls.alias("cls"))
              .where(F.col("cls") != "B"))
 
+    # The counts the previous batch published, kept between batches of this
+    # run (read back from storage after a restart or a replay).
+    published: dict = {}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new_path = paths.batch_output("records", batch_id)
@@ -127,7 +131,10 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
          .write.mode("overwrite").parquet(paths.batch_output("nindex", batch_id)))
 
         touched = new.groupBy(*KEYS).agg(F.min("pos").alias("lo")).collect()
-        totals = _counts_before(session, paths, batch_id) if publish_counts else {}
+        totals = {}
+        if publish_counts:
+            totals = (dict(published["totals"]) if published.get("batch") == batch_id - 1
+                      else _counts_before(session, paths, batch_id))
         if touched:
             bounds = _replace_bounds(session, paths, touched, chunk_bits)
             if publish_counts:
@@ -160,6 +167,7 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
             rows = [(t, n, m) for t, (n, m) in sorted(totals.items()) if n > 0]
             (session.createDataFrame(rows, COUNT_SCHEMA)
              .write.mode("overwrite").parquet(paths.batch_output("counts", batch_id)))
+            published.update(batch=batch_id, totals={t: v for t, v in totals.items() if v[0] > 0})
 
     return start_stream(lines, handle, paths, trigger)
 
