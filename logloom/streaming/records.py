@@ -81,12 +81,18 @@ def agent_event_stream(spark: SparkSession, source: str, paths: StreamPaths,
     """Typed agent events, one row per distinct delivery, into ``events/batch=N``.
 
     A delivery equal in every column to an earlier one is dropped through the
-    checkpointed ``dropDuplicates`` state.
+    checkpointed ``dropDuplicates`` state.  The state key is the receive time
+    and a SHA-256 digest of an unambiguous encoding of the headers and body,
+    so the state holds 40 bytes per event rather than whole bodies.
     """
     reader = spark.readStream.schema(AGENT_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = with_entries(reader.parquet(source)).dropDuplicates(["recv_time", "entries", "body"])
+    events = with_entries(reader.parquet(source))
+    digest = F.sha2(F.to_json(F.struct(F.col("entries").alias("h"),
+                                       F.base64("body").alias("b"))), 256)
+    stream = (events.withColumn("_digest", F.unhex(digest))
+              .dropDuplicates(["recv_time", "_digest"]).drop("_digest"))
     rows = typed_events(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -163,3 +163,23 @@ def test_bounded_replay_horizon_drops_near_replays(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "chk")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.pos for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_agent_event_stream_drops_repeated_deliveries(spark, tmp_path):
+    import datetime as dt
+
+    from logloom.sources.agents import AGENT_EVENT_SCHEMA
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [(t0, {"host": "h", "seq": "1"}, b"a\n"), (t0, {"host": "h", "seq": "1"}, b""),
+            (t0, {"host": "h", "seq": "1"}, None), (t0, {"host": "h", "seq": "2"}, b"a\n")]
+    src = str(tmp_path / "landing")
+    for i, batch in enumerate([rows, rows[:2] + [(t0, {"Host": "h", "seq": "1"}, b"a\n")]]):
+        spark.createDataFrame(batch, AGENT_EVENT_SCHEMA).coalesce(1).write.parquet(f"{src}/part-{i}")
+    paths = StreamPaths(str(tmp_path / "job"))
+    run_to_end(SR.agent_event_stream(spark, stream_source(src), paths, max_files_per_trigger=1))
+    got = read_batches(spark, paths.output("events"),
+                       "recv_time timestamp, host string, file string, seq bigint, "
+                       "sent_at timestamp, line string").collect()
+    # four distinct events, plus one whose header name differs only in case
+    assert sorted(((r.seq, r.line) for r in got), key=repr) == sorted(
+        [(1, "a"), (1, ""), (1, None), (2, "a"), (1, "a")], key=repr)
