@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import DEFAULT_TAG, is_blank, parse_log_line
 from logloom.operators import incidents as I
-from logloom.sources.agents import read_agent_events, typed_events, unique_events
+from logloom.sources.agents import (
+    event_digest,
+    read_agent_events,
+    typed_events,
+    unique_events,
+    with_entries,
+)
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -15,22 +21,36 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return typed_events(unique_events(read_agent_events(spark, root)))
 
 
+def distinct_event_fields(spark: SparkSession, root: str, *fields) -> DataFrame:
+    """One row per distinct event holding only the given fields of it.
+
+    Events are told apart by receive time and a digest of headers and body
+    (``event_digest``), so the deduplication shuffles those and the fields,
+    not whole bodies.  ``fields`` are columns over ``typed_events`` output.
+    """
+    raw = with_entries(read_agent_events(spark, root)).withColumn("_digest", event_digest())
+    typed = typed_events(raw, keep=("_digest",))
+    return typed.select("recv_time", "_digest", *fields).distinct().drop("recv_time", "_digest")
+
+
 def event_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Header fields and the parsed log line of every distinct event."""
-    ev = events(spark, root)
     p = parse_log_line(F.col("line"))
-    return ev.select("host", "file", "seq", p["log_date"].alias("log_date"),
-                     p["log_time"].alias("log_time"), p["is_error"].alias("is_error"))
+    return distinct_event_fields(spark, root, "host", "file", "seq",
+                                 p["log_date"].alias("log_date"),
+                                 p["log_time"].alias("log_time"),
+                                 p["is_error"].alias("is_error"))
 
 
 def event_header_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per host and file: events, empty bodies, events without a sequence
     number, the sequence range and the numbers missing from it."""
-    ev = events(spark, root)
+    ev = distinct_event_fields(spark, root, "host", "file", "seq",
+                               is_blank("line").alias("blank"))
     seq = F.col("seq")
     agg = ev.groupBy("host", "file").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(is_blank("line"), 1)).alias("n_empty"),
+        F.count(F.when(F.col("blank"), 1)).alias("n_empty"),
         F.count(F.when(seq.isNull(), 1)).alias("n_no_seq"),
         F.min(seq).alias("min_seq"),
         F.max(seq).alias("max_seq"),
@@ -49,8 +69,12 @@ def sequenced_lines(ev: DataFrame) -> DataFrame:
 
 
 def event_incidents(spark: SparkSession, root: str, tag: str = DEFAULT_TAG) -> DataFrame:
-    """Multi-line error incidents per host and file, in sequence order."""
-    lines = sequenced_lines(events(spark, root))
+    """Multi-line error incidents per host and file, in sequence order.
+
+    Repeated deliveries need no separate deduplication here: they agree on
+    every field, and one line per (host, file, seq) is chosen anyway.
+    """
+    lines = sequenced_lines(typed_events(with_entries(read_agent_events(spark, root))))
     inc = I.assemble_incidents(lines, keys=("host", "file"), order="seq", tag=tag)
     return inc.select("host", "file", F.col("start_pos").alias("start_seq"),
                       F.col("end_pos").alias("end_seq"), "n_lines", "closed", "content")

@@ -55,14 +55,26 @@ def unique_events(df: DataFrame) -> DataFrame:
     return with_entries(df).distinct()
 
 
-def typed_events(df: DataFrame) -> DataFrame:
+def event_digest(entries: str = "entries", body: str = "body") -> Column:
+    """SHA-256 of an unambiguous encoding of the headers and body.
+
+    With the receive time it identifies an event, so jobs that need only a
+    few derived fields can deduplicate (receive time, digest, fields) and
+    shuffle 40 bytes per event instead of its whole body.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(F.col(entries).alias("h"),
+                                             F.base64(F.col(body)).alias("b"))), 256))
+
+
+def typed_events(df: DataFrame, keep=()) -> DataFrame:
     """recv_time, host, file, seq, sent_at (epoch-milliseconds header), line.
 
-    ``df`` carries the header ``entries`` (see ``with_entries``).
+    ``df`` carries the header ``entries`` (see ``with_entries``); ``keep``
+    names further columns to pass through.
     """
     sent = as_long(header("timestamp"))
     return df.select(
-        "recv_time",
+        "recv_time", *keep,
         header("host").alias("host"),
         header("file").alias("file"),
         as_long(header("seq")).alias("seq"),

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import decode_utf8, parse_log_line
 from logloom.sinks.text import echo_column
-from logloom.sources.agents import AGENT_EVENT_SCHEMA, typed_events, with_entries
+from logloom.sources.agents import AGENT_EVENT_SCHEMA, event_digest, typed_events, with_entries
 from logloom.sources.broker import log_stream, select_topics
 from logloom.streaming.counts import unique_records
 from logloom.streaming.runner import StreamPaths, start_stream
@@ -89,9 +89,7 @@ def agent_event_stream(spark: SparkSession, source: str, paths: StreamPaths,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = with_entries(reader.parquet(source))
-    digest = F.sha2(F.to_json(F.struct(F.col("entries").alias("h"),
-                                       F.base64("body").alias("b"))), 256)
-    stream = (events.withColumn("_digest", F.unhex(digest))
+    stream = (events.withColumn("_digest", event_digest())
               .dropDuplicates(["recv_time", "_digest"]).drop("_digest"))
     rows = typed_events(stream)
 
