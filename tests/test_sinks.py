@@ -42,3 +42,15 @@ def test_text_and_libsvm_files(spark, tmp_path):
     rows = sorted(read_libsvm(spark, str(folder), 3).collect(), key=lambda r: r.label)
     assert rows[0].features.size == 3 and list(rows[0].features.indices) == [0, 1]
     assert list(rows[1].features.indices) == [2]
+
+
+def test_command_line_resolves_jobs():
+    import pytest
+
+    from logloom.__main__ import resolve
+    from logloom.plans import incidents
+    assert resolve("incidents.assemble_incidents") is incidents.assemble_incidents
+    with pytest.raises(SystemExit):
+        resolve("incidents._private")
+    with pytest.raises(SystemExit):
+        resolve("os.system")
