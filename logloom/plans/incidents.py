@@ -252,3 +252,33 @@ inc AS (SELECT topic, bool_or(has_n) AS closed,
         FROM st WHERE sp IS NOT NULL AND pos >= sp AND c <> 'N' GROUP BY topic, part_id, sp)
 SELECT topic, count(*) AS n_closed, avg(span) / 1e6 AS avg_span_s, max(span) / 1e6 AS max_span_s
 FROM inc WHERE closed GROUP BY topic"""
+
+
+def incident_bursts(spark: SparkSession, root: str, width: str = "10 minutes",
+                    tag: str = DEFAULT_TAG) -> DataFrame:
+    """Closed incidents and their lines per topic per tumbling window of the
+    broker time of each incident's first line, to spot bursts of failures."""
+    recs = classified_records(read_log_records(spark, root), tag, with_ts=True)
+    inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", cls="cls",
+                               carry=("ts",)).where("closed")
+    w = F.window("first_ts", width)
+    return (inc.groupBy("topic", w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_incidents"),
+                 F.sum("n_lines").cast("bigint").alias("n_lines"))
+            .select("topic", F.col("w.start").alias("window_start"), "n_incidents", "n_lines"))
+
+
+INCIDENT_BURSTS_SQL = f"""WITH
+rec AS (SELECT DISTINCT topic, part_id, pos, msg_value, ts FROM log_records),
+dec AS (SELECT topic, part_id, pos, {duck.decode('msg_value')} AS line, ts FROM rec),
+cls AS (SELECT *, {duck.line_class('line')} AS c FROM dec),
+nb AS (SELECT * FROM cls WHERE c <> 'B'),
+seg AS (SELECT *, coalesce(count(*) FILTER (WHERE c = 'N') OVER (PARTITION BY topic, part_id
+          ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS s FROM nb),
+st AS (SELECT *, min(pos) FILTER (WHERE c = 'E') OVER (PARTITION BY topic, part_id, s) AS sp,
+              bool_or(c = 'N') OVER (PARTITION BY topic, part_id, s) AS has_n FROM seg),
+inc AS (SELECT topic, bool_or(has_n) AS closed, count(*) AS n_lines, arg_min(ts, pos) AS first_ts
+        FROM st WHERE sp IS NOT NULL AND pos >= sp AND c <> 'N' GROUP BY topic, part_id, sp)
+SELECT topic, timezone('UTC', time_bucket(INTERVAL 10 MINUTES, first_ts)) AS window_start,
+       count(*) AS n_incidents, CAST(sum(n_lines) AS BIGINT) AS n_lines
+FROM inc WHERE closed GROUP BY 1, 2"""
