@@ -7,6 +7,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def test_headers_case_insensitive_first_wins_and_body_line(spark):
+    # Agent events made up for the test.
     rows = [
         (T0, {"Host": "a", "file": "/f", "seq": "7", "timestamp": "1772323200000"}, b"x ERROR y\r\n"),
         (T0, {"host": "b", "seq": "x1"}, b"line\n\n"),

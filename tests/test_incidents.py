@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import incidents as I
 
+# Log lines made up for the test.
 LINES = {"E": "2026-03-01 10:00:00 ERROR kestrel @@ failed {}",
          "N": "2026-03-01 10:00:01 INFO kestrel @@ ok {}",
          "O": "\tat frame{}",

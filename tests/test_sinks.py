@@ -5,6 +5,7 @@ from logloom.sources.relational import poll
 
 
 def test_documents_round_trip_to_the_microsecond(spark, tmp_path):
+    # Task rows made up for the test.
     rows = [(1, "h", dt.datetime(2026, 3, 1, 1, 2, 3, 456789), None, "tab\there \"q\" é"),
             (2, None, None, 5, None)]
     df = spark.createDataFrame(rows, "task_id long, host string, created_at timestamp, "

@@ -10,6 +10,7 @@ from logloom.streaming.runner import StreamPaths, read_batches, read_latest_batc
 
 
 def land_batches(spark, folder, batches, start=0):
+    # The records the tests land are made up for the tests.
     """Write each batch of (topic, part_id, pos, key, value) rows as one file."""
     for i, rows in enumerate(batches, start):
         df = spark.createDataFrame(

@@ -4,6 +4,7 @@ from logloom.functions.text import classify_line, decode_utf8, is_blank, parse_l
 
 
 def test_decode_replaces_each_maximal_invalid_subsequence(spark):
+    # Byte strings made up for the test, several deliberately malformed.
     cases = [b"abc", b"\xff", b"\xe2\x82", b"\xe2\x82a", b"\xc0\xaf", b"\xed\xa0\x80",
              b"\xf4\x90\x80\x80", b"\xf0\x9f\x98", b"a\x80\x80b", b"", None,
              "é€😀".encode(), b"\xe3\xff\xfe\x81\x91", b"line\r\nnext"]
