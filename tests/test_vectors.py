@@ -35,3 +35,45 @@ def test_parse_report_classes(spark):
     df = spark.createDataFrame(rows, "file_name string, line string")
     got = {r.file_name: tuple(r)[1:] for r in V.parse_report(df, width=2).collect()}
     assert got == {"f": (5, 1, 1, 1, 2), "g": (1, 0, 0, 1, 0)}
+
+
+def python_parse(line, width):
+    """Brute-force reading of one line: split, trim, drop empties, read numbers."""
+    import re
+    cells = [c.strip("".join(chr(i) for i in range(0x21))) for c in line.split(",")]
+    cells = [c for c in cells if c != ""]
+    out = []
+    for c in cells:
+        if re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity", c):
+            out.append(float(c))
+        else:
+            out.append(None)
+    ok = len(out) == width and all(v is not None and math.isfinite(v) for v in out)
+    return out, ok
+
+
+def test_parse_vectors_matches_a_brute_force_reader(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    cell = st.one_of(st.integers(-10**6, 10**6).map(str),
+                     st.floats(allow_nan=False, allow_infinity=False, width=32).map(repr),
+                     st.sampled_from(["", " ", "NaN", "-Infinity", "1e3", ".5", "5.", "x", "12O",
+                                      '"3"', "\t7 ", "1e999", "+2"]))
+    lines = st.lists(st.lists(cell, max_size=10).map(",".join), min_size=1, max_size=30)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(batch):
+        df = spark.createDataFrame(list(enumerate(batch)), "line_no long, line string")
+        got = {r.line_no: (r.features, r.valid)
+               for r in V.parse_vectors(df, width=3, keep=("line_no",)).collect()}
+        for i, line in enumerate(batch):
+            want, ok = python_parse(line, 3)
+            feats, valid = got[i]
+            assert valid == ok
+            assert len(feats) == len(want)
+            for a, b in zip(feats, want):
+                assert (a is None and b is None) or (a == b) or (math.isnan(a) and math.isnan(b))
+
+    check()
