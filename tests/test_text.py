@@ -43,3 +43,35 @@ def test_parse_log_line_edge_cases(spark):
         ("abcd", None, False, "abcd"),
         ("abcd", None, False, "abcd "),
         None, None, None, None]
+
+
+def test_parse_log_line_matches_a_brute_force_reader(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    blank = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f     　") | {
+        chr(c) for c in range(0x2000, 0x200B) if c != 0x2007}
+
+    def reader(line):
+        if line is None or all(ch in blank for ch in line) or len(line) <= 3:
+            return None
+        tok = re.split(r"[ \t\n\x0b\x0c\r]+", line)
+        time = tok[1] if len(tok) > 1 and tok[1] != "" else None
+        return (tok[0], time, "ERROR" in line, line)
+
+    # Lines made up for the test from log-like pieces and odd white space.
+    piece = st.sampled_from(["2026-03-01", "10:00:00", "ERROR", "Error", "kestrel", "@@", "x",
+                             " ", "  ", "\t", "　", " ", "\r\n", "é"])
+    lines = st.lists(st.lists(piece, max_size=8).map("".join), min_size=1, max_size=30)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines)
+    def check(batch):
+        df = spark.createDataFrame([(i, s) for i, s in enumerate(batch)], "i long, line string")
+        got = {r.i: (tuple(r.p) if r.p is not None else None)
+               for r in df.select("i", parse_log_line(F.col("line")).alias("p")).collect()}
+        assert got == {i: reader(s) for i, s in enumerate(batch)}
+
+    check()
