@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm.embeddings import near_duplicate_vectors
+from logloom.llm.language import fit_language, identify_language
+from logloom.llm.neighbours import nearest_neighbours
 from logloom.llm.packing import pack_documents
+from logloom.llm.pages import extract_text
 from logloom.llm.sharding import shuffle_into_shards
 from logloom.llm.simhash import near_duplicates
+from logloom.llm.toxicity import fit_toxicity, score_toxicity
 from logloom.sources.tables import read_table
 
 
@@ -18,6 +23,11 @@ def byte_pair_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fold(folds: int) -> Column:
+    """Which of so many folds a document belongs to, by the checksum of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it belongs to."""
     groups = near_duplicates(read_table(spark, tables, "documents"))
@@ -39,3 +49,35 @@ def uniform_shards(spark: SparkSession, tables: str) -> DataFrame:
     return shuffle_into_shards(rows, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read_table(spark, tables, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def vector_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors with the same label and nearly the same direction."""
+    return near_duplicate_vectors(read_table(spark, tables, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability of being toxic for every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables, "documents")
+    model = fit_toxicity(docs, read_table(spark, tables, "labels"), fold(5) != 0)
+    scored = score_toxicity(docs.select("doc_id", "text"), model, score_column="score")
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = read_table(spark, tables, "documents")
+    model = fit_language(docs, fold(3) != 1)
+    scored = identify_language(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
