@@ -16,11 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from logloom.llm.hashing import batches_of_bytes, lower_bytes
+from logloom.llm.sampling import hashed_sample
 
 LONGEST = 3
 UNDETERMINED = "und"
@@ -120,8 +121,7 @@ def fit_language(docs: DataFrame, learn_from: Column, per_language: int = 400, i
     Rows without text, id or language aren't learned from.
     """
     usable = docs.where(learn_from & F.col(text_column).isNotNull() & F.col(id_column).isNotNull() & F.col(language_column).isNotNull())
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64(F.lit("sample"), id_column), id_column))
-    ids = usable.select(F.col(id_column), F.col(language_column).alias("language")).withColumn("place", place).where(F.col("place") <= per_language)
+    ids = hashed_sample(usable.select(F.col(id_column), F.col(language_column).alias("language")), per_language, id_column, "language")
     # The sample is bounded per language, so it is small enough to broadcast.
     texts = docs.select(id_column, F.col(text_column).alias("body")).join(F.broadcast(ids), id_column).select("language", "place", "body")
 
@@ -134,20 +134,26 @@ def fit_language(docs: DataFrame, learn_from: Column, per_language: int = 400, i
     return fit_kernel([np.frombuffer(x, "<i4") for x in sample["grams"]], list(sample["language"]))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
-    """Add each row's language and how sure that is.
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang_pred", score_column: str = "score", least: float | None = None
+) -> DataFrame:
+    """Add each row's language and how sure that is, or with ``least`` keep the rows that reach it, unchanged.
 
     Null texts and texts without a letter are ``und`` with score 0. Rows are
     looked at one by one, so repeated rows, null ids and extra columns don't
     matter; columns named like the added ones are replaced.
     """
-    docs = docs.drop(language_column, score_column)
+    if least is None:
+        docs = docs.drop(language_column, score_column)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, sure = model.predict(batch.column(names.index(text_column)).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(sure)], names=[*names, language_column, score_column])
+            if least is None:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(sure)], names=[*names, language_column, score_column])
+            else:
+                yield batch.filter(pa.array(sure >= least))
 
     added = [StructField(language_column, StringType()), StructField(score_column, DoubleType())]
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
+    return docs.mapInArrow(run, docs.schema if least is not None else StructType([*docs.schema.fields, *added]))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"
@@ -46,7 +47,7 @@ class DoubleArrayTrie:
         used = bytearray(size)
         used[0] = 1
         # Single children fill the gaps that sets of several, searched for from the last one on, leave.
-        free, after, waiting = 1, 0, [(0, 0)]
+        free, after, waiting = 257, 0, [(0, 0)]
         for node, slot in waiting:
             self.value[slot] = ends[node]
             if not children[node]:
@@ -54,7 +55,7 @@ class DoubleArrayTrie:
             while used[free]:
                 free += 1
             steps = sorted(children[node])
-            base = max(0, free - steps[0] - 1) if len(steps) == 1 else after
+            base = free - steps[0] - 1 if len(steps) == 1 else after
             while any(used[base + byte + 1] for byte in steps):
                 base += 1
             if len(steps) > 1:
@@ -86,7 +87,7 @@ class DoubleArrayTrie:
 class PieceModel:
     """Pieces with log scores, read from a model file's content.
 
-    Files made by merging pairs hold ranks (0, -1, -2 and so on) in place of log scores.
+    Files made by merging pairs hold ranks, negative whole numbers, in place of log scores.
     By Zipf's law the piece of rank r is as likely as 1 / (r + 1), which gives them.
     """
 
@@ -100,8 +101,8 @@ class PieceModel:
         plain = [i for i in range(count) if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))]
         self.ids = np.array(plain, np.int32)
         scores = np.array([source.get_score(i) for i in plain])
-        if np.array_equal(scores, -np.arange(len(scores))):
-            scores = -np.log1p(np.arange(len(scores))) - np.log((1 / np.arange(1, len(scores) + 1)).sum())
+        if (scores == np.round(scores)).all():
+            scores = -np.log1p(-scores) - np.log((1 / (1 - scores)).sum())
         self.scores = scores
         self.trie = DoubleArrayTrie([self.pieces[i].encode() for i in plain])
         #: Words can be encoded one by one unless a piece runs on into the next word.
@@ -111,8 +112,8 @@ class PieceModel:
         for byte, i in byte_ids.items():
             self._bytes[i] = bytes([byte])
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The best sequence of piece ids for each word, in which markers stand for spaces."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The best sequence of piece ids for each word, in which markers stand for spaces, as 32-bit numbers."""
         coded = [word.encode() for word in words]
         sizes = np.array([len(word) for word in coded], np.int64)
         starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -167,7 +168,7 @@ class PieceModel:
             going = at > starts[words_left]
             words_left, at = words_left[going], at[going]
         if not found_word:
-            return [np.empty(0, np.int32) for _ in words]
+            return [b""] * len(words)
         word, edge = np.concatenate(found_word), np.concatenate(found_edge)
         order = np.lexsort((begin[edge], word))
         word, edge = word[order], edge[order]
@@ -176,51 +177,50 @@ class PieceModel:
         place = np.arange(len(ids)) - np.repeat(np.cumsum(length) - length, length)
         spelled = ids < 0
         ids[spelled] = self.byte_ids[data[(np.repeat(begin[edge], length) + place)[spelled]]]
-        counts = np.bincount(word, length, len(words)).astype(np.int64)
-        return np.split(ids.astype(np.int32), np.cumsum(counts)[:-1])
+        cuts = 4 * np.cumsum(np.bincount(word, length, len(words)).astype(np.int64))
+        packed = ids.astype(np.int32).tobytes()
+        return [packed[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
 
-    def encode(self, texts: list[str | None], known: dict[str, np.ndarray] | None = None) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None], known: dict[str, bytes] | None = None) -> list[np.ndarray]:
         """Each text's piece ids; null and empty texts have none. ``known`` remembers words between calls."""
         known = {} if known is None else known
         split = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+" if self.by_word else "(?s).+").findall
         words = [split((MARKER + text).replace(" ", MARKER)) if text else [] for text in texts]
-        fresh = list({word for own in words for word in own if word not in known})
+        fresh = list(set(chain.from_iterable(words)).difference(known))
         for i in range(0, len(fresh), 50_000):
             part = fresh[i : i + 50_000]
             known.update(zip(part, self.encode_words(part)))
-        return [np.concatenate([known[word] for word in own]) if own else np.empty(0, np.int32) for own in words]
+        return [np.frombuffer(b"".join(map(known.__getitem__, own)), np.int32) for own in words]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space put in front; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
 
-def encode_documents(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Each row's piece ids as ``ids``, and the text ``decoded`` from them.
+def encode_documents(docs: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
+    """Add each row's piece ids as ``ids``, and the text ``decoded`` from them.
 
     Null texts have null in both, empty texts no ids. A marker character in a
-    text is decoded as a space. Repeated rows and null ids are encoded like
-    any other row; other columns are ignored.
+    text is decoded as a space. Rows are encoded one by one, so repeated rows,
+    null ids and extra columns don't matter; columns named like the added ones
+    are replaced.
     """
     model = PieceModel(Path(model_file).read_bytes())
-    kind = dict(docs.dtypes)[id_column]
+    docs = docs.drop("ids", "decoded")
+    names = docs.columns
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, np.ndarray] = {}
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.iloc[i : i + 500]
-                texts = [text if isinstance(text, str) else None for text in part[text_column]]
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                texts = part.column(names.index(text_column)).to_pylist()
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
-                ids = model.encode(texts, known)
-                null = [text is None for text in texts]
-                yield pd.DataFrame(
-                    {
-                        id_column: part[id_column].array,
-                        "ids": [None if missing else own for missing, own in zip(null, ids)],
-                        "decoded": [None if missing else model.decode(own) for missing, own in zip(null, ids)],
-                    }
-                )
-
-    return docs.select(F.col(id_column), F.col(text_column)).mapInPandas(run, f"`{id_column}` {kind}, ids array<int>, decoded string")
+                found = model.encode(texts, known)
+                ids = [None if text is None else own for text, own in zip(texts, found)]
+                decoded = [None if text is None else model.decode(own) for text, own in zip(texts, found)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], names=[*names, "ids", "decoded"])
+
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))

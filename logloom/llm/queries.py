@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from logloom.llm.embeddings import near_duplicate_vectors
 from logloom.llm.language import fit_language, identify_language
+from logloom.llm.language_model import score_documents
 from logloom.llm.neighbours import nearest_neighbours
 from logloom.llm.packing import pack_documents
 from logloom.llm.pages import extract_text
+from logloom.llm.pieces import encode_documents
 from logloom.llm.sharding import shuffle_into_shards
 from logloom.llm.simhash import near_duplicates
 from logloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -81,3 +83,16 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     return extract_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_piece_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Word-piece ids of every document, and whether decoding them gives the text back."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def document_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    scored = score_documents(read_table(spark, tables, "documents"), fold(5) != 1)
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -16,12 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from logloom.llm.hashing import SpanHashes, batches_of_bytes, lower_bytes, word_spans
+from logloom.llm.sampling import hashed_sample
 
 #: Words count as a whole and by their beginnings of these lengths in bytes.
 BEGINNINGS = (5, 6, 7)
@@ -132,8 +132,8 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     learn_from: Column,
-    most_toxic: int = 5_000,
-    most_unlabelled: int = 10_000,
+    most_toxic: int = 3_000,
+    most_unlabelled: int = 6_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -146,10 +146,9 @@ def fit_toxicity(
     """
     judged = labels.where(learn_from & F.col("toxic").isNotNull() & F.col(id_column).isNotNull())
     prior = judged.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    draw = F.xxhash64(F.lit("sample"), F.col(id_column))
-    confirmed = judged.where("toxic = 1").select(id_column).distinct().orderBy(draw).limit(most_toxic)
-    others = docs.where(learn_from & F.col(id_column).isNotNull()).select(id_column).orderBy(draw).limit(most_unlabelled)
-    chosen = confirmed.withColumn("side", F.lit(1)).union(others.withColumn("side", F.lit(0)))
+    confirmed = judged.where("toxic = 1").select(id_column, F.lit(1).alias("side")).distinct()
+    others = docs.where(learn_from & F.col(id_column).isNotNull()).select(id_column, F.lit(0).alias("side"))
+    chosen = hashed_sample(confirmed, most_toxic, id_column, "side").union(hashed_sample(others, most_unlabelled, id_column, "side"))
     # Both samples are bounded by parameters, so they are small enough to broadcast.
     texts = docs.select(id_column, F.col(text_column).alias("body")).join(F.broadcast(chosen), id_column).select("side", "body")
 
