@@ -26,7 +26,8 @@ That makes it splittable:
 
 Every group's lines are concatenated into a partial string inside its chunk;
 only the partial pieces are shuffled to build an incident, so a long
-incident is assembled from pre-aggregated pieces.
+incident is assembled from pre-aggregated pieces.  Callers that need only the
+start of the text, or none, say so, and the rest is dropped before any shuffle.
 
 Plan: one shuffle on (keys, chunk) for the chunk window and the piece
 aggregate; the pieces are checkpointed (they feed two branches, and the
@@ -52,6 +53,7 @@ from logloom.functions.text import (
 from logloom.session import shared_dir
 
 BRIEF_CHARS = 100
+TEXT_FORMS = ("full", "start", "none")
 
 
 def _joined(parts, separator: str):
@@ -65,7 +67,7 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
                        normal_marker: str = DEFAULT_NORMAL_MARKER, separator: str = "",
                        carry: Sequence[str] = (), chunk_bits: int = 16,
                        null_keys: bool = False, cls: str | None = None,
-                       carry_last: Sequence[str] = ()) -> DataFrame:
+                       carry_last: Sequence[str] = (), text: str = "full") -> DataFrame:
     """One row per incident per source, closed or still open.
 
     ``df`` holds ``keys``, the integer ``order`` column and ``line``; rows
@@ -77,22 +79,30 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     of its own).  ``cls`` names a column already holding each line's class
     (B, E, N, O); the text of N lines is then not needed and may be null.
 
-    Output: keys, start_pos, end_pos, n_lines, closed, content, and carried
+    Output: keys, start_pos, end_pos, n_lines, closed, text columns and carried
     columns.  ``start_pos``/``end_pos`` are order values of the first and
-    last line of the incident; ``content`` joins its lines with
-    ``separator`` in order.
+    last line of the incident.  ``text`` says what is kept of its lines,
+    joined with ``separator`` in order: ``full`` gives ``content``, ``start``
+    gives its first characters as ``brief`` and its length as ``chars``, and
+    ``none`` reads no text at all once lines are classified.
     """
+    if text not in TEXT_FORMS:
+        raise ValueError(f"text must be one of {TEXT_FORMS}")
     keys = list(keys)
     okey = F.struct(F.col(order).alias("o"), F.col(tie).alias("t")) if tie else F.col(order)
     given = [cls] if cls else []
     classes = (F.col(cls) if cls else classify_line(F.col(line), tag, error_marker, normal_marker))
     carried = list(dict.fromkeys([*carry, *carry_last]))
+    part = {"full": F.col(line), "start": F.substring(F.col(line), 1, BRIEF_CHARS)}.get(text)
+    texts = [part.alias("_part")] if part is not None else []
+    if text == "start":
+        texts.append(F.length(line).alias("_chars"))
     lines = (df.select(*keys, order, line, *([tie] if tie and tie != line else []), *carried,
                        *given)
              .withColumn("_cls", classes)
              .where(F.col("_cls") != "B")
-             .withColumn("_ok", okey)
-             .withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))
+             .select(*keys, order, *carried, "_cls", okey.alias("_ok"),
+                     F.shiftright(F.col(order), chunk_bits).alias("_chunk"), *texts)
              .repartition(*keys, "_chunk"))
 
     is_n = F.col("_cls") == "N"
@@ -115,7 +125,6 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     kept = scanned.where(head | settled)
     member = ~is_n
     from_e = member & F.col("_le").isNotNull()
-    text = F.struct(F.col("_ok").alias("k"), F.col(line).alias("v"), from_e.alias("e"))
     aggs = [
         F.min(F.when(member, F.col(order))).alias("_a_start"),
         F.max(F.when(member, F.col(order))).alias("_end"),
@@ -123,7 +132,6 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
         F.min(F.when(from_e, F.col(order))).alias("_e_start"),
         F.count(F.when(from_e, 1)).alias("_e_n"),
         F.max(is_n).alias("_closed"),
-        F.sort_array(F.collect_list(F.when(member, text))).alias("_parts"),
         F.max("_cn").alias("_cn"),
         F.max("_ce").alias("_ce"),
     ]
@@ -133,13 +141,22 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     for c in carry_last:
         # The last member line is the same whichever head variant is chosen.
         aggs.append(F.max_by(F.col(c), F.when(member, F.col("_ok"))).alias(f"_z_{c}"))
+    if text != "none":
+        part = F.struct(F.col("_ok").alias("k"), F.col("_part").alias("v"), from_e.alias("e"))
+        aggs.append(F.sort_array(F.collect_list(F.when(member, part))).alias("_parts"))
+    if text == "start":
+        aggs.append(F.sum(F.when(member, F.col("_chars") + len(separator))).alias("_a_chars"))
+        aggs.append(F.sum(F.when(from_e, F.col("_chars") + len(separator))).alias("_e_chars"))
     # Grouping by (keys, chunk, ln) is satisfied by the (keys, chunk)
     # partitioning, so the pieces are built without another shuffle.
-    pieces = (kept.groupBy(*keys, "_chunk", F.col("_ln").alias("_seg")).agg(*aggs)
-              .select("*",
-                      _joined(F.col("_parts"), separator).alias("_a_text"),
-                      _joined(F.filter("_parts", lambda x: x["e"]), separator).alias("_e_text"))
-              .drop("_parts"))
+    pieces = kept.groupBy(*keys, "_chunk", F.col("_ln").alias("_seg")).agg(*aggs)
+    if text != "none":
+        # The lines from the first E line on end the text, so it is kept once with their place in it.
+        before = F.filter("_parts", lambda x: ~x["e"])
+        gap = F.when(F.size(before) > 0, len(separator)).otherwise(0)
+        from_first = F.length(_joined(before, separator)) + gap + 1
+        pieces = (pieces.withColumn("_text", _joined(F.col("_parts"), separator))
+                  .withColumn("_e_at", from_first).drop("_parts"))
     shared_dir(df.sparkSession)  # the checkpoint lives in the shared folder
     pieces = pieces.checkpoint(eager=True)
 
@@ -160,14 +177,18 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
         F.when(was_open, F.col("_a_n")).otherwise(F.col("_e_n")).alias("_n"),
         # The head's N line closes an incident only if one is open by then.
         (F.col("_closed") & (was_open | (F.col("_e_n") > 0))).alias("_closed"),
-        F.when(was_open, F.col("_a_text")).otherwise(F.col("_e_text")).alias("_text"),
+        *([F.when(was_open, F.col("_text"))
+           .otherwise(F.expr("substring(_text, _e_at)")).alias("_text")] if text != "none" else []),
+        *([F.when(was_open, F.col("_a_chars")).otherwise(F.col("_e_chars")).alias("_chars")]
+          if text == "start" else []),
         *[F.when(was_open, F.col(f"_a_{c}")).otherwise(F.col(f"_e_{c}")).alias(f"_c_{c}")
           for c in carry],
         *[F.col(f"_z_{c}") for c in carry_last],
     )
     local_pieces = pieces.where(F.col("_seg").isNotNull()).select(
         *keys, "_chunk", "_seg", F.col("_a_start").alias("_start"), "_end",
-        F.col("_a_n").alias("_n"), "_closed", F.col("_a_text").alias("_text"),
+        F.col("_a_n").alias("_n"), "_closed", *(["_text"] if text != "none" else []),
+        *([F.col("_a_chars").alias("_chars")] if text == "start" else []),
         *[F.col(f"_a_{c}").alias(f"_c_{c}") for c in carry],
         *[F.col(f"_z_{c}") for c in carry_last])
     # A piece without lines matters only when it closes an incident.
@@ -179,9 +200,15 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
         F.max("_end").alias("end_pos"),
         F.sum("_n").cast("bigint").alias("n_lines"),
         F.max("_closed").alias("closed"),
-        _joined(F.collect_list(F.when(has_lines, F.struct(
-            F.col("_chunk").alias("k"), F.col("_text").alias("v")))), separator).alias("content"),
     ]
+    if text != "none":
+        first_chars = F.col("_text") if text == "full" else F.substring("_text", 1, BRIEF_CHARS)
+        content = _joined(F.collect_list(F.when(has_lines, F.struct(
+            F.col("_chunk").alias("k"), first_chars.alias("v")))), separator)
+        final.append(content.alias("content") if text == "full"
+                     else F.substring(content, 1, BRIEF_CHARS).alias("brief"))
+    if text == "start":
+        final.append((F.sum("_chars") - len(separator)).cast("bigint").alias("chars"))
     for c in carry:
         final.append(F.min_by(F.col(f"_c_{c}"), F.when(has_lines, F.col("_chunk")))
                      .alias(f"first_{c}"))
@@ -192,15 +219,15 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
 
 
 def summarize_incidents(df: DataFrame, brief_chars: int = BRIEF_CHARS) -> DataFrame:
-    """Add ``brief`` (first characters of content) and ``log_time``.
+    """Add ``brief`` (first characters of content), unless it is there, and ``log_time``.
 
     ``log_time`` is the second token of the brief, trimmed of characters up
     to U+0020 and split on single spaces (two spaces give ''); null when the
     brief has a single token.
     """
-    brief = F.substring(F.col("content"), 1, brief_chars)
-    return (df.withColumn("brief", brief)
-            .withColumn("log_time", F.get(F.split(trim_control(F.col("brief")), " "), 1)))
+    if "brief" not in df.columns:
+        df = df.withColumn("brief", F.substring(F.col("content"), 1, brief_chars))
+    return (df.withColumn("log_time", F.get(F.split(trim_control(F.col("brief")), " "), 1)))
 
 
 def with_incident_id(df: DataFrame, keys: Sequence[str] = ("topic", "part_id"),
@@ -212,9 +239,8 @@ def with_incident_id(df: DataFrame, keys: Sequence[str] = ("topic", "part_id"),
 
 
 def open_incidents(incidents: DataFrame) -> DataFrame:
-    """Incidents still waiting for a closing line, with their length in characters."""
-    return (incidents.where(~F.col("closed"))
-            .withColumn("chars", F.length("content").cast("bigint")))
+    """Incidents still waiting for a closing line."""
+    return incidents.where(~F.col("closed"))
 
 
 def incident_stats(incidents: DataFrame, by: Sequence[str] = ("topic",)) -> DataFrame:
@@ -225,5 +251,5 @@ def incident_stats(incidents: DataFrame, by: Sequence[str] = ("topic",)) -> Data
         F.count(F.when(~closed, F.lit(1))).alias("n_open"),
         F.coalesce(F.sum(F.when(closed, F.col("n_lines"))), F.lit(0)).cast("bigint").alias("lines"),
         F.max(F.when(closed, F.col("n_lines"))).alias("max_lines"),
-        F.avg(F.when(closed, F.length("content"))).alias("avg_chars"),
+        F.avg(F.when(closed, F.col("chars"))).alias("avg_chars"),
         F.count(F.when(closed & F.col("log_time").isNull(), F.lit(1))).alias("no_time")))

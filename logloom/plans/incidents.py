@@ -19,12 +19,12 @@ DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def log_incidents(spark: SparkSession, root: str, tag: str = DEFAULT_TAG,
-                  carry_key: bool = False) -> DataFrame:
-    """Incidents of all records with brief and log_time (closed and open)."""
+                  carry_key: bool = False, text: str = "full") -> DataFrame:
+    """Incidents of all records (closed and open), with brief and log_time if text is kept."""
     recs = classified_records(read_log_records(spark, root), tag, with_key=carry_key)
     inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", cls="cls",
-                               carry=("msg_key",) if carry_key else ())
-    return I.summarize_incidents(inc)
+                               carry=("msg_key",) if carry_key else (), text=text)
+    return inc if text == "none" else I.summarize_incidents(inc)
 
 
 def assemble_incidents(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ SELECT topic, part_id, start_pos, end_pos, n_lines, closed, content, brief, log_
 
 def open_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incidents still open at the end of each source partition."""
-    return I.open_incidents(log_incidents(spark, root)).select(
+    return I.open_incidents(log_incidents(spark, root, text="start")).select(
         "topic", "part_id", "start_pos", "end_pos", "n_lines", "chars")
 
 
@@ -51,7 +51,7 @@ FROM summ WHERE NOT closed"""
 
 def incident_stats_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Closed/open counts, line totals, lengths and missing times per topic."""
-    return I.incident_stats(log_incidents(spark, root), ("topic",))
+    return I.incident_stats(log_incidents(spark, root, text="start"), ("topic",))
 
 
 INCIDENT_STATS_BY_TOPIC_SQL = f"""WITH {duck.INCIDENTS}
@@ -66,7 +66,7 @@ FROM summ GROUP BY topic"""
 
 def incidents_by_log_date(spark: SparkSession, root: str) -> DataFrame:
     """Closed incidents and their lines per date written in the brief."""
-    inc = log_incidents(spark, root).where("closed")
+    inc = log_incidents(spark, root, text="start").where("closed")
     log_date = F.regexp_extract(F.col("brief"), DATE_RE, 0)
     return (inc.select(F.when(log_date != "", log_date).alias("log_date"), "n_lines")
             .groupBy("log_date")
@@ -82,7 +82,7 @@ FROM summ WHERE closed GROUP BY 1"""
 
 def incidents_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Closed incidents per producer key of the record that opened them."""
-    inc = log_incidents(spark, root, carry_key=True).where("closed")
+    inc = log_incidents(spark, root, carry_key=True, text="none").where("closed")
     return (inc.groupBy(F.col("first_msg_key").alias("msg_key"))
             .agg(F.count(F.lit(1)).alias("n_incidents"),
                  F.sum("n_lines").cast("bigint").alias("n_lines")))
@@ -100,7 +100,7 @@ def approx_incident_length_quantiles(spark: SparkSession, root: str,
     ``percentile_approx`` keeps a bounded sketch per group (rank error at most
     ``1/accuracy`` of the group size) and merges partial sketches.
     """
-    inc = log_incidents(spark, root).where("closed")
+    inc = log_incidents(spark, root, text="none").where("closed")
     q = F.percentile_approx("n_lines", [0.5, 0.9, 0.99], accuracy)
     return (inc.groupBy("topic").agg(F.count(F.lit(1)).alias("m"), q.alias("_q"))
             .select("topic", "m", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
@@ -134,7 +134,7 @@ def event_table_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incidents of log lines built from the shared events table."""
     lines = event_lines(read_table(spark, root, "events"))
     inc = I.assemble_incidents(lines, keys=("part_id",), order="pos", tie="line",
-                               null_keys=True)
+                               null_keys=True, text="none")
     return inc.select("part_id", "start_pos", "end_pos", "n_lines", "closed")
 
 
@@ -230,7 +230,7 @@ def incident_span_by_topic(spark: SparkSession, root: str, tag: str = DEFAULT_TA
     """
     recs = classified_records(read_log_records(spark, root), tag, with_ts=True)
     inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", cls="cls",
-                               carry=("ts",), carry_last=("ts",)).where("closed")
+                               carry=("ts",), carry_last=("ts",), text="none").where("closed")
     span = F.unix_micros("last_ts") - F.unix_micros("first_ts")
     return (inc.groupBy("topic")
             .agg(F.count(F.lit(1)).alias("n_closed"),
@@ -260,7 +260,7 @@ def incident_bursts(spark: SparkSession, root: str, width: str = "10 minutes",
     broker time of each incident's first line, to spot bursts of failures."""
     recs = classified_records(read_log_records(spark, root), tag, with_ts=True)
     inc = I.assemble_incidents(recs, keys=("topic", "part_id"), order="pos", cls="cls",
-                               carry=("ts",)).where("closed")
+                               carry=("ts",), text="none").where("closed")
     w = F.window("first_ts", width)
     return (inc.groupBy("topic", w.alias("w"))
             .agg(F.count(F.lit(1)).alias("n_incidents"),
