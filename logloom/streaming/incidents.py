@@ -1,259 +1,224 @@
 """Error incidents from a live stream of broker records, exact under any
 batch cuts, late records and replays.
 
-Records of one source may arrive in any order across micro-batches (landing
-order is not offset order), so an incident can only be final once every
-line up to its closing normal line has arrived.  Each micro-batch therefore:
-
-1. drops replayed records (streaming ``dropDuplicates`` state on the record
-   key) and appends the new non-blank lines, with their class, to a record
-   store (``records/batch=N``, sorted by source and position);
-2. appends to a small index the last normal-line position per
-   (source, chunk of ``2**chunk_bits`` positions) seen in the batch;
-3. for each source it touched, finds ``p``, the last normal line before the
-   earliest new position (from the index for earlier chunks, and an exact
-   scan of one chunk of the store); the scan state is idle right after
-   ``p``, so every incident starting after ``p`` is re-assembled from the
-   store lines after ``p`` - a pushed-down range read that skips older row
-   groups - and nothing before ``p`` can change;
-4. appends the re-assembled incidents and the replaced ranges to a change
-   log (``incidents/batch=N``, ``ranges/batch=N``) and the per-topic counts of
-   current closed incidents (``counts/batch=N``).
-
-Open incidents are carried in the store and re-assembled when their closing
-line arrives.  Every output folder is named by batch id and overwritten on
-replay, and the query checkpoints its progress, so a restart neither loses
-nor duplicates anything.
+Records of one source may arrive in any order across micro-batches, so an
+incident is only final once every line up to its closing normal line has
+arrived.  The job therefore keeps two stores, both laid out by a hash of the
+source (``bucket``) and by ranges of positions (``span``):
+
+* ``records`` - the non-blank lines with their class, and the text of those
+  that incidents can hold;
+* ``incidents`` - the incident documents that follow from them, closed and
+  open.
+
+Right after a normal line no incident is open.  What a micro-batch can change
+hence lies between the last normal line before its lines and the first one
+after them.  Each batch finds these two for every source and span it touched,
+assembles the lines between them anew and rewrites the spans that hold them.
+
+Nothing is overwritten that a batch reads: a batch writes every span as a new
+version under its own number, starts from the versions of earlier batches and
+is published last.  A batch that is repeated after a stop at any moment writes
+the same versions again, and readers see published batches only.  Older
+versions stay in place; remove them once no reader needs them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import DEFAULT_TAG, classify_line, decode_utf8
 from logloom.operators import incidents as I
-from logloom.operators.incident_store import current_incidents
 from logloom.sources.broker import log_stream
 from logloom.streaming.counts import unique_records
-from logloom.streaming.runner import StreamPaths, list_batch_ids, start_stream
+from logloom.streaming.runner import StreamPaths, list_numbered, start_stream
 
 KEYS = ("topic", "part_id")
 LINE_SCHEMA = "topic string, part_id int, pos bigint, line string, cls string"
-INDEX_SCHEMA = "topic string, part_id int, chunk bigint, last_n bigint"
-RANGE_SCHEMA = "topic string, part_id int, after_pos bigint, batch_id bigint"
-INCIDENT_SCHEMA = ("topic string, part_id int, start_pos bigint, end_pos bigint, n_lines bigint, "
-                   "closed boolean, content string, batch_id bigint")
+DOCUMENT_SCHEMA = ("incident_id string, topic string, part_id int, start_pos bigint, end_pos bigint, "
+                   "n_lines bigint, closed boolean, content string, brief string, log_time string")
 COUNT_SCHEMA = "topic string, n_closed bigint, n_lines bigint"
-# Sources touched by one batch are filtered by an explicit predicate (pushed
-# to the Parquet reader) up to this many; beyond it a join is used.
-MAX_PUSHED_SOURCES = 256
+BUCKETS = 16
 
 
-def _source_filter(bounds: list, column: str, lower: bool) -> F.Column:
-    conds = []
-    for row in bounds:
-        c = (F.col("topic") == row["topic"]) & (F.col("part_id") == row["part_id"])
-        if lower and row[column] is not None:
-            c = c & (F.col("pos") > row[column])
-        conds.append(c)
-    return reduce(lambda a, b: a | b, conds)
+@dataclass(frozen=True)
+class SpanStore:
+    """A table in folders ``bucket=B/span=S/batch=N``."""
 
+    spark: SparkSession
+    path: str
+    schema: str
 
-def _ids(spark: SparkSession, path: str, after: int | None = None,
-         upto: int | None = None) -> list[int]:
-    return [b for b in list_batch_ids(spark, path)
-            if (after is None or b > after) and (upto is None or b <= upto)]
+    def spans(self, bucket: int) -> list[int]:
+        return list_numbered(self.spark, f"{self.path}/bucket={bucket}", "span")
 
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the spans that ``rows`` has, as versions of this batch."""
+        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "span", "batch").parquet(self.path))
 
-def _starts_after(bounds: list) -> F.Column:
-    conds = []
-    for row in bounds:
-        c = (F.col("topic") == row["topic"]) & (F.col("part_id") == row["part_id"])
-        if row["after_pos"] is not None:
-            c = c & (F.col("start_pos") > row["after_pos"])
-        conds.append(c)
-    return reduce(lambda a, b: a | b, conds)
+    def _read(self, folders: list[str]) -> DataFrame:
+        empty = self.spark.createDataFrame([], self.schema)
+        if not folders:
+            return empty
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(*empty.columns)
 
+    def read_all_batches(self, parts: list[tuple[int, int]]) -> DataFrame:
+        return self._read([f"{self.path}/bucket={b}/span={s}" for b, s in parts])
 
-def _read(spark: SparkSession, path: str, schema: str, after: int | None = None,
-          upto: int | None = None) -> DataFrame:
-    """Batch folders below ``path``, those after ``after`` and up to ``upto``."""
-    ids = _ids(spark, path, after, upto)
-    cols = spark.createDataFrame([], schema).columns
-    if not ids:
-        return spark.createDataFrame([], schema)
-    if after is None and upto is None:
-        return spark.read.schema(schema).parquet(path).select(*cols)
-    return spark.read.schema(schema).parquet(*[f"{path}/batch={b}" for b in ids]).select(*cols)
+    def read_latest(self, parts: list[tuple[int, int]], last: int) -> DataFrame:
+        """Each span's newest version among the batches up to ``last``."""
+        folders = []
+        for b, s in parts:
+            folder = f"{self.path}/bucket={b}/span={s}"
+            versions = [v for v in list_numbered(self.spark, folder, "batch") if v <= last]
+            if versions:
+                folders.append(f"{folder}/batch={versions[-1]}")
+        return self._read(folders).where(F.col("topic").isNotNull())
+
+
+def _stores(spark: SparkSession, paths: StreamPaths) -> tuple[SpanStore, SpanStore]:
+    return (SpanStore(spark, paths.output("records"), LINE_SCHEMA),
+            SpanStore(spark, paths.output("incidents"), DOCUMENT_SCHEMA))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int")
+
+
+def _nearest_normal(records: SpanStore, touched: DataFrame, span_bits: int, ahead: bool) -> DataFrame:
+    """For each source and span touched, the position ``bound`` of the nearest
+    normal line before ``lo``, or after ``hi`` when ``ahead``; null if there is none.
+
+    The lines' own span is searched first, and the next one only for sources
+    without a normal line there.
+    """
+    name = ["span", *KEYS]
+    pending = touched.select(*name, "bucket", F.col("hi" if ahead else "lo").alias("edge"),
+                             F.col("span").alias("at"))
+    found = None
+    while True:
+        parts = [(r[0], r[1]) for r in pending.select("bucket", "at").distinct().collect()]
+        if not parts:
+            return found
+        n = F.col("n")
+        normal = (records.read_all_batches(parts).where("cls = 'N'")
+                  .select(*KEYS, F.col("pos").alias("n"), F.shiftright("pos", span_bits).alias("at")))
+        bound = (F.min(F.when(n > F.col("edge"), n)) if ahead
+                 else F.max(F.when(n < F.col("edge"), n))).alias("bound")
+        step = 1 if ahead else -1
+        further = []
+        for bucket in {b for b, _ in parts}:
+            spans = records.spans(bucket)
+            for at in {s for b, s in parts if b == bucket}:
+                beyond = [s for s in spans if (s - at) * step > 0]
+                further.append((bucket, at, min(beyond, key=lambda s: abs(s - at)) if beyond else None))
+        ways = records.spark.createDataFrame(further, "bucket int, at long, further long")
+        looked = (pending.join(normal, [*KEYS, "at"], "left").groupBy(*pending.columns).agg(bound)
+                  .join(F.broadcast(ways), ["bucket", "at"]).checkpoint())
+        settled = looked.where("bound is not null or further is null").select(*name, "bound")
+        found = settled if found is None else found.union(settled)
+        pending = looked.where("bound is null and further is not null").select(
+            *name, "bucket", "edge", F.col("further").alias("at"))
+
+
+def _inside(position: str) -> Column:
+    """Whether a row lies between a window's normal lines; the one after it belongs to the window."""
+    same = [F.col(f"w.{k}") == F.col(f"r.{k}") for k in KEYS]
+    at = F.col(f"r.{position}")
+    low = F.col("w.after").isNull() | (at > F.col("w.after"))
+    high = F.col("w.until").isNull() | (at <= F.col("w.until"))
+    return same[0] & same[1] & low & high
 
 
 def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
-                      tag: str = DEFAULT_TAG, chunk_bits: int = 16,
+                      tag: str = DEFAULT_TAG, chunk_bits: int = 16, span_bits: int = 20,
                       max_files_per_trigger: int | None = None,
-                      trigger: dict | None = None, replay_horizon: str | None = None,
-                      publish_counts: bool = True,
-                      compact_every: int = 10) -> StreamingQuery:
+                      trigger: dict | None = None, publish_counts: bool = True) -> StreamingQuery:
     """Start the incident capture stream over landed broker records.
 
-    With ``publish_counts`` every batch also writes the per-topic counts of
-    current closed incidents to ``counts/batch=N``, kept incrementally: the
-    previous counts, minus the closed incidents the batch replaces, plus the
-    closed incidents it assembles.  Every ``compact_every``
-    batches the current incidents are written as a snapshot, so reading the
-    current state needs only the latest snapshot and the change log after it.
+    A span holds ``2**span_bits`` positions.  With ``publish_counts`` every
+    batch also writes the current closed incidents per topic to
+    ``counts/batch=N``: the counts before it, less those of the spans it
+    rewrites, plus what these hold afterwards.
     """
-    stream = unique_records(log_stream(spark, source, max_files_per_trigger), replay_horizon)
     decoded = decode_utf8("msg_value")
     cls = classify_line(decoded, tag)
-    # Normal lines count by their class alone; only error and other lines
-    # keep their text in the record store.
-    lines = (stream.select("topic", "part_id", "pos",
-                           F.when(cls.isin("E", "O"), decoded).alias("line"), cls.alias("cls"))
+    # Blank lines and the text of normal lines are dropped before replays are looked for.
+    lines = (log_stream(spark, source, max_files_per_trigger)
+             .select("topic", "part_id", "pos", cls.alias("cls"),
+                     F.when(cls.isin("E", "O"), decoded).alias("line"))
              .where(F.col("cls") != "B"))
 
-    # The counts the previous batch published, kept between batches of this
-    # run (read back from storage after a restart or a replay).
-    published: dict = {}
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        new_path = paths.batch_output("records", batch_id)
-        (batch.repartition(*KEYS).sortWithinPartitions(*KEYS, "pos")
-         .write.mode("overwrite").parquet(new_path))
-        new = session.read.schema(LINE_SCHEMA).parquet(new_path)
-        (new.groupBy(*KEYS, F.shiftright("pos", chunk_bits).alias("chunk"))
-         .agg(F.max(F.when(F.col("cls") == "N", F.col("pos"))).alias("last_n"))
-         .where(F.col("last_n").isNotNull())
-         .write.mode("overwrite").parquet(paths.batch_output("nindex", batch_id)))
-
-        touched = new.groupBy(*KEYS).agg(F.min("pos").alias("lo")).collect()
-        totals = {}
-        if publish_counts:
-            totals = (dict(published["totals"]) if published.get("batch") == batch_id - 1
-                      else _counts_before(session, paths, batch_id))
-        if touched:
-            bounds = _replace_bounds(session, paths, touched, chunk_bits)
-            if publish_counts:
-                # Closed incidents this batch replaces, as of the previous batch.
-                replaced = current_view(session, paths, upto=batch_id - 1, sources=bounds)
-                _add(totals, closed_counts(replaced).collect(), -1)
-            records = _read(session, paths.output("records"), LINE_SCHEMA)
-            if len(bounds) <= MAX_PUSHED_SOURCES:
-                window = records.where(_source_filter(bounds, "after_pos", lower=True))
-            else:
-                b = session.createDataFrame(bounds, RANGE_SCHEMA.replace(", batch_id bigint", ""))
-                window = (records.join(F.broadcast(b), list(KEYS))
-                          .where(F.col("after_pos").isNull() | (F.col("pos") > F.col("after_pos")))
-                          .drop("after_pos"))
-            fresh = I.assemble_incidents(window, keys=KEYS, order="pos", cls="cls",
-                                         chunk_bits=chunk_bits)
-            (fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(paths.batch_output("incidents", batch_id)))
-            if publish_counts:
-                written = session.read.schema(INCIDENT_SCHEMA).parquet(
-                    paths.batch_output("incidents", batch_id))
-                _add(totals, closed_counts(written).collect(), 1)
-            (session.createDataFrame([(r["topic"], r["part_id"], r["after_pos"], batch_id)
-                                      for r in bounds], RANGE_SCHEMA)
-             .write.mode("overwrite").parquet(paths.batch_output("ranges", batch_id)))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            (current_view(session, paths).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(paths.batch_output("snapshot", batch_id)))
+        records, documents = _stores(session, paths)
+        batch.persist()
+        try:
+            placed = batch.withColumn("bucket", _bucket()).withColumn("span", F.shiftright("pos", span_bits))
+            touched = (placed.groupBy("bucket", "span", *KEYS)
+                       .agg(F.min("pos").alias("lo"), F.max("pos").alias("hi")).checkpoint())
+            # A busy source is written by as many tasks as it has chunks of positions.
+            records.write(placed.repartition("bucket", "span", F.shiftright("pos", chunk_bits)), batch_id)
+        finally:
+            batch.unpersist()
+
+        parts: list[tuple[int, int]] = []
+        before = after = session.createDataFrame([], DOCUMENT_SCHEMA)
+        if not touched.isEmpty():
+            name = ["span", *KEYS]
+            low = _nearest_normal(records, touched, span_bits, ahead=False).withColumnRenamed("bound", "after")
+            high = _nearest_normal(records, touched, span_bits, ahead=True).withColumnRenamed("bound", "until")
+            windows = touched.select(*name, "bucket").join(low, name).join(high, name).checkpoint()
+            reach = windows.groupBy("bucket").agg(
+                F.min(F.coalesce(F.shiftright("after", span_bits), F.lit(-(2**62)))),
+                F.max(F.coalesce(F.shiftright("until", span_bits), F.lit(2**62)))).collect()
+            parts = [(b, s) for b, first, last in reach for s in records.spans(b) if first <= s <= last]
+
+            between = records.read_all_batches(parts).alias("r").join(windows.alias("w"), _inside("pos"), "left_semi")
+            fresh = I.with_incident_id(I.summarize_incidents(
+                I.assemble_incidents(between, keys=KEYS, order="pos", cls="cls", chunk_bits=chunk_bits)))
+            before = documents.read_latest(parts, batch_id - 1)
+            kept = before.alias("r").join(windows.alias("w"), _inside("start_pos"), "left_anti")
+            rows = kept.unionByName(fresh.select(*before.columns))
+            rows = rows.withColumn("bucket", _bucket()).withColumn("span", F.shiftright("start_pos", span_bits))
+            # A row without an incident makes a version even of a span that has none left.
+            marks = session.createDataFrame(parts, "bucket int, span long")
+            documents.write(rows.unionByName(marks, allowMissingColumns=True), batch_id)
+            after = documents.read_latest(parts, batch_id)
         if publish_counts:
-            rows = [(t, n, m) for t, (n, m) in sorted(totals.items()) if n > 0]
-            (session.createDataFrame(rows, COUNT_SCHEMA)
-             .write.mode("overwrite").parquet(paths.batch_output("counts", batch_id)))
-            published.update(batch=batch_id, totals={t: v for t, v in totals.items() if v[0] > 0})
-
-    return start_stream(lines, handle, paths, trigger)
-
-
-def _counts_before(spark: SparkSession, paths: StreamPaths, batch_id: int) -> dict:
-    """Per-topic (closed incidents, lines) published by the latest earlier batch."""
-    ids = _ids(spark, paths.output("counts"), upto=batch_id - 1)
-    if not ids:
-        return {}
-    rows = spark.read.schema(COUNT_SCHEMA).parquet(paths.batch_output("counts", ids[-1])).collect()
-    return {r["topic"]: (r["n_closed"], r["n_lines"]) for r in rows}
-
-
-def _add(totals: dict, rows, sign: int) -> None:
-    """Add (sign=1) or remove (sign=-1) per-topic counts; one row per topic."""
-    for r in rows:
-        n, m = totals.get(r["topic"], (0, 0))
-        totals[r["topic"]] = (n + sign * r["n_closed"], m + sign * (r["n_lines"] or 0))
-
-
-def _replace_bounds(spark: SparkSession, paths: StreamPaths, touched: list,
-                    chunk_bits: int) -> list[dict]:
-    """For each touched source, the last normal-line position before its
-    earliest new line (None when there is none)."""
-    lo = {(r["topic"], r["part_id"]): r["lo"] for r in touched}
-    lo_df = spark.createDataFrame([(t, p, v) for (t, p), v in lo.items()],
-                                  "topic string, part_id int, lo bigint")
-    index = _read(spark, paths.output("nindex"), INDEX_SCHEMA)
-    earlier = (index.join(F.broadcast(lo_df), list(KEYS))
-               .where(F.col("chunk") < F.shiftright("lo", chunk_bits))
-               .select(*KEYS, F.col("last_n").alias("m")))
-    records = _read(spark, paths.output("records"), LINE_SCHEMA)
-    chunk_conds = []
-    for (t, p), v in lo.items():
-        start = (v >> chunk_bits) << chunk_bits
-        chunk_conds.append((F.col("topic") == t) & (F.col("part_id") == p)
-                           & (F.col("pos") >= start) & (F.col("pos") < v))
-    same_chunk = (records.where((F.col("cls") == "N") & reduce(lambda a, b: a | b, chunk_conds))
-                  .select(*KEYS, F.col("pos").alias("m")))
-    found = earlier.unionByName(same_chunk).groupBy(*KEYS).agg(F.max("m").alias("m")).collect()
-    best = {(r["topic"], r["part_id"]): r["m"] for r in found}
-    return [{"topic": t, "part_id": p, "after_pos": best.get((t, p))} for (t, p) in lo]
-
-
-def current_view(spark: SparkSession, paths: StreamPaths, upto: int | None = None,
-                 sources: list[dict] | None = None) -> DataFrame:
-    """Current incidents (closed and open): the latest snapshot, if any, with
-    the change log written after it applied on top.
-
-    ``upto`` gives the state as of that batch.  ``sources`` - (topic,
-    part_id, after_pos) bounds - restricts the result to the incidents of
-    those sources starting after ``after_pos``; the bounds are pushed to the
-    Parquet reads.
-    """
-    snaps = _ids(spark, paths.output("snapshot"), upto=upto)
-    last = snaps[-1] if snaps else None
-    ranges = _read(spark, paths.output("ranges"), RANGE_SCHEMA, after=last, upto=upto)
-    incidents = _read(spark, paths.output("incidents"), INCIDENT_SCHEMA, after=last, upto=upto)
-    if sources is not None:
-        if not sources:
-            return spark.createDataFrame([], INCIDENT_SCHEMA)
-        ranges = ranges.where(_source_filter(sources, "after_pos", lower=False))
-        incidents = incidents.where(_starts_after(sources))
-    if last is not None:
-        base = spark.read.schema(INCIDENT_SCHEMA).parquet(
-            paths.batch_output("snapshot", last)).select(*incidents.columns)
-        if sources is not None:
-            base = base.where(_starts_after(sources))
-        # One range per source at the snapshot's batch that replaces nothing,
-        # so later ranges apply to the snapshot's rows like to any others.
-        anchors = (base.select(*KEYS).distinct()
-                   .select(*KEYS, F.lit(2 ** 63 - 1).alias("after_pos"),
-                           F.lit(last).cast("bigint").alias("batch_id")))
-        ranges = ranges.unionByName(anchors)
-        incidents = incidents.unionByName(base)
-    return current_incidents(ranges, incidents, KEYS)
-
-
-def closed_counts(view: DataFrame) -> DataFrame:
-    """Closed incidents and their lines per topic."""
-    return (view.where("closed").groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("n_closed"), F.sum("n_lines").cast("bigint").alias("n_lines")))
+            earlier = [b for b in list_numbered(session, paths.output("counts"), "batch") if b < batch_id]
+            total = closed_counts(after).unionByName(
+                closed_counts(before).select("topic", (-F.col("n_closed")).alias("n_closed"), (-F.col("n_lines")).alias("n_lines")))
+            if earlier:
+                total = total.unionByName(session.read.schema(COUNT_SCHEMA).parquet(paths.batch_output("counts", earlier[-1])))
+            (total.groupBy("topic").agg(F.sum("n_closed").alias("n_closed"), F.sum("n_lines").alias("n_lines"))
+             .where("n_closed > 0").write.mode("overwrite").parquet(paths.batch_output("counts", batch_id)))
+        (session.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+         .write.mode("overwrite").parquet(paths.batch_output("published", batch_id)))
+
+    return start_stream(unique_records(lines), handle, paths, trigger)
+
 
+def current_documents(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The incident documents, closed and open, as of the last published batch."""
+    published = list_numbered(spark, paths.output("published"), "batch")
+    _, documents = _stores(spark, paths)
+    parts = [(b, s) for b in range(BUCKETS) for s in documents.spans(b)] if published else []
+    return documents.read_latest(parts, published[-1] if published else -1)
 
-def closed_documents(view: DataFrame) -> DataFrame:
-    """Closed incidents as stored documents: id, key, span, content, brief, time."""
-    docs = I.with_incident_id(I.summarize_incidents(view.where("closed")))
-    return docs.select("incident_id", "topic", "part_id", "start_pos", "end_pos", "n_lines",
-                       "content", "brief", "log_time")
+
+def closed_documents(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Closed incidents as stored: id, source, place, text, brief and time."""
+    return current_documents(spark, paths).where("closed").drop("closed")
+
+
+def closed_counts(documents: DataFrame) -> DataFrame:
+    """Closed incidents and their lines per topic."""
+    return (documents.where("closed").groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("n_closed"), F.sum("n_lines").cast("bigint").alias("n_lines")))

@@ -67,19 +67,19 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
-def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the ``batch=N`` folders below ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def list_numbered(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of the ``<name>=N`` folders directly below ``path``, in order."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
         return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    folders = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(int(f.split("=", 1)[1]) for f in folders if f.startswith(f"{name}="))
+
+
+def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of the ``batch=N`` folders below ``path``."""
+    return list_numbered(spark, path, "batch")
 
 
 def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:

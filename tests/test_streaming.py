@@ -1,6 +1,9 @@
+import datetime as dt
 import os
 import random
 
+import pytest
+
 from logloom.operators import incidents as I
 from logloom.sources.broker import LOG_RECORD_SCHEMA, decoded_records
 from logloom.streaming import counts as SC
@@ -99,14 +102,13 @@ def test_incident_capture_equals_batch_assembly(spark, tmp_path):
     src = str(tmp_path / "landing")
     land_batches(spark, src, batches[:3])
     paths = StreamPaths(str(tmp_path / "capture"))
-    run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=3,
-                                    max_files_per_trigger=1, compact_every=2))
+    run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=3, span_bits=4,
+                                    max_files_per_trigger=1))
     # Stop, land the rest, resume from the checkpoint.
     land_batches(spark, src, batches[3:], start=3)
-    run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=3,
-                                    max_files_per_trigger=1, compact_every=2))
-    assert os.path.isdir(paths.output("snapshot"))
-    got = sorted(tuple(r) for r in SI.closed_documents(SI.current_view(spark, paths))
+    run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=3, span_bits=4,
+                                    max_files_per_trigger=1))
+    got = sorted(tuple(r) for r in SI.closed_documents(spark, paths)
                  .select("part_id", "start_pos", "end_pos", "n_lines", "content").collect())
     all_df = spark.createDataFrame(
         [(t, p, pos, k.encode(), v.encode(), None) for t, p, pos, k, v in records], LOG_RECORD_SCHEMA)
@@ -149,23 +151,6 @@ def test_jobs_accept_a_stream_and_broker_options(spark, tmp_path):
     assert [(r.topic, r.pos) for r in rows] == [("a", 1)]
 
 
-def test_bounded_replay_horizon_drops_near_replays(spark, tmp_path):
-    import datetime as dt
-    src = str(tmp_path / "landing")
-    t0 = dt.datetime(2026, 3, 1)
-    rows = [("a", 0, 1, b"k", b"x", t0), ("a", 0, 2, b"k", b"y", t0 + dt.timedelta(minutes=1))]
-    for i, batch in enumerate([rows, [rows[0]]]):
-        spark.createDataFrame(batch, LOG_RECORD_SCHEMA).coalesce(1).write.parquet(f"{src}/part-{i}")
-    stream = SC.unique_records(spark.readStream.schema(LOG_RECORD_SCHEMA)
-                               .option("maxFilesPerTrigger", 1).parquet(stream_source(src)),
-                               replay_horizon="1 hour")
-    out = str(tmp_path / "out")
-    q = (stream.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", str(tmp_path / "chk")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert sorted(r.pos for r in spark.read.parquet(out).collect()) == [1, 2]
-
-
 def test_agent_event_stream_drops_repeated_deliveries(spark, tmp_path):
     import datetime as dt
 
@@ -184,3 +169,54 @@ def test_agent_event_stream_drops_repeated_deliveries(spark, tmp_path):
     # four distinct events, plus one whose header name differs only in case
     assert sorted(((r.seq, r.line) for r in got), key=repr) == sorted(
         [(1, "a"), (1, ""), (1, None), (2, "a"), (1, "a")], key=repr)
+
+
+def capture(spark, src, paths):
+    run_to_end(SI.capture_incidents(spark, stream_source(src), paths, chunk_bits=2, span_bits=3,
+                                    max_files_per_trigger=1))
+
+
+def test_a_batch_repeated_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    """The job stops after a batch has written its incidents and before it is committed."""
+    error, normal, other = "ERROR kestrel @@ bad", "INFO kestrel @@ ok", "\tat f"
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    first = [("t", 0, pos, "h", line) for pos, line in enumerate([error, other, normal] * 6)]
+    land_batches(spark, src, [first])
+    capture(spark, src, paths)
+    land_batches(spark, src, [[("t", 0, 30, "h", error), ("t", 0, 31, "h", normal), ("u", 1, 5, "h", error)]], start=1)
+
+    def stop(documents):
+        raise OSError("the machine is gone")
+
+    for _ in range(2):
+        with monkeypatch.context() as patch:
+            patch.setattr(SI, "closed_counts", stop)
+            with pytest.raises(Exception, match="the machine is gone"):
+                capture(spark, src, paths)
+        assert SI.closed_documents(spark, paths).count() == 6  # what was published before
+    # Late lines: one splits the first incident, one closes the open one.
+    land_batches(spark, src, [[("u", 1, 6, "h", normal), ("t", 0, 18, "h", error), first[0]]], start=2)
+    capture(spark, src, paths)
+    rows = SI.closed_documents(spark, paths).collect()
+    places = sorted((r.topic, r.start_pos, r.end_pos, r.n_lines) for r in rows)
+    assert places == [*[("t", p, p + 1, 2) for p in range(0, 18, 3)], ("t", 18, 30, 2), ("u", 5, 5, 1)]
+    assert len({r.incident_id for r in rows}) == 8 and all(r.brief for r in rows)
+    counts = read_latest_batch(spark, paths.output("counts"), SI.COUNT_SCHEMA).collect()
+    assert sorted(map(tuple, counts)) == [("t", 7, 14), ("u", 1, 1)]
+
+
+def test_capture_of_thousands_of_sources(spark, tmp_path):
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    land_batches(spark, src, [[("t", part, pos, "h", line) for part in range(5_000)
+                               for pos, line in ((1, "ERROR x"), (2, "kestrel @@ ok"))]])
+    run_to_end(SI.capture_incidents(spark, stream_source(src), paths))
+    assert SI.closed_documents(spark, paths).count() == 5_000
+
+
+def test_a_first_delivery_is_kept_however_old_it_is(spark, tmp_path):
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    for i, day in enumerate((14, 1, 14)):
+        row = ("t", 0, day, None, b"x", dt.datetime(2026, 3, day))
+        spark.createDataFrame([row], LOG_RECORD_SCHEMA).write.parquet(f"{src}/part-{i}")
+    run_to_end(SR.dedup_stream(spark, stream_source(src), paths, max_files_per_trigger=1))
+    assert sorted(r.pos for r in read_batches(spark, paths.output("records"), LOG_RECORD_SCHEMA).collect()) == [1, 14]
