@@ -1,73 +1,44 @@
-"""Keeping a store of incidents equal to the incidents of all records seen.
-
-Two forms:
-
-* ``merge_incidents`` - a batch merge of freshly assembled incidents into a
-  stored table: a full outer join on the incident key gives inserted,
-  updated, unchanged and deleted keys; the new store is the fresh set with
-  stable ids.
-* a *change log* written by the streaming capture job: every micro-batch
-  appends, per source it touched, a range record "every incident starting
-  after position p is replaced" and the re-assembled incidents of that range.
-  ``current_incidents`` reads the log back: an incident is current unless a
-  later batch replaced a range that holds its start.  Reads need one small
-  window over the range records and one join; writes never rewrite old
-  files.
-"""
+"""Keeping a store of incident documents equal to the incidents of all records seen."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEY = ("topic", "part_id", "start_pos")
-VALUE_COLUMNS = ("end_pos", "n_lines", "content")
-STATUS = ("inserted", "updated", "unchanged", "deleted")
-
+from logloom.sinks.spans import SpanStore, bucket_of
 
-def merge_incidents(store: DataFrame, fresh: DataFrame, key: Sequence[str] = KEY,
-                    values: Sequence[str] = VALUE_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """(new store, report) after merging ``fresh`` into ``store``.
-
-    Keys only in ``fresh`` are inserted, keys in both whose values differ are
-    updated, keys only in ``store`` are deleted.  The report has one row per
-    status with its count (zero counts included).
-    """
-    s = store.select(*key, *[F.col(v).alias(f"_s_{v}") for v in values],
-                     F.lit(True).alias("_in_store"))
-    f = fresh.select(*key, *values, F.lit(True).alias("_in_fresh"))
-    j = s.join(f, list(key), "full")
-    same = F.lit(True)
-    for v in values:
-        same = same & F.col(f"_s_{v}").eqNullSafe(F.col(v))
-    status = (F.when(F.col("_in_store").isNull(), "inserted")
-              .when(F.col("_in_fresh").isNull(), "deleted")
-              .when(same, "unchanged")
-              .otherwise("updated"))
-    statuses = j.select(status.alias("status"))
-    counts = statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    all_statuses = store.sparkSession.createDataFrame([(x,) for x in STATUS], "status string")
-    report = (all_statuses.join(counts, "status", "left")
-              .select("status", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
-    return fresh, report
+SOURCE = ("topic", "part_id")
+STATUS = ("inserted", "updated", "unchanged", "deleted")
 
 
-def current_incidents(ranges: DataFrame, incidents: DataFrame,
-                      keys: Sequence[str] = ("topic", "part_id")) -> DataFrame:
-    """Incidents of the change log that no later batch has replaced.
+def merge_incidents(store: SpanStore, fresh: DataFrame, version: int, source: Sequence[str] = SOURCE,
+                    span_bits: int = 20) -> DataFrame:
+    """Merge the documents of all current incidents into the store, by ``incident_id``.
 
-    ``ranges``: (keys, after_pos, batch_id) - batch ``batch_id`` replaced every
-    incident of that source starting after ``after_pos`` (null: all).
-    ``incidents``: incident rows with ``batch_id``.
+    Documents only in ``fresh`` are inserted, those that differ are replaced
+    and those no longer in it are deleted.  Only ranges of positions with such
+    a change are written, as version ``version``; merging the same documents
+    again writes nothing.  Returns the number of documents per status, zeros
+    included.
     """
-    later = Window.partitionBy(*keys).orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
-    floor = F.coalesce(F.col("after_pos"), F.lit(-(2 ** 63)))
-    cover = (ranges.select(*keys, "batch_id",
-                           F.min(floor).over(later).alias("_later_floor"),
-                           F.count(F.lit(1)).over(later).alias("_n_later")))
-    j = incidents.join(cover, [*keys, "batch_id"], "left")
-    keep = (F.col("_n_later").isNull() | (F.col("_n_later") == 0)
-            | (F.col("start_pos") <= F.col("_later_floor")))
-    return j.where(keep).drop("_later_floor", "_n_later")
+    def placed(df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", bucket_of(source)).withColumn("span", F.shiftright("start_pos", span_bits))
+
+    values = [c for c in fresh.columns if c != "incident_id"]
+    digest = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+    place = ["incident_id", "bucket", "span"]
+    old = placed(store.read_latest(store.parts(), version - 1)).select(*place, digest.alias("before"))
+    new = placed(fresh)
+    status = (F.when(F.col("before").isNull(), "inserted").when(F.col("now").isNull(), "deleted")
+              .when(F.col("before") == F.col("now"), "unchanged").otherwise("updated"))
+    compared = (old.join(new.select(*place, digest.alias("now")), place, "full")
+                .groupBy("bucket", "span", status.alias("status")).agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    changed = [(r[0], r[1]) for r in compared.where("status <> 'unchanged'").select("bucket", "span").distinct().collect()]
+    if changed:
+        spans = store.spark.createDataFrame(changed, "bucket int, span long")
+        store.write(new.join(spans, ["bucket", "span"], "left_semi"), version, changed)
+    every = store.spark.createDataFrame([(name,) for name in STATUS], "status string")
+    counts = compared.groupBy("status").agg(F.sum("n").alias("n"))
+    return every.join(counts, "status", "left").select("status", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

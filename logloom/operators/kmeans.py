@@ -26,12 +26,28 @@ MAX_INLINE_CENTRE_VALUES = 1_000_000
 CENTRE_SCHEMA = "cluster int, center array<double>"
 
 
-def fit(points: DataFrame, features: str = "features", k: int = 8, max_iter: int = 30,
-        seed: int = 1, tol: float = 1e-4) -> KMeansModel:
-    """Fit on an ``array<double>`` column (rows with nulls must be removed)."""
-    vec = points.select(array_to_vector(F.col(features)).alias("_v"))
-    return KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="_v",
-                  predictionCol="_cluster").fit(vec)
+def prepare(points: DataFrame, *groups: str, features: str = "features",
+            rows_per_task: int = 25_000) -> DataFrame:
+    """Distinct vectors (of each group) with their ``weight``, cached for many passes.
+
+    Equal vectors are worked on once, so one that most rows have is no burden.
+    The number of partitions follows from the data and each is in order, so a
+    seeded fit gives the same model on any number of cores.  ``_v`` is the vector
+    in the form that the fit reads.  Unpersist the result after use.
+    """
+    parts = max(8, -(-points.count() // rows_per_task))
+    return (points.groupBy(*groups, F.col(features).alias("features"))
+            .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+            .repartition(parts, "features").sortWithinPartitions(*groups, "features")
+            .withColumn("_v", array_to_vector("features"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def fit(prepared: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 1,
+        tol: float = 1e-4) -> KMeansModel:
+    """Fit on the vectors of ``prepare`` (rows with nulls must be removed before)."""
+    return KMeans(k=k, maxIter=max_iter, seed=seed, tol=tol, featuresCol="_v", weightCol="weight",
+                  predictionCol="_cluster").fit(prepared)
 
 
 def centres_of(model: KMeansModel) -> list[list[float]]:
@@ -103,18 +119,17 @@ def assign(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "f
             .drop("_best"))
 
 
-def cluster_summary(points: DataFrame, centres: Sequence[Sequence[float]],
-                    features: str = "features") -> DataFrame:
+def cluster_summary(prepared: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """(cluster, center, size, cost) with cost the total squared distance.
 
-    Sizes and costs come from an exact nearest-centre pass over ``points``
-    (partial aggregates per cluster); clusters without members have size 0.
+    Sizes and costs come from an exact nearest-centre pass over the vectors of
+    ``prepare`` (partial aggregates per cluster); clusters without members have size 0.
     """
-    spark = points.sparkSession
-    best = nearest(F.col(features), centres)
-    per = (points.select(best.alias("_b"))
+    spark = prepared.sparkSession
+    best = nearest(F.col("features"), centres)
+    per = (prepared.select(best.alias("_b"), "weight")
            .groupBy(F.col("_b.cluster").cast("int").alias("cluster"))
-           .agg(F.count(F.lit(1)).alias("size"), F.sum("_b.d2").alias("sse")))
+           .agg(F.sum("weight").alias("size"), F.sum(F.col("_b.d2") * F.col("weight")).alias("sse")))
     table = centre_table(spark, centres)
     everything = Window.partitionBy()
     return (table.join(per, "cluster", "left")
@@ -139,52 +154,33 @@ def cluster_profile(points: DataFrame, centres: Sequence[Sequence[float]],
                     F.coalesce("sse", F.lit(0.0)).alias("sse"), mean.alias("mean")))
 
 
-def training_cost(points: DataFrame, centres: Sequence[Sequence[float]],
-                  features: str = "features") -> float:
+def training_cost(prepared: DataFrame, centres: Sequence[Sequence[float]]) -> float:
     """Sum of squared distances to the nearest centre (one aggregate job)."""
-    best = nearest(F.col(features), centres)
-    value = points.select(F.sum(best["d2"])).first()[0]
+    best = nearest(F.col("features"), centres)
+    value = prepared.select(F.sum(best["d2"] * F.col("weight"))).first()[0]
     return float(value or 0.0)
 
 
-def best_of_runs(points: DataFrame, runs: int = 3, seed: int = 1, k: int = 8,
-                 max_iter: int = 30, features: str = "features", parallelism: int = 4
+def best_of_runs(prepared: DataFrame, runs: int = 3, seed: int = 1, k: int = 8,
+                 max_iter: int = 30, parallelism: int = 4
                  ) -> tuple[list[tuple[int, float]], int, list[list[float]]]:
     """Fit ``runs`` times with seeds ``seed + r``; keep the lowest cost.
 
-    Returns ([(run, cost)], chosen run, chosen centres).  The input is
-    persisted once for all runs, and the runs are submitted as concurrent
-    Spark jobs (at most ``parallelism`` at a time), as model-selection
-    tools do, so small per-iteration jobs share the cluster.
+    Returns ([(run, cost)], chosen run, chosen centres).  All runs read the
+    one cached table of ``prepare`` and are submitted as concurrent Spark
+    jobs (at most ``parallelism`` at a time), as model-selection tools do, so
+    small per-iteration jobs share the cluster.
     """
-    cached = spread(points.select(features)).persist(StorageLevel.MEMORY_AND_DISK)
-
     def one(r: int):
-        centres = centres_of(fit(cached, features, k, max_iter, seed + r))
-        return r, training_cost(cached, centres, features), centres
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, runs))) as pool:
-            results = list(pool.map(one, range(runs)))
-    finally:
-        cached.unpersist()
+        centres = centres_of(fit(prepared, k, max_iter, seed + r))
+        return r, training_cost(prepared, centres), centres
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, runs))) as pool:
+        results = list(pool.map(one, range(runs)))
     chosen = min(results, key=lambda t: (t[1], t[0]))
     return [(r, c) for r, c, _ in results], chosen[0], chosen[2]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    Iterative fits scan their cached input many times; an input read from a
-    few small files would otherwise run every iteration on a few cores.
-    Inputs that already have enough partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def finite_vectors(df: DataFrame, column: str, width: int) -> DataFrame:
     """Rows whose ``column`` (any numeric array) has ``width`` finite values, as doubles."""
     arr = F.col(column).cast("array<double>")

@@ -1,128 +1,83 @@
 """One K-means model per group (e.g. per input file), all groups at once.
 
 Lloyd's iterations run as DataFrame jobs over every group together: the
-current centres of all groups form one small table (groups x k x dims
-numbers, checked against a bound) that is broadcast, each point picks its
-nearest centre inside the row, and per-(group, cluster) partial sums are
-aggregated map-side before the shuffle.  A group that holds most of the
-points is spread over all tasks like any other; no group is ever gathered
-into one task.
+current centres are a table with one row per group that is joined to the
+points, each point picks its nearest centre inside the row, and partial sums
+per group and cluster are combined map-side before the shuffle.  A group that
+holds most of the points is spread over all tasks like any other, and nothing
+but a single number per iteration reaches the driver, however many groups
+there are.
 
 Initial centres are the k distinct points of each group with the smallest
-seeded hash.  Only a few candidates per group are ever ranked: a point is a
-candidate when its hash, read as a fraction of the hash range, is below
-about ``8k / group size``; a group with too few candidates is retried with a
-larger fraction, so the choice stays exact while no window holds more than a
-few dozen expected rows, however large a group is.
+seeded hash.  Only points whose hash, read as a fraction, lies below about
+``8k / group size`` are ranked.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.kmeans import spread
+from logloom.operators.kmeans import prepare
 
-MAX_CENTRE_VALUES = 5_000_000
-MAX_GROUPS = 1_000_000
 OVERSAMPLE = 8
 
 
-def _initial(points: DataFrame, group: str, k: int, seed: int) -> dict:
-    """{group: {cluster: centre}} - the k distinct points of smallest hash."""
-    spark = points.sparkSession
-    gtype = points.schema[group].dataType.simpleString()
-    distinct = (points.select(group, "features").distinct()
-                .withColumn("_h", F.xxhash64(F.col("features"), F.lit(seed)))
-                # the hash as a fraction in [0, 1)
-                .withColumn("_u", F.shiftright(F.col("_h"), 11).bitwiseAND((1 << 52) - 1)
-                            / float(1 << 52)))
-    sizes = {r[group]: r["n"] for r in distinct.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-             .collect()}
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(f"{len(sizes)} groups exceed {MAX_GROUPS}")
-    chosen: dict = {}
-    fraction = {g: min(1.0, OVERSAMPLE * k / n) for g, n in sizes.items()}
-    while fraction:
-        limits = spark.createDataFrame(list(fraction.items()), f"{group} {gtype}, _f double")
-        cands = (distinct.join(F.broadcast(limits), group).where(F.col("_u") < F.col("_f"))
-                 .withColumn("_r", F.row_number().over(
-                     Window.partitionBy(group).orderBy("_h", "features")))
-                 .where(F.col("_r") <= k).select(group, "_r", "features").collect())
-        got: dict = {}
-        for r in cands:
-            got.setdefault(r[group], {})[r["_r"] - 1] = list(r["features"])
-        retry = {}
-        for g, f in fraction.items():
-            picked = got.get(g, {})
-            if len(picked) >= min(k, sizes[g]) or f >= 1.0:
-                chosen[g] = picked
-            else:
-                retry[g] = min(1.0, f * 4)
-        fraction = retry
-    return chosen
+def initial_centres(points: DataFrame, group: str, k: int, seed: int) -> DataFrame:
+    """(group, centres): the k distinct points of smallest hash, in its order."""
+    h = F.xxhash64(F.col("features"), F.lit(seed))
+    # The hash as a fraction in [0, 1); a group without k points below its limit is beyond chance.
+    u = F.shiftright(F.col("_h"), 11).bitwiseAND((1 << 52) - 1) / float(1 << 52)
+    distinct = points.select(group, "features").distinct().withColumn("_h", h)
+    sizes = distinct.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("_h", "features"))
+    near = distinct.join(sizes, group).where(u * F.col("_n") <= OVERSAMPLE * k + 20)
+    chosen = near.withColumn("_r", rank).where(F.col("_r") <= k)
+    ranked = F.array_sort(F.collect_list(F.struct("_r", "features")))
+    return chosen.groupBy(group).agg(F.transform(ranked, lambda x: x["features"]).alias("centres"))
 
 
-def _nearest_in_row(features, centres):
-    cands = F.transform(centres, lambda c, i: F.struct(
-        F.aggregate(F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                    lambda acc, x: acc + x).alias("d2"), i.alias("cluster")))
+def _nearest_in_row(features: Column, centres: Column) -> Column:
+    cands = F.transform(centres, lambda c, i: F.struct(_squared(features, c).alias("d2"), i.alias("cluster")))
     return F.array_min(cands)
 
 
+def _squared(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+
+
 def fit_per_group(points: DataFrame, group: str, k: int = 8, max_iter: int = 30,
-                  seed: int = 1, tol: float = 1e-4, width: int | None = None) -> DataFrame:
+                  seed: int = 1, tol: float = 1e-4, width: int = 8) -> DataFrame:
     """(group, cluster, center, size, cost) for every group of ``points``.
 
-    ``points`` holds ``group`` and ``features`` (array<double>, no nulls).
+    ``points`` holds ``group`` and ``features`` (``width`` doubles, no nulls).
     ``cost`` is the group's total squared distance, equal in its rows.
     """
-    spark = points.sparkSession
-    pts = spread(points.select(group, "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = prepare(points, group)
     try:
-        centres = _initial(pts, group, k, seed)
+        table = initial_centres(pts, group, k, seed).checkpoint()
         for _ in range(max_iter):
-            size = sum(len(c) * len(next(iter(c.values()), [])) for c in centres.values())
-            if size > MAX_CENTRE_VALUES:
-                raise ValueError("centre table too large to broadcast")
-            table = spark.createDataFrame(
-                [(g, [cs[i] for i in sorted(cs)]) for g, cs in centres.items()],
-                f"{group} {points.schema[group].dataType.simpleString()}, _c array<array<double>>")
-            best = _nearest_in_row(F.col("features"), F.col("_c"))
-            dim = width or len(next(iter(next(iter(centres.values())).values())))
-            sums = (pts.join(F.broadcast(table), group)
-                    .select(group, best["cluster"].alias("cluster"), "features")
-                    .groupBy(group, "cluster")
-                    .agg(*[F.avg(F.col("features")[d]).alias(f"m{d}") for d in range(dim)])
-                    .collect())
-            moved = 0.0
-            new = {g: dict(cs) for g, cs in centres.items()}
-            for r in sums:
-                c = [float(r[f"m{d}"]) for d in range(dim)]
-                old = new[r[group]][r["cluster"]]
-                moved = max(moved, sum((a - b) ** 2 for a, b in zip(c, old)) ** 0.5)
-                new[r[group]][r["cluster"]] = c
-            centres = new
-            if moved <= tol:
+            best = _nearest_in_row(F.col("features"), F.col("centres"))
+            weight = F.col("weight")
+            mean = F.array(*[F.sum(F.col("features")[d] * weight) / F.sum(weight) for d in range(width)])
+            means = (pts.join(table, group).select(group, best["cluster"].alias("cluster"), "features", "weight")
+                     .groupBy(group, "cluster").agg(mean.alias("mean"))
+                     .groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means")))
+            # A cluster that lost all its points keeps its centre.
+            new = F.transform("centres", lambda c, i: F.coalesce(F.element_at("means", i), c))
+            moved = F.array_max(F.zip_with("centres", "new", _squared))
+            table = (table.join(means, group).withColumn("new", new)
+                     .select(group, F.col("new").alias("centres"), moved.alias("moved")).checkpoint())
+            farthest = table.agg(F.max("moved")).first()[0]
+            if farthest is None or farthest <= tol**2:
                 break
-        table = spark.createDataFrame(
-            [(g, [cs[i] for i in sorted(cs)]) for g, cs in centres.items()],
-            f"{group} {points.schema[group].dataType.simpleString()}, _c array<array<double>>")
-        best = _nearest_in_row(F.col("features"), F.col("_c"))
-        stats = (pts.join(F.broadcast(table), group)
-                 .select(group, best.alias("_b"))
+        best = _nearest_in_row(F.col("features"), F.col("centres"))
+        stats = (pts.join(table, group).select(group, best.alias("_b"), "weight")
                  .groupBy(group, F.col("_b.cluster").alias("cluster"))
-                 .agg(F.count(F.lit(1)).alias("size"), F.sum("_b.d2").alias("sse"))
-                 .collect())
+                 .agg(F.sum("weight").cast("bigint").alias("size"), F.sum(F.col("_b.d2") * F.col("weight")).alias("sse")))
+        rows = table.select(group, F.posexplode("centres").alias("cluster", "center")).join(stats, [group, "cluster"], "left")
+        cost = F.coalesce(F.sum("sse").over(Window.partitionBy(group)), F.lit(0.0))
+        return rows.select(group, "cluster", "center", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+                           cost.alias("cost")).checkpoint()
     finally:
         pts.unpersist()
-    per = {(r[group], r["cluster"]): (r["size"], r["sse"]) for r in stats}
-    cost = {}
-    for (g, _), (_, sse) in per.items():
-        cost[g] = cost.get(g, 0.0) + sse
-    rows = [(g, i, cs[i], per.get((g, i), (0, 0.0))[0], cost.get(g, 0.0))
-            for g, cs in centres.items() for i in sorted(cs)]
-    return spark.createDataFrame(
-        rows, f"{group} {points.schema[group].dataType.simpleString()}, cluster int, "
-              "center array<double>, size bigint, cost double")

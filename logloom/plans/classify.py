@@ -99,7 +99,7 @@ def log_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     """
     parsed = parsed_svm(spark, root)
     out = run_folder(spark, "log-classifier")
-    parsed.where(F.col("reason") != "ok").select("line_id", "line", "reason") \
+    parsed.where(~F.col("reason").isin("ok", "empty", "comment")).select("line_id", "line", "reason") \
         .write.parquet(f"{out}/quarantine")
     rows, params = _fit(spark, root)
     NB.model_table(spark, params).write.parquet(f"{out}/model")

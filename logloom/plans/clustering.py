@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +51,13 @@ def training_points(spark: SparkSession, root: str, width: int = WIDTH) -> DataF
 def fit_and_summarise(points: DataFrame, runs: int = RUNS, seed: int = SEED, k: int = K,
                       max_iter: int = MAX_ITER) -> DataFrame:
     """Best of ``runs`` seeded fits, as (cluster, center, size, cost)."""
-    cached = KM.spread(points.select("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = KM.prepare(points)
     try:
-        _, _, centres = KM.best_of_runs(cached, runs=runs, seed=seed, k=k, max_iter=max_iter)
+        _, _, centres = KM.best_of_runs(prepared, runs=runs, seed=seed, k=k, max_iter=max_iter)
         # The summary is tiny (k rows); materialise it before releasing the cache.
-        rows = KM.cluster_summary(cached, centres).collect()
+        rows = KM.cluster_summary(prepared, centres).collect()
     finally:
-        cached.unpersist()
+        prepared.unpersist()
     return points.sparkSession.createDataFrame(
         rows, "cluster int, center array<double>, size bigint, cost double")
 
@@ -80,8 +79,11 @@ def kmeans_best_of_runs(spark: SparkSession, root: str, runs: int = RUNS,
 
     The chosen centres are written as a table under the shared folder.
     """
-    points = training_points(spark, root)
-    costs, chosen, centres = KM.best_of_runs(points, runs=runs, seed=seed, k=K, max_iter=MAX_ITER)
+    prepared = KM.prepare(training_points(spark, root))
+    try:
+        costs, chosen, centres = KM.best_of_runs(prepared, runs=runs, seed=seed, k=K, max_iter=MAX_ITER)
+    finally:
+        prepared.unpersist()
     KM.centre_table(spark, centres).write.parquet(f"{run_folder(spark, 'kmeans-centres')}")
     return spark.createDataFrame([(r, c, r == chosen) for r, c in costs],
                                  "run int, cost double, chosen boolean")

@@ -12,6 +12,7 @@ from logloom.operators import incidents as I
 from logloom.operators.incident_store import merge_incidents
 from logloom.plans import duck
 from logloom.session import run_folder
+from logloom.sinks.spans import SpanStore
 from logloom.sources.broker import classified_records, read_log_records
 from logloom.sources.tables import read_table
 
@@ -161,6 +162,8 @@ SELECT part_id, min(pos) AS start_pos, max(pos) AS end_pos, count(*) AS n_lines,
 FROM st WHERE sr IS NOT NULL AND rn >= sr AND c <> 'N' GROUP BY part_id, s"""
 
 
+DOCUMENT_SCHEMA = ("incident_id string, topic string, part_id int, start_pos bigint, end_pos bigint, "
+                   "n_lines bigint, content string, brief string, log_time string")
 CUT_TIME = datetime(2026, 3, 8, tzinfo=timezone.utc)
 
 
@@ -176,19 +179,16 @@ def incident_store_merge(spark: SparkSession, root: str, cut: datetime = CUT_TIM
     """Store the closed incidents of records before ``cut``, then merge in the
     closed incidents of all records; returns the store afterwards.
 
-    The store lives in a fresh folder under the shared folder, one version
-    per write; the merge report (inserted, updated, unchanged and deleted
-    keys) is written beside it.
+    The store lives in a fresh folder under the shared folder; the merge's
+    report (inserted, updated, unchanged and deleted documents) is written
+    beside it.
     """
     recs = classified_records(read_log_records(spark, root), with_ts=True)
     base = run_folder(spark, "incident-store")
-    closed_incident_documents(recs.where(F.col("ts") < F.lit(cut))).write.parquet(f"{base}/v0")
-    store = spark.read.parquet(f"{base}/v0")
-    fresh = closed_incident_documents(recs)
-    merged, report = merge_incidents(store, fresh)
-    merged.write.parquet(f"{base}/v1")
-    report.write.parquet(f"{base}/v1-report")
-    return spark.read.parquet(f"{base}/v1")
+    store = SpanStore(spark, f"{base}/incidents", DOCUMENT_SCHEMA)
+    merge_incidents(store, closed_incident_documents(recs.where(F.col("ts") < F.lit(cut))), version=0)
+    merge_incidents(store, closed_incident_documents(recs), version=1).write.parquet(f"{base}/report")
+    return store.read_latest(store.parts(), 1)
 
 
 INCIDENT_STORE_MERGE_SQL = f"""WITH {duck.INCIDENTS}
@@ -196,27 +196,19 @@ SELECT sha256(topic || ':' || CAST(part_id AS VARCHAR) || ':' || CAST(start_pos
        topic, part_id, start_pos, end_pos, n_lines, content, brief, log_time FROM summ WHERE closed"""
 
 
-DESTINATIONS = ("test", "production")
+def route_test_production(spark: SparkSession, root: str,
+                          test_topics: tuple[str, ...] = ("job-log",)) -> DataFrame:
+    """Send each closed incident to the test or the production store.
 
-
-def route_test_production(spark: SparkSession, root: str, destination: str = "production",
-                          test_topics: tuple[str, ...] = ()) -> DataFrame:
-    """Send closed incidents to the test or the production store.
-
-    ``destination`` is where incidents go by default; incidents of
-    ``test_topics`` always go to the test store.  Each store is a folder
-    ``<shared folder>/<run>/<destination>/incidents``; the result is what
-    both stores hold afterwards, with a ``destination`` column.
+    Incidents of ``test_topics`` go to the test store, all others to
+    production.  Each store is a folder ``<shared folder>/<run>/destination=<name>``;
+    the result is what both hold afterwards, with a ``destination`` column.
     """
-    if destination not in DESTINATIONS:
-        raise ValueError(f"destination must be one of {DESTINATIONS}")
-    recs = classified_records(read_log_records(spark, root))
-    docs = closed_incident_documents(recs)
-    dest = F.when(F.col("topic").isin(*test_topics), "test").otherwise(destination) \
-        if test_topics else F.lit(destination)
-    routed = docs.withColumn("destination", dest)
+    docs = closed_incident_documents(classified_records(read_log_records(spark, root)))
+    is_test = F.col("topic").isin(*test_topics)
     base = run_folder(spark, "incident-routes")
-    routed.write.partitionBy("destination").parquet(base)
+    (docs.withColumn("destination", F.when(is_test, "test").otherwise("production"))
+     .write.partitionBy("destination").parquet(base))
     return spark.read.parquet(base).select(*docs.columns, "destination")
 
 

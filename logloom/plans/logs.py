@@ -6,7 +6,7 @@ bytes as UTF-8 with U+FFFD for invalid sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import (
@@ -252,28 +252,24 @@ def approx_frequent_messages(spark: SparkSession, root: str, share: float = 0.00
                              error: float = 0.0005) -> DataFrame:
     """Message values making up at least ``share`` of all records.
 
-    A frequent-items sketch run at support ``error`` (bounded counters per
-    partition) yields at most about ``1/error`` candidates, among them every
-    value above the share.  The candidates, a table of proven small size, are
-    broadcast and counted exactly; values below the share are dropped, so the
-    reported counts are exact.
+    A frequent-items sketch of the messages' hashes, run at support ``error``
+    with bounded counters per task, names at most about ``1/error``
+    candidates, among them every value above the share.  A second pass counts
+    the messages with these hashes exactly, so nothing has to be kept between
+    the two.
     """
-    recs = decoded_records(read_log_records(spark, root), with_key=False)
-    # Encode null as its own value so the sketch can count it.
-    enc = F.when(F.col("line").isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col("line")))
-    coded = recs.select(enc.alias("v")).persist()
-    try:
-        total = coded.count()
-        cands = (coded.freqItems(["v"], support=error)
-                 .select(F.explode("v_freqItems").alias("v")))
-        counts = (coded.join(F.broadcast(cands), "v")
-                  .groupBy("v").agg(F.count(F.lit(1)).alias("approx_n"))
-                  .where(F.col("approx_n") >= F.lit(share * total)))
-        rows = counts.collect()
-    finally:
-        coded.unpersist()
-    out = [(None if r["v"] == "n" else r["v"][1:], r["approx_n"]) for r in rows]
-    return spark.createDataFrame(out, "line string, approx_n bigint")
+    recs = decoded_records(read_log_records(spark, root), with_key=False).select(
+        "line", F.xxhash64("line").alias("h"))
+    cands = recs.freqItems(["h"], support=error).select(F.explode("h_freqItems").alias("h")).distinct()
+    hit = F.col("c.h").isNotNull()
+    counts = (recs.alias("r").join(F.broadcast(cands).alias("c"), F.col("r.h") == F.col("c.h"), "left")
+              .groupBy(hit.alias("hit"), F.when(hit, F.col("line")).alias("line"))
+              .agg(F.count(F.lit(1)).alias("approx_n")))
+    # One row per candidate and one for all other messages.
+    total = F.sum("approx_n").over(Window.partitionBy())
+    return (counts.withColumn("total", total)
+            .where(F.col("hit") & (F.col("approx_n") >= F.lit(share) * F.col("total")))
+            .select("line", "approx_n"))
 
 
 RECORD_DEDUP_REPORT_SQL = """SELECT topic, count(*) - count(DISTINCT (part_id, pos)) AS dropped

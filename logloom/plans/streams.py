@@ -1,126 +1,121 @@
-"""Streaming queries run over a landed copy of the given tables.
+"""Streaming jobs over a folder of tables.
 
-Each function lands the table (see ``landing``), runs the library's
-streaming job to the end with one landed file per micro-batch, and returns
-the job's final result.
+Each job reads its table in place as a stream, runs until everything that is
+there has been processed, and returns its final result.  State, progress and
+outputs are kept in a fresh folder under the shared folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from _checks.streaming.landing import job_paths, land, state_partitions_per_core
 from logloom.plans import duck
-from logloom.sources.tables import read_table
+from logloom.session import run_folder
+from logloom.sources.tables import read_table, stream_path
 from logloom.streaming import counts as SC
 from logloom.streaming import incidents as SI
 from logloom.streaming import records as SR
-from logloom.streaming.runner import read_batches, read_latest_batch, run_to_end
+from logloom.streaming.runner import (
+    StreamPaths,
+    read_batches,
+    read_latest_batch,
+    run_to_end,
+    state_partitions_per_core,
+)
 
-ONE = 1
 RECORD_SCHEMA = ("topic string, part_id int, pos bigint, msg_key binary, msg_value binary, "
                  "ts timestamp")
 
 
-def running_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "running-counts")
+def running_count_job(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "running-counts"))
     with state_partitions_per_core(spark):
-        run_to_end(SC.running_counts(spark, land(spark, sf_dir, "log_records"), paths,
-                                     max_files_per_trigger=ONE))
+        run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
 
-def seeded_running_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "seeded-counts")
-    seeds = read_table(spark, sf_dir, "initial_counts")
+def seeded_running_counts(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "seeded-counts"))
+    seeds = read_table(spark, root, "initial_counts")
     with state_partitions_per_core(spark):
-        run_to_end(SC.running_counts(spark, land(spark, sf_dir, "log_records"), paths, seeds=seeds,
-                                     max_files_per_trigger=ONE, echo=False))
+        run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths, seeds=seeds, echo=False))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
 
-def batch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "batch-counts")
+def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "batch-counts"))
     with state_partitions_per_core(spark):
-        run_to_end(SC.batch_counts(spark, land(spark, sf_dir, "log_records"), paths,
-                                   max_files_per_trigger=ONE))
+        run_to_end(SC.batch_counts(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("batch_counts"), "batch_id bigint, line string, n bigint")
 
 
-def offset_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "offset-ranges")
+def offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "offset-ranges"))
     with state_partitions_per_core(spark):
-        run_to_end(SC.offset_ranges(spark, land(spark, sf_dir, "log_records"), paths,
-                                    max_files_per_trigger=ONE))
+        run_to_end(SC.offset_ranges(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_ranges"),
                         "batch_id bigint, topic string, part_id int, from_pos bigint, "
                         "until_pos bigint, n_records bigint")
 
 
-def stream_error_key_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "error-key-counts")
+def stream_error_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "error-key-counts"))
     with state_partitions_per_core(spark):
-        run_to_end(SC.error_key_counts(spark, land(spark, sf_dir, "log_records"), paths,
-                                       max_files_per_trigger=ONE))
+        run_to_end(SC.error_key_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("error_key_counts"), "msg_key string, n bigint")
 
 
-def stream_record_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "record-dedup")
+def stream_record_dedup(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "record-dedup"))
     with state_partitions_per_core(spark):
-        run_to_end(SR.dedup_stream(spark, land(spark, sf_dir, "log_records"), paths,
-                                   max_files_per_trigger=ONE))
+        run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
-def topic_stream(spark: SparkSession, sf_dir: str, topics: str = "svc-log,edge-log") -> DataFrame:
-    paths = job_paths(spark, "topic-stream")
+def topic_stream(spark: SparkSession, root: str, topics: str = "svc-log,edge-log") -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "topic-stream"))
     with state_partitions_per_core(spark):
-        run_to_end(SR.dedup_stream(spark, land(spark, sf_dir, "log_records"), paths, topics=topics,
-                                   max_files_per_trigger=ONE))
+        run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths, topics=topics))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
-def line_echo_parse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "echo-parse")
+def line_echo_parse_job(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "echo-parse"))
     with state_partitions_per_core(spark):
-        run_to_end(SR.echo_parse_stream(spark, land(spark, sf_dir, "log_records"), paths,
-                                        max_files_per_trigger=ONE))
+        run_to_end(SR.echo_parse_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("parsed"),
                         "topic string, part_id int, pos bigint, echo string, log_date string, "
                         "log_time string, is_error boolean, content string")
 
 
-def agent_event_ingest_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = job_paths(spark, "agent-ingest")
+def agent_event_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    paths = StreamPaths(run_folder(spark, "agent-ingest"))
     with state_partitions_per_core(spark):
-        run_to_end(SR.agent_event_stream(spark, land(spark, sf_dir, "agent_events"), paths,
-                                         max_files_per_trigger=ONE))
+        run_to_end(SR.agent_event_stream(spark, stream_path(root, "agent_events"), paths))
     return read_batches(spark, paths.output("events"),
                         "recv_time timestamp, host string, file string, seq bigint, "
                         "sent_at timestamp, line string")
 
 
-def _capture(spark: SparkSession, sf_dir: str, publish_counts: bool):
-    paths = job_paths(spark, "error-capture")
+def _capture(spark: SparkSession, root: str, publish_counts: bool) -> StreamPaths:
+    paths = StreamPaths(run_folder(spark, "error-capture"))
     with state_partitions_per_core(spark):
-        run_to_end(SI.capture_incidents(spark, land(spark, sf_dir, "log_records"), paths,
-                                        max_files_per_trigger=ONE, publish_counts=publish_counts,
-                                        compact_every=5))
+        run_to_end(SI.capture_incidents(spark, stream_path(root, "log_records"), paths,
+                                        publish_counts=publish_counts))
     return paths
 
 
-def error_capture_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = _capture(spark, sf_dir, publish_counts=False)
-    return SI.closed_documents(SI.current_view(spark, paths))
+def error_capture_job(spark: SparkSession, root: str) -> DataFrame:
+    """One stored document per closed error incident of the log stream."""
+    return SI.closed_documents(spark, _capture(spark, root, publish_counts=False))
 
 
-def stream_incident_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    paths = _capture(spark, sf_dir, publish_counts=True)
+def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Closed error incidents and their lines per topic, kept while the log stream runs."""
+    paths = _capture(spark, root, publish_counts=True)
     return read_latest_batch(spark, paths.output("counts"), SI.COUNT_SCHEMA)
 
 
-
 # Reference SQL (DuckDB) for the final results of the streaming jobs.
 
 RUNNING_COUNT_JOB_SQL = f"""WITH {duck.DECODED_RECORDS}

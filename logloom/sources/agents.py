@@ -66,11 +66,16 @@ def event_digest(entries: str = "entries", body: str = "body") -> Column:
                                              F.base64(F.col(body)).alias("b"))), 256))
 
 
+#: Milliseconds beyond this don't fit a timestamp, which counts microseconds.
+MAX_MILLIS = (2**63 - 1) // 1000
+
+
 def typed_events(df: DataFrame, keep=()) -> DataFrame:
     """recv_time, host, file, seq, sent_at (epoch-milliseconds header), line.
 
     ``df`` carries the header ``entries`` (see ``with_entries``); ``keep``
-    names further columns to pass through.
+    names further columns to pass through.  A time header that no timestamp
+    can hold gives null.
     """
     sent = as_long(header("timestamp"))
     return df.select(
@@ -78,5 +83,5 @@ def typed_events(df: DataFrame, keep=()) -> DataFrame:
         header("host").alias("host"),
         header("file").alias("file"),
         as_long(header("seq")).alias("seq"),
-        F.timestamp_millis(sent).alias("sent_at"),
+        F.when(F.abs(sent) <= MAX_MILLIS, F.timestamp_millis(sent)).alias("sent_at"),
         body_line().alias("line"))

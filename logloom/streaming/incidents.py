@@ -25,61 +25,23 @@ versions stay in place; remove them once no reader needs them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import DEFAULT_TAG, classify_line, decode_utf8
 from logloom.operators import incidents as I
+from logloom.sinks.spans import BUCKETS, SpanStore, bucket_of
 from logloom.sources.broker import log_stream
+from logloom.sources.tables import list_numbered
 from logloom.streaming.counts import unique_records
-from logloom.streaming.runner import StreamPaths, list_numbered, start_stream
+from logloom.streaming.runner import StreamPaths, start_stream
 
 KEYS = ("topic", "part_id")
 LINE_SCHEMA = "topic string, part_id int, pos bigint, line string, cls string"
 DOCUMENT_SCHEMA = ("incident_id string, topic string, part_id int, start_pos bigint, end_pos bigint, "
                    "n_lines bigint, closed boolean, content string, brief string, log_time string")
 COUNT_SCHEMA = "topic string, n_closed bigint, n_lines bigint"
-BUCKETS = 16
-
-
-@dataclass(frozen=True)
-class SpanStore:
-    """A table in folders ``bucket=B/span=S/batch=N``."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def spans(self, bucket: int) -> list[int]:
-        return list_numbered(self.spark, f"{self.path}/bucket={bucket}", "span")
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the spans that ``rows`` has, as versions of this batch."""
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "span", "batch").parquet(self.path))
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        empty = self.spark.createDataFrame([], self.schema)
-        if not folders:
-            return empty
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(*empty.columns)
-
-    def read_all_batches(self, parts: list[tuple[int, int]]) -> DataFrame:
-        return self._read([f"{self.path}/bucket={b}/span={s}" for b, s in parts])
-
-    def read_latest(self, parts: list[tuple[int, int]], last: int) -> DataFrame:
-        """Each span's newest version among the batches up to ``last``."""
-        folders = []
-        for b, s in parts:
-            folder = f"{self.path}/bucket={b}/span={s}"
-            versions = [v for v in list_numbered(self.spark, folder, "batch") if v <= last]
-            if versions:
-                folders.append(f"{folder}/batch={versions[-1]}")
-        return self._read(folders).where(F.col("topic").isNotNull())
 
 
 def _stores(spark: SparkSession, paths: StreamPaths) -> tuple[SpanStore, SpanStore]:
@@ -87,10 +49,6 @@ def _stores(spark: SparkSession, paths: StreamPaths) -> tuple[SpanStore, SpanSto
             SpanStore(spark, paths.output("incidents"), DOCUMENT_SCHEMA))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64(*KEYS), F.lit(BUCKETS)).cast("int")
-
-
 def _nearest_normal(records: SpanStore, touched: DataFrame, span_bits: int, ahead: bool) -> DataFrame:
     """For each source and span touched, the position ``bound`` of the nearest
     normal line before ``lo``, or after ``hi`` when ``ahead``; null if there is none.
@@ -160,7 +118,7 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
         records, documents = _stores(session, paths)
         batch.persist()
         try:
-            placed = batch.withColumn("bucket", _bucket()).withColumn("span", F.shiftright("pos", span_bits))
+            placed = batch.withColumn("bucket", bucket_of(KEYS)).withColumn("span", F.shiftright("pos", span_bits))
             touched = (placed.groupBy("bucket", "span", *KEYS)
                        .agg(F.min("pos").alias("lo"), F.max("pos").alias("hi")).checkpoint())
             # A busy source is written by as many tasks as it has chunks of positions.
@@ -186,10 +144,8 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
             before = documents.read_latest(parts, batch_id - 1)
             kept = before.alias("r").join(windows.alias("w"), _inside("start_pos"), "left_anti")
             rows = kept.unionByName(fresh.select(*before.columns))
-            rows = rows.withColumn("bucket", _bucket()).withColumn("span", F.shiftright("start_pos", span_bits))
-            # A row without an incident makes a version even of a span that has none left.
-            marks = session.createDataFrame(parts, "bucket int, span long")
-            documents.write(rows.unionByName(marks, allowMissingColumns=True), batch_id)
+            rows = rows.withColumn("bucket", bucket_of(KEYS)).withColumn("span", F.shiftright("start_pos", span_bits))
+            documents.write(rows, batch_id, parts)
             after = documents.read_latest(parts, batch_id)
         if publish_counts:
             earlier = [b for b in list_numbered(session, paths.output("counts"), "batch") if b < batch_id]
@@ -209,8 +165,7 @@ def current_documents(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The incident documents, closed and open, as of the last published batch."""
     published = list_numbered(spark, paths.output("published"), "batch")
     _, documents = _stores(spark, paths)
-    parts = [(b, s) for b in range(BUCKETS) for s in documents.spans(b)] if published else []
-    return documents.read_latest(parts, published[-1] if published else -1)
+    return documents.read_latest(documents.parts(), published[-1] if published else -1)
 
 
 def closed_documents(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -9,11 +9,14 @@ checkpoint folder, so a stopped job resumes where it left off.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.sources.tables import list_numbered
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -67,16 +70,6 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
-def list_numbered(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers N of the ``<name>=N`` folders directly below ``path``, in order."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    folders = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
-    return sorted(int(f.split("=", 1)[1]) for f in folders if f.startswith(f"{name}="))
-
-
 def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch ids of the ``batch=N`` folders below ``path``."""
     return list_numbered(spark, path, "batch")
@@ -88,3 +81,19 @@ def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/batch={ids[-1]}")
+
+
+@contextmanager
+def state_partitions_per_core(spark: SparkSession):
+    """Start streams with one shuffle (and state) partition per core.
+
+    A stateful stream fixes its state partitions from the session's shuffle
+    partitions when it first starts, whatever the data it will see.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -1,3 +1,6 @@
+import numpy as np
+import pytest
+
 from logloom.operators import kmeans as KM
 from logloom.operators import kmeans_groups as KG
 
@@ -5,6 +8,7 @@ from logloom.operators import kmeans_groups as KG
 def test_separable_fit(spark):
     pts = spark.createDataFrame([([0.0, 0.0],), ([0.0, 2.0],), ([10.0, 10.0],), ([10.0, 12.0],)],
                                 "features array<double>")
+    pts = KM.prepare(pts)
     costs, chosen, centres = KM.best_of_runs(pts, runs=2, seed=3, k=2, max_iter=20)
     assert sorted(map(tuple, centres)) == [(0.0, 1.0), (10.0, 11.0)]
     summary = KM.cluster_summary(pts, centres).collect()
@@ -36,7 +40,7 @@ def test_per_group_models(spark):
     rows = [("a", [0.0, 0.0]), ("a", [0.0, 2.0]), ("a", [10.0, 10.0]), ("a", [10.0, 12.0]),
             ("b", [5.0, 5.0]), ("b", [5.0, 5.0]), ("b", [7.0, 5.0])]
     pts = spark.createDataFrame(rows, "g string, features array<double>")
-    out = KG.fit_per_group(pts, "g", k=2, max_iter=20, seed=1).collect()
+    out = KG.fit_per_group(pts, "g", k=2, max_iter=20, seed=1, width=2).collect()
     a = sorted(tuple(r.center) for r in out if r.g == "a")
     assert a == [(0.0, 1.0), (10.0, 11.0)]
     assert {r.cost for r in out if r.g == "a"} == {4.0}
@@ -50,7 +54,7 @@ def test_initial_centres_are_the_smallest_hashes(spark):
     rows = [("big", [float(i), float(i % 7)]) for i in range(3000)]
     rows += [("small", [1.0, 1.0]), ("small", [2.0, 2.0]), ("small", [1.0, 1.0])]
     pts = spark.createDataFrame(rows, "g string, features array<double>")
-    got = KG._initial(pts, "g", 4, 5)
+    got = {r.g: dict(enumerate(r.centres)) for r in KG.initial_centres(pts, "g", 4, 5).collect()}
     ranked = (pts.distinct().withColumn("h", F.xxhash64("features", F.lit(5)))
               .withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("h", "features")))
               .where("r <= 4").collect())
@@ -59,3 +63,27 @@ def test_initial_centres_are_the_smallest_hashes(spark):
         want.setdefault(r.g, {})[r.r - 1] = list(r.features)
     assert got == want
     assert len(got["small"]) == 2
+
+
+def test_fit_obeys_its_laws_and_no_core_count(spark):
+    """Cost recomputed, centres at the means of their members, and close to the best of many fits."""
+    rng = np.random.default_rng(4)
+    data = np.concatenate([rng.normal(c, 1.0, (150, 3)) for c in (0, 8, 16, 24)]).round(3)
+    rows = [(row.tolist(),) for row in [*data, *data[:40]]]
+    found = []
+    for parts in (1, 7):
+        prepared = KM.prepare(spark.createDataFrame(rows, "features array<double>").repartition(parts))
+        costs, _, centres = KM.best_of_runs(prepared, runs=3, seed=1, k=4)
+        found.append((costs, centres))
+        points = np.array([row[0] for row in rows])
+        distances = ((points[:, None] - np.array(centres)[None]) ** 2).sum(axis=2)
+        own = distances.argmin(axis=1)
+        summary = {r.cluster: r for r in KM.cluster_summary(prepared, centres).collect()}
+        assert summary[0].cost == pytest.approx(distances.min(axis=1).sum())
+        assert [summary[i].size for i in range(4)] == np.bincount(own, minlength=4).tolist()
+        for i in range(4):
+            assert np.allclose(points[own == i].mean(axis=0), centres[i], atol=0.01 * np.ptp(points, axis=0).max())
+        best = min(c for _, c in KM.best_of_runs(prepared, runs=10, seed=50, k=4)[0])
+        assert summary[0].cost <= 1.2 * best
+        prepared.unpersist()
+    assert found[0] == found[1]
