@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from logloom.llm.hashing import batches_of_bytes, lower_bytes
-from logloom.llm.sampling import hashed_sample
+from logloom.llm.sampling import hashed_sample_by
 
 LONGEST = 3
 UNDETERMINED = "und"
@@ -57,9 +57,14 @@ class LanguageModel:
     languages: list[str]
 
     def __post_init__(self) -> None:
-        self._column = np.full(1 << 24, -1, np.int32)
+        # The alphabet's column for every code there is.
+        self._column = np.full(1 << 24, -1, np.int16 if len(self.codes) < 2**15 else np.int32)
         self._column[self.codes] = np.arange(len(self.codes))
 
+    def __reduce__(self) -> tuple:
+        """Tasks get the model without the large table and make it themselves."""
+        return LanguageModel, (self.codes, self.weights, self.languages)
+
     def presence(self, texts: list[str | None]) -> np.ndarray:
         """One row per text with 1 for each sequence of the alphabet that it holds, scaled to length 1."""
         held = np.zeros((len(texts), len(self.codes)), np.float32)
@@ -121,7 +126,7 @@ def fit_language(docs: DataFrame, learn_from: Column, per_language: int = 400, i
     Rows without text, id or language aren't learned from.
     """
     usable = docs.where(learn_from & F.col(text_column).isNotNull() & F.col(id_column).isNotNull() & F.col(language_column).isNotNull())
-    ids = hashed_sample(usable.select(F.col(id_column), F.col(language_column).alias("language")), per_language, id_column, "language")
+    ids = hashed_sample_by(usable.select(F.col(id_column), F.col(language_column).alias("language")), per_language, id_column, "language")
     # The sample is bounded per language, so it is small enough to broadcast.
     texts = docs.select(id_column, F.col(text_column).alias("body")).join(F.broadcast(ids), id_column).select("language", "place", "body")
 

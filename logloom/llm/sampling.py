@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hashed_sample(rows: DataFrame, most: int, id_column: str, by: str) -> DataFrame:
-    """At most ``most`` rows for each value of ``by``, drawn by a hash of the id and numbered in ``place`` from 1.
+def _draw(id_column: str) -> Column:
+    """A number from 0 to 1 that depends on the id alone."""
+    return F.xxhash64(F.lit("sample"), F.col(id_column)).bitwiseAND(F.lit(2**53 - 1)) / F.lit(2.0**53)
 
-    Only about half as many again as wanted are put in order, so even a value
-    that most rows have is no burden.
+
+def hashed_sample(rows: DataFrame, most: int, id_column: str) -> DataFrame:
+    """At most ``most`` rows, drawn by a hash of the id.
+
+    Only about half as many again as wanted are put in order, however many rows there are.
     """
-    draw = F.xxhash64(F.lit("sample"), F.col(id_column)).bitwiseAND(F.lit(2**53 - 1)) / F.lit(2.0**53)
+    near = rows.withColumn("draw", _draw(id_column)).where(F.col("draw") * F.lit(rows.count()) <= 1.5 * most + 20)
+    return near.orderBy("draw", id_column).limit(most).drop("draw")
+
+
+def hashed_sample_by(rows: DataFrame, most: int, id_column: str, by: str) -> DataFrame:
+    """At most ``most`` rows for each value of ``by``, drawn likewise and numbered in ``place`` from 1."""
     sizes = rows.groupBy(by).agg(F.count("*").alias("rows_of_value"))
-    near = rows.join(sizes, by).withColumn("draw", draw).where(F.col("draw") * F.col("rows_of_value") <= 1.5 * most + 20)
+    near = rows.join(sizes, by).withColumn("draw", _draw(id_column)).where(F.col("draw") * F.col("rows_of_value") <= 1.5 * most + 20)
     place = F.row_number().over(Window.partitionBy(by).orderBy("draw", id_column))
     return near.withColumn("place", place).where(F.col("place") <= most).drop("draw", "rows_of_value")

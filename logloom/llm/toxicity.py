@@ -51,70 +51,39 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def features(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For ranges of texts, text numbers and the numbers of the marks that each has, once each."""
+        for owner, found in marks(texts):
+            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            hit = self.hashes[at] == found
+            yield np.divmod(np.unique(owner[hit] * len(self.hashes) + at[hit]), len(self.hashes))
+
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Each text's probability of being toxic."""
         totals = np.full(len(texts), self.bias)
         if len(self.hashes):
-            for owner, found in marks(texts):
-                at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-                hit = self.hashes[at] == found
-                pairs = np.unique(owner[hit] * len(self.hashes) + at[hit])
-                np.add.at(totals, pairs // len(self.hashes), self.weights[pairs % len(self.hashes)])
+            for owner, feature in self.features(texts):
+                np.add.at(totals, owner, self.weights[feature])
         return 1 / (1 + np.exp(-np.clip(totals, -50, 50)))
 
 
 def fit_weights(
-    toxic: list[np.ndarray],
-    unlabelled: list[np.ndarray],
-    prior: float,
-    features: int = 2048,
-    per_text: int = 6,
-    least: int = 3,
-    steps: int = 400,
-    rate: float = 0.05,
-    decay: float = 1e-3,
-) -> ToxicityModel:
-    """Fit a logistic model on each text's distinct marks with the non-negative risk.
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], features: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-3
+) -> np.ndarray:
+    """Weights of the features and, last, the bias of a logistic model, fitted with the non-negative risk.
 
-    Marks take part if they occur in at least ``least`` toxic texts; the
-    ``features`` that set these apart most from unlabelled ones are weighted,
-    and no more than ``per_text`` for each toxic text.
+    Each text is given by the numbers of the features that it has.
     """
-    rest = np.log(prior / (1 - prior))
-    if not toxic or not unlabelled:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(min(rest, -1)))
-    hashes, in_toxic = np.unique(np.concatenate(toxic), return_counts=True)
-    hashes, in_toxic = hashes[in_toxic >= least], in_toxic[in_toxic >= least]
-    in_rest = np.zeros(len(hashes))
-    if len(hashes):
-        found = np.concatenate(unlabelled)
-        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-        in_rest += np.bincount(at[hashes[at] == found], minlength=len(hashes))
-    a, b = in_toxic / len(toxic), (in_rest + 0.5) / (len(unlabelled) + 1)
-    gain = np.where(a > b, a * np.log(a / b), 0.0)
-    best = np.sort(np.argsort(-gain, kind="stable")[: min(features, per_text * len(toxic))])
-    best = best[gain[best] > 0.005]
-    hashes = hashes[best]
-    if not len(hashes):
-        return ToxicityModel(hashes, np.empty(0), float(min(rest, -1)))
-
-    def columns(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-        found = np.concatenate(texts)
-        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-        hit = hashes[at] == found
-        return owner[hit], at[hit]
-
-    sides = [(columns(toxic), len(toxic)), (columns(unlabelled), len(unlabelled))]
-    weights, mean, square = np.zeros(len(hashes) + 1), 0.0, 0.0
-    weights[-1] = rest
+    sides = [(np.repeat(np.arange(len(texts)), [len(text) for text in texts]), np.concatenate(texts), len(texts)) for texts in (toxic, unlabelled)]
+    weights, mean, square = np.zeros(features + 1), 0.0, 0.0
+    weights[-1] = np.log(prior / (1 - prior))
 
     def slopes(side: int, target: float) -> tuple[float, np.ndarray]:
         """Mean logistic loss of one side's texts if all had the target, and its gradient."""
-        (owner, column), n = sides[side]
-        z = np.bincount(owner, weights[column], n) + weights[-1]
+        owner, feature, n = sides[side]
+        z = np.bincount(owner, weights[feature], n) + weights[-1]
         error = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - target) / n
-        return np.logaddexp(0, z if target == 0 else -z).mean(), np.append(np.bincount(column, error[owner], len(hashes)), error.sum())
+        return np.logaddexp(0, z if target == 0 else -z).mean(), np.append(np.bincount(feature, error[owner], features), error.sum())
 
     for step in range(1, steps + 1):
         _, towards_toxic = slopes(0, 1)
@@ -125,7 +94,35 @@ def fit_weights(
         slope[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel(hashes, weights[:-1], float(weights[-1]))
+    return weights
+
+
+def telling_marks(texts: DataFrame, sizes: dict[int, int], features: int, per_text: int, least: int) -> np.ndarray:
+    """The hashes of the marks that set toxic texts apart most from unlabelled ones, in order."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for side, own in batch.groupby("side"):
+                for owner, found in marks(own["body"].tolist()):
+                    order = np.lexsort((owner, found))
+                    owner, found = owner[order], found[order]
+                    new = np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])]) if len(found) else np.zeros(0, bool)
+                    hashes, texts_with = np.unique(found[new], return_counts=True)
+                    yield pd.DataFrame({"hash": hashes.view(np.int64), "toxic": texts_with * side, "rest": texts_with * (1 - side)})
+
+    toxic, rest = F.col("toxic") / sizes[1], (F.col("rest") + 0.5) / (sizes[0] + 1)
+    found = (
+        texts.mapInPandas(count, "hash long, toxic long, rest long")
+        .groupBy("hash")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("rest").alias("rest"))
+        .where(F.col("toxic") >= least)
+        .select("hash", (toxic * F.log(toxic / rest)).alias("gain"))
+        .where("gain > 0.005")
+        .orderBy(F.desc("gain"), "hash")
+        .limit(min(features, per_text * sizes[1]))
+        .toPandas()
+    )
+    return np.sort(found["hash"].to_numpy(np.int64).view(np.uint64))
 
 
 def fit_toxicity(
@@ -134,6 +131,9 @@ def fit_toxicity(
     learn_from: Column,
     most_toxic: int = 3_000,
     most_unlabelled: int = 6_000,
+    features: int = 2_048,
+    per_text: int = 6,
+    least: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -143,26 +143,38 @@ def fit_toxicity(
     the class prior is the share of those among its rows. ``learn_from`` is a
     condition on the id that both samples meet. Samples are drawn by a hash of
     the id, so they are the same in every run.
+
+    Marks take part if they occur in at least ``least`` toxic texts: the
+    ``features`` most telling ones, and no more than ``per_text`` for each toxic text.
+    Without any, every text gets the same low score.
     """
     judged = labels.where(learn_from & F.col("toxic").isNotNull() & F.col(id_column).isNotNull())
     prior = judged.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    confirmed = judged.where("toxic = 1").select(id_column, F.lit(1).alias("side")).distinct()
-    others = docs.where(learn_from & F.col(id_column).isNotNull()).select(id_column, F.lit(0).alias("side"))
-    chosen = hashed_sample(confirmed, most_toxic, id_column, "side").union(hashed_sample(others, most_unlabelled, id_column, "side"))
+    confirmed = hashed_sample(judged.where("toxic = 1").select(id_column).distinct(), most_toxic, id_column)
+    others = hashed_sample(docs.where(learn_from & F.col(id_column).isNotNull()).select(id_column), most_unlabelled, id_column)
+    chosen = confirmed.withColumn("side", F.lit(1)).union(others.withColumn("side", F.lit(0)))
     # Both samples are bounded by parameters, so they are small enough to broadcast.
     texts = docs.select(id_column, F.col(text_column).alias("body")).join(F.broadcast(chosen), id_column).select("side", "body")
 
-    def distinct_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sizes = {0: 0, 1: 0} | {row["side"]: row["count"] for row in texts.groupBy("side").count().collect()}
+    prior = min(max(prior, 0.001), 0.5)
+    nothing = ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(min(np.log(prior / (1 - prior)), -1)))
+    if not all(sizes.values()):
+        return nothing
+    hashes = telling_marks(texts, sizes, features, per_text, least)
+    if not len(hashes):
+        return nothing
+    unweighted = ToxicityModel(hashes, np.zeros(len(hashes)), 0.0)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for side, text in zip(batch["side"], batch["body"]):
-                found = [np.unique(hashes) for _, hashes in marks([text])]
-                rows.append((side, np.unique(np.concatenate(found)).tobytes() if found else b""))
-            yield pd.DataFrame(rows, columns=["side", "marks"])
-
-    sample = texts.mapInPandas(distinct_marks, "side int, marks binary").toPandas()
-    toxic, unlabelled = ([np.frombuffer(x, np.uint64) for x in sample["marks"][sample["side"] == side]] for side in (1, 0))
-    return fit_weights(toxic, unlabelled, min(max(prior, 0.001), 0.5))
+            found = [np.concatenate([np.empty(0, np.int64), *(feature for _, feature in unweighted.features([text]))]) for text in batch["body"]]
+            yield pd.DataFrame({"side": batch["side"], "features": [own.astype("<i4").tobytes() for own in found]})
+
+    sample = texts.mapInPandas(describe, "side int, features binary").toPandas()
+    toxic, unlabelled = ([np.frombuffer(x, "<i4") for x in sample["features"][sample["side"] == side]] for side in (1, 0))
+    weights = fit_weights(toxic, unlabelled, len(hashes), prior)
+    return ToxicityModel(hashes, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity", below: float | None = None) -> DataFrame:
