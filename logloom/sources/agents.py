@@ -83,5 +83,5 @@ def typed_events(df: DataFrame, keep=()) -> DataFrame:
         header("host").alias("host"),
         header("file").alias("file"),
         as_long(header("seq")).alias("seq"),
-        F.when(F.abs(sent) <= MAX_MILLIS, F.timestamp_millis(sent)).alias("sent_at"),
+        F.when(sent.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(sent)).alias("sent_at"),
         body_line().alias("line"))
