@@ -20,9 +20,14 @@ def hashed_sample(rows: DataFrame, most: int, id_column: str) -> DataFrame:
     return near.orderBy("draw", id_column).limit(most).drop("draw")
 
 
-def hashed_sample_by(rows: DataFrame, most: int, id_column: str, by: str) -> DataFrame:
-    """At most ``most`` rows for each value of ``by``, drawn likewise and numbered in ``place`` from 1."""
-    sizes = rows.groupBy(by).agg(F.count("*").alias("rows_of_value"))
-    near = rows.join(sizes, by).withColumn("draw", _draw(id_column)).where(F.col("draw") * F.col("rows_of_value") <= 1.5 * most + 20)
+def hashed_sample_by(rows: DataFrame, most: int, id_column: str, by: str, shares: int = 1_000) -> DataFrame:
+    """At most ``most`` rows for each value of ``by``, drawn likewise and numbered in ``place`` from 1.
+
+    Each value's rows are dealt into ``shares`` first, of which only the best
+    are put in order together, so even a value that most rows have is no burden.
+    """
+    share = F.pmod(F.xxhash64(id_column), F.lit(shares))
+    within = F.row_number().over(Window.partitionBy(by, "share").orderBy("draw", id_column))
     place = F.row_number().over(Window.partitionBy(by).orderBy("draw", id_column))
-    return near.withColumn("place", place).where(F.col("place") <= most).drop("draw", "rows_of_value")
+    near = rows.withColumn("draw", _draw(id_column)).withColumn("share", share).withColumn("place", within).where(F.col("place") <= most)
+    return near.withColumn("place", place).where(F.col("place") <= most).drop("draw", "share")
