@@ -3,7 +3,7 @@
     python -m logloom <module>.<job> <tables_folder> <output_folder> [--master URL]
 
 ``<module>`` is one of the ``logloom.plans`` modules (``logs``, ``incidents``,
-``events``, ``clustering``, ``classify``, ``tasks``, ``streams``), for example
+``events``, ``clustering``, ``classify``, ``tasks``, ``streams``, ``health``), for example
 ``incidents.assemble_incidents``.
 """
 
@@ -14,7 +14,7 @@ import importlib
 
 from logloom.session import build_session
 
-MODULES = ("logs", "incidents", "events", "clustering", "classify", "tasks", "streams")
+MODULES = ("logs", "incidents", "events", "clustering", "classify", "tasks", "streams", "health")
 
 
 def resolve(name: str):

@@ -161,6 +161,38 @@ def training_cost(prepared: DataFrame, centres: Sequence[Sequence[float]]) -> fl
     return float(value or 0.0)
 
 
+def silhouette(prepared: DataFrame, centres: Sequence[Sequence[float]]) -> float | None:
+    """Mean silhouette by squared distance; null with fewer than two clusters that have members.
+
+    A row's mean squared distance to a cluster follows from the cluster's
+    size, mean and mean square, so no pair of rows is looked at.
+    """
+    x, weight = F.col("features"), F.col("weight")
+    square = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v)
+    owned = prepared.select("features", "weight", square.alias("sq"), nearest(x, centres)["cluster"].alias("own"))
+    width = len(centres[0]) if centres else 0
+    sums = owned.groupBy("own").agg(F.sum("weight").alias("n"), F.sum(F.col("sq") * weight).alias("sq"),
+                                    *[F.sum(x[d] * weight).alias(f"s{d}") for d in range(width)]).collect()
+    if len(sums) < 2:
+        return None
+
+    def mean_distance(r) -> Column:
+        dot = F.aggregate(F.zip_with(x, double_array([r[f"s{d}"] / r["n"] for d in range(width)]), lambda a, b: a * b),
+                          F.lit(0.0), lambda acc, v: acc + v)
+        return F.col("sq") + F.lit(r["sq"] / r["n"]) - 2 * dot
+
+    inside, outside = F.lit(0.0), []
+    for r in sums:
+        own, distance = F.col("own") == r["own"], mean_distance(r)
+        inside = F.when(own, distance * F.lit(r["n"] / max(r["n"] - 1, 1))).otherwise(inside)
+        outside.append(F.when(~own, distance))
+    a, b = inside, F.least(*outside) if len(outside) > 1 else outside[0]
+    alone = F.col("own").isin([r["own"] for r in sums if r["n"] <= 1])
+    both = owned.select("weight", alone.alias("alone"), F.greatest(a, F.lit(0.0)).alias("a"), F.greatest(b, F.lit(0.0)).alias("b"))
+    value = F.when(F.col("alone") | (F.col("a") == F.col("b")), 0.0).otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return both.agg(F.sum(value * weight) / F.sum(weight)).first()[0]
+
+
 def best_of_runs(prepared: DataFrame, runs: int = 3, seed: int = 1, k: int = 8,
                  max_iter: int = 30, parallelism: int = 4
                  ) -> tuple[list[tuple[int, float]], int, list[list[float]]]:

@@ -89,6 +89,24 @@ def kmeans_best_of_runs(spark: SparkSession, root: str, runs: int = RUNS,
                                  "run int, cost double, chosen boolean")
 
 
+def kmeans_choose_k(spark: SparkSession, root: str, least: int = 2, most: int = 12) -> DataFrame:
+    """Centres, cost and silhouette of the spending clusters for each number of them.
+
+    ``chosen`` marks the highest silhouette, on a tie that of fewer clusters.
+    """
+    prepared = KM.prepare(training_points(spark, root))
+    try:
+        fits = []
+        for k in range(least, most + 1):
+            costs, run, centres = KM.best_of_runs(prepared, runs=RUNS, seed=SEED, k=k, max_iter=MAX_ITER)
+            fits.append((k, centres, dict(costs)[run], KM.silhouette(prepared, centres)))
+    finally:
+        prepared.unpersist()
+    best = max((f for f in fits if f[3] is not None), key=lambda f: (f[3], -f[0]), default=None)
+    return spark.createDataFrame([(*f, f is best) for f in fits],
+                                 "k int, centers array<array<double>>, cost double, silhouette double, chosen boolean")
+
+
 def first_valid_centres(spark: SparkSession, root: str, k: int = K) -> list[list[float]]:
     """The first ``k`` valid spending vectors in (file_name, line_no) order.
 

@@ -58,6 +58,14 @@ def offset_ranges(spark: SparkSession, root: str) -> DataFrame:
                         "until_pos bigint, n_records bigint")
 
 
+def stream_offset_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, topic and partition, how many offsets the stream is behind."""
+    paths = StreamPaths(run_folder(spark, "offset-lag"))
+    with state_partitions_per_core(spark):
+        run_to_end(SC.offset_lag(spark, stream_path(root, "log_records"), read_table(spark, root, "log_records"), paths))
+    return read_batches(spark, paths.output("offset_lag"), SC.LAG_SCHEMA)
+
+
 def stream_error_key_counts(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "error-key-counts"))
     with state_partitions_per_core(spark):

@@ -2,12 +2,13 @@
 
 Jobs that cut lineage, keep streaming state or write intermediate tables use
 the folder the cluster names in ``spark.checkpoint.dir``.  It must be a
-shared file system on a cluster; the library never falls back to a
-machine-local temporary folder on its own.
+shared file system on a cluster.  Only a session that runs in one process gets
+a temporary folder of its own when none is named.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,9 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, a session with a ``local`` master (one machine, as
-    in tests) gets a fresh temporary folder; any other session raises, so a
-    cluster job never writes to machine-local disk by accident.
+    When neither is set, a session with a ``local`` or ``local[...]`` master
+    (one process, as in tests) gets a fresh temporary folder; any other session
+    raises, so a cluster job never writes to machine-local disk by accident.
     """
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
@@ -55,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         if jdir.isDefined():
             value = jdir.get()
-    if not value and spark.sparkContext.master.startswith("local"):
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logloom-"))
         value = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not value:

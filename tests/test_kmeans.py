@@ -87,3 +87,24 @@ def test_fit_obeys_its_laws_and_no_core_count(spark):
         assert summary[0].cost <= 1.2 * best
         prepared.unpersist()
     assert found[0] == found[1]
+
+
+def test_silhouette_matches_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    data = np.concatenate([rng.normal(c, 1.0, (20, 2)) for c in (0, 6)] + [[[40.0, 40.0]]]).round(2)
+    rows = np.concatenate([data, data[:5]])
+    centres = [[0.0, 0.0], [6.0, 6.0], [40.0, 40.0], [900.0, 900.0]]
+    own = ((rows[:, None] - np.array(centres)[None]) ** 2).sum(axis=2).argmin(axis=1)
+    far = ((rows[:, None] - rows[None]) ** 2).sum(axis=2)
+    values = []
+    for i, c in enumerate(own):
+        if (own == c).sum() == 1:
+            values.append(0.0)
+            continue
+        a = far[i, own == c].sum() / ((own == c).sum() - 1)
+        b = min(far[i, own == o].mean() for o in set(own) - {c})
+        values.append((b - a) / max(a, b))
+    prepared = KM.prepare(spark.createDataFrame([(r.tolist(),) for r in rows], "features array<double>"))
+    assert KM.silhouette(prepared, centres) == pytest.approx(np.mean(values))
+    assert KM.silhouette(prepared, centres[3:]) is None
+    prepared.unpersist()

@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter
 
 from logloom.operators.incident_store import merge_incidents
-from logloom.plans import classify, incidents, logs, tasks
+from logloom.plans import classify, health, incidents, logs, tasks
 from logloom.plans.incidents import DOCUMENT_SCHEMA
 from logloom.sinks.spans import SpanStore
 from logloom.sources import relational
@@ -107,3 +107,11 @@ def test_incident_length_quantiles_of_known_incidents(spark, tmp_path):
 def test_polled_rows_come_back_unchanged(spark, sf0001):
     rows = tasks.repair_task_poll_job(spark, sf0001, mark=50)
     assert rows.where("task_id <= 50").count() == 0 and rows.count() > 0
+
+
+def test_recurring_failures_add_up_to_the_closed_incidents(spark, sf0001):
+    listed = health.error_list_job(spark, sf0001).collect()
+    closed = incidents.assemble_incidents(spark, sf0001).where("closed").count()
+    assert sum(r.n_incidents for r in listed) == closed
+    assert len({(r.destination, r.signature) for r in listed}) == len(listed)
+    assert all(r.first_seen <= r.last_seen and r.signature.startswith("ERROR") for r in listed)

@@ -220,3 +220,15 @@ def test_a_first_delivery_is_kept_however_old_it_is(spark, tmp_path):
         spark.createDataFrame([row], LOG_RECORD_SCHEMA).write.parquet(f"{src}/part-{i}")
     run_to_end(SR.dedup_stream(spark, stream_source(src), paths, max_files_per_trigger=1))
     assert sorted(r.pos for r in read_batches(spark, paths.output("records"), LOG_RECORD_SCHEMA).collect()) == [1, 14]
+
+
+def test_lag_falls_to_zero_across_a_restart(spark, tmp_path):
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    land_batches(spark, src, [[("t", 0, 5, "k", "x"), ("u", 0, 2, "k", "x")], [("t", 0, 9, "k", "x")], [("t", 0, 7, "k", "x"), ("v", 1, 3, "k", "x")]])
+    landed = spark.read.schema(LOG_RECORD_SCHEMA).parquet(stream_source(src))
+    for folders in ("part-00[01]", "*"):
+        run_to_end(SC.offset_lag(spark, f"{src}/{folders}", landed, paths, max_files_per_trigger=1))
+    rows = read_batches(spark, paths.output("offset_lag"), SC.LAG_SCHEMA).collect()
+    lags = {(r.batch_id, r.topic): r.lag for r in rows}
+    assert [lags[b, "t"] for b in range(3)] == [4, 0, 0]
+    assert {lags[2, t] for t in "tuv"} == {0} and len(lags) == 9 and None in lags.values()
