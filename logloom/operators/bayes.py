@@ -54,7 +54,9 @@ def fit_params(rows: DataFrame, num_features: int | None = None, smoothing: floa
     agg = (exploded.groupBy("_train", "_label", F.col("col.j").alias("j"))
            .agg(F.sum("col.v").alias("s"),
                 F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("rows"))
-           .collect())
+           .limit(2 * MAX_INLINE_MODEL_VALUES + 1).collect())
+    if len(agg) > 2 * MAX_INLINE_MODEL_VALUES:
+        raise ValueError(f"a model of more than {MAX_INLINE_MODEL_VALUES} values is too large")
     d = num_features
     if d is None:
         d = max((r["j"] for r in agg if r["j"] is not None), default=0)
