@@ -35,7 +35,7 @@ def prepare(points: DataFrame, *groups: str, features: str = "features",
     seeded fit gives the same model on any number of cores.  ``_v`` is the vector
     in the form that the fit reads.  Unpersist the result after use.
     """
-    parts = max(8, -(-points.count() // rows_per_task))
+    parts = max(1, -(-points.count() // rows_per_task))
     return (points.groupBy(*groups, F.col(features).alias("features"))
             .agg(F.count(F.lit(1)).cast("double").alias("weight"))
             .repartition(parts, "features").sortWithinPartitions(*groups, "features")

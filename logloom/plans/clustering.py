@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,10 +98,13 @@ def kmeans_choose_k(spark: SparkSession, root: str, least: int = 2, most: int =
     """
     prepared = KM.prepare(training_points(spark, root))
     try:
-        fits = []
-        for k in range(least, most + 1):
+        def one(k: int) -> tuple:
             costs, run, centres = KM.best_of_runs(prepared, runs=RUNS, seed=SEED, k=k, max_iter=MAX_ITER)
-            fits.append((k, centres, dict(costs)[run], KM.silhouette(prepared, centres)))
+            return k, centres, dict(costs)[run], KM.silhouette(prepared, centres)
+
+        # Each fit is a row of small jobs, so several share the cluster.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fits = list(pool.map(one, range(least, most + 1)))
     finally:
         prepared.unpersist()
     best = max((f for f in fits if f[3] is not None), key=lambda f: (f[3], -f[0]), default=None)
