@@ -6,6 +6,9 @@ clean texts toxic is estimated as the unlabelled texts' risk less the share
 that the toxic ones among them cause, given by the class prior. When that
 estimate turns negative the model has begun to learn the sample by heart, and
 the step is taken back.
+
+A text is as toxic as its most toxic passage. Passages have the same number of
+words in short and long texts, so length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -27,20 +30,25 @@ from logloom.llm.sampling import hashed_sample
 BEGINNINGS = (5, 6, 7)
 
 
-def marks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For ranges of texts, each word's and word beginning's text number and 64-bit hash."""
-    for first, last in batches_of_bytes(texts):
-        data = lower_bytes(texts[first:last])
-        starts, ends = word_spans(data)
-        breaks = np.cumsum([len((text or "").encode()) + 1 for text in texts[first:last]])
-        owner = first + np.searchsorted(breaks, starts, side="right")
-        hashes = SpanHashes(data)
-        owners, found = [owner], [hashes(starts, ends)]
-        for length in BEGINNINGS:
-            longer = ends - starts > length
-            owners.append(owner[longer])
-            found.append(hashes(starts[longer], starts[longer] + length))
-        yield np.concatenate(owners), np.concatenate(found)
+#: A passage is two neighbouring parts of so many words, and every part but the outer ones is in two passages.
+PART_WORDS = 50
+
+
+def marks(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's and word beginning's text number, part of the text and 64-bit hash."""
+    data = lower_bytes(texts)
+    starts, ends = word_spans(data)
+    breaks = np.cumsum([len((text or "").encode()) + 1 for text in texts])
+    owner = np.searchsorted(breaks, starts, side="right")
+    part = (np.arange(len(owner)) - np.searchsorted(owner, owner)) // PART_WORDS
+    hashes = SpanHashes(data)
+    owners, parts, found = [owner], [part], [hashes(starts, ends)]
+    for length in BEGINNINGS:
+        longer = ends - starts > length
+        owners.append(owner[longer])
+        parts.append(part[longer])
+        found.append(hashes(starts[longer], starts[longer] + length))
+    return np.concatenate(owners), np.concatenate(parts), np.concatenate(found)
 
 
 @dataclass
@@ -51,39 +59,58 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def features(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For ranges of texts, text numbers and the numbers of the marks that each has, once each."""
-        for owner, found in marks(texts):
+    def features(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For ranges of texts, each passage's text number, then passage numbers and the numbers of the marks that each has, once each."""
+        for first, last in batches_of_bytes(texts):
+            owner, part, found = marks(texts[first:last])
+            passages = np.ones(last - first, np.int64)
+            np.maximum.at(passages, owner, part)
+            begins = np.cumsum(passages) - passages
             at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
             hit = self.hashes[at] == found
-            yield np.divmod(np.unique(owner[hit] * len(self.hashes) + at[hit]), len(self.hashes))
+            owner, part, at = owner[hit], part[hit], at[hit]
+            in_second, in_first = part > 0, part < passages[owner]
+            place = begins[owner] + part
+            held = np.concatenate([(place[in_second] - 1) * len(self.hashes) + at[in_second], place[in_first] * len(self.hashes) + at[in_first]])
+            yield np.repeat(np.arange(first, last), passages), *np.divmod(np.unique(held), len(self.hashes))
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Each text's probability of being toxic."""
-        totals = np.full(len(texts), self.bias)
+        """Each text's probability of being toxic, which is that of its most toxic passage."""
+        totals = np.full(len(texts), -np.inf if len(self.hashes) else self.bias)
         if len(self.hashes):
-            for owner, feature in self.features(texts):
-                np.add.at(totals, owner, self.weights[feature])
+            for owner, passage, feature in self.features(texts):
+                np.maximum.at(totals, owner, np.bincount(passage, self.weights[feature], len(owner)) + self.bias)
         return 1 / (1 + np.exp(-np.clip(totals, -50, 50)))
 
 
 def fit_weights(
-    toxic: list[np.ndarray], unlabelled: list[np.ndarray], features: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-3
+    toxic: list[tuple[int, np.ndarray]], unlabelled: list[tuple[int, np.ndarray]], features: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-3
 ) -> np.ndarray:
     """Weights of the features and, last, the bias of a logistic model, fitted with the non-negative risk.
 
-    Each text is given by the numbers of the features that it has.
+    Each text is given by its number of passages and by the features that they
+    have, as the passage's number times ``features`` plus the feature's. Only a
+    text's most toxic passage counts, as when texts are scored.
     """
-    sides = [(np.repeat(np.arange(len(texts)), [len(text) for text in texts]), np.concatenate(texts), len(texts)) for texts in (toxic, unlabelled)]
+    sides = []
+    for texts in (toxic, unlabelled):
+        passages = np.array([n for n, _ in texts])
+        begins = np.cumsum(passages) - passages
+        place, feature = np.divmod(np.concatenate([held for _, held in texts]), features)
+        sides.append((begins, passages, place + np.repeat(begins, [len(held) for _, held in texts]), feature))
     weights, mean, square = np.zeros(features + 1), 0.0, 0.0
     weights[-1] = np.log(prior / (1 - prior))
 
     def slopes(side: int, target: float) -> tuple[float, np.ndarray]:
         """Mean logistic loss of one side's texts if all had the target, and its gradient."""
-        owner, feature, n = sides[side]
-        z = np.bincount(owner, weights[feature], n) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - target) / n
-        return np.logaddexp(0, z if target == 0 else -z).mean(), np.append(np.bincount(feature, error[owner], features), error.sum())
+        begins, passages, place, feature = sides[side]
+        each = np.bincount(place, weights[feature], passages.sum()) + weights[-1]
+        z = np.maximum.reduceat(each, begins)
+        error = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - target) / len(z)
+        # Passages that tie for the highest share their text's error.
+        highest = each == np.repeat(z, passages)
+        shares = highest * np.repeat(error / np.add.reduceat(highest, begins, dtype=np.int64), passages)
+        return np.logaddexp(0, z if target == 0 else -z).mean(), np.append(np.bincount(feature, shares[place], features), error.sum())
 
     for step in range(1, steps + 1):
         _, towards_toxic = slopes(0, 1)
@@ -103,7 +130,9 @@ def telling_marks(texts: DataFrame, sizes: dict[int, int], features: int, per_te
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for side, own in batch.groupby("side"):
-                for owner, found in marks(own["body"].tolist()):
+                bodies = own["body"].tolist()
+                for first, last in batches_of_bytes(bodies):
+                    owner, _, found = marks(bodies[first:last])
                     order = np.lexsort((owner, found))
                     owner, found = owner[order], found[order]
                     new = np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])]) if len(found) else np.zeros(0, bool)
@@ -168,11 +197,12 @@ def fit_toxicity(
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.concatenate([np.empty(0, np.int64), *(feature for _, feature in unweighted.features([text]))]) for text in batch["body"]]
-            yield pd.DataFrame({"side": batch["side"], "features": [own.astype("<i4").tobytes() for own in found]})
+            found = [next(unweighted.features([text])) for text in batch["body"]]
+            held = [(passage * len(hashes) + feature).astype("<i8").tobytes() for _, passage, feature in found]
+            yield pd.DataFrame({"side": batch["side"], "passages": [len(owner) for owner, _, _ in found], "features": held})
 
-    sample = texts.mapInPandas(describe, "side int, features binary").toPandas()
-    toxic, unlabelled = ([np.frombuffer(x, "<i4") for x in sample["features"][sample["side"] == side]] for side in (1, 0))
+    sample = texts.mapInPandas(describe, "side int, passages int, features binary").toPandas()
+    toxic, unlabelled = ([(n, np.frombuffer(x, "<i8")) for s, n, x in sample.itertuples(index=False) if s == side] for side in (1, 0))
     weights = fit_weights(toxic, unlabelled, len(hashes), prior)
     return ToxicityModel(hashes, weights[:-1], float(weights[-1]))
 

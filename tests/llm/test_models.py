@@ -44,6 +44,21 @@ def test_toxicity_is_learned_from_confirmed_texts_only(spark):
     assert kept.columns == docs.columns and kept.count() == sum(score < 0.5 for score in scores.values())
 
 
+def test_length_makes_no_text_toxic(spark):
+    # Made up for the test: clean texts hold a rude word now and then, toxic ones several different ones together.
+    rng = random.Random(8)
+    texts = [sentence(rng, PLAIN, 120) + " " + " ".join(rng.sample(RUDE, 3 if i % 6 == 0 else i % 6 == 1)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels, F.col("doc_id") < 400)
+    clean = [text for i, text in enumerate(texts) if i >= 400 and i % 6]
+    toxic = [text for i, text in enumerate(texts) if i >= 400 and i % 6 == 0]
+    assert (model.scores(clean) < 0.5).all() and (model.scores(toxic) >= 0.5).all()
+    joined = [" ".join(rng.sample(clean, 60)) for _ in range(20)]
+    assert (model.scores(joined) < 0.5).all()
+    assert (model.scores([f"{text} {toxic[0]} {text}" for text in joined]) >= 0.5).all()
+
+
 def test_toxicity_without_examples_calls_nothing_toxic(spark):
     docs = spark.createDataFrame([(1, "idiot"), (2, None)], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True))
