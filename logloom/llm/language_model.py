@@ -28,8 +28,6 @@ from logloom.llm.hashing import SpanHashes, mix, word_spans
 CHUNK_BYTES = 6_000_000
 #: Bits of a bigram's hash beside those that choose its owner.
 BIGRAM_BITS = 40
-#: One of so many chunks is used to learn the mixture.
-HELD_OUT_CHUNKS = 8
 
 _START, _END = np.uint64(1), np.uint64(2)
 _BLANKS = bytes(32 if 9 <= byte <= 13 else byte for byte in range(256))
@@ -217,10 +215,7 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
             steps = np.where(each > 0, np.round(-4 * np.log2(each)), -1).astype(np.int64)
         return pd.DataFrame({"bucket": bucket, "pair": steps[:, 0], "word": steps[:, 1], "n": 1}).groupby(["bucket", "pair", "word"], as_index=False).sum()
 
-    held_out = F.pmod(F.xxhash64("chunk"), F.lit(min(HELD_OUT_CHUNKS, max(1, chunks.count() // 2)))) == 0
-    evidence = (
-        chunks.where(held_out).groupBy("chunk").cogroup(answers.where(held_out).groupBy("chunk")).applyInPandas(weigh, "bucket int, pair int, word int, n long")
-    )
+    evidence = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(weigh, "bucket int, pair int, word int, n long")
     # Buckets and steps are few, whatever the size of the corpus.
     weights = learn_mixture(evidence.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas(), types)
 

@@ -116,6 +116,12 @@ def test_language_model_counts_match_a_plain_count(corpus):
     assert all(np.isfinite(row.score) and row.score < 0 for row in scored)
 
 
+def test_language_model_is_the_same_however_documents_are_dealt(corpus):
+    learn = F.col("doc_id") % 5 != 1
+    few, many = (sorted(row.score for row in score_documents(corpus.repartition(n), learn).collect()) for n in (2, 14))
+    assert np.allclose(few, many)
+
+
 def test_language_model_without_learned_rows(corpus):
     assert all(row.n_known == 0 and row.score == 0 for row in score_documents(corpus, F.lit(False)).collect())
     assert score_documents(corpus.limit(0), F.lit(True)).count() == 0
