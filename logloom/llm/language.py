@@ -25,6 +25,8 @@ from logloom.llm.sampling import hashed_sample_by
 
 LONGEST = 3
 UNDETERMINED = "und"
+#: Texts with fewer characters are too short to tell an unlearned language from a learned one by their score.
+SHORT = 40
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -86,6 +88,26 @@ class LanguageModel:
                 sure.append(float(np.clip((own[best] + 1) / 2, 0, 1)) if known else 0.0)
         return names, np.array(sure)
 
+    def familiar(self, texts: list[str | None]) -> np.ndarray:
+        """The share of each text's sequences of three bytes that the alphabet has; 1 for texts without any."""
+        total, known = np.zeros(len(texts)), np.zeros(len(texts))
+        for owner, code in grams(texts):
+            whole = code < 0xFE0000
+            np.add.at(total, owner[whole], 1)
+            np.add.at(known, owner[whole & (self._column[code] >= 0)], 1)
+        return np.where(total > 0, known / np.maximum(total, 1), 1.0)
+
+    def recognises(self, texts: list[str | None], least: float) -> np.ndarray:
+        """Whether each text is in one of the languages.
+
+        It is if most of its sequences are familiar, which those of other
+        scripts aren't, and its score reaches ``least``. Short texts score low
+        in any language, so for them any score above 0 will do.
+        """
+        sure = self.predict(texts)[1]
+        short = np.array([len(text or "") < SHORT for text in texts], bool)
+        return (sure > 0) & (short | (sure >= least)) & (self.familiar(texts) >= 0.5)
+
 
 def fit_kernel(held: list[np.ndarray], languages: list[str], landmarks: int = 40, ridge: float = 0.1) -> LanguageModel:
     """Fit on texts given by their distinct sequences.
@@ -142,7 +164,7 @@ def fit_language(docs: DataFrame, learn_from: Column, per_language: int = 400, i
 def identify_language(
     docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang_pred", score_column: str = "score", least: float | None = None
 ) -> DataFrame:
-    """Add each row's language and how sure that is, or with ``least`` keep the rows that reach it, unchanged.
+    """Add each row's language and how sure that is, or with ``least`` keep the rows that the model recognises, unchanged.
 
     Null texts and texts without a letter are ``und`` with score 0. Rows are
     looked at one by one, so repeated rows, null ids and extra columns don't
@@ -154,11 +176,12 @@ def identify_language(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, sure = model.predict(batch.column(names.index(text_column)).to_pylist())
+            texts = batch.column(names.index(text_column)).to_pylist()
             if least is None:
+                languages, sure = model.predict(texts)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(sure)], names=[*names, language_column, score_column])
             else:
-                yield batch.filter(pa.array(sure >= least))
+                yield batch.filter(pa.array(model.recognises(texts, least)))
 
     added = [StructField(language_column, StringType()), StructField(score_column, DoubleType())]
     return docs.mapInArrow(run, docs.schema if least is not None else StructType([*docs.schema.fields, *added]))

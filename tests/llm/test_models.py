@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_unknown_language
 from logloom.llm.language import fit_language, identify_language
 from logloom.llm.language_model import score_documents
 from logloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -86,6 +87,16 @@ def test_language_of_held_out_texts(spark):
     assert {row.lang_pred for row in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_go(spark):
+    rng = random.Random(9)
+    text = lambda sounds, n: " ".join("".join(rng.choice(sounds) for _ in range(3)) for _ in range(n))
+    rows = [(i, text(SOUNDS[language], 12 if i % 10 else 1), language) for i, language in enumerate(list(SOUNDS) * 60)]
+    # Made up for the test: one more invented language, and sentences in other scripts.
+    other = [text(["zyx", "wuv", "pog", "ked"], 12), "Сегодня очень хорошая погода, и мы пошли гулять в парк.", "今日は天気がとても良いので、友達と公園へ行きました。"]
+    docs = spark.createDataFrame([*rows, *((1_000 + i, x, None) for i, x in enumerate(other))], "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in drop_unknown_language(spark, docs, "").collect()) == list(range(180))
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(7)
