@@ -10,8 +10,9 @@ inside an article element stay even if a copy of the article lies next door.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import chain
 
@@ -25,16 +26,27 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next one of their kind begins.
 OPEN_ENDED = frozenset("dd dt li option p td th tr".split())
-#: Elements that never hold a page's own text.
-ASIDE = frozenset("aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style svg template textarea title video".split())
-#: Names in an element's class, id or role that mark what isn't part of the article.
+#: Elements whose content is no running text at all.
+NO_TEXT = frozenset("audio button canvas head iframe math noscript object script select style svg template textarea title video".split())
+#: Elements that hold none of a page's own text, unless they enclose the page.
+ASIDE = NO_TEXT | frozenset("aside dialog footer form menu nav".split())
+#: Whole names in an element's class, id or role that mark what isn't part of the article.
 ASIDE_NAMES = frozenset(
     """ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
     cookies disqus footer gdpr masthead menu menubar nav navbar navigation newsletter notice notification popup promo promotion related replies search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE = frozenset(["article", "main"])
-_NAMES = re.compile(r"[A-Za-z]+")
+
+
+@dataclass(eq=False)
+class Aside:
+    """An element that looks like an aside, while it is open and after."""
+
+    tag: str
+    articles: int  # how many were open where it began
+    depth: int = 1
+    holds_page: bool = False
 
 
 class LineReader(HTMLParser):
@@ -43,53 +55,65 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, bool]] = []
+        self._found: list[tuple[str, bool, tuple[Aside, ...]]] = []
         self._text: list[str] = []
         self._articles = 0
-        self._aside = ""  # the tag of the outermost aside that is open
-        self._depth = 0
+        self._asides: list[Aside] = []  # those that are open, the outermost first
 
     def _break(self) -> None:
         line = " ".join("".join(self._text).split())
         if line:
-            self.lines.append((line, self._articles > 0, bool(self._aside)))
+            self._found.append((line, self._articles > 0, tuple(self._asides)))
         self._text = []
 
+    def _innermost(self, tag: str) -> Aside | None:
+        return next((aside for aside in reversed(self._asides) if aside.tag == tag), None)
+
+    def _end(self, aside: Aside) -> None:
+        del self._asides[self._asides.index(aside) :]
+        self._articles = aside.articles
+
     def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ASIDE or tag == "header" and not self._articles:
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return False
-        return any(name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(_NAMES.findall((value or "").lower())) for name, value in attrs)
+        return any(name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint((value or "").lower().split()) for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._break()
         if tag in VOID:
             return
-        if self._aside == tag and self._depth == 1 and tag in OPEN_ENDED:
+        if tag in OPEN_ENDED and self._asides and self._asides[-1].tag == tag and self._asides[-1].depth == 1:
             self._break()
-            self._aside, self._depth = "", 0
-        if self._aside:
-            self._depth += tag == self._aside
-        elif self._is_aside(tag, attrs):
+            self._end(self._asides[-1])
+        same = self._innermost(tag)
+        if not (self._asides and self._asides[-1].tag in NO_TEXT) and self._is_aside(tag, attrs):
             if tag in INLINE:
                 self._break()
-            self._aside, self._depth = tag, 1
+            self._asides.append(Aside(tag, self._articles))
+        elif same:
+            same.depth += 1
         elif tag in ARTICLE:
             self._articles += 1
+            if tag == "main" or all(aside.tag == "form" for aside in self._asides):
+                for aside in self._asides:
+                    aside.holds_page = aside.tag not in NO_TEXT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE or tag == self._aside:
+        same = self._innermost(tag)
+        if tag not in INLINE or same:
             self._break()
-        if self._aside:
-            self._depth -= tag == self._aside
-            if not self._depth:
-                self._aside = ""
+        if same:
+            same.depth -= 1
+            if not same.depth:
+                self._end(same)
         elif tag in ARTICLE:
-            self._articles = max(0, self._articles - 1)
+            self._articles = max(self._asides[-1].articles if self._asides else 0, self._articles - 1)
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)
@@ -97,6 +121,20 @@ class LineReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._break()
+        if not any(inside and not asides for _, inside, asides in self._found):
+            self._find_wrappers()
+        self.lines = [(line, inside, any(not aside.holds_page for aside in asides)) for line, inside, asides in self._found]
+
+    def _find_wrappers(self) -> None:
+        """Elements with most of the page's text are no asides, if no article lies outside of all asides."""
+        sizes: Counter[Aside] = Counter()
+        total = 0
+        for line, _, asides in self._found:
+            if not any(aside.tag in NO_TEXT for aside in asides):
+                total += len(line)
+                sizes.update(dict.fromkeys(asides, len(line)))
+        for aside, size in sizes.items():
+            aside.holds_page |= 2 * size > total
 
 
 def read_lines(html: str | None) -> list[tuple[str, bool, bool]]:

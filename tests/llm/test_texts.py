@@ -189,6 +189,13 @@ def test_pages_lose_what_neighbours_share(spark):
     assert found == [(1, "First text"), (2, "Second text"), (3, marked), (3, marked), (4, ""), (5, ""), (6, "plain <text")]
 
 
+@pytest.mark.parametrize("wrapper", ["div class='elementor-widget-container'", "div class='layout no-sidebar'", "div class=sidebar", "form"])
+@pytest.mark.parametrize("body", ["article", "main", "div"])
+def test_wrappers_around_the_page_are_no_asides(wrapper, body):
+    page = f"<body><{wrapper}><nav>Menu</nav><{body}><p>A long story of the river</p></{body}><div class=share>Share</div></{wrapper.split()[0]}><footer>End</footer>"
+    assert main_text(read_lines(page), []) == "A long story of the river"
+
+
 def test_copies_of_an_article_are_kept():
     lines = read_lines(TEMPLATE.format("Same text"))
     own = [line for line, _, _ in lines]
