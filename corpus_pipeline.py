@@ -21,7 +21,7 @@ from logloom.sources.tables import read_table
 #: Documents that are toxic with this probability or more go.
 TOXIC = 0.5
 #: Documents go whose best language is less sure than this: null texts, texts without letters, and texts like none of the languages.
-#: Held-out texts score 0.99 and more as a rule and under 0.5 in about one of 500 cases; sentences in other languages score 0.3 to 0.5.
+#: About one of 500 held-out texts scores less; sentences in other languages with Latin letters score 0.3 to 0.5.
 LANGUAGE_SURE = 0.5
 
 
