@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logloom.llm.embeddings import near_duplicate_vectors
 from logloom.llm.language import fit_language, identify_language
 from logloom.llm.language_model import score_documents
+from logloom.llm.mixing import mix_sources
 from logloom.llm.neighbours import nearest_neighbours
 from logloom.llm.packing import pack_documents
 from logloom.llm.pages import extract_text
@@ -96,3 +97,10 @@ def document_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document, learned from four fifths of them."""
     scored = score_documents(read_table(spark, tables, "documents"), fold(5) != 1)
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document a mix of the sources takes, repeats included."""
+    spans = mix_sources(read_table(spark, tables, "documents"))
+    taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("length")).otherwise(0)).alias("taken")
+    return spans.groupBy("doc_id", "size", "source_size", "target").agg(taken)
