@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.llm.divergence import audit_sources
 from logloom.llm.embeddings import near_duplicate_vectors
 from logloom.llm.language import fit_language, identify_language
 from logloom.llm.language_model import score_documents
@@ -104,3 +105,8 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     spans = mix_sources(read_table(spark, tables, "documents"))
     taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("length")).otherwise(0)).alias("taken")
     return spans.groupBy("doc_id", "size", "source_size", "target").agg(taken)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return audit_sources(read_table(spark, tables, "documents"))
