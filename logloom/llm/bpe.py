@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the vocabulary's texts are split before pairs are merged.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -25,10 +28,25 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def encoder(vocabulary: bytes) -> tiktoken.Encoding:
-    """An encoder whose ids are those of the vocabulary file; marker tokens in a text are ordinary text."""
+def encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, as the vocabulary file defines them; a marker token in a text is one id."""
     content = json.loads(vocabulary)
-    markers = {token["content"] for token in content["added_tokens"]}
+    markers = {token["content"]: token["id"] for token in content["added_tokens"]}
     to_byte = _byte_of_character()
     ranks = {bytes(to_byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in markers}
-    return tiktoken.Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The pattern can't be matched against about a million white-space characters in a row.
+            return np.array(thorough_encoder(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def thorough_encoder(vocabulary: bytes) -> Tokenizer:
+    """Gives the same ids for any text, but takes about twice as long."""
+    return Tokenizer.from_str(vocabulary.decode())

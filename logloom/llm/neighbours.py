@@ -21,6 +21,9 @@ from logloom.llm.embeddings import usable
 #: Signs in a hash string.
 DEPTH = 32
 
+#: Different candidates that each query gets at least, or every row if there are fewer.
+LEAST_CANDIDATES = 500
+
 
 class PrefixForest:
     """Sorted hash strings of one block of rows.
@@ -129,7 +132,8 @@ def nearest_neighbours(
                 continue
             ids, vectors, wanted = rows["id"].to_numpy(), np.stack(rows["vector"].to_list()), np.stack(asked["vector"].to_list())
             forest = PrefixForest(vectors, trees, longest, seed)
-            enough = max(neighbours + 1, int(share * len(ids)))
+            # No tree holds a row twice, so this many entries are of enough different rows.
+            enough = max(trees * min(len(ids), max(LEAST_CANDIDATES, neighbours + 1)), int(share * len(ids)))
             for own, query, near in zip(asked["id"], wanted, forest.candidates(wanted, enough)):
                 best, scores = nearest(vectors[near], ids[near], query, own, neighbours)
                 found.append(pd.DataFrame({"query_id": own, "id": best, "score": scores}))

@@ -101,7 +101,7 @@ def pack_documents(
     columns = [id_column, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode_to_numpy
+        encode = encoder(vocabulary)
         sequence = TaskContext.get().partitionId() << 40
         whole: list[tuple] = []
         spans: list[tuple] = []

@@ -11,6 +11,7 @@ import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from logloom.llm.bpe import encoder, read_vocabulary
 from logloom.llm.components import connected_components
 from logloom.llm.packing import fill_windows, pack_documents
 from logloom.llm.pages import common_lines, extract_text, main_text, read_lines
@@ -36,7 +37,6 @@ def vocabulary(name):
 
 def test_packed_pieces_hold_every_token_once(docs):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs, vocabulary("byte_bpe_50k.json"), capacity=64).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for row in rows:
@@ -60,6 +60,12 @@ def test_packed_pieces_hold_every_token_once(docs):
         assert end <= 64
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x" * 2_000_000, "日本" * 100_000, "one<|endoftext|> two"], ids=["spaces", "lines", "letters", "unspaced", "marker"])
+def test_ids_of_long_runs_and_markers_are_the_tokenizers(text):
+    expected = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert encoder(read_vocabulary(vocabulary("byte_bpe_50k.json")))(text).tolist() == expected
+
+
 def test_windows_are_nearly_full():
     lengths = np.random.default_rng(1).integers(1, 513, 600)
     window_of = fill_windows(lengths, 1024)

@@ -70,3 +70,21 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(nothing).count() == 0
     assert nearest_neighbours(nothing, nothing).count() == 0
+
+
+@pytest.mark.parametrize("n, copies", [(2, 1), (20, 1), (100, 1), (40, 10), (1_000, 1)])
+def test_small_tables_give_all_neighbours_due(spark, n, copies):
+    vectors = np.random.default_rng(n).standard_normal((n, 24))
+    vectors = np.repeat(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), copies, axis=0)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = range(0, len(vectors), 20)
+    found = {q: [] for q in asked}
+    for row in nearest_neighbours(table.where("vec_id % 20 = 0"), table).collect():
+        found[row.query_id].append(row.score)
+    due = hit = 0
+    for q in asked:
+        scores = np.sort(np.delete(vectors @ vectors[q], q))[::-1][:20]
+        assert len(found[q]) == len(scores)
+        due += len(scores)
+        hit += sum(score >= scores[-1] - 1e-9 for score in found[q])
+    assert hit >= (0.95 if n > 500 else 1) * due
