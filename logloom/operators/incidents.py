@@ -67,14 +67,17 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
                        normal_marker: str = DEFAULT_NORMAL_MARKER, separator: str = "",
                        carry: Sequence[str] = (), chunk_bits: int = 16,
                        null_keys: bool = False, cls: str | None = None,
-                       carry_last: Sequence[str] = (), text: str = "full") -> DataFrame:
+                       carry_last: Sequence[str] = (), carry_close: Sequence[str] = (),
+                       text: str = "full") -> DataFrame:
     """One row per incident per source, closed or still open.
 
     ``df`` holds ``keys``, the integer ``order`` column and ``line``; rows
     are expected to be unique per (keys, order) unless ``tie`` names a column
     that orders rows sharing an order value (nulls first).  ``carry`` columns
     are taken from the line that opened the incident, as ``first_<name>``,
-    and ``carry_last`` columns from its last line, as ``last_<name>``.
+    and ``carry_last`` columns from its last line, as ``last_<name>``;
+    ``carry_close`` columns come from the normal line that closed it, as
+    ``close_<name>``, and are null while it is open.
     Set ``null_keys`` when a key column may be null (null is then a source
     of its own).  ``cls`` names a column already holding each line's class
     (B, E, N, O); the text of N lines is then not needed and may be null.
@@ -92,7 +95,7 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     okey = F.struct(F.col(order).alias("o"), F.col(tie).alias("t")) if tie else F.col(order)
     given = [cls] if cls else []
     classes = (F.col(cls) if cls else classify_line(F.col(line), tag, error_marker, normal_marker))
-    carried = list(dict.fromkeys([*carry, *carry_last]))
+    carried = [c for c in dict.fromkeys([*carry, *carry_last, *carry_close]) if c != order]
     part = {"full": F.col(line), "start": F.substring(F.col(line), 1, BRIEF_CHARS)}.get(text)
     texts = [part.alias("_part")] if part is not None else []
     if text == "start":
@@ -141,6 +144,8 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     for c in carry_last:
         # The last member line is the same whichever head variant is chosen.
         aggs.append(F.max_by(F.col(c), F.when(member, F.col("_ok"))).alias(f"_z_{c}"))
+    for c in carry_close:
+        aggs.append(F.max(F.when(is_n, F.col(c))).alias(f"_x_{c}"))
     if text != "none":
         part = F.struct(F.col("_ok").alias("k"), F.col("_part").alias("v"), from_e.alias("e"))
         aggs.append(F.sort_array(F.collect_list(F.when(member, part))).alias("_parts"))
@@ -170,13 +175,14 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     cond.append(heads["_chunk"] == prior["_chunk"])
     h = heads.join(prior, cond, "inner").select(heads["*"], prior["_pn"], prior["_pe"])
     was_open = F.col("_pe").isNotNull() & (F.col("_pn").isNull() | (F.col("_pe") > F.col("_pn")))
+    # The head's N line closes an incident only if one is open by then.
+    closes = F.col("_closed") & (was_open | (F.col("_e_n") > 0))
     head_pieces = h.select(
         *keys, "_chunk", F.col("_pn").alias("_seg"),
         F.when(was_open, F.col("_a_start")).otherwise(F.col("_e_start")).alias("_start"),
         "_end",
         F.when(was_open, F.col("_a_n")).otherwise(F.col("_e_n")).alias("_n"),
-        # The head's N line closes an incident only if one is open by then.
-        (F.col("_closed") & (was_open | (F.col("_e_n") > 0))).alias("_closed"),
+        closes.alias("_closed"),
         *([F.when(was_open, F.col("_text"))
            .otherwise(F.expr("substring(_text, _e_at)")).alias("_text")] if text != "none" else []),
         *([F.when(was_open, F.col("_a_chars")).otherwise(F.col("_e_chars")).alias("_chars")]
@@ -184,13 +190,14 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
         *[F.when(was_open, F.col(f"_a_{c}")).otherwise(F.col(f"_e_{c}")).alias(f"_c_{c}")
           for c in carry],
         *[F.col(f"_z_{c}") for c in carry_last],
+        *[F.when(closes, F.col(f"_x_{c}")).alias(f"_x_{c}") for c in carry_close],
     )
     local_pieces = pieces.where(F.col("_seg").isNotNull()).select(
         *keys, "_chunk", "_seg", F.col("_a_start").alias("_start"), "_end",
         F.col("_a_n").alias("_n"), "_closed", *(["_text"] if text != "none" else []),
         *([F.col("_a_chars").alias("_chars")] if text == "start" else []),
         *[F.col(f"_a_{c}").alias(f"_c_{c}") for c in carry],
-        *[F.col(f"_z_{c}") for c in carry_last])
+        *[F.col(f"_z_{c}") for c in carry_last], *[F.col(f"_x_{c}") for c in carry_close])
     # A piece without lines matters only when it closes an incident.
     all_pieces = head_pieces.unionByName(local_pieces).where((F.col("_n") > 0) | F.col("_closed"))
 
@@ -215,6 +222,8 @@ def assemble_incidents(df: DataFrame, keys: Sequence[str] = ("topic", "part_id")
     for c in carry_last:
         final.append(F.max_by(F.col(f"_z_{c}"), F.when(has_lines, F.col("_chunk")))
                      .alias(f"last_{c}"))
+    for c in carry_close:
+        final.append(F.max(f"_x_{c}").alias(f"close_{c}"))
     return all_pieces.groupBy(*keys, "_seg").agg(*final).drop("_seg")
 
 

@@ -105,11 +105,11 @@ def agent_event_ingest_job(spark: SparkSession, root: str) -> DataFrame:
                         "sent_at timestamp, line string")
 
 
-def _capture(spark: SparkSession, root: str, publish_counts: bool) -> StreamPaths:
+def _capture(spark: SparkSession, root: str, publish_counts: bool, **options) -> StreamPaths:
     paths = StreamPaths(run_folder(spark, "error-capture"))
     with state_partitions_per_core(spark):
         run_to_end(SI.capture_incidents(spark, stream_path(root, "log_records"), paths,
-                                        publish_counts=publish_counts))
+                                        publish_counts=publish_counts, **options))
     return paths
 
 
@@ -124,6 +124,25 @@ def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
     return read_latest_batch(spark, paths.output("counts"), SI.COUNT_SCHEMA)
 
 
+def stream_incident_bursts(spark: SparkSession, root: str, delay_s: int = 6 * 3600) -> DataFrame:
+    """Closed incidents and their lines per topic and 10 minutes in which they began.
+
+    Incidents that close more than ``delay_s`` after their window's end, by
+    the latest time in their source so far, change no window: they count in a
+    row of their topic without a ``window_start``.
+    """
+    return SI.incident_bursts(spark, _capture(spark, root, publish_counts=False), delay_s)
+
+
+def incident_alert_job(spark: SparkSession, root: str, alert_after_s: int = SI.ALERT_AFTER_S) -> DataFrame:
+    """Incidents that stay open longer than ``alert_after_s``, closed by now or not.
+
+    The alerts themselves are raised batch by batch, while the incidents are
+    open (``alerts/batch=N`` in the job's folder).
+    """
+    return SI.lasting_incidents(spark, _capture(spark, root, publish_counts=False, alert_after_s=alert_after_s), alert_after_s)
+
+
 # Reference SQL (DuckDB) for the final results of the streaming jobs.
 
 RUNNING_COUNT_JOB_SQL = f"""WITH {duck.DECODED_RECORDS}
@@ -158,3 +177,25 @@ SELECT sha256(topic || ':' || CAST(part_id AS VARCHAR) || ':' || CAST(start_pos
 STREAM_INCIDENT_COUNTS_SQL = f"""WITH {duck.INCIDENTS}
 SELECT topic, count(*) AS n_closed, CAST(sum(n_lines) AS BIGINT) AS n_lines
 FROM summ WHERE closed GROUP BY topic"""
+
+# What incidents last from and to, and how late they close, from all records at once.
+_TIMED_INCIDENTS = f"""{duck.INCIDENTS},
+times AS (SELECT DISTINCT topic, part_id, pos, ts FROM log_records),
+marks AS (SELECT *, max(ts) OVER (PARTITION BY topic, part_id ORDER BY pos) AS watermark FROM times),
+normal AS (SELECT topic, part_id, pos FROM nb WHERE c = 'N'),
+closing AS (SELECT i.topic, i.part_id, i.start_pos, min(n.pos) AS close_pos FROM incidents i
+            JOIN normal n ON n.topic = i.topic AND n.part_id = i.part_id AND n.pos > i.end_pos GROUP BY ALL),
+timed AS (SELECT i.topic, i.part_id, i.start_pos, i.n_lines, o.ts AS opened_at, e.ts AS closed_at, e.watermark
+          FROM incidents i JOIN times o ON o.topic = i.topic AND o.part_id = i.part_id AND o.pos = i.start_pos
+          LEFT JOIN closing c ON c.topic = i.topic AND c.part_id = i.part_id AND c.start_pos = i.start_pos
+          LEFT JOIN marks e ON e.topic = i.topic AND e.part_id = i.part_id AND e.pos = c.close_pos)"""
+
+STREAM_INCIDENT_BURSTS_SQL = f"""WITH {_TIMED_INCIDENTS},
+w AS (SELECT *, time_bucket(INTERVAL 10 MINUTES, opened_at) AS start FROM timed WHERE closed_at IS NOT NULL)
+SELECT topic, CASE WHEN watermark <= start + INTERVAL 370 MINUTES THEN start END AS window_start,
+       count(*) AS n_incidents, CAST(sum(n_lines) AS BIGINT) AS n_lines FROM w GROUP BY ALL"""
+
+INCIDENT_ALERT_JOB_SQL = f"""WITH {_TIMED_INCIDENTS}
+SELECT t.topic, t.part_id, t.start_pos, opened_at, closed_at, line AS first_line
+FROM timed t JOIN dec d ON d.topic = t.topic AND d.part_id = t.part_id AND d.pos = t.start_pos
+WHERE coalesce(closed_at, (SELECT max(ts) FROM log_records)) - opened_at > INTERVAL 1 HOUR"""

@@ -50,6 +50,18 @@ class SpanStore:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "span", "batch").parquet(self.path))
 
+    def replace(self, rows: DataFrame, versions: Sequence[tuple[int, int, int]], chunk_bits: int = 16) -> None:
+        """Write the spans in ``versions``, each under the version given with it: exactly ``rows``, which has nothing else."""
+        marks = self.spark.createDataFrame(versions, "bucket int, span long, batch int")
+        (rows.join(marks, ["bucket", "span"]).unionByName(marks, allowMissingColumns=True)
+         .repartition("bucket", "span", F.shiftright("start_pos", chunk_bits))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "span", "batch").parquet(self.path))
+
+    def read_versions(self, versions: Sequence[tuple[int, int, int]]) -> DataFrame:
+        """The spans under the versions given with them."""
+        return self._read([f"{self.path}/bucket={b}/span={s}/batch={v}" for b, s, v in versions]).where(F.col("topic").isNotNull())
+
     def _read(self, folders: list[str]) -> DataFrame:
         empty = self.spark.createDataFrame([], self.schema)
         if not folders:
