@@ -2,7 +2,9 @@
 
 Each job reads its table in place as a stream, runs until everything that is
 there has been processed, and returns its final result.  State, progress and
-outputs are kept in a fresh folder under the shared folder.
+outputs are kept in ``job_folder``; a job that runs again with the same folder
+goes on where it stopped and reads only what has landed since.  Without one, a
+job begins anew in a folder of its own under the shared folder.
 """
 
 from __future__ import annotations
@@ -27,30 +29,30 @@ RECORD_SCHEMA = ("topic string, part_id int, pos bigint, msg_key binary, msg_val
                  "ts timestamp")
 
 
-def running_count_job(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "running-counts"))
+def running_count_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "running-counts"))
     with state_partitions_per_core(spark):
         run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
 
-def seeded_running_counts(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "seeded-counts"))
+def seeded_running_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "seeded-counts"))
     seeds = read_table(spark, root, "initial_counts")
     with state_partitions_per_core(spark):
         run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths, seeds=seeds, echo=False))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
 
-def batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "batch-counts"))
+def batch_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "batch-counts"))
     with state_partitions_per_core(spark):
         run_to_end(SC.batch_counts(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("batch_counts"), "batch_id bigint, line string, n bigint")
 
 
-def offset_ranges(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "offset-ranges"))
+def offset_ranges(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "offset-ranges"))
     with state_partitions_per_core(spark):
         run_to_end(SC.offset_ranges(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_ranges"),
@@ -58,37 +60,37 @@ def offset_ranges(spark: SparkSession, root: str) -> DataFrame:
                         "until_pos bigint, n_records bigint")
 
 
-def stream_offset_lag(spark: SparkSession, root: str) -> DataFrame:
+def stream_offset_lag(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     """Per batch, topic and partition, how many offsets the stream is behind."""
-    paths = StreamPaths(run_folder(spark, "offset-lag"))
+    paths = StreamPaths(job_folder or run_folder(spark, "offset-lag"))
     with state_partitions_per_core(spark):
         run_to_end(SC.offset_lag(spark, stream_path(root, "log_records"), read_table(spark, root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_lag"), SC.LAG_SCHEMA)
 
 
-def stream_error_key_counts(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "error-key-counts"))
+def stream_error_key_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "error-key-counts"))
     with state_partitions_per_core(spark):
         run_to_end(SC.error_key_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("error_key_counts"), "msg_key string, n bigint")
 
 
-def stream_record_dedup(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "record-dedup"))
+def stream_record_dedup(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "record-dedup"))
     with state_partitions_per_core(spark):
         run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
-def topic_stream(spark: SparkSession, root: str, topics: str = "svc-log,edge-log") -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "topic-stream"))
+def topic_stream(spark: SparkSession, root: str, topics: str = "svc-log,edge-log", job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "topic-stream"))
     with state_partitions_per_core(spark):
         run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths, topics=topics))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
-def line_echo_parse_job(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "echo-parse"))
+def line_echo_parse_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "echo-parse"))
     with state_partitions_per_core(spark):
         run_to_end(SR.echo_parse_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("parsed"),
@@ -96,8 +98,8 @@ def line_echo_parse_job(spark: SparkSession, root: str) -> DataFrame:
                         "log_time string, is_error boolean, content string")
 
 
-def agent_event_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    paths = StreamPaths(run_folder(spark, "agent-ingest"))
+def agent_event_ingest_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    paths = StreamPaths(job_folder or run_folder(spark, "agent-ingest"))
     with state_partitions_per_core(spark):
         run_to_end(SR.agent_event_stream(spark, stream_path(root, "agent_events"), paths))
     return read_batches(spark, paths.output("events"),
@@ -105,42 +107,42 @@ def agent_event_ingest_job(spark: SparkSession, root: str) -> DataFrame:
                         "sent_at timestamp, line string")
 
 
-def _capture(spark: SparkSession, root: str, publish_counts: bool, **options) -> StreamPaths:
-    paths = StreamPaths(run_folder(spark, "error-capture"))
+def _capture(spark: SparkSession, root: str, job_folder: str | None, publish_counts: bool, **options) -> StreamPaths:
+    paths = StreamPaths(job_folder or run_folder(spark, "error-capture"))
     with state_partitions_per_core(spark):
         run_to_end(SI.capture_incidents(spark, stream_path(root, "log_records"), paths,
                                         publish_counts=publish_counts, **options))
     return paths
 
 
-def error_capture_job(spark: SparkSession, root: str) -> DataFrame:
+def error_capture_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     """One stored document per closed error incident of the log stream."""
-    return SI.closed_documents(spark, _capture(spark, root, publish_counts=False))
+    return SI.closed_documents(spark, _capture(spark, root, job_folder, publish_counts=False))
 
 
-def stream_incident_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_incident_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     """Closed error incidents and their lines per topic, kept while the log stream runs."""
-    paths = _capture(spark, root, publish_counts=True)
+    paths = _capture(spark, root, job_folder, publish_counts=True)
     return read_latest_batch(spark, paths.output("counts"), SI.COUNT_SCHEMA)
 
 
-def stream_incident_bursts(spark: SparkSession, root: str, delay_s: int = 6 * 3600) -> DataFrame:
+def stream_incident_bursts(spark: SparkSession, root: str, delay_s: int = 6 * 3600, job_folder: str | None = None) -> DataFrame:
     """Closed incidents and their lines per topic and 10 minutes in which they began.
 
     Incidents that close more than ``delay_s`` after their window's end, by
     the latest time in their source so far, change no window: they count in a
     row of their topic without a ``window_start``.
     """
-    return SI.incident_bursts(spark, _capture(spark, root, publish_counts=False), delay_s)
+    return SI.incident_bursts(spark, _capture(spark, root, job_folder, publish_counts=False), delay_s)
 
 
-def incident_alert_job(spark: SparkSession, root: str, alert_after_s: int = SI.ALERT_AFTER_S) -> DataFrame:
+def incident_alert_job(spark: SparkSession, root: str, alert_after_s: int = SI.ALERT_AFTER_S, job_folder: str | None = None) -> DataFrame:
     """Incidents that stay open longer than ``alert_after_s``, closed by now or not.
 
     The alerts themselves are raised batch by batch, while the incidents are
     open (``alerts/batch=N`` in the job's folder).
     """
-    return SI.lasting_incidents(spark, _capture(spark, root, publish_counts=False, alert_after_s=alert_after_s), alert_after_s)
+    return SI.lasting_incidents(spark, _capture(spark, root, job_folder, publish_counts=False, alert_after_s=alert_after_s), alert_after_s)
 
 
 # Reference SQL (DuckDB) for the final results of the streaming jobs.

@@ -10,13 +10,13 @@ from logloom.sources.relational import poll
 from logloom.sources.tables import read_table
 
 
-def repair_task_poll_job(spark: SparkSession, root: str, mark: int | None = None) -> DataFrame:
+def repair_task_poll_job(spark: SparkSession, root: str, mark: int | None = None, job_folder: str | None = None) -> DataFrame:
     """Rows above the mark, appended to a target table; the mark advances.
 
-    The target table and the stored marks live in a fresh folder under the
-    shared folder.
+    The target table and the stored marks live in ``job_folder``, where the
+    next poll finds them, or else in a fresh folder under the shared folder.
     """
-    base = run_folder(spark, "repair-poll")
+    base = job_folder or run_folder(spark, "repair-poll")
     tasks = read_table(spark, root, "repair_tasks")
     rows, _ = poll(spark, tasks, "task_id", f"{base}/tasks", f"{base}/marks", mark=mark)
     return rows.select(*tasks.columns)
