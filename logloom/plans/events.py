@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import DEFAULT_TAG, is_blank, parse_log_line
 from logloom.operators import incidents as I
+from logloom.operators.sequences import missing_ranges, with_predecessors
+from logloom.session import run_folder
 from logloom.sources.agents import (
     event_digest,
     read_agent_events,
@@ -78,3 +80,26 @@ def event_incidents(spark: SparkSession, root: str, tag: str = DEFAULT_TAG) -> D
     inc = I.assemble_incidents(lines, keys=("host", "file"), order="seq", tag=tag)
     return inc.select("host", "file", F.col("start_pos").alias("start_seq"),
                       F.col("end_pos").alias("end_seq"), "n_lines", "closed", "content")
+
+
+def file_repair_job(spark: SparkSession, root: str, chunk_bits: int = 16, job_folder: str | None = None) -> DataFrame:
+    """Every agent's log files, rebuilt line by line, with the places where lines never arrived.
+
+    One row per host, file and sequence number.  ``prev_seq`` is the number
+    of the line before it, and ``gap_before`` tells that numbers are missing in
+    between.  The job folder also gets two tables to act on: ``missing``, the
+    ranges of numbers to be sent again, and ``set_aside``, the events without
+    host, file or an integer sequence number.
+    """
+    folder = run_folder(spark, "file-repair", job_folder)
+    deliveries = with_entries(read_agent_events(spark, root))
+    typed = typed_events(deliveries, keep=("entries", "body"))
+    usable = F.col("host").isNotNull() & F.col("file").isNotNull() & F.col("seq").isNotNull()
+    typed.where(~usable).select("recv_time", "entries", "body").distinct().write.mode("overwrite").parquet(f"{folder}/set_aside")
+    source = ["host", "file"]
+    lines = with_predecessors(sequenced_lines(typed).checkpoint(), source, "seq", "prev_seq", chunk_bits)
+    gap = F.coalesce(F.col("prev_seq") + 1 < F.col("seq"), F.lit(False))
+    lines.select(*source, "seq", "line", "prev_seq", gap.alias("gap_before")).write.mode("overwrite").parquet(f"{folder}/lines")
+    rebuilt = spark.read.parquet(f"{folder}/lines")
+    missing_ranges(rebuilt, source, "seq", "prev_seq").write.mode("overwrite").parquet(f"{folder}/missing")
+    return rebuilt

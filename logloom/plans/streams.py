@@ -30,14 +30,14 @@ RECORD_SCHEMA = ("topic string, part_id int, pos bigint, msg_key binary, msg_val
 
 
 def running_count_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "running-counts"))
+    paths = StreamPaths(run_folder(spark, "running-counts", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
 
 def seeded_running_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "seeded-counts"))
+    paths = StreamPaths(run_folder(spark, "seeded-counts", job_folder))
     seeds = read_table(spark, root, "initial_counts")
     with state_partitions_per_core(spark):
         run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths, seeds=seeds, echo=False))
@@ -45,14 +45,14 @@ def seeded_running_counts(spark: SparkSession, root: str, job_folder: str | None
 
 
 def batch_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "batch-counts"))
+    paths = StreamPaths(run_folder(spark, "batch-counts", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SC.batch_counts(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("batch_counts"), "batch_id bigint, line string, n bigint")
 
 
 def offset_ranges(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "offset-ranges"))
+    paths = StreamPaths(run_folder(spark, "offset-ranges", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SC.offset_ranges(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_ranges"),
@@ -62,35 +62,35 @@ def offset_ranges(spark: SparkSession, root: str, job_folder: str | None = None)
 
 def stream_offset_lag(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     """Per batch, topic and partition, how many offsets the stream is behind."""
-    paths = StreamPaths(job_folder or run_folder(spark, "offset-lag"))
+    paths = StreamPaths(run_folder(spark, "offset-lag", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SC.offset_lag(spark, stream_path(root, "log_records"), read_table(spark, root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_lag"), SC.LAG_SCHEMA)
 
 
 def stream_error_key_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "error-key-counts"))
+    paths = StreamPaths(run_folder(spark, "error-key-counts", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SC.error_key_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("error_key_counts"), "msg_key string, n bigint")
 
 
 def stream_record_dedup(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "record-dedup"))
+    paths = StreamPaths(run_folder(spark, "record-dedup", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
 def topic_stream(spark: SparkSession, root: str, topics: str = "svc-log,edge-log", job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "topic-stream"))
+    paths = StreamPaths(run_folder(spark, "topic-stream", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths, topics=topics))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
 def line_echo_parse_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "echo-parse"))
+    paths = StreamPaths(run_folder(spark, "echo-parse", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SR.echo_parse_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("parsed"),
@@ -99,7 +99,7 @@ def line_echo_parse_job(spark: SparkSession, root: str, job_folder: str | None =
 
 
 def agent_event_ingest_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
-    paths = StreamPaths(job_folder or run_folder(spark, "agent-ingest"))
+    paths = StreamPaths(run_folder(spark, "agent-ingest", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SR.agent_event_stream(spark, stream_path(root, "agent_events"), paths))
     return read_batches(spark, paths.output("events"),
@@ -108,7 +108,7 @@ def agent_event_ingest_job(spark: SparkSession, root: str, job_folder: str | Non
 
 
 def _capture(spark: SparkSession, root: str, job_folder: str | None, publish_counts: bool, **options) -> StreamPaths:
-    paths = StreamPaths(job_folder or run_folder(spark, "error-capture"))
+    paths = StreamPaths(run_folder(spark, "error-capture", job_folder))
     with state_partitions_per_core(spark):
         run_to_end(SI.capture_incidents(spark, stream_path(root, "log_records"), paths,
                                         publish_counts=publish_counts, **options))

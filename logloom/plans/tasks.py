@@ -16,7 +16,7 @@ def repair_task_poll_job(spark: SparkSession, root: str, mark: int | None = None
     The target table and the stored marks live in ``job_folder``, where the
     next poll finds them, or else in a fresh folder under the shared folder.
     """
-    base = job_folder or run_folder(spark, "repair-poll")
+    base = run_folder(spark, "repair-poll", job_folder)
     tasks = read_table(spark, root, "repair_tasks")
     rows, _ = poll(spark, tasks, "task_id", f"{base}/tasks", f"{base}/marks", mark=mark)
     return rows.select(*tasks.columns)

@@ -66,9 +66,13 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str:
+    """The folder ``chosen`` for a job, or a fresh one under the shared folder for a single run.
+
+    Either way the session has a folder for checkpoints afterwards.
+    """
+    fresh = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return chosen.rstrip("/") if chosen else fresh
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
