@@ -33,3 +33,19 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], order: str, previous: s
     gaps = rows.where(F.col(previous) + 1 < F.col(order))
     missing = F.col(order).cast("decimal(20,0)") - F.col(previous) - 1
     return gaps.select(*keys, (F.col(previous) + 1).alias("first_missing"), (F.col(order) - 1).alias("last_missing"), missing.cast("decimal(20,0)").alias("n_missing"))
+
+
+def running(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, how=F.sum, chunk_bits: int = 16) -> DataFrame:
+    """Add ``how`` (a sum or a maximum) of ``value`` over all earlier rows of the same keys as ``name``; null if there are none.
+
+    ``rows`` has no value of ``order`` twice for the same keys.  As above,
+    rows are added up within chunks, to which the total of all earlier chunks comes.
+    """
+    chunk = F.shiftright(order, chunk_bits).alias("_chunk")
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, chunk).agg(how(value).alias("_past")).withColumn("_past", how("_past").over(before))
+    within = how(value).over(Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    found = rows.select("*", chunk).withColumn("_own", within).join(totals, [*keys, "_chunk"])
+    both = F.array(F.col("_past"), F.col("_own"))
+    joined = F.array_max(both) if how is F.max else F.coalesce(F.col("_past") + F.col("_own"), "_past", "_own")
+    return found.select(*rows.columns, joined.alias(name))

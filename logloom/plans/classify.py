@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import bayes as NB
+from logloom.operators import bayes_upkeep as NU
 from logloom.operators import libsvm as SVM
 from logloom.operators import split as S
 from logloom.plans import duck
 from logloom.session import run_folder
+from logloom.sources.relational import read_mark, write_mark
 from logloom.sources.tables import read_table
 
 SEED = 1234
@@ -113,6 +115,40 @@ def log_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     return NB.accuracy_row(spark, n_train, stored)
 
 
+BLOCK_ACCURACY_SCHEMA = "block bigint, n_lines bigint, n_correct bigint, accuracy double"
+
+
+def classifier_upkeep_job(spark: SparkSession, root: str, block_lines: int = 1_000, job_folder: str | None = None) -> DataFrame:
+    """How well each block of new lines is predicted by a classifier that learned all blocks before it.
+
+    The learned sums stay in the job folder, so a later run with the same
+    folder reads only the blocks after them.  The last block may still grow; it
+    is predicted in every run and learned once a later block has arrived.  Lines
+    come in order of their id: one that turns up in a block learned before is
+    left out.
+    """
+    folder = run_folder(spark, "classifier-upkeep", job_folder)
+    through = read_mark(spark, f"{folder}/learned")
+    block = F.floor(F.col("line_id") / F.lit(block_lines)).cast("long").alias("block")
+    lines = SVM.well_formed(parsed_svm(spark, root)).select(block, "line_id", "label", "indices", "values")
+    learned = spark.createDataFrame([], NU.SUM_SCHEMA)
+    if through is not None:
+        lines = lines.where(F.col("block") > through)
+        learned = spark.read.schema(NU.SUM_SCHEMA).parquet(f"{folder}/sums/through={through}")
+    predictions, sums = NU.predict_then_learn(lines.checkpoint(), learned)
+    at = f"{folder}/accuracy/after={-1 if through is None else through}"
+    NU.block_accuracy(predictions).write.mode("overwrite").parquet(at)
+    last = sums.agg(F.max("block")).first()[0]
+    done = sums.where(F.col("block") < last).agg(F.max("block")).first()[0] if last is not None else None
+    if done is not None:
+        NU.add_sums(learned, sums.where(F.col("block") <= done)).write.mode("overwrite").parquet(f"{folder}/sums/through={done}")
+        write_mark(spark, f"{folder}/learned", done)
+    # A block that was the last one of a run has a newer row from the next run.
+    rows = spark.read.schema(f"{BLOCK_ACCURACY_SCHEMA}, after bigint").parquet(f"{folder}/accuracy")
+    newest = rows.groupBy("block").agg(F.max_by(F.struct("n_lines", "n_correct", "accuracy"), "after").alias("row"))
+    return newest.select("block", "row.*")
+
+
 LANGUAGES = ("de", "en", "es", "fr")
 LETTERS = ("a", "e", "h", "o", "u", "w")
 
