@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import kmeans as KM
 from logloom.operators import kmeans_groups as KG
 from logloom.operators import vectors as V
+from logloom.operators.kmeans_many import fit_many
 from logloom.plans import duck
 from logloom.session import run_folder
 from logloom.sources.tables import read_table
@@ -98,13 +97,8 @@ def kmeans_choose_k(spark: SparkSession, root: str, least: int = 2, most: int =
     """
     prepared = KM.prepare(training_points(spark, root))
     try:
-        def one(k: int) -> tuple:
-            costs, run, centres = KM.best_of_runs(prepared, runs=RUNS, seed=SEED, k=k, max_iter=MAX_ITER)
-            return k, centres, dict(costs)[run], KM.silhouette(prepared, centres)
-
-        # Each fit is a row of small jobs, so several share the cluster.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            fits = list(pool.map(one, range(least, most + 1)))
+        sizes = range(least, most + 1)
+        fits = [(k, m.centres.tolist(), m.cost, m.silhouette) for k, m in zip(sizes, fit_many(prepared, sizes, RUNS, SEED, MAX_ITER))]
     finally:
         prepared.unpersist()
     best = max((f for f in fits if f[3] is not None), key=lambda f: (f[3], -f[0]), default=None)
