@@ -15,6 +15,7 @@ from logloom.plans import duck
 from logloom.session import run_folder
 from logloom.sources.tables import read_table, stream_path
 from logloom.streaming import counts as SC
+from logloom.streaming import floods as SF
 from logloom.streaming import incidents as SI
 from logloom.streaming import records as SR
 from logloom.streaming.runner import (
@@ -145,6 +146,14 @@ def incident_alert_job(spark: SparkSession, root: str, alert_after_s: int = SI.A
     return SI.lasting_incidents(spark, _capture(spark, root, job_folder, publish_counts=False, alert_after_s=alert_after_s), alert_after_s)
 
 
+def message_flood_job(spark: SparkSession, root: str, share: float = 0.01, job_folder: str | None = None) -> DataFrame:
+    """Messages that make up at least ``share`` of their topic's records of a day, with approximate counts."""
+    paths = StreamPaths(run_folder(spark, "message-floods", job_folder))
+    with state_partitions_per_core(spark):
+        run_to_end(SF.watch_messages(spark, stream_path(root, "log_records"), paths, share))
+    return SF.frequent_messages(spark, paths, share)
+
+
 # Reference SQL (DuckDB) for the final results of the streaming jobs.
 
 RUNNING_COUNT_JOB_SQL = f"""WITH {duck.DECODED_RECORDS}

@@ -74,14 +74,10 @@ class CaptureState:
         tables = []
         for name, schema in (("spans", SPAN_SCHEMA), ("open", OPEN_SCHEMA)):
             empty = spark.createDataFrame([], schema)
-            tables.append(empty if batch_id is None else spark.read.schema(schema).parquet(_state_path(paths, name, batch_id)))
+            tables.append(empty if batch_id is None else spark.read.schema(schema).parquet(paths.slot_output(name, batch_id)))
         return CaptureState(*tables)
 
 
-def _state_path(paths: StreamPaths, name: str, batch_id: int) -> str:
-    return f"{paths.output(name)}/slot={batch_id % 2}"
-
-
 def _stores(spark: SparkSession, paths: StreamPaths) -> tuple[SpanStore, SpanStore]:
     return (SpanStore(spark, paths.output("records"), LINE_SCHEMA),
             SpanStore(spark, paths.output("incidents"), DOCUMENT_SCHEMA))
@@ -210,7 +206,7 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
              .union(lasted.join(lasting, key, "left_anti").withColumn("raised", F.lit(False))).coalesce(1)
              .write.mode("overwrite").parquet(paths.batch_output("alerts", batch_id)))
             unclosed = still_open.select(*open_columns).union(fresh.where(~F.col("closed")).select(*open_columns))
-            unclosed.coalesce(1).write.mode("overwrite").parquet(_state_path(paths, "open", batch_id))
+            unclosed.coalesce(1).write.mode("overwrite").parquet(paths.slot_output("open", batch_id))
         finally:
             fresh.unpersist()
 
@@ -225,7 +221,7 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
              .where("n_closed > 0").write.mode("overwrite").parquet(paths.batch_output("counts", batch_id)))
         versions = session.createDataFrame(written, "bucket int, span long, written int")
         (spans.join(versions, ["bucket", "span"], "left").withColumn("version", F.coalesce("written", "version"))
-         .select(*state.spans.columns).coalesce(1).write.mode("overwrite").parquet(_state_path(paths, "spans", batch_id)))
+         .select(*state.spans.columns).coalesce(1).write.mode("overwrite").parquet(paths.slot_output("spans", batch_id)))
         write_mark(session, paths.output("published"), batch_id)
 
     return start_stream(unique_records(lines), handle, paths, trigger)

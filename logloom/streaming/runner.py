@@ -34,6 +34,10 @@ class StreamPaths:
     def batch_output(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id}"
 
+    def slot_output(self, name: str, batch_id: int) -> str:
+        """Where a batch keeps state that the next one replaces: two folders take turns, so the one before it stays whole."""
+        return f"{self.root}/{name}/slot={batch_id % 2}"
+
 
 def start_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                  paths: StreamPaths, trigger: dict | None = None,
