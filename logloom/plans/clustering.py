@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import kmeans as KM
+from logloom.operators import kmeans_drift as KD
 from logloom.operators import kmeans_groups as KG
 from logloom.operators import vectors as V
 from logloom.operators.kmeans_many import fit_many
 from logloom.plans import duck
 from logloom.session import run_folder
+from logloom.sources.relational import read_mark, write_mark
 from logloom.sources.tables import read_table
 
 K = 8
@@ -181,6 +183,45 @@ def kmeans_per_partition(spark: SparkSession, root: str, k: int = K, max_iter: i
     return KG.fit_per_group(points, "file_name", k=k, max_iter=max_iter, seed=seed)
 
 
+SEGMENT_SCHEMA = "file_name string, cluster int, center array<double>, weight double, n_rows bigint, moved double"
+
+
+def segment_drift_job(spark: SparkSession, root: str, keep: float = 0.9, job_folder: str | None = None) -> DataFrame:
+    """How the customer segments move from one training file to the next.
+
+    Files come in order of name.  The first one's rows are fitted; each later
+    file moves the centres once, and what they stood for before counts ``keep``
+    times as much.  Files without valid rows are skipped.  Centres are stored
+    after each file, so a run with the same job folder starts from the last
+    ones and reads only files with a later name.
+    """
+    folder = run_folder(spark, "segment-drift", job_folder)
+    done = read_mark(spark, f"{folder}/done")
+    points = training_points(spark, root).select("file_name", "features")
+    segments: list[KD.Segment] = []
+    if done is not None:
+        last = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments/step={done}").orderBy("cluster").collect()
+        segments = [KD.Segment(list(r["center"]), r["weight"], r["n_rows"]) for r in last]
+        points = points.where(F.col("file_name") > last[0]["file_name"])
+    first = 0 if done is None else done + 1
+    names = [r[0] for r in points.select("file_name").distinct().orderBy("file_name").collect()]
+    # Files are told apart once, so that each step reads its own rows only.
+    steps = spark.createDataFrame(list(enumerate(names, first)), "step int, file_name string")
+    arranged = f"{folder}/points/from={first}"
+    # A file is shared by a few tasks, each of which writes to few steps.
+    (points.join(steps, "file_name").select("step", "features").repartition("step", F.pmod(F.xxhash64("features"), F.lit(16)))
+     .write.mode("overwrite").partitionBy("step").parquet(arranged))
+    for step, name in enumerate(names, first):
+        own = spark.read.schema("features array<double>").parquet(f"{arranged}/step={step}")
+        segments = KD.follow(segments, own, keep) if segments else KD.first_segments(own, K, RUNS, SEED, MAX_ITER)
+        rows = [(name, i, s.center, s.weight, s.n_rows, s.moved) for i, s in enumerate(segments)]
+        spark.createDataFrame(rows, SEGMENT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/segments/step={step}")
+        write_mark(spark, f"{folder}/done", step)
+    if not first and not names:
+        return spark.createDataFrame([], SEGMENT_SCHEMA)
+    return spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments").drop("step")
+
+
 def spend_clustering_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit K-means on the training files, store the centres, score the probes.
 

@@ -61,6 +61,21 @@ def test_polls_return_every_row_once_despite_a_stop(spark, tmp_path, monkeypatch
     assert relational.poll(spark, table(0), "key", str(tmp_path / "a"), str(tmp_path / "b"))[1] is None
 
 
+def test_ranges_cover_each_key_once_without_a_shuffle(spark, tmp_path):
+    keys = [None, *range(100, 400), *range(10**12, 10**12 + 50)]
+    spark.createDataFrame([(key, "x") for key in keys], "key long, note string").write.parquet(str(tmp_path / "rows"))
+    source = spark.read.parquet(str(tmp_path / "rows"))
+    for mark in (None, 99, 250, 10**13):
+        due = [key for key in keys if mark is None or key is not None and key > mark]
+        filters = relational.key_ranges(source, "key", mark, 4)
+        sizes = [source.where(within).count() for within in filters]
+        assert sum(sizes) == len(due) and (not due or len(filters) == 4 and max(sizes) <= len(due) / 3)
+        rows = relational.rows_above(source, "key", mark, 4)
+        assert Counter(r.key for r in rows.collect()) == Counter(due)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and (mark is None or "PushedFilters: [IsNotNull(key), GreaterThan(key" in plan)
+
+
 def test_incidents_are_routed_to_both_stores(spark, sf0001):
     routed = incidents.route_test_production(spark, sf0001, test_topics=("svc-log",)).collect()
     assert {(r.topic == "svc-log", r.destination) for r in routed} == {(True, "test"), (False, "production")}
