@@ -10,6 +10,7 @@ inside an article element stay even if a copy of the article lies next door.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,15 +31,28 @@ OPEN_ENDED = frozenset("dd dt li option p td th tr".split())
 NO_TEXT = frozenset("audio button canvas head iframe math noscript object script select style svg template textarea title video".split())
 #: Elements that hold none of a page's own text, unless they enclose the page.
 ASIDE = NO_TEXT | frozenset("aside dialog footer form menu nav".split())
-#: Whole names in an element's class, id or role that mark what isn't part of the article.
+#: Names in an element's class, id or role that mark what isn't part of the article.
 ASIDE_NAMES = frozenset(
     """ad ads advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
     cookies disqus footer gdpr masthead menu menubar nav navbar navigation newsletter notice notification popup promo promotion related replies search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Of these only whole names count: page builders put "widget" in the names of any element.
+WHOLE_NAMES = frozenset(["widget"])
+#: First words of names that tell what an element lacks or has beside it.
+NOT_ITSELF = frozenset("has no with without".split())
 ARTICLE = frozenset(["article", "main"])
 
 
+def names_aside(names: str | None) -> bool:
+    """Whether any of the names is an aside's, as a whole or by its first or last word, such as ``ad-slot`` or ``site_footer``."""
+    for name in (names or "").lower().split():
+        words = re.split("[-_]+", name)
+        if name in ASIDE_NAMES or words[0] not in NOT_ITSELF and not (ASIDE_NAMES - WHOLE_NAMES).isdisjoint((words[0], words[-1])):
+            return True
+    return False
+
+
 @dataclass(eq=False)
 class Aside:
     """An element that looks like an aside, while it is open and after."""
@@ -55,15 +69,16 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, bool]] = []
-        self._found: list[tuple[str, bool, tuple[Aside, ...]]] = []
+        self._found: list[tuple[str, bool, bool, tuple[Aside, ...]]] = []
         self._text: list[str] = []
         self._articles = 0
+        self._mains = 0
         self._asides: list[Aside] = []  # those that are open, the outermost first
 
     def _break(self) -> None:
         line = " ".join("".join(self._text).split())
         if line:
-            self._found.append((line, self._articles > 0, tuple(self._asides)))
+            self._found.append((line, self._articles > 0, self._mains > 0, tuple(self._asides)))
         self._text = []
 
     def _innermost(self, tag: str) -> Aside | None:
@@ -78,7 +93,7 @@ class LineReader(HTMLParser):
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return False
-        return any(name in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint((value or "").lower().split()) for name, value in attrs)
+        return any(name in ("class", "id", "role") and names_aside(value) for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -97,6 +112,7 @@ class LineReader(HTMLParser):
             same.depth += 1
         elif tag in ARTICLE:
             self._articles += 1
+            self._mains += tag == "main"
             if tag == "main" or all(aside.tag == "form" for aside in self._asides):
                 for aside in self._asides:
                     aside.holds_page = aside.tag not in NO_TEXT
@@ -113,6 +129,7 @@ class LineReader(HTMLParser):
             if not same.depth:
                 self._end(same)
         elif tag in ARTICLE:
+            self._mains = max(0, self._mains - (tag == "main"))
             self._articles = max(self._asides[-1].articles if self._asides else 0, self._articles - 1)
 
     def handle_data(self, data: str) -> None:
@@ -121,15 +138,18 @@ class LineReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._break()
-        if not any(inside and not asides for _, inside, asides in self._found):
+        if not any(inside and not asides for _, inside, _, asides in self._found):
             self._find_wrappers()
-        self.lines = [(line, inside, any(not aside.holds_page for aside in asides)) for line, inside, asides in self._found]
+        lines = [(line, inside, main, any(not aside.holds_page for aside in asides)) for line, inside, main, asides in self._found]
+        # Where the page marks its main part, articles outside of it are teasers of others.
+        has_main = any(main and not aside for _, _, main, aside in lines)
+        self.lines = [(line, main if has_main else inside, aside) for line, inside, main, aside in lines]
 
     def _find_wrappers(self) -> None:
         """Elements with most of the page's text are no asides, if no article lies outside of all asides."""
         sizes: Counter[Aside] = Counter()
         total = 0
-        for line, _, asides in self._found:
+        for line, _, _, asides in self._found:
             if not any(aside.tag in NO_TEXT for aside in asides):
                 total += len(line)
                 sizes.update(dict.fromkeys(asides, len(line)))

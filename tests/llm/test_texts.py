@@ -234,3 +234,15 @@ def test_matrix_has_exact_sums_and_draws_follow_the_law():
 def test_byte_checksums_match(docs):
     row = pack_documents(docs, vocabulary("byte_bpe_50k.json")).where("doc_id = 3").selectExpr("crc32(ids) as crc", "ids").first()
     assert row.crc == zlib.crc32(row.ids)
+
+
+@pytest.mark.parametrize("name", ["ad-slot", "cookie-banner", "comment-list", "newsletter-signup", "related-articles", "site_footer", "Ad"])
+def test_parts_of_an_article_named_as_asides_go(name):
+    page = f"<main><article class='no-sidebar has-comments'><p>One.</p><div class='x {name}'><p>Buy!</p></div><div class='elementor-widget'>Two.</div></article></main>"
+    assert main_text(read_lines(page), []) == "One. Two."
+
+
+def test_teasers_outside_the_main_part_go():
+    page = "<article>Teaser.</article><main><h1>Title</h1><article>Story.</article></main><article>Another.</article>"
+    assert main_text(read_lines(page), []) == "Title Story."
+    assert main_text(read_lines(page.replace("main", "div")), []) == "Teaser. Story. Another."
