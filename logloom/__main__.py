@@ -3,7 +3,7 @@
     python -m logloom <module>.<job> <tables_folder> <output_folder> [--job-folder FOLDER] [--master URL]
 
 ``<module>`` is one of the ``logloom.plans`` modules (``logs``, ``incidents``,
-``events``, ``clustering``, ``classify``, ``tasks``, ``streams``, ``health``, ``fleet``), for example
+``events``, ``clustering``, ``classify``, ``tasks``, ``streams``, ``health``, ``fleet``, ``context``), for example
 ``incidents.assemble_incidents``.  A job that keeps state - one of ``streams``,
 ``tasks.repair_task_poll_job`` or ``health.error_list_job`` - goes on from its last run when it is
 given the same job folder.
@@ -16,7 +16,7 @@ import importlib
 
 from logloom.session import build_session
 
-MODULES = ("logs", "incidents", "events", "clustering", "classify", "tasks", "streams", "health", "fleet")
+MODULES = ("logs", "incidents", "events", "clustering", "classify", "tasks", "streams", "health", "fleet", "context")
 
 
 def resolve(name: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import classify_line
@@ -16,11 +16,21 @@ from logloom.sources.tables import read_table
 TOGETHER_S = 60
 
 
+def unique_lines(spark: SparkSession, root: str, *columns: Column) -> DataFrame:
+    """One row per line of a host: ``host``, ``line_no``, ``at`` (microseconds), ``cls`` and columns made of these and ``line``."""
+    # Copies of a line are equal, so what is made of them is too.
+    lines = read_table(spark, root, "fleet_log").select("host", "line_no", F.unix_micros("ts").alias("at"), "line", classify_line("line").alias("cls"))
+    return lines.select("host", "line_no", "at", "cls", *columns).distinct()
+
+
+def incidents_of(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The incidents of ``unique_lines``, closed or open, without their text."""
+    return I.assemble_incidents(lines.withColumn("line", F.lit(None).cast("string")), keys=("host",), order="line_no", cls="cls", carry=carry, text="none")
+
+
 def host_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Each host's incidents, closed or open: ``host``, ``line_no`` and ``at`` (microseconds) of their first lines."""
-    # Copies of a line are equal, so what is needed of them is too.
-    lines = read_table(spark, root, "fleet_log").select("host", "line_no", F.unix_micros("ts").alias("at"), classify_line("line").alias("cls")).distinct()
-    found = I.assemble_incidents(lines.withColumn("line", F.lit(None).cast("string")), keys=("host",), order="line_no", cls="cls", carry=("at",), text="none")
+    """Each host's incidents: ``host``, ``line_no`` and ``at`` of their first lines."""
+    found = incidents_of(unique_lines(spark, root), carry=("at",))
     return found.select("host", F.col("start_pos").alias("line_no"), F.col("first_at").alias("at"))
 
 
