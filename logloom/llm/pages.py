@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import chain, islice, pairwise
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,7 +167,7 @@ def read_lines(html: str | None) -> list[tuple[str, bool, bool]]:
     return reader.lines
 
 
-def common_lines(a: list[str], b: list[str]) -> list[int]:
+def common_lines(a: list, b: list) -> list[int]:
     """Which lines of ``a`` belong to a longest common subsequence with ``b``.
 
     Lines that the other page lacks are left out first. Each remaining line of
@@ -175,7 +177,7 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     in_a, in_b = set(a), set(b)
     kept = [i for i, line in enumerate(a) if line in in_b]
     b = [line for line in b if line in in_a]
-    places: dict[str, int] = {}
+    places: dict = {}
     for bit, i in enumerate(kept):
         places[a[i]] = places.get(a[i], 0) | 1 << bit
     every = (1 << len(kept)) - 1
@@ -200,59 +202,122 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     return found[::-1]
 
 
-def main_text(lines: list[tuple[str, bool, bool]], neighbours: list[list[str]]) -> str:
-    """Join the lines that are the page's own by one space."""
-    own = [line for line, _, _ in lines]
-    shared: set[int] = set()
+def own_lines(lines: list[tuple[str, bool, bool]]) -> tuple[list[str | None], bool]:
+    """The lines that may be the page's own, None for the others, and whether markup alone tells them.
+
+    It does where an article is marked: then only the article's lines are the page's own.
+    """
+    marked = any(inside and not aside for _, inside, aside in lines)
+    return [None if aside or marked and not inside else line for line, inside, aside in lines], marked
+
+
+def hash_lines(lines: list[tuple[str, bool, bool]]) -> bytes:
+    return np.array([xxhash.xxh3_64_intdigest(line) for line, _, _ in lines], np.uint64).tobytes()
+
+
+def shared_lines(hashes: bytes, neighbours: Iterable[bytes]) -> list[bool]:
+    """For each line of a page whether it is among those that the page has in common with a neighbour."""
+    own = np.frombuffer(hashes, np.uint64).tolist()
+    shared = np.zeros(len(own), bool)
     for other in neighbours:
-        if other != own:  # a copy of the page says nothing about its template
-            shared.update(common_lines(own, other))
-    has_article = any(inside and not aside for _, inside, aside in lines)
-    return " ".join(
-        line for i, (line, inside, aside) in enumerate(lines) if not aside and (inside if has_article else i not in shared)
-    )
+        shared[common_lines(own, np.frombuffer(other, np.uint64).tolist())] = True
+    return shared.tolist()
+
+
+def with_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Each row of a partition between the one before and the one after it, or None at its ends."""
+    before = current = None
+    for after in chain(chain.from_iterable(batch.itertuples(index=False) for batch in batches), [None]):
+        if current is not None:
+            yield before, current, after
+        before, current = current, after
+
+
+def compare_neighbours(pages: DataFrame) -> DataFrame:
+    """Which lines each page shares with the nearest pages on its host, as ``key`` and ``shared``.
+
+    ``pages`` has a page's ``key``, ``host``, ``path``, its lines' ``hashes``,
+    and whether it is ``marked`` and so needs no answer. They are put in
+    order of host and path and split over tasks by ranges of both, so a host with
+    many pages is shared by many tasks. The pages at the ends of the ranges are
+    compared afterwards. Driver and tasks hold one number for each range.
+    """
+    # Stored, so that the ranges stay as they are.
+    ordered = pages.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key").drop("path").checkpoint()
+    ordered = ordered.withColumn("range", F.spark_partition_id())
+    sizes = dict(ordered.groupBy("range").count().sort("range").collect())
+    last_place = {number: 2 * number + (size > 1) for number, size in sizes.items()}
+    following = dict(pairwise(sizes))
+    previous = {after: before for before, after in following.items()}
+
+    def compare(page: tuple, near: Iterable[tuple]) -> tuple[str, list[bool]]:
+        return page.key, shared_lines(page.hashes, [other.hashes for other in near if other.host == page.host])
+
+    def compare_inner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = (compare(page, (before, after)) for before, page, after in with_neighbours(batches) if before and after and not page.marked)
+        while rows := list(islice(found, 1_000)):
+            yield pd.DataFrame(rows, columns=["key", "shared"])
+
+    def find_ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The first and last page of a range, each at a place of its own, together with the pages around them."""
+        rows = []
+        for before, page, after in with_neighbours(batches):
+            if before and after:
+                continue
+            place = last_place[page.range] if before else 2 * page.range
+            rows += [(place, False, page), *((place, True, other) for other in (before, after) if other)]
+            if not before and page.range in previous:
+                rows.append((last_place[previous[page.range]], True, page))
+            if not after and page.range in following:
+                rows.append((2 * following[page.range], True, page))
+        yield pd.DataFrame([(place, near, row.key, row.host, row.marked, row.hashes) for place, near, row in rows], columns=["place", "near", "key", "host", "marked", "hashes"])
+
+    def compare_ends(group: pd.DataFrame) -> pd.DataFrame:
+        (page,) = group[~group["near"]].itertuples(index=False)
+        found = [] if page.marked else [compare(page, group[group["near"]].itertuples(index=False))]
+        return pd.DataFrame(found, columns=["key", "shared"])
+
+    answer = "key string, shared array<boolean>"
+    ends = ordered.mapInPandas(find_ends, "place long, near boolean, key string, host string, marked boolean, hashes binary")
+    return ordered.mapInPandas(compare_inner, answer).union(ends.groupBy("place").applyInPandas(compare_ends, answer))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Each page's id, URL and main ``text``.
 
-    Pages are put in order of host and URL path, split over tasks by ranges
-    of both, so a host with many pages is shared by many tasks. Each page is compared
-    with the one before and the one after it on its host, as far as they lie
-    in the same range.
+    Each page is compared with the one before and the one after it on its
+    host, in order of URL path. Pages of a host with the same html count as one,
+    at the first of their paths. Comparing takes only the hashes of lines; html is
+    read where it is stored.
 
     Pages without html have an empty text. Pages without a URL come from one
-    nameless host. Repeated rows are kept and, being copies, not compared with each
-    other. Other columns are ignored; an empty table gives no rows.
+    nameless host. Repeated rows are kept. Other columns are ignored; an empty
+    table gives no rows.
     """
     kinds = dict(pages.dtypes)
     url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
-    address = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
+    host = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)", 1)
-    ordered = pages.select(
-        F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), F.lower(address).alias("host"), path.alias("path")
+    html = F.coalesce(F.col(html_column), F.lit(""))
+    given = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), path.alias("path"), html.alias("html"))
+    given = given.withColumn("key", F.md5(F.concat("host", F.lit(" "), "html").cast("binary")))
+
+    def hash_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            read = [read_lines(html) for html in batch["html"]]
+            yield batch.drop(columns="html").assign(marked=[own_lines(lines)[1] for lines in read], hashes=[hash_lines(lines) for lines in read])
+
+    def read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            read = [own_lines(read_lines(html)) for html in batch["html"]]
+            # Marked pages look nothing up; keys of their own keep copies of them from meeting in one task.
+            keys = [f"{key} {number}" if marked else key for number, (key, (_, marked)) in enumerate(zip(batch["key"], read))]
+            yield batch[["id", "url"]].assign(key=keys, lines=[lines for lines, _ in read])
+
+    hashed = given.select("key", "host", "path", "html").mapInPandas(hash_pages, "key string, host string, path string, marked boolean, hashes binary")
+    once = hashed.where("length(hashes) > 0").groupBy("key", "host", "marked", "hashes").agg(F.min("path").alias("path"))
+    read = given.select("id", "url", "key", "html").mapInPandas(read_pages, f"id {kinds[id_column]}, url {kinds[url_column]}, key string, lines array<string>")
+    own = F.filter("lines", lambda line, i: ~F.coalesce(F.get("shared", i), F.lit(False)))
+    return read.join(compare_neighbours(once), "key", "left").select(
+        F.col("id").alias(id_column), F.col("url").alias(url_column), F.array_join(own, " ").alias("text")
     )
-    ordered = ordered.repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def read() -> Iterator[tuple]:
-            for batch in batches:
-                for page, url, html, host in zip(batch["id"], batch["url"], batch["html"], batch["host"]):
-                    yield page, url, host, read_lines(html)
-
-        rows: list[tuple] = []
-        before = current = None
-        for after in chain(read(), [None]):
-            if current is not None:
-                near = [[line for line, _, _ in other[3]] for other in (before, after) if other is not None and other[2] == current[2]]
-                rows.append((current[0], current[1], main_text(current[3], near)))
-                if len(rows) >= 1_000:
-                    yield pd.DataFrame(rows, columns=["id", "url", "text"])
-                    rows = []
-            before, current = current, after
-        if rows:
-            yield pd.DataFrame(rows, columns=["id", "url", "text"])
-
-    texts = ordered.select("id", "url", "html", "host").mapInPandas(run, f"id {kinds[id_column]}, url {kinds[url_column]}, text string")
-    return texts.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text")
-

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from logloom.llm.bpe import encoder, read_vocabulary
 from logloom.operators.graph import connected_components
 from logloom.llm.packing import fill_windows, pack_documents
-from logloom.llm.pages import common_lines, extract_text, main_text, read_lines
+from logloom.llm.pages import common_lines, extract_text, own_lines, read_lines
 from logloom.llm.pieces import MARKER, PieceModel, encode_documents
 from logloom.llm.sharding import draw_hypergeometric, matrix_row, shuffle_into_shards
 from logloom.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicates
@@ -181,16 +181,28 @@ MARKED = """<body><nav>Menu</nav><header>Top</header><article><header><h1>A &amp
  three<br>four<div class="ad box">Buy</div><ul><li class=share>Share<li>Item</ul><aside>Side</aside></article><section id="comments"><p>Nice!</section><footer>End"""
 
 
-def test_pages_lose_what_neighbours_share(spark):
-    rows = [(1, "http://h.example/a/1", TEMPLATE.format("First text")), (2, "http://H.example/a/2?x=1", TEMPLATE.format("Second text"))]
-    rows += [(3, "http://other.example/a", MARKED), (4, None, None), (5, None, ""), (6, "not a url", "plain &lt;text"), (3, "http://other.example/a", MARKED)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
+def texts_of(spark, rows, partitions):
+    """Ids and texts of the pages, compared in so many ranges."""
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    for name, value in zip(before, (str(partitions), "false")):
+        spark.conf.set(name, value)
     try:
-        found = sorted((row.page_id, row.text) for row in extract_text(pages).collect())
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        return sorted((row.page_id, row.text) for row in extract_text(pages).collect())
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def text_of(page):
+    return " ".join(line for line in own_lines(read_lines(page))[0] if line)
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 40])
+def test_pages_lose_what_neighbours_share(spark, partitions):
+    rows = [(1, "http://h.example/a/1", TEMPLATE.format("First text")), (2, "http://H.example/a/2?x=1", TEMPLATE.format("Second text"))]
+    rows += [(3, "http://other.example/a", MARKED), (4, None, None), (5, None, ""), (6, "not a url", "plain &lt;text"), (3, "http://other.example/a", MARKED)]
+    found = texts_of(spark, rows, partitions)
     marked = "A & B Onetwo three four Item"
     assert found == [(1, "First text"), (2, "Second text"), (3, marked), (3, marked), (4, ""), (5, ""), (6, "plain <text")]
 
@@ -199,13 +211,21 @@ def test_pages_lose_what_neighbours_share(spark):
 @pytest.mark.parametrize("body", ["article", "main", "div"])
 def test_wrappers_around_the_page_are_no_asides(wrapper, body):
     page = f"<body><{wrapper}><nav>Menu</nav><{body}><p>A long story of the river</p></{body}><div class=share>Share</div></{wrapper.split()[0]}><footer>End</footer>"
-    assert main_text(read_lines(page), []) == "A long story of the river"
+    assert text_of(page) == "A long story of the river"
+
+
+def test_copies_of_an_article_are_kept(spark):
+    rows = [(i, f"http://h.example/{i}", "<nav>Menu</nav><article>Story</article><p>More</p>") for i in range(3)]
+    assert texts_of(spark, rows, 2) == [(i, "Story") for i in range(3)]
+    rows = [(i, f"http://h.example/{i}", TEMPLATE.format("Same text")) for i in range(3)]
+    assert texts_of(spark, rows, 2) == [(i, "Site of things Same text All rights reserved ©") for i in range(3)]
 
 
-def test_copies_of_an_article_are_kept():
-    lines = read_lines(TEMPLATE.format("Same text"))
-    own = [line for line, _, _ in lines]
-    assert main_text(lines, [own]) == "Site of things Same text All rights reserved ©"
+@pytest.mark.parametrize("partitions", [1, 8, 40])
+def test_a_template_goes_from_every_page_whatever_the_ranges(spark, partitions):
+    """Copies, also between different pages, are compared with the next page that differs."""
+    rows = [(i, f"http://h.example/{i:02d}", TEMPLATE.format(f"Text {i // 3 if i < 12 else i}")) for i in range(40)]
+    assert texts_of(spark, rows, partitions) == [(i, f"Text {i // 3 if i < 12 else i}") for i in range(40)]
 
 
 def test_shards_are_even_and_places_have_no_gaps(docs):
@@ -239,10 +259,10 @@ def test_byte_checksums_match(docs):
 @pytest.mark.parametrize("name", ["ad-slot", "cookie-banner", "comment-list", "newsletter-signup", "related-articles", "site_footer", "Ad"])
 def test_parts_of_an_article_named_as_asides_go(name):
     page = f"<main><article class='no-sidebar has-comments'><p>One.</p><div class='x {name}'><p>Buy!</p></div><div class='elementor-widget'>Two.</div></article></main>"
-    assert main_text(read_lines(page), []) == "One. Two."
+    assert text_of(page) == "One. Two."
 
 
 def test_teasers_outside_the_main_part_go():
     page = "<article>Teaser.</article><main><h1>Title</h1><article>Story.</article></main><article>Another.</article>"
-    assert main_text(read_lines(page), []) == "Title Story."
-    assert main_text(read_lines(page.replace("main", "div")), []) == "Teaser. Story. Another."
+    assert text_of(page) == "Title Story."
+    assert text_of(page.replace("main", "div")) == "Teaser. Story. Another."
