@@ -9,6 +9,8 @@ Nothing is joined word by word. Documents are gathered into chunks. Each chunk
 sends its distinct n-grams, as sorted hashes with their counts, to the tasks
 that own a range of hashes; these add up all chunks' counts and answer with
 the totals in the same order. Every document is scored from the answers.
+Messages pass through groups of chunks where there are many chunks, so that
+their number grows with the text and not with its square.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ CHUNK_BYTES = 6_000_000
 #: Bits of a bigram's hash beside those that choose its owner.
 BIGRAM_BITS = 40
 
-_START, _END = np.uint64(1), np.uint64(2)
+_END = np.uint64(2)
 _BLANKS = bytes(32 if 9 <= byte <= 13 else byte for byte in range(256))
 
 
@@ -43,8 +45,8 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed[1:]), f"<u{packed[0]}").astype(np.uint64)
 
 
-def read_tokens(text: bytes, documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every token's hash, its predecessor's and its document's number, for lines of one document each."""
+def read_tokens(text: bytes, documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's hash and its document's number, for lines of one document each."""
     data = np.frombuffer(text, np.uint8)
     lines = np.flatnonzero(data == 10) + 1
     hashes, owners, low = [], [], 0
@@ -56,22 +58,26 @@ def read_tokens(text: bytes, documents: int) -> tuple[np.ndarray, np.ndarray, np
         low = high
     owner = np.concatenate([*owners, np.arange(documents)])
     order = np.argsort(owner, kind="stable")  # puts each document's end after its words
-    word, owner = np.concatenate([*hashes, np.full(documents, _END)])[order], owner[order]
-    before = np.concatenate([[_START], word[:-1]]).astype(np.uint64)
-    before[before == _END] = _START
-    return word, before, owner
+    return np.concatenate([*hashes, np.full(documents, _END)])[order], owner[order]
 
 
 class ChunkGrams:
-    """A chunk's distinct words and bigrams in order of their hashes, and where its tokens have them."""
+    """A chunk's distinct words and bigrams in order of their hashes, and where its tokens have them.
+
+    A document's first word follows the end of the document before it, and the
+    chunk's very first word the chunk's last end. So an end is the context of
+    first words, and a word's count is also its count as a context.
+    """
 
     def __init__(self, text: bytes, documents: int):
-        self.word, before, self.owner = read_tokens(zstandard.decompress(text), documents)
-        self.words, self.at_word = np.unique(self.word, return_inverse=True)
-        self.pairs, self.at_pair = np.unique(mix(before) + self.word, return_inverse=True)
-        # Every word has a successor, so a word's count is its count as a context. A start has as many as there are ends.
-        context = np.where(before == _START, _END, before)
-        self.at_context = np.searchsorted(self.words, context)
+        word, self.owner = read_tokens(zstandard.decompress(text), documents)
+        self.words, self.at_word = np.unique(word, return_inverse=True)
+        self.pairs, self.at_pair = np.unique(mix(np.roll(word, 1)) + word, return_inverse=True)
+
+    def in_own_document(self, at: np.ndarray) -> np.ndarray:
+        """How often each token's n-gram occurs in the token's own document."""
+        _, place, counts = np.unique(self.owner * (int(at.max()) + 1) + at, return_inverse=True, return_counts=True)
+        return counts[place]
 
 
 def gather_chunks(docs: DataFrame, learn_from: Column, id_column: str, text_column: str) -> DataFrame:
@@ -104,8 +110,96 @@ def gather_chunks(docs: DataFrame, learn_from: Column, id_column: str, text_colu
     return rows.mapInPandas(gather, f"chunk long, ids array<{kind}>, learned array<boolean>, text binary")
 
 
-def count_grams(chunks: DataFrame, owner_bits: int) -> DataFrame:
+def deal(keys: np.ndarray, counts: np.ndarray, width: int, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Deal keys of ``width`` bits, in order, by their first ``bits``: the number these make, the keys' other bits and the counts."""
+    rest = np.uint64(width - bits)
+    cuts = np.append(np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << rest), len(keys))
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        own = slice(cuts[part], cuts[part + 1])
+        yield part, pack(np.diff(keys[own] - (np.uint64(part) << rest), prepend=np.uint64(0))), pack(counts[own])
+
+
+def merge_keys(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of several messages, where the messages' keys are among them, and where each message but the first starts."""
+    keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in asked["keys"]]
+    return *np.unique(np.concatenate(keys), return_inverse=True), np.cumsum([len(x) for x in keys])[:-1]
+
+
+def add_counts(asked: pd.DataFrame, at: np.ndarray) -> np.ndarray:
+    return np.bincount(at, np.concatenate([unpack(x) for x in asked["counts"]])).astype(np.int64)
+
+
+def reply(asked: pd.DataFrame, at: np.ndarray, starts: np.ndarray, totals: np.ndarray, tokens: int, types: int) -> pd.DataFrame:
+    """The totals of each message's keys; the first answer also carries how many tokens and types there are."""
+    rows = asked[["owner", "sender", "pair"]].assign(totals=[pack(totals[x]) for x in np.split(at, starts)], tokens=0, types=0)
+    rows.iloc[0, [4, 5]] = [tokens, types]
+    return rows
+
+
+def read_totals(answers: pd.DataFrame, pair: bool) -> np.ndarray:
+    """The totals of a sender's words or bigrams, in order."""
+    return np.concatenate([unpack(x) for x in answers[answers["pair"] == pair].sort_values("owner")["totals"]])
+
+
+MESSAGE = "owner long, sender long, pair boolean, keys binary, counts binary"
+ANSWER = "owner long, sender long, pair boolean, totals binary, tokens long, types long"
+
+
+def answer_messages(asked: DataFrame, senders: int, widths: tuple[int, int], fan_out: int) -> DataFrame:
+    """Answer each message with the total counts of its keys over all senders.
+
+    An owner hears from at most about ``fan_out`` senders. If there are more,
+    groups of that many are merged into one sender each, which asks the owners
+    of smaller ranges and passes the answers on. So the messages grow in
+    proportion to the senders, and each stays as large as before.
+    """
+    if senders <= fan_out:
+
+        def answer(asked: pd.DataFrame) -> pd.DataFrame:
+            answers = []
+            for pair, own in asked.groupby("pair"):
+                _, at, starts = merge_keys(own)
+                totals = add_counts(own, at)
+                answers.append(reply(own, at, starts, totals, *((0, 0) if pair else (totals.sum(), (totals > 0).sum()))))
+            return pd.concat(answers)
+
+        return asked.groupBy("owner").applyInPandas(answer, ANSWER)
+
+    groups = -(-senders // fan_out)
+    bits = owner_bits(groups, fan_out)
+
+    def merge(asked: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for pair, own in asked.groupby("pair"):
+            keys, at, _ = merge_keys(own)
+            for part, *message in deal(keys, add_counts(own, at), widths[pair], bits):
+                rows.append(((int(own["owner"].iloc[0]) << bits) + part, own["group"].iloc[0], pair, *message))
+        return pd.DataFrame(rows, columns=["owner", "sender", "pair", "keys", "counts"])
+
+    def pass_on(asked: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        passed = []
+        for pair, own in asked.groupby("pair"):
+            _, at, starts = merge_keys(own)
+            passed.append(reply(own, at, starts, read_totals(answers, pair), *answers.loc[answers["pair"] == pair, ["tokens", "types"]].sum()))
+        return pd.concat(passed)
+
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("sender"), F.lit(groups))).checkpoint()
+    merged = asked.groupBy("owner", "group").applyInPandas(merge, MESSAGE)
+    answers = answer_messages(merged, groups, (widths[0] - bits, widths[1] - bits), fan_out)
+    asker = answers.withColumn("asker", F.shiftright("owner", bits)).groupBy("asker", "sender")
+    return asked.drop("counts").groupBy("owner", "group").cogroup(asker).applyInPandas(pass_on, ANSWER)
+
+
+def owner_bits(senders: int, fan_out: int) -> int:
+    """As many owners as senders, so that the data of one owner stay as large as those of one sender, but at most ``fan_out``."""
+    return max(3, (min(senders, fan_out) - 1).bit_length())
+
+
+def count_grams(chunks: DataFrame, fan_out: int) -> DataFrame:
     """For every chunk, kind of n-gram and owner, the learned documents' total counts of the chunk's n-grams in order."""
+    senders = chunks.count()
+    bits = owner_bits(senders, fan_out)
+    pair_width = min(64, BIGRAM_BITS + max(bits, senders.bit_length()))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,58 +207,38 @@ def count_grams(chunks: DataFrame, owner_bits: int) -> DataFrame:
                 grams = ChunkGrams(text, len(learned))
                 learn = np.asarray(learned, bool)[grams.owner]
                 rows = []
-                for pair, (keys, at) in enumerate([(grams.words, grams.at_word), (grams.pairs, grams.at_pair)]):
+                for pair, keys, at, width in [(False, grams.words, grams.at_word, 64), (True, grams.pairs >> np.uint64(64 - pair_width), grams.at_pair, pair_width)]:
                     counts = np.bincount(at[learn], minlength=len(keys))
-                    cuts = np.searchsorted(keys >> np.uint64(64 - owner_bits), np.arange((1 << owner_bits) + 1, dtype=np.uint64))
-                    keys = keys << np.uint64(owner_bits)
-                    if pair:
-                        keys = keys >> np.uint64(64 - BIGRAM_BITS)
-                    for owner in np.flatnonzero(np.diff(cuts)).tolist():
-                        own = slice(cuts[owner], cuts[owner + 1])
-                        rows.append((owner, bool(pair), chunk, pack(np.diff(keys[own], prepend=np.uint64(0))), pack(counts[own])))
-                yield pd.DataFrame(rows, columns=["owner", "pair", "chunk", "keys", "counts"])
-
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        answers = []
-        for pair, own in asked.groupby("pair"):
-            keys = [np.cumsum(unpack(x), dtype=np.uint64) for x in own["keys"]]
-            _, at = np.unique(np.concatenate(keys), return_inverse=True)
-            totals = np.bincount(at, np.concatenate([unpack(x) for x in own["counts"]])).astype(np.int64)
-            cuts = np.cumsum([len(x) for x in keys])[:-1]
-            rows = own[["chunk", "pair", "owner"]].assign(totals=[pack(totals[x]) for x in np.split(at, cuts)], tokens=0, types=0)
-            if not pair:
-                rows.iloc[0, [4, 5]] = [totals.sum(), (totals > 0).sum()]
-            answers.append(rows)
-        return pd.concat(answers)
+                    rows += [(owner, chunk, pair, *message) for owner, *message in deal(keys, counts, width, bits)]
+                yield pd.DataFrame(rows, columns=["owner", "sender", "pair", "keys", "counts"])
 
-    asked = chunks.select("chunk", "learned", "text").mapInPandas(ask, "owner int, pair boolean, chunk long, keys binary, counts binary")
-    return asked.groupBy("owner").applyInPandas(answer, "chunk long, pair boolean, owner int, totals binary, tokens long, types long")
+    asked = chunks.select("chunk", "learned", "text").mapInPandas(ask, MESSAGE)
+    return answer_messages(asked, senders, (64 - bits, pair_width - bits), fan_out)
 
 
-def read_totals(answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A chunk's totals for its words and for its bigrams."""
-    answers = answers.sort_values(["pair", "owner"])
-    return tuple(np.concatenate([unpack(x) for x in answers["totals"][answers["pair"] == pair]]).astype(np.float64) for pair in (False, True))
+def bucket_of(context: np.ndarray) -> np.ndarray:
+    """The frequency bucket of contexts: 0 if never seen, then one for each power of two."""
+    return np.where(context > 0, np.floor(np.log2(np.maximum(context, 1))) + 1, 0).astype(np.int64)
 
 
-def estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, tokens: float, types: int) -> tuple[np.ndarray, np.ndarray]:
-    """The context's frequency bucket and the three estimates of each token's probability."""
-    bucket = np.where(context > 0, np.floor(np.log2(np.maximum(context, 1))) + 1, 0).astype(np.int64)
-    each = np.stack([pair / np.maximum(context, 1), word / max(tokens, 1), np.full(len(word), 1 / (types + 1))], axis=1)
-    return bucket, each
+def quarter_steps(values: np.ndarray) -> np.ndarray:
+    """Values of 1 and more in quarter powers of two; -1 for others."""
+    return np.where(values >= 1, np.round(4 * np.log2(np.maximum(values, 1))), -1).astype(np.int64)
 
 
-def learn_mixture(evidence: pd.DataFrame, types: int, rounds: int = 100) -> np.ndarray:
+def learn_mixture(evidence: pd.DataFrame, tokens: int, types: int, rounds: int = 100) -> np.ndarray:
     """Each bucket's weights of the three estimates, by expectation-maximisation.
 
-    ``evidence`` counts deleted tokens (``n``) by bucket and by both estimates
-    on a scale of quarter powers of two, with -1 for zero.
+    ``evidence`` counts deleted tokens (``n``) by bucket, by the bigram's
+    estimate (``pair``, in quarter powers of one half) and by the word's count
+    among ``tokens`` (``word``, in quarter powers of two), with -1 for zero.
     """
     weights = np.full((65, 3), [0.0, 0.0, 1.0])
     if not len(evidence):
         return weights
     own, n = evidence["bucket"].to_numpy(), evidence["n"].to_numpy(np.float64)
-    each = np.stack([*(np.where(evidence[x] < 0, 0.0, 2.0 ** (-evidence[x].to_numpy() / 4)) for x in ("pair", "word")), np.full(len(n), 1 / (types + 1))], axis=1)
+    pair, word = (evidence[x].to_numpy(np.float64) for x in ("pair", "word"))
+    each = np.stack([np.where(pair < 0, 0, 2 ** (-pair / 4)), np.where(word < 0, 0, 2 ** (word / 4)) / max(tokens, 1), np.full(len(n), 1 / (types + 1))], axis=1)
     total = np.bincount(own, n, 65)
     weights[:] = 1 / 3
     for _ in range(rounds):
@@ -176,7 +250,7 @@ def learn_mixture(evidence: pd.DataFrame, types: int, rounds: int = 100) -> np.n
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text", fan_out: int = 256) -> DataFrame:
     """Learn from the rows that ``learn_from`` holds for and score all of them.
 
     Returns each row's id, its ``n_tokens`` (words, in lower case as to A-Z,
@@ -187,52 +261,54 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     Null and blank texts are an end alone. Repeated rows and null ids are
     learned from and scored like any other row; other columns are ignored. Without
     any learned row all words are equally likely. An empty table gives no rows.
+
+    ``fan_out`` bounds how many messages a task of the count sends and gets
+    for each chunk of text, see ``answer_messages``; results don't depend on it.
     """
     kind = dict(docs.dtypes)[id_column]
     chunks = gather_chunks(docs, learn_from, id_column, text_column).checkpoint()
-    # As many owners as chunks, so that the data of one owner stay as large as those of one chunk.
-    owner_bits = max(3, (chunks.count() - 1).bit_length())
-    answers = count_grams(chunks, owner_bits).checkpoint()
-    tokens, types = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
 
-    def weigh(chunk: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        """Count the learned tokens' estimates without what their own documents add."""
+    def combine(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """Put the totals beside the chunk's text, and count the learned tokens' estimates without what their own documents add."""
+        words, pairs = (read_totals(answers, pair) for pair in (False, True))
         learned = np.asarray(chunk["learned"].iloc[0], bool)
         grams = ChunkGrams(chunk["text"].iloc[0], len(learned))
-        words, pairs = read_totals(own)
         use = learned[grams.owner]
-
-        def deleted(totals: np.ndarray, at: np.ndarray, inside: np.ndarray) -> np.ndarray:
-            """Totals at each token less the occurrences among ``inside`` in its own document."""
-            place = grams.owner * len(totals)
-            keys, counts = np.unique(place + inside, return_counts=True)
-            found = np.minimum(np.searchsorted(keys, place + at), len(keys) - 1)
-            return totals[at] - np.where(keys[found] == place + at, counts[found], 0)
-
-        pair, context, word = deleted(pairs, grams.at_pair, grams.at_pair), deleted(words, grams.at_context, grams.at_word), deleted(words, grams.at_word, grams.at_word)
-        bucket, each = estimates(pair[use], context[use], word[use], tokens, types)
-        with np.errstate(divide="ignore"):
-            steps = np.where(each > 0, np.round(-4 * np.log2(each)), -1).astype(np.int64)
-        return pd.DataFrame({"bucket": bucket, "pair": steps[:, 0], "word": steps[:, 1], "n": 1}).groupby(["bucket", "pair", "word"], as_index=False).sum()
-
-    evidence = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(weigh, "bucket int, pair int, word int, n long")
+        own_word = grams.in_own_document(grams.at_word)
+        word = words.astype(np.int64)[grams.at_word] - own_word
+        pair = (pairs.astype(np.int64)[grams.at_pair] - grams.in_own_document(grams.at_pair))[use]
+        # A token's context is the token before it; ends are contexts of documents that have one end each.
+        context, word = np.roll(word, 1)[use], word[use]
+        inverse = np.where(pair > 0, context / np.maximum(pair, 1), 0)
+        steps = pd.DataFrame({"bucket": bucket_of(context), "pair": quarter_steps(inverse), "word": quarter_steps(word)})
+        evidence = steps.value_counts(sort=False).reset_index(name="n").to_dict("records")
+        tokens, types = answers[["tokens", "types"]].sum()
+        return chunk[["ids", "text"]].assign(words=pack(words), pairs=pack(pairs), tokens=tokens, types=types, evidence=[evidence])
+
+    # The totals meet the texts once; both the mixture and the scores are made from the result.
+    combined = chunks.groupBy("chunk").cogroup(count_grams(chunks, fan_out).groupBy("sender")).applyInPandas(
+        combine, f"ids array<{kind}>, text binary, words binary, pairs binary, tokens long, types long, evidence array<struct<bucket: int, pair: int, word: int, n: long>>"
+    ).checkpoint()
+    tokens, types = (x or 0 for x in combined.agg(F.sum("tokens"), F.sum("types")).first())
     # Buckets and steps are few, whatever the size of the corpus.
-    weights = learn_mixture(evidence.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas(), types)
-
-    def score(chunk: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        ids = chunk["ids"].iloc[0]
-        grams = ChunkGrams(chunk["text"].iloc[0], len(ids))
-        words, pairs = read_totals(own)
-        word = words[grams.at_word]
-        bucket, each = estimates(pairs[grams.at_pair], words[grams.at_context], word, tokens, types)
-        model = np.log10((weights[bucket] * each).sum(axis=1))
-        base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
-        total = lambda values: np.bincount(grams.owner, values, len(ids))
-        return pd.DataFrame(
-            {"id": ids, "n_tokens": total(None), "n_known": total(word > 0).astype(np.int64), "train_tokens": tokens, "base_score": total(base), "score": total(model)}
-        )
-
-    scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+    evidence = combined.select(F.inline("evidence")).groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    weights = learn_mixture(evidence, tokens, types)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, text, words, pairs in zip(batch["ids"], batch["text"], batch["words"], batch["pairs"]):
+                grams = ChunkGrams(text, len(ids))
+                word, pair = unpack(words)[grams.at_word].astype(np.float64), unpack(pairs)[grams.at_pair].astype(np.float64)
+                context = np.roll(word, 1)
+                mixed = weights[bucket_of(context)].T
+                model = np.log10(mixed[0] * pair / np.maximum(context, 1) + mixed[1] * word / max(tokens, 1) + mixed[2] / (types + 1))
+                base = np.log10((word + 0.5) / (tokens + 0.5 * (types + 1)))
+                total = lambda values: np.bincount(grams.owner, values, len(ids))
+                yield pd.DataFrame(
+                    {"id": ids, "n_tokens": total(None), "n_known": total(word > 0).astype(np.int64), "train_tokens": tokens, "base_score": total(base), "score": total(model)}
+                )
+
+    scored = combined.select("ids", "text", "words", "pairs").mapInPandas(
         score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", id_column)

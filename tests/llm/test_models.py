@@ -133,6 +133,43 @@ def test_language_model_is_the_same_however_documents_are_dealt(corpus):
     assert np.allclose(few, many)
 
 
+def test_language_model_is_the_same_when_messages_pass_through_groups(corpus):
+    learn = F.col("doc_id") % 5 != 1
+    dealt = corpus.repartition(14)
+    rows = lambda scored: sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6)) for r in scored.collect())
+    assert rows(score_documents(dealt, learn, fan_out=4)) == rows(score_documents(dealt, learn))
+
+
+def test_language_model_scores_match_a_plain_mixture(corpus):
+    rows = [(row.doc_id, [None, *(row.text or "").lower().split(), None]) for row in corpus.collect()]
+    grams = lambda words: Counter(zip(words, words[1:]))
+    alone = lambda words: Counter(words[1:])
+    learned = [words for doc, words in rows if doc is not None and doc % 5 != 1]
+    pairs, single = sum(map(grams, learned), Counter()), sum(map(alone, learned), Counter())
+    total, types = sum(single.values()), len(single)
+
+    def token(before, word, less_pairs, less):
+        """The context's bucket and the estimates, without the counts to leave out."""
+        context = single[before] - less[before]
+        return context.bit_length(), np.array([(pairs[before, word] - less_pairs[before, word]) / max(context, 1), (single[word] - less[word]) / total, 1 / (types + 1)])
+
+    deleted = [token(*pair, grams(words), alone(words)) for words in learned for pair in zip(words, words[1:])]
+    bucket, each = np.array([b for b, _ in deleted]), np.stack([e for _, e in deleted])
+    weights = np.full((65, 3), 1 / 3)
+    for _ in range(100):
+        shares = weights[bucket] * each
+        shares /= shares.sum(axis=1, keepdims=True)
+        prior = 10 * (shares.sum(axis=0) + 1) / (len(shares) + 3)
+        weights = np.stack([(shares[bucket == b].sum(axis=0) + prior) / ((bucket == b).sum() + 10) for b in range(65)])
+    expected = []
+    for _, words in rows:
+        found = [token(*pair, Counter(), Counter()) for pair in zip(words, words[1:])]
+        expected.append(sum(math.log10(weights[b] @ e) for b, e in found))
+    scores = [row.score for row in score_documents(corpus, F.col("doc_id") % 5 != 1).collect()]
+    # The mixture is learned from rounded estimates.
+    assert np.allclose(sorted(scores), sorted(expected), rtol=0.01)
+
+
 def test_language_model_without_learned_rows(corpus):
     assert all(row.n_known == 0 and row.score == 0 for row in score_documents(corpus, F.lit(False)).collect())
     assert score_documents(corpus.limit(0), F.lit(True)).count() == 0
