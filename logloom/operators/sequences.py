@@ -49,3 +49,15 @@ def running(rows: DataFrame, keys: Sequence[str], order: str, value: str, name:
     both = F.array(F.col("_past"), F.col("_own"))
     joined = F.array_max(both) if how is F.max else F.coalesce(F.col("_past") + F.col("_own"), "_past", "_own")
     return found.select(*rows.columns, joined.alias(name))
+
+
+def uncovered_ranges(ranges: DataFrame, covers: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    """The ranges (``first`` to ``last``) that don't lie wholly within a range of ``covers`` with the same keys.
+
+    A range lies within another exactly if one that starts no later ends no
+    earlier, so one running maximum answers for all of them.  ``ranges`` has no start twice.
+    """
+    ends = ranges.select(*keys, first, F.lit(None).cast("long").alias("_end")).unionByName(covers.select(*keys, first, F.col(last).alias("_end")))
+    reach = running(ends.groupBy(*keys, first).agg(F.max("_end").alias("_end")), keys, first, "_end", "_reach", F.max)
+    found = reach.select(*keys, first, F.greatest("_end", "_reach").alias("_covered"))
+    return ranges.join(found, [*keys, first]).where(F.col("_covered").isNull() | (F.col("_covered") < F.col(last))).select(*ranges.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import DEFAULT_TAG, is_blank, parse_log_line
 from logloom.operators import incidents as I
-from logloom.operators.sequences import missing_ranges, with_predecessors
+from logloom.operators.sequences import missing_ranges, uncovered_ranges, with_predecessors
 from logloom.session import run_folder
 from logloom.sources.agents import (
     event_digest,
@@ -16,6 +16,7 @@ from logloom.sources.agents import (
     unique_events,
     with_entries,
 )
+from logloom.sources.tables import list_numbered, read_table
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +104,28 @@ def file_repair_job(spark: SparkSession, root: str, chunk_bits: int = 16, job_fo
     rebuilt = spark.read.parquet(f"{folder}/lines")
     missing_ranges(rebuilt, source, "seq", "prev_seq").write.mode("overwrite").parquet(f"{folder}/missing")
     return rebuilt
+
+
+def resend_requests(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
+    """One request per host and file to send its missing lines again.
+
+    The ranges of numbers to send are stored under ``requested`` in the job
+    folder.  A later run with the same folder asks only for what isn't there
+    yet, so lines that never arrive are asked for once.  Files that a queued or
+    running repair task is busy with are left to that task; what they still
+    lack after it is asked for by the next run.
+    """
+    folder = run_folder(spark, "resend-requests", job_folder)
+    file_repair_job(spark, root, job_folder=f"{folder}/files")
+    missing = spark.read.parquet(f"{folder}/files/missing")
+    busy = read_table(spark, root, "repair_tasks").where(F.lower(F.trim("status")).isin("queued", "running"))
+    missing = missing.join(busy.select("host", F.col("file_path").alias("file")).distinct(), ["host", "file"], "left_anti")
+    runs = list_numbered(spark, f"{folder}/requested", "run")
+    if runs:
+        asked = spark.read.schema(missing.schema).parquet(*[f"{folder}/requested/run={run}" for run in runs])
+        missing = uncovered_ranges(missing, asked, ["host", "file"], "first_missing", "last_missing")
+    at = f"{folder}/requested/run={max(runs, default=0) + 1}"
+    missing.write.parquet(at)
+    return spark.read.parquet(at).groupBy("host", "file").agg(
+        F.min("first_missing").alias("first_missing"), F.max("last_missing").alias("last_missing"),
+        F.count("*").alias("n_ranges"), F.sum("n_missing").cast("decimal(20,0)").alias("n_missing"))
