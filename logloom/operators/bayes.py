@@ -27,10 +27,15 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import double_array
 
 MODEL_SCHEMA = "label double, n_c bigint, pi double, theta array<double>"
-# Largest model (labels x features) inlined into the scoring expression.
+# Largest model (labels x features) inlined into the scoring expression;
+# ``logloom.operators.bayes_table`` fits and applies wider ones.
 MAX_INLINE_MODEL_VALUES = 2_000_000
 
 
+class ModelTooWide(ValueError):
+    """The model has too many values to be written into an expression."""
+
+
 Params = list[tuple[float, int, float, list[float]]]  # (label, n_c, pi, theta) by label
 
 
@@ -56,7 +61,7 @@ def fit_params(rows: DataFrame, num_features: int | None = None, smoothing: floa
                 F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("rows"))
            .limit(2 * MAX_INLINE_MODEL_VALUES + 1).collect())
     if len(agg) > 2 * MAX_INLINE_MODEL_VALUES:
-        raise ValueError(f"a model of more than {MAX_INLINE_MODEL_VALUES} values is too large")
+        raise ModelTooWide(f"a model of more than {MAX_INLINE_MODEL_VALUES} values is too large")
     d = num_features
     if d is None:
         d = max((r["j"] for r in agg if r["j"] is not None), default=0)
@@ -71,7 +76,7 @@ def fit_params(rows: DataFrame, num_features: int | None = None, smoothing: floa
             sums.setdefault(r["_label"], {})[int(r["j"])] = r["s"]
     n_labels = len(counts)
     if n_labels * d > MAX_INLINE_MODEL_VALUES:
-        raise ValueError(f"model of {n_labels} x {d} values is too large")
+        raise ModelTooWide(f"model of {n_labels} x {d} values is too large")
     n_total = sum(counts.values())
     a = float(smoothing)
     params: Params = []
@@ -101,7 +106,7 @@ def load_model(model: DataFrame) -> Params:
     """Model table to parameters, after a size check."""
     n, width = model.select(F.count(F.lit(1)), F.max(F.size("theta"))).first()
     if n and n * (width or 0) > MAX_INLINE_MODEL_VALUES:
-        raise ValueError("model too large to inline")
+        raise ModelTooWide("model too large to inline")
     return [(r["label"], r["n_c"], r["pi"], list(r["theta"]))
             for r in model.orderBy("label").collect()]
 
@@ -127,15 +132,18 @@ def predict(df: DataFrame, model: DataFrame | Params, indices: str = "indices",
     projection: no join, no shuffle.
     """
     params = load_model(model) if isinstance(model, DataFrame) else model
-    labels = double_array([p[0] for p in params])
     raw = raw_scores(params, F.col(indices), F.col(values))
+    return with_prediction(df.withColumn("raw", raw), [p[0] for p in params])
+
+
+def with_prediction(scored: DataFrame, labels: list[float]) -> DataFrame:
+    """Add ``probability`` and ``prediction`` to rows with the ``raw`` score of each label."""
     top = F.array_max(F.col("raw"))
     shifted = F.transform(F.col("raw"), lambda r: F.exp(r - top))
     total = F.aggregate(shifted, F.lit(0.0), lambda acc, x: acc + x)
-    return (df.withColumn("raw", raw)
-            .withColumn("probability", F.transform(shifted, lambda x: x / total))
+    return (scored.withColumn("probability", F.transform(shifted, lambda x: x / total))
             .withColumn("prediction",
-                        F.element_at(labels, F.array_position(F.col("raw"), top).cast("int"))))
+                        F.element_at(double_array(labels), F.array_position(F.col("raw"), top).cast("int"))))
 
 
 def confusion(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import bayes as NB
+from logloom.operators import bayes_table as NT
 from logloom.operators import bayes_upkeep as NU
 from logloom.operators import libsvm as SVM
 from logloom.operators import split as S
@@ -54,21 +57,34 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
                                                    "is_train")
 
 
-def _fit(spark: SparkSession, root: str) -> tuple[DataFrame, NB.Params]:
+@dataclass
+class Fitted:
+    """A fitted classifier: its training lines, its parameters as a table and its predictions for the test lines."""
+
+    n_train: int
+    model: DataFrame
+    predictions: DataFrame
+
+
+def _fit(spark: SparkSession, root: str) -> Fitted:
+    """Fit on the training lines, with the model in the scoring expression or, if it is too wide for that, in a table."""
     rows = _labelled(spark, root)
-    params, _ = NB.fit_params(rows, train="is_train")
-    return rows, params
+    test = rows.where(~F.col("is_train"))
+    try:
+        params, _ = NB.fit_params(rows, train="is_train")
+    except NB.ModelTooWide:
+        wide = NT.fit(rows, "is_train")
+        return Fitted(sum(n for _, n, _ in wide.labels), NT.model_table(wide), NT.predict(test, wide, "line_id"))
+    return Fitted(sum(p[1] for p in params), NB.model_table(spark, params), NB.predict(test, params))
 
 
 def naive_bayes_fit(spark: SparkSession, root: str) -> DataFrame:
     """Log priors and log likelihoods per label, fitted on training lines."""
-    _, params = _fit(spark, root)
-    return NB.model_table(spark, params)
+    return _fit(spark, root).model
 
 
 def _predictions(spark: SparkSession, root: str) -> DataFrame:
-    rows, params = _fit(spark, root)
-    return NB.predict(rows.where(~F.col("is_train")), params)
+    return _fit(spark, root).predictions
 
 
 def naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
@@ -103,16 +119,14 @@ def log_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "log-classifier")
     parsed.where(~F.col("reason").isin("ok", "empty", "comment")).select("line_id", "line", "reason") \
         .write.parquet(f"{out}/quarantine")
-    rows, params = _fit(spark, root)
-    NB.model_table(spark, params).write.parquet(f"{out}/model")
-    n_train = sum(p[1] for p in params)
-    pred = NB.predict(rows.where(~F.col("is_train")), params) \
-        .select("line_id", "label", "raw", "probability", "prediction")
+    fitted = _fit(spark, root)
+    fitted.model.write.parquet(f"{out}/model")
+    pred = fitted.predictions.select("line_id", "label", "raw", "probability", "prediction")
     pred.write.parquet(f"{out}/predictions")
     stored = spark.read.parquet(f"{out}/predictions")
     (stored.select("line_id", "label", "prediction").orderBy("line_id").limit(PREVIEW_ROWS)
      .write.parquet(f"{out}/preview"))
-    return NB.accuracy_row(spark, n_train, stored)
+    return NB.accuracy_row(spark, fitted.n_train, stored)
 
 
 BLOCK_ACCURACY_SCHEMA = "block bigint, n_lines bigint, n_correct bigint, accuracy double"
