@@ -28,8 +28,10 @@ from logloom.llm.hashing import SpanHashes, mix, word_spans
 
 #: Bytes of text in a chunk.
 CHUNK_BYTES = 6_000_000
-#: Bits of a bigram's hash beside those that choose its owner.
-BIGRAM_BITS = 40
+#: Bits of a bigram's hash beside those that choose its owner. Of an owner's million bigrams, one in 70,000 shares them with another.
+BIGRAM_BITS = 36
+#: Steps of an estimate are below this.
+STEPS = 1_000
 
 _END = np.uint64(2)
 _BLANKS = bytes(32 if 9 <= byte <= 13 else byte for byte in range(256))
@@ -92,7 +94,7 @@ def gather_chunks(docs: DataFrame, learn_from: Column, id_column: str, text_colu
         size = 0
 
         def chunk() -> pd.DataFrame:
-            return pd.DataFrame({"chunk": [number], "ids": [ids], "learned": [learned], "text": [zstandard.compress(b"".join(texts), 3)]})
+            return pd.DataFrame({"chunk": [number], "ids": [ids], "learned": [learned], "text": [zstandard.compress(b"".join(texts), 5)]})
 
         for batch in batches:
             for doc, learn, text in zip(batch["id"].astype(object), batch["learn"], batch["text"]):
@@ -280,18 +282,19 @@ def score_documents(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
         # A token's context is the token before it; ends are contexts of documents that have one end each.
         context, word = np.roll(word, 1)[use], word[use]
         inverse = np.where(pair > 0, context / np.maximum(pair, 1), 0)
-        steps = pd.DataFrame({"bucket": bucket_of(context), "pair": quarter_steps(inverse), "word": quarter_steps(word)})
-        evidence = steps.value_counts(sort=False).reset_index(name="n").to_dict("records")
+        # Bucket and steps as one number, as there are many of them in a chunk.
+        seen, n = np.unique((bucket_of(context) * STEPS + quarter_steps(inverse) + 1) * STEPS + quarter_steps(word) + 1, return_counts=True)
         tokens, types = answers[["tokens", "types"]].sum()
-        return chunk[["ids", "text"]].assign(words=pack(words), pairs=pack(pairs), tokens=tokens, types=types, evidence=[evidence])
+        return chunk[["ids", "text"]].assign(words=pack(words), pairs=pack(pairs), tokens=tokens, types=types, seen=[seen], n=[n])
 
     # The totals meet the texts once; both the mixture and the scores are made from the result.
     combined = chunks.groupBy("chunk").cogroup(count_grams(chunks, fan_out).groupBy("sender")).applyInPandas(
-        combine, f"ids array<{kind}>, text binary, words binary, pairs binary, tokens long, types long, evidence array<struct<bucket: int, pair: int, word: int, n: long>>"
+        combine, f"ids array<{kind}>, text binary, words binary, pairs binary, tokens long, types long, seen array<long>, n array<long>"
     ).checkpoint()
     tokens, types = (x or 0 for x in combined.agg(F.sum("tokens"), F.sum("types")).first())
     # Buckets and steps are few, whatever the size of the corpus.
-    evidence = combined.select(F.inline("evidence")).groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    evidence = combined.select(F.inline(F.arrays_zip("seen", "n"))).groupBy("seen").agg(F.sum("n").alias("n")).toPandas()
+    evidence = evidence.assign(bucket=evidence["seen"] // STEPS**2, pair=evidence["seen"] // STEPS % STEPS - 1, word=evidence["seen"] % STEPS - 1)
     weights = learn_mixture(evidence, tokens, types)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
