@@ -13,7 +13,7 @@ from logloom.operators.kmeans_many import fit_many
 from logloom.plans import duck
 from logloom.session import run_folder
 from logloom.sources.relational import read_mark, write_mark
-from logloom.sources.tables import read_table
+from logloom.sources.tables import list_numbered, read_table
 
 K = 8
 MAX_ITER = 30
@@ -186,39 +186,54 @@ def kmeans_per_partition(spark: SparkSession, root: str, k: int = K, max_iter: i
 SEGMENT_SCHEMA = "file_name string, cluster int, center array<double>, weight double, n_rows bigint, moved double"
 
 
-def segment_drift_job(spark: SparkSession, root: str, keep: float = 0.9, job_folder: str | None = None) -> DataFrame:
+def segment_drift_job(spark: SparkSession, root: str, keep: float = 0.9, job_folder: str | None = None,
+                      files_at_once: int = 5_000) -> DataFrame:
     """How the customer segments move from one training file to the next.
 
     Files come in order of name.  The first one's rows are fitted; each later
     file moves the centres once, and what they stood for before counts ``keep``
     times as much.  Files without valid rows are skipped.  Centres are stored
-    after each file, so a run with the same job folder starts from the last
-    ones and reads only files with a later name.
+    after every ``files_at_once`` files, so a run with the same job folder starts
+    from the last ones and reads only files with a later name.
     """
     folder = run_folder(spark, "segment-drift", job_folder)
     done = read_mark(spark, f"{folder}/done")
     points = training_points(spark, root).select("file_name", "features")
     segments: list[KD.Segment] = []
     if done is not None:
-        last = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments/step={done}").orderBy("cluster").collect()
-        segments = [KD.Segment(list(r["center"]), r["weight"], r["n_rows"]) for r in last]
-        points = points.where(F.col("file_name") > last[0]["file_name"])
+        # Segments are stored under the first of the steps that were worked on together.
+        stored = [s for s in list_numbered(spark, f"{folder}/segments", "step") if s <= done][-1]
+        rows = spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments/step={stored}")
+        name = rows.agg(F.max("file_name")).first()[0]
+        segments = [KD.Segment(list(r["center"]), r["weight"], r["n_rows"]) for r in rows.where(F.col("file_name") == name).orderBy("cluster").collect()]
+        points = points.where(F.col("file_name") > name)
     first = 0 if done is None else done + 1
+    # Lines are parsed once.
+    parsed = f"{folder}/parsed/from={first}"
+    points.write.mode("overwrite").parquet(parsed)
+    points = spark.read.schema("file_name string, features array<double>").parquet(parsed)
     names = [r[0] for r in points.select("file_name").distinct().orderBy("file_name").collect()]
-    # Files are told apart once, so that each step reads its own rows only.
+    if not names:
+        return (spark.createDataFrame([], SEGMENT_SCHEMA) if done is None
+                else spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments").drop("step"))
+    # Rows are put in order of their steps, so that each pass reads its own only; a long file is shared by several tasks.
     steps = spark.createDataFrame(list(enumerate(names, first)), "step int, file_name string")
     arranged = f"{folder}/points/from={first}"
-    # A file is shared by a few tasks, each of which writes to few steps.
-    (points.join(steps, "file_name").select("step", "features").repartition("step", F.pmod(F.xxhash64("features"), F.lit(16)))
-     .write.mode("overwrite").partitionBy("step").parquet(arranged))
-    for step, name in enumerate(names, first):
-        own = spark.read.schema("features array<double>").parquet(f"{arranged}/step={step}")
-        segments = KD.follow(segments, own, keep) if segments else KD.first_segments(own, K, RUNS, SEED, MAX_ITER)
-        rows = [(name, i, s.center, s.weight, s.n_rows, s.moved) for i, s in enumerate(segments)]
-        spark.createDataFrame(rows, SEGMENT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/segments/step={step}")
-        write_mark(spark, f"{folder}/done", step)
-    if not first and not names:
-        return spark.createDataFrame([], SEGMENT_SCHEMA)
+    (points.join(F.broadcast(steps), "file_name").select("step", "features").repartitionByRange("step", F.xxhash64("features"))
+     .write.mode("overwrite").parquet(arranged))
+    points = spark.read.schema("step int, features array<double>").parquet(arranged)
+    end = first + len(names)
+    while first < end:
+        if segments:
+            group = range(first, min(first + files_at_once, end))
+            found = KD.follow_steps(segments, points.where(F.col("step").between(group[0], group[-1])), group, keep)
+        else:
+            group = range(first, first + 1)
+            found = [KD.first_segments(points.where(F.col("step") == first), K, RUNS, SEED, MAX_ITER)]
+        rows = [(names[step - end], i, s.center, s.weight, s.n_rows, s.moved) for step, after in zip(group, found) for i, s in enumerate(after)]
+        spark.createDataFrame(rows, SEGMENT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/segments/step={first}")
+        write_mark(spark, f"{folder}/done", group[-1])
+        segments, first = found[-1], group[-1] + 1
     return spark.read.schema(SEGMENT_SCHEMA).parquet(f"{folder}/segments").drop("step")
 
 

@@ -54,3 +54,20 @@ def test_centres_follow_a_shift_and_a_restart_changes_nothing(spark, tmp_path):
 def test_no_files_give_no_segments(spark, tmp_path):
     land(spark, tmp_path, {"f": []})
     assert segment_drift_job(spark, str(tmp_path)).count() == 0
+
+
+def test_many_files_take_few_jobs(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    land(spark, tmp_path, {f"f{i:03d}": spread(rng, -i) for i in range(60)})
+    spark.sparkContext.setJobGroup("drift", "")
+    try:
+        found = segment_drift_job(spark, str(tmp_path))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("drift"))
+        # The first file's fit takes most jobs; it is the same for one file as for many.
+        spark.sparkContext.setJobGroup("alone", "")
+        land(spark, tmp_path / "one", {"f000": spread(rng, 0)})
+        segment_drift_job(spark, str(tmp_path / "one"))
+        alone = len(spark.sparkContext.statusTracker().getJobIdsForGroup("alone"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.count() == 60 * 8 and jobs - alone < 60
