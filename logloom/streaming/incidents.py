@@ -164,7 +164,7 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
                        .agg(F.min(visible).alias("lo"), F.max(visible).alias("hi"), F.min(normal).alias("first_normal"),
                             F.max(normal).alias("last_normal"), F.max("ts").alias("latest")).checkpoint())
             step = F.ceil(F.unix_micros("ts") / F.lit(STEP_S * 1_000_000)).alias("step")
-            (batch.groupBy(*KEYS, step).agg(F.min("pos").alias("first_pos")).coalesce(1)
+            (batch.groupBy(*KEYS, step).agg(F.min("pos").alias("first_pos")).repartition(1)
              .write.mode("overwrite").parquet(paths.batch_output("steps", batch_id)))
             # A busy source is written by as many tasks as it has chunks of positions.
             records.write(placed.where("cls <> 'B'").repartition("bucket", "span", F.shiftright("pos", chunk_bits)), batch_id)
@@ -203,10 +203,11 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
             lasted = earlier.where(lasts_longer(_latest(state.spans), alert_after_s))
             key = [*KEYS, "start_pos"]
             (lasting.join(lasted, key, "left_anti").withColumn("raised", F.lit(True))
-             .union(lasted.join(lasting, key, "left_anti").withColumn("raised", F.lit(False))).coalesce(1)
+             .union(lasted.join(lasting, key, "left_anti").withColumn("raised", F.lit(False)))
              .write.mode("overwrite").parquet(paths.batch_output("alerts", batch_id)))
             unclosed = still_open.select(*open_columns).union(fresh.where(~F.col("closed")).select(*open_columns))
-            unclosed.coalesce(1).write.mode("overwrite").parquet(paths.slot_output("open", batch_id))
+            # Only open incidents, one per source at most, meet in one task; all others stay where they are.
+            unclosed.repartition(1).write.mode("overwrite").parquet(paths.slot_output("open", batch_id))
         finally:
             fresh.unpersist()
 
