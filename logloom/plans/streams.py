@@ -23,7 +23,7 @@ from logloom.streaming.runner import (
     read_batches,
     read_latest_batch,
     run_to_end,
-    state_partitions_per_core,
+    state_partitions,
 )
 
 RECORD_SCHEMA = ("topic string, part_id int, pos bigint, msg_key binary, msg_value binary, "
@@ -32,7 +32,7 @@ RECORD_SCHEMA = ("topic string, part_id int, pos bigint, msg_key binary, msg_val
 
 def running_count_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "running-counts", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
@@ -40,21 +40,21 @@ def running_count_job(spark: SparkSession, root: str, job_folder: str | None = N
 def seeded_running_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "seeded-counts", job_folder))
     seeds = read_table(spark, root, "initial_counts")
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SC.running_counts(spark, stream_path(root, "log_records"), paths, seeds=seeds, echo=False))
     return read_latest_batch(spark, paths.output("counts"), SC.COUNT_SCHEMA)
 
 
 def batch_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "batch-counts", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SC.batch_counts(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("batch_counts"), "batch_id bigint, line string, n bigint")
 
 
 def offset_ranges(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "offset-ranges", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SC.offset_ranges(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_ranges"),
                         "batch_id bigint, topic string, part_id int, from_pos bigint, "
@@ -64,35 +64,35 @@ def offset_ranges(spark: SparkSession, root: str, job_folder: str | None = None)
 def stream_offset_lag(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     """Per batch, topic and partition, how many offsets the stream is behind."""
     paths = StreamPaths(run_folder(spark, "offset-lag", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SC.offset_lag(spark, stream_path(root, "log_records"), read_table(spark, root, "log_records"), paths))
     return read_batches(spark, paths.output("offset_lag"), SC.LAG_SCHEMA)
 
 
 def stream_error_key_counts(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "error-key-counts", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SC.error_key_counts(spark, stream_path(root, "log_records"), paths))
     return read_latest_batch(spark, paths.output("error_key_counts"), "msg_key string, n bigint")
 
 
 def stream_record_dedup(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "record-dedup", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
 def topic_stream(spark: SparkSession, root: str, topics: str = "svc-log,edge-log", job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "topic-stream", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SR.dedup_stream(spark, stream_path(root, "log_records"), paths, topics=topics))
     return read_batches(spark, paths.output("records"), RECORD_SCHEMA)
 
 
 def line_echo_parse_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "echo-parse", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SR.echo_parse_stream(spark, stream_path(root, "log_records"), paths))
     return read_batches(spark, paths.output("parsed"),
                         "topic string, part_id int, pos bigint, echo string, log_date string, "
@@ -101,7 +101,7 @@ def line_echo_parse_job(spark: SparkSession, root: str, job_folder: str | None =
 
 def agent_event_ingest_job(spark: SparkSession, root: str, job_folder: str | None = None) -> DataFrame:
     paths = StreamPaths(run_folder(spark, "agent-ingest", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "agent_events")):
         run_to_end(SR.agent_event_stream(spark, stream_path(root, "agent_events"), paths))
     return read_batches(spark, paths.output("events"),
                         "recv_time timestamp, host string, file string, seq bigint, "
@@ -110,7 +110,7 @@ def agent_event_ingest_job(spark: SparkSession, root: str, job_folder: str | Non
 
 def _capture(spark: SparkSession, root: str, job_folder: str | None, publish_counts: bool, **options) -> StreamPaths:
     paths = StreamPaths(run_folder(spark, "error-capture", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SI.capture_incidents(spark, stream_path(root, "log_records"), paths,
                                         publish_counts=publish_counts, **options))
     return paths
@@ -149,7 +149,7 @@ def incident_alert_job(spark: SparkSession, root: str, alert_after_s: int = SI.A
 def message_flood_job(spark: SparkSession, root: str, share: float = 0.01, job_folder: str | None = None) -> DataFrame:
     """Messages that make up at least ``share`` of their topic's records of a day, with approximate counts."""
     paths = StreamPaths(run_folder(spark, "message-floods", job_folder))
-    with state_partitions_per_core(spark):
+    with state_partitions(spark, stream_path(root, "log_records")):
         run_to_end(SF.watch_messages(spark, stream_path(root, "log_records"), paths, share))
     return SF.frequent_messages(spark, paths, share)
 

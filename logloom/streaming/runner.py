@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.sources.tables import list_numbered
+from logloom.sources.tables import list_numbered, stored_bytes
 
 
 @dataclass(frozen=True)
@@ -88,15 +88,16 @@ def read_latest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 @contextmanager
-def state_partitions_per_core(spark: SparkSession):
-    """Start streams with one shuffle (and state) partition per core.
+def state_partitions(spark: SparkSession, source: str, bytes_each: int = 32 << 20):
+    """Start streams with a shuffle (and state) partition per core, or more if much has landed in ``source``.
 
     A stateful stream fixes its state partitions from the session's shuffle
-    partitions when it first starts, whatever the data it will see.
+    partitions when it first starts.  One for every ``bytes_each`` of stored
+    files keeps a task's part of the first batch bounded.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, -(-stored_bytes(spark, source) // bytes_each))))
     try:
         yield
     finally:
