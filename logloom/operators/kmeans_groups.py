@@ -3,8 +3,9 @@
 Lloyd's iterations run as DataFrame jobs over every group together: the
 current centres are a table with one row per group that is joined to the
 points, each point picks its nearest centre inside the row, and partial sums
-per group and cluster are combined map-side before the shuffle.  A group that
-holds most of the points is spread over all tasks like any other, and nothing
+per group and cluster are combined map-side before the shuffle.  Points are
+dealt once, by group and ``share``, and stay there: an iteration moves only
+centres and sums.  A large group has many shares and so many tasks, and nothing
 but a single number per iteration reaches the driver, however many groups
 there are.
 
@@ -15,11 +16,10 @@ seeded hash.  Only points whose hash, read as a fraction, lies below about
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.kmeans import prepare
-
 OVERSAMPLE = 8
 
 
@@ -46,6 +46,17 @@ def _squared(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _dealt(points: DataFrame, group: str, rows_per_share: int = 25_000) -> DataFrame:
+    """Distinct vectors of each group with their ``weight``, cached where their group's ``share`` lies."""
+    sizes = points.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    parts = max(1, -(-(sizes.agg(F.sum("_n")).first()[0] or 0) // rows_per_share))
+    share = F.pmod(F.xxhash64("features"), F.ceil(F.col("_n") / rows_per_share)).alias("share")
+    return (points.groupBy(group, "features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+            .join(sizes, group).select(group, share, "features", "weight")
+            .repartition(parts, group, "share").sortWithinPartitions(group, "share", "features")
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def fit_per_group(points: DataFrame, group: str, k: int = 8, max_iter: int = 30,
                   seed: int = 1, tol: float = 1e-4, width: int = 8) -> DataFrame:
     """(group, cluster, center, size, cost) for every group of ``points``.
@@ -53,14 +64,15 @@ def fit_per_group(points: DataFrame, group: str, k: int = 8, max_iter: int = 30,
     ``points`` holds ``group`` and ``features`` (``width`` doubles, no nulls).
     ``cost`` is the group's total squared distance, equal in its rows.
     """
-    pts = prepare(points, group)
+    pts = _dealt(points, group)
     try:
+        shares = pts.select(group, "share").distinct().checkpoint()
         table = initial_centres(pts, group, k, seed).checkpoint()
         for _ in range(max_iter):
             best = _nearest_in_row(F.col("features"), F.col("centres"))
             weight = F.col("weight")
             mean = F.array(*[F.sum(F.col("features")[d] * weight) / F.sum(weight) for d in range(width)])
-            means = (pts.join(table, group).select(group, best["cluster"].alias("cluster"), "features", "weight")
+            means = (pts.join(shares.join(table, group), [group, "share"]).select(group, best["cluster"].alias("cluster"), "features", "weight")
                      .groupBy(group, "cluster").agg(mean.alias("mean"))
                      .groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means")))
             # A cluster that lost all its points keeps its centre.
@@ -72,7 +84,7 @@ def fit_per_group(points: DataFrame, group: str, k: int = 8, max_iter: int = 30,
             if farthest is None or farthest <= tol**2:
                 break
         best = _nearest_in_row(F.col("features"), F.col("centres"))
-        stats = (pts.join(table, group).select(group, best.alias("_b"), "weight")
+        stats = (pts.join(shares.join(table, group), [group, "share"]).select(group, best.alias("_b"), "weight")
                  .groupBy(group, F.col("_b.cluster").alias("cluster"))
                  .agg(F.sum("weight").cast("bigint").alias("size"), F.sum(F.col("_b.d2") * F.col("weight")).alias("sse")))
         rows = table.select(group, F.posexplode("centres").alias("cluster", "center")).join(stats, [group, "cluster"], "left")
