@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.operators import kmeans as KM
 from logloom.operators import kmeans_groups as KG
@@ -108,3 +109,18 @@ def test_silhouette_matches_all_pairs(spark):
     assert KM.silhouette(prepared, centres) == pytest.approx(np.mean(values))
     assert KM.silhouette(prepared, centres[3:]) is None
     prepared.unpersist()
+
+
+def test_grouped_points_stay_in_place_when_they_meet_their_centres(spark):
+    points = spark.range(2000).select((F.col("id") % 7).alias("g"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("features"))
+    dealt = KG._dealt(points, "g", rows_per_share=100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        centres = dealt.select("g", "share").distinct().checkpoint()
+        plan = dealt.join(centres, ["g", "share"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        dealt.unpersist()
+    above = plan.split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above and "Exchange" not in above
