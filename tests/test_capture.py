@@ -100,6 +100,16 @@ def test_bursts_and_alerts_do_not_depend_on_batches(spark, tmp_path, cuts, seed)
     assert {key for key, n in state.items() if n} == lasting and set(state.values()) <= {0, 1}
 
 
+def test_alerts_are_written_by_the_tasks_that_find_them(spark, tmp_path):
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    land(spark, src, 0, [(part, pos, cls, 90 * pos) for part in range(40) for pos, cls in enumerate("EON")])
+    capture(spark, src, paths)
+    alerts = paths.batch_output("alerts", 0)
+    assert spark.read.parquet(alerts).count() == 40
+    # One file would mean that a single task read all incidents of the batch, with their text.
+    assert len(files(alerts)) > 1
+
+
 def test_a_delay_that_is_no_multiple_of_the_step_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="multiple"):
         SI.incident_bursts(spark, StreamPaths(str(tmp_path)), delay_s=7)
