@@ -53,8 +53,9 @@ class SpanStore:
     def replace(self, rows: DataFrame, versions: Sequence[tuple[int, int, int]], chunk_bits: int = 16) -> None:
         """Write the spans in ``versions``, each under the version given with it: exactly ``rows``, which has nothing else."""
         marks = self.spark.createDataFrame(versions, "bucket int, span long, batch int")
-        (rows.join(marks, ["bucket", "span"]).unionByName(marks, allowMissingColumns=True)
-         .repartition("bucket", "span", F.shiftright("start_pos", chunk_bits))
+        # Neither step gathers a span, which can hold any number of sources, in one task.
+        (rows.join(F.broadcast(marks), ["bucket", "span"]).unionByName(marks, allowMissingColumns=True)
+         .repartition("bucket", "span", "topic", "part_id", F.shiftright("start_pos", chunk_bits))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "span", "batch").parquet(self.path))
 

@@ -166,15 +166,16 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
             step = F.ceil(F.unix_micros("ts") / F.lit(STEP_S * 1_000_000)).alias("step")
             (batch.groupBy(*KEYS, step).agg(F.min("pos").alias("first_pos")).repartition(1)
              .write.mode("overwrite").parquet(paths.batch_output("steps", batch_id)))
-            # A busy source is written by as many tasks as it has chunks of positions.
-            records.write(placed.where("cls <> 'B'").repartition("bucket", "span", F.shiftright("pos", chunk_bits)), batch_id)
+            # A busy source is written by as many tasks as it has chunks of positions, and a bucket by as many as it has sources.
+            records.write(placed.where("cls <> 'B'").repartition(*KEYS, "span", F.shiftright("pos", chunk_bits)), batch_id)
         finally:
             batch.unpersist()
 
         spans = (state.spans.unionByName(touched.drop("lo", "hi"), allowMissingColumns=True).groupBy("bucket", *KEYS, "span")
                  .agg(F.min("first_normal").alias("first_normal"), F.max("last_normal").alias("last_normal"),
                       F.max("latest").alias("latest"), F.max("version").alias("version")).checkpoint())
-        affected = _affected(records, touched.where("lo is not null"), spans, span_bits)
+        # One row per source and span goes to every task, so that lines and documents needn't meet by span.
+        affected = F.broadcast(_affected(records, touched.where("lo is not null"), spans, span_bits))
         current = {(r[0], r[1]): r[2] for r in spans.join(affected, ["bucket", "span"], "left_semi")
                    .groupBy("bucket", "span").agg(F.max("version")).collect()}
         between = _with_span(records.read_all_batches(list(current)), "pos", span_bits).alias("r").join(affected.alias("w"), _inside("pos"), "left_semi")

@@ -110,6 +110,17 @@ def test_alerts_are_written_by_the_tasks_that_find_them(spark, tmp_path):
     assert len(files(alerts)) > 1
 
 
+def test_sources_that_share_a_range_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SI, "bucket_of", lambda keys: SI.F.lit(0))  # all sources share one folder
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    land(spark, src, 0, [(part, pos, cls, pos) for part in range(40) for pos, cls in enumerate("EON")])
+    capture(spark, src, paths)
+    for store in ("records", "incidents"):
+        stored = spark.read.parquet(paths.output(store)).where("topic is not null").select("part_id", "_metadata.file_path").distinct().collect()
+        assert len(stored) == 40  # each source's lines stay together
+        assert len({file for _, file in stored}) > 1
+
+
 def test_a_delay_that_is_no_multiple_of_the_step_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="multiple"):
         SI.incident_bursts(spark, StreamPaths(str(tmp_path)), delay_s=7)
