@@ -59,6 +59,8 @@ STEP_SCHEMA = "topic string, part_id int, step long, first_pos long"
 #: Length of a step of broker time, in seconds.
 STEP_S = 600
 ALERT_AFTER_S = 3600
+#: Steps that one task writes, about: a small batch leaves one file, a large one is written by many tasks.
+STEPS_PER_FILE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,8 @@ def capture_incidents(spark: SparkSession, source, paths: StreamPaths,
                        .agg(F.min(visible).alias("lo"), F.max(visible).alias("hi"), F.min(normal).alias("first_normal"),
                             F.max(normal).alias("last_normal"), F.max("ts").alias("latest")).checkpoint())
             step = F.ceil(F.unix_micros("ts") / F.lit(STEP_S * 1_000_000)).alias("step")
-            (batch.groupBy(*KEYS, step).agg(F.min("pos").alias("first_pos")).repartition(1)
+            steps = batch.groupBy(*KEYS, step).agg(F.min("pos").alias("first_pos")).checkpoint()
+            (steps.coalesce(1 + steps.count() // STEPS_PER_FILE)
              .write.mode("overwrite").parquet(paths.batch_output("steps", batch_id)))
             # A busy source is written by as many tasks as it has chunks of positions, and a bucket by as many as it has sources.
             records.write(placed.where("cls <> 'B'").repartition(*KEYS, "span", F.shiftright("pos", chunk_bits)), batch_id)

@@ -121,6 +121,19 @@ def test_sources_that_share_a_range_are_written_by_several_tasks(spark, tmp_path
         assert len({file for _, file in stored}) > 1
 
 
+def test_steps_of_a_long_time_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SI, "STEPS_PER_FILE", 50, raising=False)
+    src, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "job"))
+    land(spark, src, 0, [(part, pos, "EON"[pos % 3], 10 * pos) for part in range(8) for pos in range(30)])
+    capture(spark, src, paths)
+    land(spark, src, 1, [(0, 30, "E", 300), (0, 31, "N", 310)])
+    capture(spark, src, paths)
+    steps = read_batches(spark, paths.output("steps"), SI.STEP_SCHEMA)
+    assert steps.count() == 8 * 30 + 2
+    assert len(files(paths.batch_output("steps", 0))) > 1
+    assert len(files(paths.batch_output("steps", 1))) == 1  # a small batch leaves no crowd of small files
+
+
 def test_a_delay_that_is_no_multiple_of_the_step_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="multiple"):
         SI.incident_bursts(spark, StreamPaths(str(tmp_path)), delay_s=7)
